@@ -1,0 +1,70 @@
+"""Edit distances between one query and the slices of many texts at once."""
+
+from collections.abc import Sequence
+
+import numpy as np
+
+from tasteloom.kernels.arrays import concatenated_ranges
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
+
+
+class TextSlices:
+    """Texts laid end to end, so that all their slices can be compared in the same array steps."""
+
+    def __init__(self, texts: Sequence[str]):
+        self.lengths = np.array([len(text) for text in texts])
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.alphabet, self.letters = np.unique(_code_points("".join(texts)), return_inverse=True)
+
+    def least_distances(self, query: str, limit: int) -> np.ndarray:
+        """Per text, the least distance from `query` to a slice of its length; inf over `limit`.
+
+        A text shorter than the query is compared whole.
+        """
+        least = np.full(len(self.lengths), np.inf)
+        texts = np.flatnonzero(self.lengths >= len(query) - limit)
+        if len(texts):
+            texts = texts[np.argsort(-self.lengths[texts], kind="stable")]
+            widths = np.minimum(self.lengths[texts], len(query))
+            counts = self.lengths[texts] - widths + 1
+            starts = concatenated_ranges(self.starts[texts], counts)
+            distances = self._distances(query, starts, np.repeat(widths, counts))
+            least[texts] = np.minimum.reduceat(distances, np.cumsum(counts) - counts)
+        return np.where(least <= limit, least, np.inf)
+
+    def _distances(self, query: str, starts: np.ndarray, widths: np.ndarray) -> np.ndarray:
+        """Myers' bit-vector recurrence (1999), over slices that are ordered by falling width.
+
+        `rises` and `falls` have one bit per query character. They mark where a slice's current
+        column of the distance table goes up or down by one.
+        """
+        word = np.min_scalar_type(2 ** min(len(query), 64) - 1)
+        top_bit = word.itemsize * 8 - 1
+        matches = _pack_bits(self.alphabet[:, None] == _code_points(query), word)
+        in_use = _pack_bits(np.ones((1, len(query)), dtype=bool), word)
+        rises = np.repeat(in_use, len(starts), axis=1)
+        falls = np.zeros_like(rises)
+        for step, n_open in enumerate(np.searchsorted(-widths, -np.arange(widths[0]))):
+            letters = self.letters[step:].take(starts[:n_open])
+            carry_up, carry_down = word.type(1), word.type(0)
+            for match, rise, fall in zip(matches, rises[:, :n_open], falls[:, :n_open]):
+                equal = match.take(letters)
+                vertical = equal | fall
+                equal |= carry_down
+                horizontal = (((equal & rise) + rise) ^ rise) | equal
+                up, down = fall | ~(horizontal | rise), rise & horizontal
+                up, carry_up = (up + up) | carry_up, up >> top_bit
+                down, carry_down = (down + down) | carry_down, down >> top_bit
+                rise[:], fall[:] = down | ~(vertical | up), up & vertical
+        n_rises = np.bitwise_count(rises & in_use).sum(axis=0, dtype=np.int64)
+        n_falls = np.bitwise_count(falls & in_use).sum(axis=0, dtype=np.int64)
+        return widths + n_rises - n_falls
+
+
+def _pack_bits(flags: np.ndarray, word: np.dtype) -> np.ndarray:
+    """Each row of flags as a column of machine words, lowest bit first."""
+    padded = np.pad(flags, [(0, 0), (0, -flags.shape[1] % (word.itemsize * 8))])
+    return np.ascontiguousarray(np.packbits(padded, axis=1, bitorder="little").view(word).T)
