@@ -4,8 +4,8 @@ Explicit ratings follow Zhou et al. (2008): a vector's penalty grows with its nu
 Implicit lists follow Hu, Koren and Volinsky (2008): every unlisted pair counts as a 0, which
 adds the Gram matrix of the whole other side to each problem. It travels as the overall vector.
 
-A cell's values are its weight and its weighted target. An anime's vector is its number of
-ratings followed by its factors, or, on the way to being solved, by its normal equations.
+An anime's vector is its number of ratings followed by its factors or, on the way to being
+solved, by the upper triangle of its normal equations.
 """
 
 from dataclasses import dataclass
@@ -39,30 +39,44 @@ class FactorSettings:
 def solve_users(block: Block, anime: AnimeVectors | None, settings: FactorSettings) -> np.ndarray:
     """The best factors of the block's users; their seeded start while no anime has factors yet."""
     if anime is None:
-        return seeded_vectors(block.users["user_id"].to_numpy(), settings.n_factors, settings.seed)
-    equations = normal_equations(block.by_user, anime.for_ids(block.anime_ids)[:, 1:].copy())
-    return _solve(equations, rating_counts(block.by_user, settings), anime.overall, settings)
+        return _start(block, settings)
+    equations = normal_equations(block.by_user, anime.for_ids(block.anime_ids)[:, 1:])
+    return _solve(equations, rating_counts(block.by_user), anime.overall, settings)
 
 
 def anime_equations(block: Block, anime: AnimeVectors | None, settings: FactorSettings) -> AnimeVectors:
     """Solve the block's users, and return what they contribute to each anime's problem."""
     users = solve_users(block, anime, settings)
-    equations = normal_equations(block.by_anime, users).reshape(len(block.anime_ids), -1)
-    vectors = np.column_stack([rating_counts(block.by_anime, settings), equations])
+    rows, columns = np.triu_indices(settings.n_factors, m=settings.n_factors + 1)
+    triangles = normal_equations(block.by_anime, users)[:, rows, columns]
+    vectors = np.column_stack([rating_counts(block.by_anime), triangles])
     return AnimeVectors(block.anime_ids, vectors, _gram(users, settings))
 
 
 def solve_anime(sums: AnimeVectors, settings: FactorSettings) -> AnimeVectors:
     """The best factors of the anime whose equations have been added up."""
-    size = settings.n_factors
-    counts, equations = sums.vectors[:, :1].ravel(), sums.vectors[:, 1:].reshape(-1, size, size + 1)
-    factors = _solve(equations, counts, sums.overall, settings)
+    size, counts = settings.n_factors, sums.vectors[:, 0]
+    rows, columns = np.triu_indices(size, m=size + 1)
+    squares = np.empty((len(counts), size + 1, size + 1))
+    squares[:, rows, columns] = squares[:, columns, rows] = sums.vectors[:, 1:]
+    factors = _solve(squares[:, :size], counts, sums.overall, settings)
     return AnimeVectors(sums.ids, np.column_stack([counts, factors]), _gram(factors, settings))
 
 
-def rating_counts(rows: SparseRows, settings: FactorSettings) -> np.ndarray:
+def rating_counts(rows: SparseRows) -> np.ndarray:
     """How many ratings each row stands for."""
-    return np.add.reduceat(rows.values[:, 0], rows.offsets[:-1]) / (settings.confidence or 1)
+    return rows.add_per_row(rows.repeats)
+
+
+def _start(block: Block, settings: FactorSettings) -> np.ndarray:
+    """Seeded vectors as long as the root of each user's mean score.
+
+    The penalty is least when users and anime are equally long, and iterations even them out only
+    slowly, so they start out that way.
+    """
+    means = block.by_user.add_per_row(block.by_user.values) / block.by_user.lengths
+    directions = seeded_vectors(block.user_keys[:, -1], settings.n_factors, settings.seed)
+    return directions * np.sqrt(np.abs(means))[:, None]
 
 
 def _gram(factors: np.ndarray, settings: FactorSettings) -> np.ndarray | None:
@@ -72,6 +86,8 @@ def _gram(factors: np.ndarray, settings: FactorSettings) -> np.ndarray | None:
 def _solve(
     equations: np.ndarray, counts: np.ndarray, other_gram: np.ndarray | None, settings: FactorSettings
 ) -> np.ndarray:
-    if other_gram is not None:
-        equations[:, :, :-1] += other_gram.reshape(settings.n_factors, -1)
+    if settings.confidence:
+        size = settings.n_factors
+        equations *= settings.confidence + (np.arange(size + 1) == size)
+        equations += np.pad(other_gram.reshape(size, size), [(0, 0), (0, 1)])
     return solve_ridge(equations, settings.penalty * counts, nonnegative=not settings.confidence)

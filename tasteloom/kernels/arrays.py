@@ -1,4 +1,6 @@
-"""Conversions between Arrow columns and NumPy arrays."""
+"""Small tools for NumPy arrays, and conversions to and from Arrow columns and bytes."""
+
+import io
 
 import numpy as np
 import pyarrow as pa
@@ -7,9 +9,9 @@ import pyarrow.compute as pc
 ArrowColumn = pa.Array | pa.ChunkedArray
 
 
-def to_matrix(lists: ArrowColumn) -> np.ndarray:
-    """Equally long lists of numbers as the rows of a float64 matrix."""
-    values = np.asarray(pc.list_flatten(lists), dtype=np.float64)
+def to_matrix(lists: ArrowColumn, dtype: type = np.float64) -> np.ndarray:
+    """Equally long lists of numbers as the rows of a matrix."""
+    values = np.asarray(pc.list_flatten(lists), dtype=dtype)
     return values.reshape(len(lists), len(values) // max(len(lists), 1))
 
 
@@ -19,6 +21,35 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def pack(*arrays: np.ndarray) -> bytes:
+    """Arrays as one binary value, which Spark moves far faster than the same numbers in rows."""
+    buffer = io.BytesIO()
+    for array in arrays:
+        np.save(buffer, array, allow_pickle=False)
+    return buffer.getvalue()
+
+
+def unpack(data: bytes) -> list[np.ndarray]:
+    """The arrays that were given to `pack`."""
+    buffer, arrays = io.BytesIO(data), []
+    while buffer.tell() < len(data):
+        arrays.append(np.load(buffer))
+    return arrays
+
+
+def narrowed(counts: np.ndarray) -> np.ndarray:
+    """Non-negative integers in the smallest type that holds them."""
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
+
+
+def scrambled(ids: np.ndarray) -> np.ndarray:
+    """An evenly spread 64-bit hash of each integer, by the finaliser of SplitMix64."""
+    bits = ids.astype(np.uint64)
+    bits = (bits ^ (bits >> 30)) * 0xBF58476D1CE4E5B9
+    bits = (bits ^ (bits >> 27)) * 0x94D049BB133111EB
+    return bits ^ (bits >> 31)
+
+
 def positions_in(values: ArrowColumn, known: ArrowColumn) -> np.ndarray:
     """The index of each value in `known`, or -1."""
     return np.asarray(pc.index_in(values, value_set=known).fill_null(-1), dtype=np.intp)

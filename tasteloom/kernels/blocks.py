@@ -1,84 +1,100 @@
 """One task's block of the rating matrix, and the per-anime vectors that it receives and sends."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from tasteloom.kernels.arrays import positions_in, to_lists, to_matrix
+from tasteloom.kernels.arrays import pack, positions_in, scrambled, to_lists, to_matrix, unpack
 from tasteloom.kernels.sparse import SparseRows
 
 
+@dataclass(frozen=True)
+class Block:
+    """The cells of some users as a sparse matrix and its transpose.
+
+    `user_keys` has a row per user, whose last column is the user's id.
+    """
+
+    user_keys: np.ndarray
+    anime_ids: np.ndarray
+    by_user: SparseRows
+    by_anime: SparseRows
+
+    @classmethod
+    def from_cells(cls, cells: pa.Table, key_names: Sequence[str]) -> "Block":
+        """Index rows of user keys, `anime_id`, `my_score` and, optionally, `repeats`."""
+        keys = np.column_stack([np.asarray(cells[name], dtype=np.int64) for name in key_names])
+        users = np.zeros(len(cells), dtype=np.int64)
+        for key in keys.T:
+            _, users = np.unique(users * len(cells) + np.unique_inverse(key).inverse_indices, return_inverse=True)
+        user_keys = np.empty((users.max() + 1, len(key_names)), dtype=np.int64)
+        user_keys[users] = keys
+        anime_ids, anime = np.unique(cells["anime_id"], return_inverse=True)
+        entries = [cells[name].to_numpy() for name in ("my_score", "repeats") if name in cells.column_names]
+        shape = len(user_keys), len(anime_ids)
+        by_user = SparseRows.from_entries(users, anime, shape, *entries)
+        return cls(user_keys, anime_ids, by_user, SparseRows.from_entries(anime, users, shape[::-1], *entries))
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> "Block":
+        user_keys, anime_ids, *parts = unpack(data)
+        half = len(parts) // 2
+        return cls(user_keys, anime_ids, SparseRows(*parts[:half]), SparseRows(*parts[half:]))
+
+    def to_bytes(self) -> bytes:
+        return pack(self.user_keys, self.anime_ids, *self.by_user, *self.by_anime)
+
+
 @dataclass(frozen=True)
 class AnimeVectors:
     """A vector per anime, and optionally one `overall` vector that concerns them all.
 
-    As rows they are `(anime_id, vector)`, with a null id for the overall vector.
+    As rows they are `(anime_id, vector)`, with a null id for a part of the overall vector.
     """
 
-    ids: pa.Array
+    ids: np.ndarray
     vectors: np.ndarray
     overall: np.ndarray | None = None
 
     @classmethod
-    def add_up(cls, batches: Iterable[pa.RecordBatch]) -> "AnimeVectors | None":
-        """Sum the rows that share an id, holding little more than the sums at any time."""
-        pending, n_summed = [], 0
-        for batch in batches:
-            if sum(map(len, pending)) > 2 * n_summed:
-                pending = [cls._sum(pending).to_batch()]
-                n_summed = len(pending[0])
-            pending.append(batch)
-        return cls._sum(pending) if any(map(len, pending)) else None
+    def from_rows(cls, rows: pa.Table) -> "AnimeVectors":
+        own, common = rows.drop_null(), rows["vector"].filter(rows["anime_id"].is_null())
+        overall = to_matrix(common).sum(axis=0) if len(common) else None
+        return cls(own["anime_id"].to_numpy(), to_matrix(own["vector"]), overall)
 
-    @classmethod
-    def _sum(cls, batches: Sequence[pa.RecordBatch]) -> "AnimeVectors":
-        ids = pa.concat_arrays([batch["anime_id"] for batch in batches])
-        lists = pa.concat_arrays([batch["vector"].cast(pa.list_(pa.float64())) for batch in batches])
-        overall = to_matrix(lists.filter(ids.is_null())).sum(axis=0) if ids.null_count else None
-        vectors, ids = to_matrix(lists.filter(ids.is_valid())), ids.drop_null()
-        distinct, entries = pc.unique(ids), np.arange(len(ids))
-        shape = (len(distinct), len(ids))
-        groups = SparseRows.from_entries(positions_in(ids, distinct), entries, entries, shape)
-        return cls(distinct, groups.gather_sums(vectors), overall)
-
-    def for_ids(self, ids: pa.Array) -> np.ndarray:
-        """The vectors of the given anime, in that order; zeros for an unknown one."""
-        return np.pad(self.vectors, [(0, 1), (0, 0)])[positions_in(ids, self.ids)]
-
-    def to_batch(self) -> pa.RecordBatch:
-        ids, lists = self.ids, to_lists(self.vectors)
+    def to_rows(self) -> pa.RecordBatch:
+        ids, lists = pa.array(self.ids), to_lists(self.vectors)
         if self.overall is not None:
             ids = pa.concat_arrays([ids, pa.nulls(1, ids.type)])
             lists = pa.concat_arrays([lists, to_lists(self.overall.reshape(1, -1))])
         return pa.record_batch({"anime_id": ids, "vector": lists})
 
+    def for_ids(self, ids: np.ndarray) -> np.ndarray:
+        """The vectors of the given anime, in that order; zeros for an unknown one."""
+        return np.pad(self.vectors, [(0, 1), (0, 0)])[positions_in(pa.array(ids), pa.array(self.ids))]
+
+    def split(self, n_parts: int) -> Iterator[bytes]:
+        """Deal the anime into packed parts by their ids. Each part gets the overall vector."""
+        part_of = scrambled(self.ids) % n_parts
+        common = [] if self.overall is None else [self.overall]
+        for part in range(n_parts):
+            yield pack(self.ids[part_of == part], self.vectors[part_of == part], *common)
 
-class Block:
-    """The cells of some users, sorted by user, as a sparse matrix and its transpose."""
-
-    def __init__(self, cells: pa.Table, user_keys: Sequence[str], value_names: Sequence[str]):
-        opens_user = np.arange(len(cells)) == 0
-        for key in (cells[name].to_numpy() for name in user_keys):
-            opens_user[1:] |= key[1:] != key[:-1]
-        anime = cells["anime_id"].combine_chunks().dictionary_encode()
-        self.users = cells.select(user_keys).filter(opens_user).combine_chunks().to_batches()[0]
-        self.anime_ids = anime.dictionary
-        self._user_of_cell = np.cumsum(opens_user) - 1
-        self._anime_of_cell = anime.indices.to_numpy().astype(np.intp)
-        self._values = np.empty((len(cells), len(value_names)))
-        for index, name in enumerate(value_names):
-            self._values[:, index] = cells[name].to_numpy()
-
-    @cached_property
-    def by_user(self) -> SparseRows:
-        shape = (len(self.users), len(self.anime_ids))
-        return SparseRows.from_entries(self._user_of_cell, self._anime_of_cell, self._values, shape)
-
-    @cached_property
-    def by_anime(self) -> SparseRows:
-        shape = (len(self.anime_ids), len(self.users))
-        return SparseRows.from_entries(self._anime_of_cell, self._user_of_cell, self._values, shape)
+    @classmethod
+    def add_up(cls, parts: Iterable[bytes]) -> "AnimeVectors | None":
+        """Sum packed parts per anime, holding little more than the sums at any time."""
+        pending = []
+        for part in parts:
+            pending.append(cls(*unpack(part)))
+            if sum(len(each.ids) + 1 for each in pending) > 8 * (len(pending[0].ids) + 1):
+                pending = [cls._sum(pending)]
+        return cls._sum(pending) if pending else None
+
+    @classmethod
+    def _sum(cls, parts: Sequence["AnimeVectors"]) -> "AnimeVectors":
+        ids, owners = np.unique(np.concatenate([part.ids for part in parts]), return_inverse=True)
+        groups = SparseRows.from_entries(owners, np.arange(len(owners)), (len(ids), len(owners)))
+        overall = None if parts[0].overall is None else sum(part.overall for part in parts)
+        return cls(ids, groups.gather_sums(np.concatenate([part.vectors for part in parts])), overall)

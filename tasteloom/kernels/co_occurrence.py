@@ -1,0 +1,70 @@
+"""Counting, within one block of users, which anime are rated together."""
+
+from collections.abc import Iterable, Iterator
+from itertools import batched
+
+import numpy as np
+
+from tasteloom.kernels.blocks import Block
+
+# What an anime has in common with one other: its raters, and the sum of their scores' products.
+OVERLAP = np.dtype([("other_id", np.int64), ("n_common", np.int64), ("product", np.float64)])
+PARTS_PER_MERGE = 64
+
+
+def overlaps(block: Block, anime_ids: np.ndarray, other_ids: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each of the anime with its overlaps in this block, among the `other_ids` but itself."""
+    rows = np.flatnonzero(np.isin(block.anime_ids, anime_ids))
+    is_wanted = np.isin(block.anime_ids, other_ids)
+    strips = block.by_anime.take(rows).times(block.by_user)
+    for row, (products, counts) in zip(rows, (each for strip in strips for each in zip(*strip))):
+        counts[row] = 0
+        others = np.flatnonzero((counts > 0) & is_wanted)
+        yield block.anime_ids[row], _records(block.anime_ids[others], counts[others], products[others])
+
+
+def add_overlaps(parts: Iterable[bytes]) -> np.ndarray:
+    """One anime's overlaps summed over the blocks, in rising order of `other_id`."""
+    total = np.empty(0, OVERLAP)
+    for some in batched(parts, PARTS_PER_MERGE):
+        entries = np.frombuffer(b"".join([total.tobytes(), *some]), OVERLAP)
+        others, slots = np.unique(entries["other_id"], return_inverse=True)
+        total = _records(others, np.bincount(slots, entries["n_common"]), np.bincount(slots, entries["product"]))
+    return total
+
+
+def strongest(entries: np.ndarray, k: int) -> np.ndarray:
+    """The `k` overlaps with the largest product to nine decimals, earlier ones first on ties."""
+    weakness = -entries["product"].round(9)
+    contenders = np.flatnonzero(weakness <= np.sort(weakness)[:k].max(initial=-np.inf))
+    return entries[contenders[np.argsort(weakness[contenders], kind="stable")[:k]]]
+
+
+def _records(*columns: np.ndarray) -> np.ndarray:
+    return np.rec.fromarrays(columns, dtype=OVERLAP).view(np.ndarray)
+
+
+def extension_counts(block: Block, sets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Unions of sorted `sets` that differ only in their last anime, and how many users hold each.
+
+    A set's holders are a bitmap over the block's users. Unions that nobody holds are left out.
+    """
+    sets = sets[np.isin(sets, block.anime_ids).all(axis=1)]
+    sets = np.searchsorted(block.anime_ids, np.unique(sets, axis=0))
+    raters = _rater_bitmaps(block)
+    family_starts = np.flatnonzero((sets[1:, :-1] != sets[:-1, :-1]).any(axis=1)) + 1
+    for family in np.split(sets, family_starts):
+        holders = np.bitwise_and.reduce(raters[family], axis=1)
+        for index in range(len(family) - 1):
+            counts = np.bitwise_count(holders[index] & holders[index + 1 :]).sum(axis=1, dtype=np.int64)
+            added = family[index + 1 :, -1][counts > 0]
+            unions = np.column_stack([np.tile(family[index], (len(added), 1)), added])
+            yield block.anime_ids[unions], counts[counts > 0]
+
+
+def _rater_bitmaps(block: Block) -> np.ndarray:
+    users = block.by_anime.columns.astype(np.uint64)
+    anime = np.repeat(np.arange(len(block.anime_ids)), block.by_anime.lengths)
+    bitmaps = np.zeros((len(block.anime_ids), len(block.user_keys) // 64 + 1), dtype=np.uint64)
+    np.add.at(bitmaps, (anime, users // 64), 1 << users % 64)
+    return bitmaps

@@ -1,10 +1,19 @@
 """Edit distances between one query and the slices of many texts at once."""
 
+from collections import Counter
 from collections.abc import Sequence
+from functools import lru_cache
 
 import numpy as np
 
-from tasteloom.kernels.arrays import concatenated_ranges
+from tasteloom.kernels.arrays import narrowed
+
+# Letter counts are single bytes, which can tell slices of up to this length apart.
+LONGEST_COUNTED = 255
+CACHE_BYTES = 256 * 1024 * 1024
+
+# About how many slices are compared before the limit is tightened.
+FIRST_TRY = 200
 
 
 def _code_points(text: str) -> np.ndarray:
@@ -17,24 +26,55 @@ class TextSlices:
     def __init__(self, texts: Sequence[str]):
         self.lengths = np.array([len(text) for text in texts])
         self.starts = np.cumsum(self.lengths) - self.lengths
-        self.alphabet, self.letters = np.unique(_code_points("".join(texts)), return_inverse=True)
+        self.alphabet, letters = np.unique(_code_points("".join(texts)), return_inverse=True)
+        self.letters = narrowed(letters)
+        self._running_count = lru_cache(CACHE_BYTES // (len(letters) + 1))(self._count_letter)
 
-    def least_distances(self, query: str, limit: int) -> np.ndarray:
+    def least_distances(self, query: str, limit: int, k: int) -> np.ndarray:
         """Per text, the least distance from `query` to a slice of its length; inf over `limit`.
 
-        A text shorter than the query is compared whole.
+        A text shorter than the query is compared whole. A text further away than the `k` nearest
+        may get inf too: the most promising texts are tried first, to tighten the limit.
         """
-        least = np.full(len(self.lengths), np.inf)
-        texts = np.flatnonzero(self.lengths >= len(query) - limit)
-        if len(texts):
-            texts = texts[np.argsort(-self.lengths[texts], kind="stable")]
-            widths = np.minimum(self.lengths[texts], len(query))
-            counts = self.lengths[texts] - widths + 1
-            starts = concatenated_ranges(self.starts[texts], counts)
-            distances = self._distances(query, starts, np.repeat(widths, counts))
-            least[texts] = np.minimum.reduceat(distances, np.cumsum(counts) - counts)
+        least = np.where(self.lengths == 0, len(query), np.inf)
+        floors = self._distance_floors(query)
+        levels = (level for level in range(limit) if np.count_nonzero(floors <= level) >= FIRST_TRY)
+        promising = next(levels, limit)
+        self._lower(least, query, np.flatnonzero(floors <= promising), limit)
+        if len(least) >= k:
+            limit = int(min(limit, np.partition(least, k - 1)[k - 1]))
+        self._lower(least, query, np.flatnonzero((floors > promising) & (floors <= limit)), limit)
         return np.where(least <= limit, least, np.inf)
 
+    def _count_letter(self, letter: str) -> np.ndarray:
+        """How often the letter occurs before each position, modulo 256, and on past the end."""
+        is_letter = (self.alphabet == ord(letter))[self.letters]
+        return np.pad(is_letter, (1, LONGEST_COUNTED)).cumsum(dtype=np.uint8)
+
+    def _distance_floors(self, query: str) -> np.ndarray:
+        """For the slice at each position, how many of the query's letters it lacks at least."""
+        n_positions = len(self.letters)
+        if len(query) > LONGEST_COUNTED:
+            return np.zeros(n_positions, dtype=np.uint8)
+        lacking = np.full(n_positions, len(query), dtype=np.uint8)
+        for letter, wanted in Counter(query).items():
+            before = self._running_count(letter)
+            present = before[len(query) :][:n_positions] - before[:n_positions]
+            for count in range(wanted):
+                lacking -= (present > count).view(np.uint8)
+        return lacking
+
+    def _lower(self, least: np.ndarray, query: str, positions: np.ndarray, limit: int) -> None:
+        """Lower each text's entry in `least` to the distances of its slices at these positions."""
+        texts = np.searchsorted(self.starts, positions, side="right") - 1
+        widths = np.minimum(self.lengths[texts], len(query))
+        fits = positions + widths <= self.starts[texts] + self.lengths[texts]
+        chosen = np.flatnonzero(fits & (widths >= len(query) - limit))
+        if len(chosen):
+            chosen = chosen[np.argsort(-widths[chosen])]
+            distances = self._distances(query, positions[chosen], widths[chosen])
+            np.minimum.at(least, texts[chosen], distances.astype(least.dtype))
+
     def _distances(self, query: str, starts: np.ndarray, widths: np.ndarray) -> np.ndarray:
         """Myers' bit-vector recurrence (1999), over slices that are ordered by falling width.
 
@@ -48,7 +88,7 @@ class TextSlices:
         rises = np.repeat(in_use, len(starts), axis=1)
         falls = np.zeros_like(rises)
         for step, n_open in enumerate(np.searchsorted(-widths, -np.arange(widths[0]))):
-            letters = self.letters[step:].take(starts[:n_open])
+            letters = self.letters[step:][starts[:n_open]]
             carry_up, carry_down = word.type(1), word.type(0)
             for match, rise, fall in zip(matches, rises[:, :n_open], falls[:, :n_open]):
                 equal = match.take(letters)

@@ -1,9 +1,13 @@
-"""Many small least-squares problems, set up and solved side by side."""
+"""Many small least-squares problems, set up and solved side by side.
+
+A problem in k unknowns is given by its normal equations, a k by k + 1 matrix `[gram | target]`.
+"""
 
 import itertools
 
 import numpy as np
 
+from tasteloom.kernels.arrays import scrambled
 from tasteloom.kernels.sparse import CHUNK_CELLS, SparseRows
 
 TOLERANCE = 1e-10
@@ -13,17 +17,20 @@ BULK_SWAPS = 8
 
 
 def normal_equations(ratings: SparseRows, vectors: np.ndarray) -> np.ndarray:
-    """Each row's equations `[sum(w v v') | sum(t v)]` over the vectors `v` of its columns.
+    """For each row, the equations for predicting its values from the vectors of its columns.
 
-    `ratings.values` holds a weight w and a target total t per entry. The equations of separate
-    sets of entries add up to those of their union.
+    The equations of separate sets of entries add up to those of their union.
     """
     size = vectors.shape[1]
+    padded = np.pad(vectors, [(0, 0), (0, 1)])
     equations = np.empty((len(ratings.lengths), size, size + 1))
-    for rows, entries in ratings.rows_by_length(size):
-        known, values = vectors[ratings.columns[entries]], ratings.values[entries]
-        weighted = np.concatenate([known * values[..., :1], values[..., 1:]], axis=2)
-        equations[rows] = known.transpose(0, 2, 1) @ weighted
+    for rows, entries in ratings.rows_by_length(size + 1):
+        samples = padded.take(ratings.columns.take(entries), axis=0)
+        samples[:, :, size] = ratings.values.take(entries)
+        repeats = ratings.repeats.take(entries)
+        if (repeated := repeats > 1).any():
+            samples[repeated] *= np.sqrt(repeats[repeated], dtype=np.float64)[:, None]
+        equations[rows] = samples[:, :, :size].transpose(0, 2, 1) @ samples
     return equations
 
 
@@ -32,45 +39,56 @@ def solve_ridge(equations: np.ndarray, penalties: np.ndarray, nonnegative: bool)
     n_problems, size, _ = equations.shape
     solve = _solve_nonnegative if nonnegative else _solve
     solutions = np.empty((n_problems, size))
-    batch = max(1, CHUNK_CELLS // size**2)
+    batch = max(1, 2 * CHUNK_CELLS // size**2)
     for start in range(0, n_problems, batch):
         some = slice(start, start + batch)
-        gram = equations[some, :, :size] + penalties[some, None, None] * np.eye(size)
-        solutions[some] = solve(gram, equations[some, :, size])
+        systems = equations[some].transpose(1, 2, 0).copy()
+        systems[np.diag_indices(size)] += penalties[some]
+        solutions[some] = solve(systems, np.ones(systems[:, 0].shape, dtype=bool)).T
     return solutions
 
 
-def _solve(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
-    return np.linalg.solve(gram, target[..., None])[..., 0]
-
+def _solve(systems: np.ndarray, free: np.ndarray) -> np.ndarray:
+    """Gaussian elimination of positive definite systems, holding all but the `free` variables at 0.
 
-def _solve_nonnegative(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
+    Problems run along the last axis, so each step is one long vector operation. For systems this
+    small that is several times faster than a LAPACK call for each.
+    """
+    size = len(systems)
+    upper, inverse = np.empty_like(systems), np.empty(free.shape)
+    for i in range(size):
+        upper[i, i:] = systems[i, i:] - np.einsum("kn,kjn->jn", upper[:i, i] * inverse[:i], upper[:i, i:])
+        inverse[i] = free[i] / upper[i, i]
+    solution = np.empty(free.shape)
+    for i in reversed(range(size)):
+        known = np.einsum("jn,jn->n", upper[i, i + 1 : size], solution[i + 1 :])
+        solution[i] = (upper[i, size] - known) * inverse[i]
+    return solution
+
+
+def _solve_nonnegative(systems: np.ndarray, free: np.ndarray) -> np.ndarray:
     """Block principal pivoting (Kim and Park, 2011), which ends at the exact optimum.
 
     Guess which variables are free and which rest at zero, solve, and swap those that were wrong.
     """
-    solutions = np.empty(target.shape)
-    identity = np.eye(target.shape[1])
-    unsolved = np.arange(len(target))
-    free = np.ones(target.shape, dtype=bool)
+    solutions = np.empty(free.shape)
+    unsolved = np.arange(free.shape[1])
     for attempt in itertools.count():
-        guess = _solve(np.where(free[:, :, None] & free[:, None, :], gram, identity), target * free)
-        solutions[unsolved] = np.maximum(guess, 0)
-        slope = np.einsum("nij,nj->ni", gram, guess) - target
+        gram, target = systems[:, :-1], systems[:, -1]
+        guess = _solve(systems, free)
+        solutions[:, unsolved] = np.where(guess > 0, guess, 0.0)
+        slope = np.einsum("ijn,jn->in", gram, guess) - target
         wrong = np.where(free, guess, slope / (1 + np.abs(target))) < -TOLERANCE
         if attempt >= BULK_SWAPS:
-            wrong &= wrong.cumsum(axis=1) == 1
-        again = wrong.any(axis=1)
-        if not again.any():
+            wrong &= wrong.cumsum(axis=0) == 1
+        again = np.flatnonzero(wrong.any(axis=0))
+        if not len(again):
             return solutions
-        unsolved, free = unsolved[again], (free ^ wrong)[again]
-        gram, target = gram[again], target[again]
+        unsolved, free, systems = unsolved[again], (free ^ wrong).take(again, -1), systems.take(again, -1)
 
 
 def seeded_vectors(ids: np.ndarray, size: int, seed: int) -> np.ndarray:
     """A positive unit vector per id that depends on nothing but the id and the seed."""
-    salts = np.random.default_rng(seed).integers(0, 2**64, (3, size), dtype=np.uint64) | 1
-    mixed = (ids.astype(np.uint64)[:, None] + salts[0]) * salts[1]
-    mixed = (mixed ^ (mixed >> 32)) * salts[2]
-    vectors = (mixed >> 11) + 0.5
+    salts = np.random.default_rng(seed).integers(0, 2**64, size, dtype=np.uint64)
+    vectors = scrambled(ids.astype(np.uint64)[:, None] + salts) + 0.5
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)

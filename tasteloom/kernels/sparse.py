@@ -1,43 +1,64 @@
 """Products of the sparse matrices that a task holds."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
-from tasteloom.kernels.arrays import concatenated_ranges
+from tasteloom.kernels.arrays import concatenated_ranges, narrowed
 
 # Work is cut into pieces of about this many numbers, which fit a processor's cache.
-CHUNK_CELLS = 1 << 17
+CHUNK_CELLS = 1 << 16
 
 
-@dataclass(frozen=True)
-class SparseRows:
-    """A matrix in compressed-row form. Row r holds the entries `offsets[r]` to `offsets[r + 1]`."""
+class SparseRows(NamedTuple):
+    """A matrix in compressed-row form. Row r holds the entries `offsets[r]` to `offsets[r + 1]`.
+
+    An entry has a column, a value, and a number of `repeats` that it stands for.
+    """
 
     offsets: np.ndarray
     columns: np.ndarray
     values: np.ndarray
+    repeats: np.ndarray
     n_columns: int
 
     @classmethod
     def from_entries(
-        cls, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, shape: tuple[int, int]
+        cls,
+        rows: np.ndarray,
+        columns: np.ndarray,
+        shape: tuple[int, int],
+        values: np.ndarray | None = None,
+        repeats: np.ndarray | None = None,
     ) -> "SparseRows":
-        order = np.argsort(rows.astype(np.min_scalar_type(shape[0])), kind="stable")
-        offsets = np.concatenate([[0], np.cumsum(np.bincount(rows, minlength=shape[0]))])
-        return cls(offsets, columns[order], values[order], shape[1])
+        """Build the matrix from entries in any order. Values and repeats default to 1."""
+        order = np.argsort(rows.astype(np.int64) * shape[1] + columns)
+        offsets = np.append(0, np.bincount(rows, minlength=shape[0]).cumsum())
+        ones = np.ones(len(order), dtype=np.uint8)
+        values, repeats = (ones if given is None else given[order] for given in (values, repeats))
+        return cls(offsets, narrowed(columns[order]), values, narrowed(repeats), shape[1])
 
     @property
     def lengths(self) -> np.ndarray:
         return np.diff(self.offsets)
 
+    def to_dense(self) -> np.ndarray:
+        dense = np.zeros((len(self.lengths), self.n_columns))
+        dense[np.repeat(np.arange(len(dense)), self.lengths), self.columns] = self.values
+        return dense
+
+    def add_per_row(self, per_entry: np.ndarray) -> np.ndarray:
+        """Sum a number per entry over each row. No row may be empty."""
+        return np.add.reduceat(per_entry, self.offsets[:-1], dtype=np.float64)
+
     def take(self, rows: np.ndarray) -> "SparseRows":
         """The matrix of just these rows."""
         lengths = self.lengths[rows]
         entries = concatenated_ranges(self.offsets[rows], lengths)
-        offsets = np.concatenate([[0], np.cumsum(lengths)])
-        return SparseRows(offsets, self.columns[entries], self.values[entries], self.n_columns)
+        kept = (part[entries] for part in (self.columns, self.values, self.repeats))
+        return SparseRows(np.append(0, lengths.cumsum()), *kept, self.n_columns)
 
     def rows_by_length(self, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Batches of equally long rows with the matrix of their entry numbers.
@@ -46,7 +67,7 @@ class SparseRows:
         `width` is how many numbers the caller will fetch for each entry.
         """
         lengths = self.lengths
-        order = np.argsort(lengths, kind="stable")
+        order = np.argsort(narrowed(lengths), kind="stable")
         for rows in filter(len, np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1)):
             steps = np.arange(lengths[rows[0]])
             batch = max(1, CHUNK_CELLS // max(1, len(steps) * width))
@@ -58,22 +79,21 @@ class SparseRows:
         """For each row, the sum of the vectors of the columns in which it has an entry."""
         sums = np.empty((len(self.offsets) - 1, vectors.shape[1]))
         for rows, entries in self.rows_by_length(vectors.shape[1]):
-            sums[rows] = vectors[self.columns[entries]].sum(axis=1)
+            sums[rows] = np.ones(entries.shape[1]) @ vectors.take(self.columns.take(entries), axis=0)
         return sums
 
     def times(self, right: "SparseRows") -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The product with `right`, a few dense rows at a time, and each cell's count of terms."""
-        width, lengths = right.n_columns, self.lengths
+        width, lengths = int(right.n_columns), self.lengths
         fanout = right.lengths[self.columns]
-        terms_before = np.concatenate([[0], np.cumsum(fanout)])[self.offsets[:-1]]
+        terms_before = np.append(0, fanout.cumsum())[self.offsets[:-1]]
         chunk = (terms_before + np.arange(len(lengths)) * width) // CHUNK_CELLS
-        bounds = [0, *(np.flatnonzero(np.diff(chunk)) + 1), len(lengths)]
-        for first, stop in zip(bounds, bounds[1:]):
+        for first, stop in pairwise([0, *(np.flatnonzero(np.diff(chunk)) + 1), len(lengths)]):
             mine = slice(self.offsets[first], self.offsets[stop])
             theirs = concatenated_ranges(right.offsets[self.columns[mine]], fanout[mine])
             row_starts = np.repeat(np.arange(stop - first) * width, lengths[first:stop])
-            cells = np.repeat(row_starts, fanout[mine]) + right.columns[theirs]
-            terms = np.repeat(self.values[mine], fanout[mine]) * right.values.take(theirs)
+            cells = np.repeat(row_starts, fanout[mine]) + right.columns.take(theirs)
+            terms = np.repeat(self.values[mine].astype(np.float64), fanout[mine]) * right.values.take(theirs)
             size = (stop - first) * width
             sums, counts = np.bincount(cells, terms, size), np.bincount(cells, minlength=size)
             yield sums.reshape(-1, width), counts.reshape(-1, width)

@@ -9,10 +9,9 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
 from tasteloom.kernels import alternating
 from tasteloom.kernels.alternating import FactorSettings
@@ -68,12 +67,10 @@ def dot(left: Column, right: Column, size: int) -> Column:
 def rating_matrix(
     rows: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS, user_keys: Sequence[str] = ("user_id",)
 ) -> RatingMatrix:
-    """The training matrix. A pair rated n times weighs n, exactly as its n rows would."""
+    """The training matrix. An implicit model sees each pair once, with a score of 1."""
     if settings.confidence:
-        values = {"weight": F.lit(settings.confidence), "target": F.lit(1 + settings.confidence)}
-    else:
-        values = {"weight": F.count("*"), "target": F.sum("my_score")}
-    return RatingMatrix(rows, values, user_keys)
+        rows = rows.select(*user_keys, "anime_id").distinct().withColumn("my_score", F.lit(1))
+    return RatingMatrix(rows, user_keys)
 
 
 def fit_factors(
@@ -92,7 +89,7 @@ def fit_matrix(
     solve = partial(alternating.solve_anime, settings=settings)
     vectors = None if start is None else _to_vectors(start.anime)
     for _ in range(settings.iterations):
-        vectors = matrix.sweep(vectors, 1 + settings.n_factors, contribute, solve)
+        vectors = matrix.per_anime(vectors, 1 + settings.n_factors, contribute, solve)
     vectors = materialize(vectors)
     return FactorModel(materialize(_fit_users(matrix, vectors, settings)), _from_vectors(vectors, settings))
 
@@ -108,7 +105,7 @@ def fold_in_anime(rows: DataFrame, anime: DataFrame, settings: FactorSettings =
 
     An anime's result is right only if `rows` holds the whole lists of all its raters.
     """
-    vectors = rating_matrix(rows, settings).sweep(
+    vectors = rating_matrix(rows, settings).per_anime(
         _vectors_for(rows, anime),
         1 + settings.n_factors,
         partial(alternating.anime_equations, settings=settings),
@@ -118,14 +115,13 @@ def fold_in_anime(rows: DataFrame, anime: DataFrame, settings: FactorSettings =
 
 
 def _fit_users(matrix: RatingMatrix, vectors: DataFrame, settings: FactorSettings) -> DataFrame:
-    def solve(block: Block, anime: AnimeVectors | None) -> pa.RecordBatch:
-        factors = to_lists(alternating.solve_users(block, anime, settings).astype(np.float32))
-        n_ratings = pa.array(alternating.rating_counts(block.by_user, settings).round(), pa.int64())
-        return block.users.append_column("n_ratings", n_ratings).append_column("factors", factors)
-
-    keys = [matrix.cells.schema[name] for name in matrix.user_keys]
-    schema = StructType([*keys, FACTOR_TABLE["n_ratings"], FACTOR_TABLE["factors"]])
-    return matrix.map_blocks(vectors, 1 + settings.n_factors, solve, schema)
+    def solve(block: Block, anime: AnimeVectors | None) -> dict:
+        return {
+            "n_ratings": alternating.rating_counts(block.by_user).astype(np.int64),
+            "factors": to_lists(alternating.solve_users(block, anime, settings).astype(np.float32)),
+        }
+
+    return matrix.per_user(vectors, 1 + settings.n_factors, solve, "n_ratings bigint, factors array<float>")
 
 
 def _vectors_for(rows: DataFrame, anime: DataFrame) -> DataFrame:

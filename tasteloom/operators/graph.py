@@ -10,7 +10,7 @@ from tasteloom.kernels.blocks import AnimeVectors, Block
 from tasteloom.operators.catalog import genre_members, number_genres
 from tasteloom.operators.ranking import top_k
 from tasteloom.operators.rating_matrix import RatingMatrix
-from tasteloom.runtime import cached, lookup_table, materialize, stash
+from tasteloom.runtime import broadcast_if_small, cached, lookup_table, materialize, stash
 
 # Walks are run for this many genres at once, which bounds the length of an anime's vector.
 GENRES_PER_WALK = 128
@@ -25,10 +25,10 @@ def components(rows: DataFrame) -> DataFrame:
     homes = stash(rows.groupBy("user_id").agg(F.min("anime_id").alias("home")))
     links = stash(rows.join(homes, "user_id").select(F.col("anime_id").alias("node"), F.col("home").alias("parent")).distinct())
     stars = _contract(links.where(F.col("node") != F.col("parent")))
-    anime = lookup_table(
+    anime = materialize(
         links.select("node").distinct().join(stars, "node", "left").select("node", F.coalesce("parent", "node").alias("component"))
     )
-    users = homes.join(anime.withColumnRenamed("node", "home"), "home")
+    users = homes.join(broadcast_if_small(anime.withColumnRenamed("node", "home")), "home")
     members = users.select(F.lit("user").alias("side"), F.col("user_id").alias("entity_id"), "component").union(
         anime.select(F.lit("anime"), "node", "component")
     )
@@ -63,15 +63,15 @@ def dense_core(pairs: DataFrame, min_links: int = 5) -> DataFrame:
     """
     enough_anime = F.count("*").over(Window.partitionBy("user_id")) >= min_links
     with cached(pairs.repartition("user_id").sortWithinPartitions("user_id")) as pairs:
-        kept = lookup_table(pairs.groupBy("anime_id").count())
+        kept = stash(pairs.groupBy("anime_id").count())
         while True:
             core = (
-                pairs.join(kept.where(F.col("count") >= min_links), "anime_id", "left_semi")
+                pairs.join(broadcast_if_small(kept.where(F.col("count") >= min_links)), "anime_id", "left_semi")
                 .withColumn("stays", enough_anime)
                 .where("stays")
                 .select(pairs.columns)
             )
-            kept = lookup_table(core.groupBy("anime_id").count())
+            kept = stash(core.groupBy("anime_id").count())
             if kept.where(F.col("count") < min_links).isEmpty():
                 return stash(core)
 
@@ -85,8 +85,8 @@ def genre_walks(
     genres_per_walk: int = GENRES_PER_WALK,
 ) -> DataFrame:
     """Each genre's `k` anime with the most mass in a random walk that restarts at its anime."""
-    with RatingMatrix(rows, {}) as matrix:
-        audiences = materialize(matrix.cells.groupBy("anime_id").agg(F.count("*").alias("n_users")))
+    with RatingMatrix(rows) as matrix:
+        audiences = materialize(matrix.per_anime(None, 0, _count_users).select("anime_id", F.col("vector")[0].alias("n_users")))
         members, n_genres = number_genres(genre_members(catalog).join(audiences, "anime_id", "left_semi"))
         genres = materialize(members.groupBy("genre", "genre_no").agg((1 / F.count("*")).alias("mass")))
         starts = members.drop("genre_no").join(genres, "genre")
@@ -110,18 +110,22 @@ def _walk(
         F.sequence(F.lit(genre_nos[0]), F.lit(genre_nos[-1])),
         lambda genre_no: F.coalesce(F.try_element_at("by_genre", genre_no), F.lit(0.0)),
     )
-    anime = lookup_table(audiences.join(by_genre, "anime_id", "left").select("anime_id", "n_users", start.alias("start")))
+    anime = materialize(audiences.join(by_genre, "anime_id", "left").select("anime_id", "n_users", start.alias("start")))
     per_link = F.transform("mass", lambda mass: mass / F.col("n_users")).alias("vector")
     restarted = F.zip_with("vector", "start", lambda received, own: (1 - restart) * received + restart * own)
 
-    masses = anime.withColumn("mass", F.col("start"))
+    masses, anime = anime.withColumn("mass", F.col("start")), broadcast_if_small(anime)
     for _ in range(iterations):
-        received = matrix.sweep(masses.select("anime_id", per_link), len(genre_nos), _pass_through_users)
+        received = matrix.per_anime(masses.select("anime_id", per_link), len(genre_nos), _pass_through_users)
         masses = received.join(anime, "anime_id").withColumn("mass", restarted)
     entries = materialize(masses.select("anime_id", "mass")).select("anime_id", F.posexplode("mass").alias("index", "mass"))
     return entries.select("anime_id", (F.col("index") + genre_nos[0]).alias("genre_no"), "mass")
 
 
+def _count_users(block: Block, _: None) -> AnimeVectors:
+    return AnimeVectors(block.anime_ids, block.by_anime.lengths[:, np.newaxis])
+
+
 def _pass_through_users(block: Block, sent: AnimeVectors) -> AnimeVectors:
     held = block.by_user.gather_sums(sent.for_ids(block.anime_ids))
     return AnimeVectors(block.anime_ids, block.by_anime.gather_sums(held / block.by_user.lengths[:, np.newaxis]))

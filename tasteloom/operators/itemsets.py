@@ -1,42 +1,72 @@
 """Sets of anime that many users rated together."""
 
 import math
+from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
+from itertools import batched
 
-from pyspark.ml.fpm import FPGrowth
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasteloom.runtime import cached, lookup_table, materialize, task_count
+from tasteloom.functions.buckets import hash_bucket
+from tasteloom.kernels.arrays import to_lists, to_matrix
+from tasteloom.kernels.blocks import Block
+from tasteloom.kernels.co_occurrence import extension_counts
+from tasteloom.operators.rating_matrix import RatingMatrix
+from tasteloom.runtime import broadcast_if_small, broadcast_limit, materialize, measure_bytes, stash
 
-FREQUENT_SETS = "anime_ids string, n_anime int, n_users bigint, lift double"
+SETS_PER_BATCH = 256
 
 
 def frequent_sets(pairs: DataFrame, min_users: int = 10, min_share: float = 0.005) -> DataFrame:
     """Every set of two or more anime that enough users rated, with its lift over independence.
 
-    Rare anime are dropped before baskets are gathered. At most 1 / `min_share` times the mean list
-    length remain, which bounds every basket, however much its user rated.
+    Sets grow one anime at a time (Apriori). Each block of users counts its own holders, and only
+    those counts are shuffled. MLlib's FP-growth would gather all raters of an anime in one task.
     """
-    spark = pairs.sparkSession
-    with cached(pairs.select("user_id", "anime_id").repartition("user_id")) as links:
-        n_baskets = links.select("user_id").distinct().count()
-        needed = max(min_users, math.ceil(n_baskets * Fraction(str(min_share))))
-        singles = lookup_table(links.groupBy("anime_id").count().where(F.col("count") >= needed))
-        baskets = materialize(
-            links.join(singles, "anime_id").groupBy("user_id").agg(F.collect_list("anime_id").alias("items"))
+    pairs = stash(pairs)
+    n_baskets = pairs.select("user_id").distinct().count()
+    is_frequent = F.col("n_users") >= max(min_users, math.ceil(n_baskets * Fraction(str(min_share))))
+    singles = materialize(pairs.groupBy("anime_id").agg(F.count("*").alias("n_users")).where(is_frequent))
+    shares = broadcast_if_small(singles.select("anime_id", (F.col("n_users") / n_baskets).alias("share")))
+
+    levels = [singles.select(F.array("anime_id").alias("members"), "n_users")]
+    with RatingMatrix(pairs.join(shares, "anime_id", "left_semi")) as matrix:
+        while pages := _pages(levels[-1]):
+            counts = reduce(DataFrame.union, (_count_extensions(matrix, page) for page in pages))
+            larger = counts.groupBy("members").agg(F.sum("n_users").alias("n_users"))
+            levels.append(materialize(larger.where(is_frequent)))
+
+    members = (
+        reduce(DataFrame.union, levels)
+        .where(F.size("members") > 1)
+        .select(
+            F.array_join(F.col("members").cast("array<string>"), ",").alias("anime_ids"),
+            F.size("members").alias("n_anime"),
+            "n_users",
+            F.explode("members").alias("anime_id"),
         )
-    n_left = baskets.count()
-    if not n_left:
-        return spark.createDataFrame([], FREQUENT_SETS)
-    # MLlib rounds its support up to a count, so aim half a basket below the one wanted.
-    miner = FPGrowth(minSupport=(needed - 0.5) / n_left, numPartitions=task_count(spark, n_left))
-    sets = miner.fit(baskets).freqItemsets.where(F.size("items") > 1)
-    members = sets.select(
-        F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("anime_ids"),
-        F.size("items").alias("n_anime"),
-        F.col("freq").alias("n_users"),
-        F.explode("items").alias("anime_id"),
     )
-    lift = F.col("n_users") / n_baskets / F.product(F.col("count") / n_baskets)
-    return members.join(singles, "anime_id").groupBy("anime_ids", "n_anime", "n_users").agg(lift.alias("lift"))
+    lift = F.col("n_users") / n_baskets / F.product("share")
+    return members.join(shares, "anime_id").groupBy("anime_ids", "n_anime", "n_users").agg(lift.alias("lift"))
+
+
+def _pages(sets: DataFrame) -> list[DataFrame]:
+    """The sets in parts small enough to broadcast. Sets that could be united stay together."""
+    n_pages = math.ceil(measure_bytes(sets) / broadcast_limit(sets.sparkSession))
+    page = hash_bucket([F.slice("members", 1, F.size("members") - 1)], n_pages)
+    return [sets.where(page == number) for number in range(n_pages)]
+
+
+def _count_extensions(matrix: RatingMatrix, page: DataFrame) -> DataFrame:
+    shared = matrix.spark.sparkContext.broadcast(to_matrix(page.toArrow()["members"], np.int64))
+
+    def count(block: Block, _: None) -> Iterator[pa.RecordBatch]:
+        for some in batched(extension_counts(block, shared.value), SETS_PER_BATCH):
+            unions, n_users = map(np.concatenate, zip(*some))
+            yield pa.record_batch({"members": to_lists(unions), "n_users": n_users})
+
+    return matrix.map_blocks(count, "members array<bigint>, n_users bigint")

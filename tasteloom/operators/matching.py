@@ -12,7 +12,7 @@ from tasteloom.kernels.scorers import edit_closeness
 from tasteloom.operators.requests import liked_titles
 from tasteloom.operators.search import Search, best_matches
 from tasteloom.operators.vocabulary import genre_vocabulary, title_vocabulary
-from tasteloom.runtime import lookup_table, materialize, task_count
+from tasteloom.runtime import broadcast_if_small, materialize, task_count
 
 # The most edits per typed character that each search box forgives.
 TITLE_THRESHOLD = 0.5
@@ -29,7 +29,7 @@ def fuzzy_match(queries: DataFrame, values: DataFrame, threshold: float, k: int
     distinct = materialize(queries.select("query").dropna().distinct())
     probes = distinct.repartition(task_count(queries.sparkSession, distinct.count()), "query")
     candidates = values.select(F.length("value").alias("length"), "value", F.lower("value").alias("text"))
-    search = Search(partial(edit_closeness, threshold=threshold), ["query"], ["length", "value"], k)
+    search = Search(partial(edit_closeness, threshold=threshold, k=k), ["query"], ["length", "value"], k)
     matches = best_matches(probes, candidates, search)
     return matches.select("query", "place", "value", F.abs("score").alias("score"))
 
@@ -61,9 +61,9 @@ def genre_suggestions(
 
 def title_corrections(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each liked title that matches no anime, the closest known title, if any is close."""
-    known = lookup_table(title_vocabulary(catalog))
+    known = materialize(title_vocabulary(catalog))
     entries = liked_titles(requests).withColumnRenamed("title", "entered")
-    unmatched = entries.join(known, F.col("entered") == F.col("value"), "left_anti")
+    unmatched = entries.join(broadcast_if_small(known), F.col("entered") == F.col("value"), "left_anti")
     unmatched = unmatched.withColumn("query", search_text("entered"))
     closest = fuzzy_match(unmatched, known, TITLE_THRESHOLD, k=1).withColumnRenamed("value", "title")
     return unmatched.join(closest, "query", "left").select("request_id", "entered", "title", "score")

@@ -1,15 +1,15 @@
-"""Charts, fallbacks and baselines that need no factors."""
+"""Charts and fallbacks that need no model."""
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasteloom.functions.genres import BLOCKED_GENRES, genre_names, is_blocked
 from tasteloom.operators.interactions import has_ids, rated_pairs
 from tasteloom.operators.ranking import global_rank, top_k
-from tasteloom.runtime import block_rows, cached, join_hint, lookup_table, materialize, stash
+from tasteloom.runtime import block_rows, broadcast_if_small, materialize, stash
 from tasteloom.schemas import PAIR
 
 
@@ -56,8 +56,9 @@ def popular_unlisted(ratings: DataFrame, k: int = 5) -> DataFrame:
     users who have listed nearly all of a page go on to the next.
     """
     raters = rated_pairs(ratings).groupBy("anime_id").agg(F.count("*").alias("n_raters"))
-    chart = lookup_table(global_rank(materialize(raters), [F.desc("n_raters"), "anime_id"], "position"))
+    chart = materialize(global_rank(materialize(raters), [F.desc("n_raters"), "anime_id"], "position"))
     n_charted, page = chart.count(), block_rows(ratings.sparkSession)
+    chart = broadcast_if_small(chart)
     entries = ratings.where(has_ids()).select(*PAIR).join(chart, "anime_id", "left")
     waiting = entries.withColumn("found", F.array().cast("array<int>"))
     position, finished = F.col("position"), []
@@ -80,30 +81,3 @@ def popular_unlisted(ratings: DataFrame, k: int = 5) -> DataFrame:
     return places.join(chart, "position").select(
         "user_id", (F.col("index") + 1).alias("place"), "anime_id", "n_raters"
     )
-
-
-def fit_biases(rows: DataFrame, iterations: int = 10, damping: int = 5) -> DataFrame:
-    """How far each user and each anime lie from the mean score, once the other is allowed for.
-
-    Pairs stay partitioned by user, where a user has at most one row per anime. An iteration
-    therefore shuffles nothing but partial sums per anime.
-    """
-    mean = F.lit(rows.agg(F.avg("my_score")).first()[0]).cast("double")
-    cells = rows.groupBy(*PAIR).agg(F.count("*").alias("n"), F.sum(F.col("my_score") - mean).alias("excess"))
-    n, excess, per_user = F.col("n"), F.col("excess"), Window.partitionBy("user_id")
-    unexplained = excess - n * F.col("bias")
-
-    def refit(side: str, with_other_bias: DataFrame) -> DataFrame:
-        return with_other_bias.groupBy(f"{side}_id").agg(
-            F.sum(n).alias("n_ratings"), (F.sum(unexplained) / (F.sum(n) + damping)).alias("bias")
-        )
-
-    with cached(cells.repartition("user_id").sortWithinPartitions("user_id")) as cells:
-        anime = materialize(refit("anime", cells.withColumn("bias", F.lit(0.0))))
-        hint = join_hint(anime)
-        user_bias = F.sum(unexplained).over(per_user) / (F.sum(n).over(per_user) + damping)
-        for _ in range(iterations - 1):
-            anime = materialize(refit("anime", cells.join(hint(anime), "anime_id").withColumn("bias", user_bias)))
-        users = materialize(refit("user", cells.join(hint(anime), "anime_id")))
-    sides = users.select(F.lit("user"), "*").union(anime.select(F.lit("anime"), "*"))
-    return sides.toDF("side", "entity_id", "n_ratings", "bias")

@@ -3,80 +3,71 @@
 Users vastly outnumber anime, and one anime may be on most lists. So the cells are shuffled into
 blocks of whole users, and stay there. In each pass a block receives the vectors of the anime,
 does the work of its users, and returns one partial sum per anime. The most popular anime thus
-costs one row per block, and nothing about a user crosses the network again. Repeats of a pair
+costs one vector per block, and nothing about a user crosses the network again. Repeats of a pair
 are merged beforehand, so even the busiest user has at most one cell per anime.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tasteloom.functions.buckets import every_bucket, hash_bucket
+from tasteloom.functions.buckets import hash_bucket
 from tasteloom.kernels.blocks import AnimeVectors, Block
 from tasteloom.runtime import WORD_BYTES, broadcast_limit, stash, task_count
 
 VECTORS = "anime_id bigint, vector array<double>"
 PARTIAL_SUMS_PER_TASK = 10_000
 
-BlockWork = Callable[[Block, AnimeVectors | None], pa.RecordBatch]
-
 
 class RatingMatrix:
-    """`rows` merged into one cell per user and anime, whose `values` are the given aggregates.
+    """`(user_id, anime_id, my_score)` rows as cells that hold a pair's mean score and row count.
 
-    Use it in a `with` block to keep the cells cached between passes.
+    `user_keys` may put further integer or boolean columns before `user_id` to tell users apart.
+    Use the matrix in a `with` block to keep its blocks cached between passes.
     """
 
-    def __init__(
-        self, rows: DataFrame, values: Mapping[str, Column], user_keys: Sequence[str] = ("user_id",)
-    ):
-        self.spark = rows.sparkSession
-        self.user_keys, self.value_names = list(user_keys), list(values)
+    def __init__(self, rows: DataFrame, user_keys: Sequence[str] = ("user_id",)):
+        def index_block(cells: pa.Table) -> pa.Table:
+            block = Block.from_cells(cells, user_keys)
+            return pa.table({"block": cells["block"][:1], "anime_ids": [block.anime_ids], "data": [block.to_bytes()]})
+
+        self.spark, self.user_keys = rows.sparkSession, list(user_keys)
         self.n_anime, n_rows = rows.groupBy("anime_id").count().agg(F.count("*"), F.sum("count")).first()
         self.n_blocks = task_count(self.spark, n_rows or 0)
-        self.cells = (
+        self.blocks = (
             rows.groupBy(*user_keys, F.col("anime_id").cast("bigint").alias("anime_id"))
-            .agg(
-                hash_bucket(user_keys, self.n_blocks).alias("block"),
-                *(value.alias(name) for name, value in values.items()),
-            )
+            .agg(F.avg("my_score").alias("my_score"), F.count("*").alias("repeats"))
+            .withColumn("block", hash_bucket(user_keys, self.n_blocks))
             .repartitionById(self.n_blocks, "block")
-            .sortWithinPartitions("block", *user_keys, "anime_id")
+            .groupBy("block")
+            .applyInArrow(index_block, "block int, anime_ids array<bigint>, data binary")
         )
 
     def __enter__(self) -> "RatingMatrix":
-        self.cells.persist()
+        self.blocks.persist()
         return self
 
     def __exit__(self, *_) -> None:
-        self.cells.unpersist()
+        self.blocks.unpersist()
 
-    def map_blocks(
-        self, vectors: DataFrame | None, width: int, work: BlockWork, schema: StructType | str
+    def per_user(
+        self,
+        vectors: DataFrame | None,
+        width: int,
+        compute: Callable[[Block, AnimeVectors | None], dict],
+        columns: str,
     ) -> DataFrame:
-        """Run `work` on each block and the `vectors`: `width` numbers per anime of this matrix.
+        """A row per user: their keys as bigints, and the `columns` that `compute` gives a block."""
+        names = self.user_keys
 
-        Within the broadcast limit every block gets all vectors. Beyond it, a join sends each
-        block just those of its own anime. Either way the lineage of `vectors` ends here.
-        """
-        user_keys, value_names = self.user_keys, self.value_names
-
-        def run(cells: pa.Table, received: pa.Table) -> pa.Table:
-            block = Block(cells, user_keys, value_names)
-            return pa.table(work(block, AnimeVectors.add_up(received.to_batches())))
+        def work(block: Block, received: AnimeVectors | None) -> Iterator[pa.RecordBatch]:
+            yield pa.record_batch(dict(zip(names, block.user_keys.T)) | compute(block, received))
 
-        blocks = self.cells.groupBy("block")
-        if vectors is None:
-            return blocks.applyInArrow(lambda cells: run(cells, pa.table({})), schema)
-        if self.n_anime * (width + 1) * WORD_BYTES <= broadcast_limit(self.spark):
-            shared = self.spark.sparkContext.broadcast(vectors.toArrow())
-            return blocks.applyInArrow(lambda cells: run(cells, shared.value), schema)
-        return blocks.cogroup(self._route(vectors).groupBy("block")).applyInArrow(run, schema)
+        return self.map_blocks(work, "".join(f"{name} bigint, " for name in names) + columns, vectors, width)
 
-    def sweep(
+    def per_anime(
         self,
         vectors: DataFrame | None,
         width: int,
@@ -84,24 +75,52 @@ class RatingMatrix:
         finish: Callable[[AnimeVectors], AnimeVectors] = lambda sums: sums,
     ) -> DataFrame:
         """One pass: add up what the blocks `contribute` to each anime, and `finish` the sums."""
+        n_parts = min(self.n_blocks, self.n_anime + 1, self.n_blocks * self.n_anime // PARTIAL_SUMS_PER_TASK + 1)
 
-        def add_and_finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if sums := AnimeVectors.add_up(batches):
-                yield finish(sums).to_batch()
-
-        n_parts = min(self.n_blocks, 1 + self.n_blocks * self.n_anime // PARTIAL_SUMS_PER_TASK)
-        own_part = F.array(hash_bucket(["anime_id"], n_parts))
-        parts = F.when(F.isnull("anime_id"), every_bucket(n_parts)).otherwise(own_part)
-        partial_sums = self.map_blocks(vectors, width, lambda *given: contribute(*given).to_batch(), VECTORS)
-        return (
-            partial_sums.withColumn("part", F.explode(parts))
-            .repartitionById(n_parts, "part")
-            .mapInArrow(add_and_finish, VECTORS)
-        )
+        def send(block: Block, received: AnimeVectors | None) -> Iterator[pa.RecordBatch]:
+            parts = contribute(block, received).split(n_parts)
+            yield pa.record_batch({"part": pa.array(range(n_parts), pa.int32()), "data": list(parts)})
+
+        def receive(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if sums := AnimeVectors.add_up(_payloads(batches)):
+                yield finish(sums).to_rows()
+
+        partial_sums = self.map_blocks(send, "part int, data binary", vectors, width)
+        return partial_sums.repartitionById(n_parts, "part").mapInArrow(receive, VECTORS)
+
+    def map_blocks(
+        self,
+        work: Callable[[Block, AnimeVectors | None], Iterable[pa.RecordBatch]],
+        schema: str,
+        vectors: DataFrame | None = None,
+        width: int = 0,
+    ) -> DataFrame:
+        """Run `work` on each block and the `vectors`: `width` numbers per anime of this matrix.
+
+        Within the broadcast limit every block gets all vectors. Beyond it, a join sends each
+        block just those of its own anime. Either way the lineage of `vectors` ends here.
+        """
+
+        def run(batches: Iterable[pa.RecordBatch], rows: pa.Table | None) -> Iterator[pa.RecordBatch]:
+            received = AnimeVectors.from_rows(rows) if rows else None
+            for data in _payloads(batches):
+                yield from work(Block.from_bytes(data), received)
+
+        blocks = self.blocks.select("block", "data")
+        if vectors is None:
+            return blocks.mapInArrow(lambda batches: run(batches, None), schema)
+        if self.n_anime * (width + 1) * WORD_BYTES <= broadcast_limit(self.spark):
+            shared = self.spark.sparkContext.broadcast(vectors.toArrow())
+            return blocks.mapInArrow(lambda batches: run(batches, shared.value), schema)
+        paired = blocks.groupBy("block").cogroup(self._route(vectors).groupBy("block"))
+        return paired.applyInArrow(lambda block, rows: pa.Table.from_batches(run(block.to_batches(), rows)), schema)
 
     def _route(self, vectors: DataFrame) -> DataFrame:
-        """A copy of each vector for every block that needs it."""
-        wanted = F.explode(F.array("anime_id", F.lit(None))).alias("wanted")
-        routes = self.cells.select("block", wanted).distinct()
+        """A copy of each vector for every block that needs it. All need the overall vector."""
+        routes = self.blocks.select("block", F.explode(F.array_append("anime_ids", None)).alias("wanted"))
         routed = routes.join(vectors, F.col("wanted").eqNullSafe(F.col("anime_id")))
         return stash(routed.select("block", "anime_id", "vector"))
+
+
+def _payloads(batches: Iterable[pa.RecordBatch]) -> Iterator[bytes]:
+    return (data.as_py() for batch in batches for data in batch["data"])

@@ -1,8 +1,10 @@
 """Which anime resemble each other: by their raters, by their genres, by their factors."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +14,14 @@ from pyspark.sql import functions as F
 from tasteloom.functions.buckets import every_bucket, hash_bucket
 from tasteloom.functions.genres import BLOCKED_GENRES, genre_tokens
 from tasteloom.kernels.blocks import Block
+from tasteloom.kernels.co_occurrence import OVERLAP, add_overlaps, overlaps, strongest
 from tasteloom.kernels.scorers import dot_product, jaccard, term_weight
 from tasteloom.operators.catalog import attach, presentable
 from tasteloom.operators.ranking import top_k
 from tasteloom.operators.requests import resolve_titles
 from tasteloom.operators.search import Search, best_matches
-from tasteloom.runtime import lookup_table, materialize, stash, task_count
+from tasteloom.runtime import broadcast_if_small, lookup_table, materialize, stash, task_count
+from tasteloom.schemas import PAIR
 
 NEIGHBOURS = 5
 
@@ -25,72 +29,76 @@ NEIGHBOURS = 5
 # and at most this many anime on the left, which splits the work of a user who rated everything.
 BLOCKS_PER_TASK = 8
 ANIME_PER_STRIPE = 8192
+ANIME_PER_BATCH = 64
 
+CO_RATINGS = "anime_id bigint, other_id array<bigint>, n_common array<bigint>, product array<double>"
 
-def co_ratings(pairs: DataFrame, anime: DataFrame, anime_per_stripe: int = ANIME_PER_STRIPE) -> DataFrame:
-    """For the given anime and each other one, their common raters and the product of the scores.
 
-    This is a block matrix product. A task multiplies one stripe of the anime by all anime over one
-    group of users, summing in memory, so a user's pairs of anime never become rows. Returns
-    `(anime_id, other_id, n_common, product)`, partitioned by `anime_id`.
+def co_ratings(
+    pairs: DataFrame,
+    anime: DataFrame,
+    others: DataFrame,
+    keep: int | None = None,
+    anime_per_stripe: int = ANIME_PER_STRIPE,
+) -> DataFrame:
+    """What each of `anime` has in common with each of `others`: raters, and products of scores.
+
+    Returns a row per anime with the parallel lists `other_id`, `n_common` and `product`. With
+    `keep`, they hold only that many others, by falling product to nine decimals, then rising id.
+
+    This is a block matrix product. A task multiplies one stripe of the anime by the others over
+    one group of users, summing in memory, so a user's pairs of anime never become rows.
     """
-    spark = pairs.sparkSession
-    n_groups = task_count(spark, pairs.count() // BLOCKS_PER_TASK)
+
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        per_anime = groupby(rows, itemgetter("anime_id"))
+        totals = ((key, add_overlaps(map(itemgetter("overlaps"), parts))) for key, parts in per_anime)
+        for some in batched(totals, ANIME_PER_BATCH):
+            kept = [strongest(total, keep) if keep else total for _, total in some]
+            lists = {name: [entries[name].copy() for entries in kept] for name in OVERLAP.names}
+            yield pa.record_batch({"anime_id": [key for key, _ in some], **lists})
+
+    n_groups = task_count(pairs.sparkSession, pairs.count() // BLOCKS_PER_TASK)
     n_stripes = max(1, math.ceil(anime.count() / anime_per_stripe))
     stripes = anime.select("anime_id", hash_bucket(["anime_id"], n_stripes).alias("own_stripe"))
-    cells = (
-        pairs.join(lookup_table(stripes), "anime_id", "left")
+    roles = stripes.join(others.select("anime_id", F.lit(True).alias("is_other")), "anime_id", "full")
+    is_own = F.col("own_stripe") == F.col("stripe")
+    tile = hash_bucket(["user_id"], n_groups) * n_stripes + F.col("stripe")
+    return (
+        pairs.join(lookup_table(roles), "anime_id")
         .withColumn("stripe", F.explode(every_bucket(n_stripes)))
-        .select(
-            (hash_bucket(["user_id"], n_groups) * n_stripes + F.col("stripe")).alias("tile"),
-            "user_id",
-            "anime_id",
-            "my_score",
-            F.col("own_stripe").eqNullSafe(F.col("stripe")).alias("on_left"),
-        )
+        .where(is_own | F.col("is_other"))
+        .select(tile.alias("tile"), *PAIR, "my_score", is_own.alias("is_own"), "is_other")
         .repartitionById(n_groups * n_stripes, "tile")
-    )
-    partial_rows = cells.groupBy("tile").applyInArrow(
-        _multiply_tile, "anime_id bigint, other_id array<bigint>, n_common array<int>, product array<double>"
-    )
-    return (
-        partial_rows.repartition(n_groups * n_stripes, "anime_id")
-        .select("anime_id", F.posexplode("other_id").alias("index", "other_id"), "n_common", "product")
-        .where(F.col("anime_id") != F.col("other_id"))
-        .groupBy("anime_id", "other_id")
-        .agg(*(F.sum(F.get(name, "index")).alias(name) for name in ("n_common", "product")))
+        .groupBy("tile")
+        .applyInArrow(_multiply_tile, "anime_id bigint, overlaps binary")
+        .repartition(n_groups * n_stripes, "anime_id")
+        .sortWithinPartitions("anime_id")
+        .mapInArrow(merge, CO_RATINGS)
     )
 
 
 def _multiply_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    cells = pa.Table.from_batches(batches).sort_by("user_id")
-    block = Block(cells, ["user_id"], ["my_score"])
-    anime_ids = block.anime_ids.to_numpy()
-    waiting = np.flatnonzero(np.isin(anime_ids, cells.filter(cells["on_left"])["anime_id"].unique()))
-    for products, counts in block.by_anime.take(waiting).times(block.by_user):
-        rows, waiting = np.split(waiting, [len(counts)])
-        shared = counts > 0
-        offsets = np.append(0, shared.sum(axis=1).cumsum()).astype(np.int32)
-        lists = {"other_id": np.broadcast_to(anime_ids, shared.shape), "n_common": counts.astype(np.int32), "product": products}
-        yield pa.record_batch(
-            {"anime_id": anime_ids[rows]}
-            | {name: pa.ListArray.from_arrays(offsets, values[shared]) for name, values in lists.items()}
-        )
+    cells = pa.Table.from_batches(batches)
+    own, others = (cells["anime_id"].filter(cells[role]).unique() for role in ("is_own", "is_other"))
+    for some in batched(overlaps(Block.from_cells(cells, ["user_id"]), own, others), ANIME_PER_BATCH):
+        ids, entries = zip(*some)
+        yield pa.record_batch({"anime_id": ids, "overlaps": [each.tobytes() for each in entries]})
 
 
 def neighbours_by_ratings(pairs: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """Each anime's `k` nearest others by the cosine of their users' scores."""
     pairs = stash(pairs)
-    norms = lookup_table(pairs.groupBy("anime_id").agg(F.sqrt(F.sum(F.pow("my_score", 2))).alias("norm")))
-    cosines = (
-        co_ratings(pairs, norms)
-        .join(norms, "anime_id")
-        .join(norms.toDF("other_id", "other_norm"), "other_id")
-        .withColumn("similarity", F.col("product") / (F.col("norm") * F.col("other_norm")))
+    norms = materialize(pairs.groupBy("anime_id").agg(F.sqrt(F.sum(F.pow("my_score", 2))).alias("norm")))
+    unit_scores = pairs.join(broadcast_if_small(norms), "anime_id").withColumn(
+        "my_score", F.col("my_score") / F.col("norm")
+    )
+    nearest = co_ratings(unit_scores, norms, norms, keep=k).select(
+        "anime_id", F.posexplode(F.arrays_zip(*OVERLAP.names)).alias("index", "overlap")
     )
-    billionths = F.floor(F.col("similarity") * 1e9 + 0.5)
-    nearest = top_k(cosines, ["anime_id"], [billionths.desc(), "other_id"], k)
-    return nearest.select("anime_id", "place", "other_id", "n_common", "similarity")
+    ranked = nearest.select("anime_id", (F.col("index") + 1).alias("place"), "overlap.*")
+    return ranked.withColumnRenamed("product", "similarity")
 
 
 def also_rated(
@@ -106,13 +114,8 @@ def also_rated(
     """
     catalog = materialize(catalog)
     liked = materialize(resolve_titles(requests, catalog).select("request_id", "anime_id"))
-    shared = co_ratings(stash(pairs), liked.select("anime_id").distinct())
-    candidates = (
-        shared.groupBy(F.col("other_id").alias("anime_id"))
-        .agg(F.collect_list(F.struct("anime_id", "n_common")).alias("votes"))
-        .join(lookup_table(presentable(catalog, blocked).select("anime_id")), "anime_id", "left_semi")
-        .select("anime_id", F.col("votes.anime_id").alias("terms"), F.col("votes.n_common").alias("weights"))
-    )
+    shared = co_ratings(stash(pairs), presentable(catalog, blocked), liked.select("anime_id").distinct())
+    candidates = shared.select("anime_id", F.col("other_id").alias("terms"), F.col("n_common").alias("weights"))
     probes = (
         liked.repartition(task_count(liked.sparkSession, liked.count()), "request_id")
         .groupBy("request_id")

@@ -10,7 +10,7 @@ from tasteloom.operators.catalog import genre_members, number_genres
 from tasteloom.operators.clustering import MAX_ITERATIONS, N_CLUSTERS, SEED, repeatable_layout
 from tasteloom.operators.interactions import is_rated
 from tasteloom.operators.ranking import top_k
-from tasteloom.runtime import cached, lookup_table, materialize, stash
+from tasteloom.runtime import broadcast_if_small, cached, lookup_table, materialize, stash
 from tasteloom.schemas import schema_of
 
 # Audience sketches have 2^14 buckets, for a standard error of under one percent.
@@ -99,7 +99,7 @@ def _with_distances(users: DataFrame) -> DataFrame:
         "user_id", "n_rated", "segment", F.inline_outer(F.arrays_zip("genre_nos", "shares")).alias("genre_no", "share")
     ).fillna({"genre_no": 0, "share": 0.0})
     share, mean = F.col("share"), F.col("mean")
-    means = lookup_table(
+    means = materialize(
         entries.groupBy("segment", "genre_no")
         .agg(F.sum(share).alias("total"))
         .join(users.groupBy("segment").count(), "segment")
@@ -108,7 +108,7 @@ def _with_distances(users: DataFrame) -> DataFrame:
     lengths = lookup_table(means.groupBy("segment").agg(F.sum(mean * mean).alias("squared_length")))
     distance = F.sqrt(F.greatest(F.col("squared_length") + F.col("excess"), F.lit(0.0)))
     return (
-        entries.join(means, ["segment", "genre_no"])
+        entries.join(broadcast_if_small(means), ["segment", "genre_no"])
         .groupBy("user_id", "n_rated", "segment")
         .agg(F.sum(share * (share - 2 * mean)).alias("excess"))
         .join(lengths, "segment")

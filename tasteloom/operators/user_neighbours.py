@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tasteloom.functions.buckets import hash_bucket
 from tasteloom.operators.ranking import top_k
-from tasteloom.runtime import lookup_table, stash
+from tasteloom.runtime import broadcast_if_small, lookup_table, stash
 
 WAVE_GROWTH = 64
 SKETCH = [f"sketch_{word}" for word in range(4)]
@@ -46,8 +46,8 @@ def similar_users(
 
     found, seekers, start, stop = [], signatures, 0, 2 * growth
     while True:
-        wave = signatures.where((ticket >= start) & (ticket < stop))
-        neighbours = _verified(_candidates(seekers, wave, ratio), lists, ratio)
+        wave = broadcast_if_small(signatures.where((ticket >= start) & (ticket < stop)))
+        neighbours = _verified(_candidates(seekers, wave, ratio), lists.drop(*SKETCH), ratio)
         found.append(stash(_nearest(neighbours, k)))
         so_far = reduce(DataFrame.union, found)
         if stop >= n_users:
@@ -66,19 +66,22 @@ def _needed_overlap(size: Column, other_size: Column, ratio: Fraction) -> Column
 
 
 def _rarest_first(pairs: DataFrame, min_anime: int) -> DataFrame:
-    """Each user's `anime` from rarest to most common, with their number `size`."""
+    """Each user's `anime` from rarest to most common, their number `size`, and their sketch.
+
+    The sketch is a bitmap of a few 64-bit words, in which every anime sets one hashed bit.
+    """
+    bit = hash_bucket(["anime_id"], 64 * len(SKETCH))
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit % 64)
+    sketch = (
+        F.bit_or(F.when(F.floor(bit / 64) == word, mask).otherwise(0)).alias(name)
+        for word, name in enumerate(SKETCH)
+    )
     audience = lookup_table(pairs.groupBy("anime_id").count())
     ordered = F.sort_array(F.collect_list(F.struct("count", "anime_id")))["anime_id"]
-    lists = pairs.join(audience, "anime_id").groupBy("user_id").agg(ordered.alias("anime"))
+    lists = pairs.join(audience, "anime_id").groupBy("user_id").agg(ordered.alias("anime"), *sketch)
     return lists.withColumn("size", F.size("anime")).where(F.col("size") >= min_anime)
 
 
-def _sketch_word(word: int) -> Column:
-    """One 64-bit word of a bitmap in which every anime of the list sets one hashed bit."""
-    bit = f"pmod(hash(id), {64 * len(SKETCH)})"
-    return F.expr(f"aggregate(anime, 0L, (bits, id) -> if({bit} div 64 = {word}, bits | shiftleft(1L, {bit}), bits))")
-
-
 def _signatures(lists: DataFrame, ratio: Fraction, min_anime: int) -> DataFrame:
     """Each user's signatures, which vouch for overlaps from `least` to `most`."""
     size, least = F.col("size"), F.col("least")
@@ -89,7 +92,6 @@ def _signatures(lists: DataFrame, ratio: Fraction, min_anime: int) -> DataFrame:
     user = ["user_id", "size", *SKETCH, "least"]
     groups = (
         lists.repartition("user_id")
-        .withColumns({name: _sketch_word(word) for word, name in enumerate(SKETCH)})
         .withColumn("level", F.explode(F.sequence(first_level, last_level)))
         .withColumn("least", F.expr("shiftleft(1, level)"))
         .select(*user, F.posexplode(prefix).alias("index", "anime_id"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tasteloom.operators import graph, popularity, similarity, tastes
+from tasteloom.operators.biases import fit_biases
 from tasteloom.operators.catalog import build_catalog
 from tasteloom.operators.interactions import listed_pairs, rated_pairs, rated_rows
 from tasteloom.operators.itemsets import frequent_sets
@@ -28,7 +29,7 @@ def popular_unseen_anime(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_biases(spark: SparkSession, data_dir: str) -> DataFrame:
     """How generous each user is and how good each anime is, as a baseline predictor."""
-    return popularity.fit_biases(rated_rows(load(spark, data_dir, "ratings")))
+    return fit_biases(rated_rows(load(spark, data_dir, "ratings")))
 
 
 def approx_genre_audience(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,20 +102,17 @@ def measure_bytes(frame: DataFrame) -> int:
     return frame.agg(F.sum(row_bytes)).first()[0] or 0
 
 
-def join_hint(sample: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """The hint for joining tables as large as `sample`: broadcast within the limit, else none."""
-    if measure_bytes(sample) <= broadcast_limit(sample.sparkSession):
-        return F.broadcast
-    return lambda frame: frame
-
-
-def lookup_table(frame: DataFrame) -> DataFrame:
-    """Compute a join's smaller side once, and broadcast it only if its measured size allows.
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a join's side for broadcast only if its measured size allows.
 
     Beyond the limit the join shuffles, and adaptive execution splits its hot keys.
     """
-    frame = materialize(frame)
-    return join_hint(frame)(frame)
+    return F.broadcast(stored) if measure_bytes(stored) <= broadcast_limit(stored.sparkSession) else stored
+
+
+def lookup_table(frame: DataFrame) -> DataFrame:
+    """Compute a join's smaller side once, and broadcast it if it is small."""
+    return broadcast_if_small(materialize(frame))
 
 
 def spread(scan: DataFrame) -> DataFrame:

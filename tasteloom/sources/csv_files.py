@@ -13,6 +13,7 @@ from tasteloom.schemas import conform
 DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -39,10 +40,8 @@ def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(**DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a file or folder under `schema`, or spend one more pass on inferring the types."""
-    if schema is None:
-        return _reader(spark).csv(path, inferSchema=True)
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a file or folder whose headers name exactly the columns of `schema`."""
     return _reader(spark).csv(path, schema=schema, enforceSchema=False)
 
 
@@ -51,6 +50,16 @@ def read_csv_columns(spark: SparkSession, path: str, columns: StructType) -> Dat
     return conform(_reader(spark).csv(path), columns).select(columns.names)
 
 
+def infer_csv(spark: SparkSession, path: str, needs: StructType) -> DataFrame:
+    """Read all columns. Any beyond `needs` cost one more pass, to infer their types."""
+    texts = _reader(spark).csv(path)
+    if set(texts.columns) <= set(needs.names):
+        return conform(texts, needs)
+    inferred = _reader(spark).csv(path, inferSchema=True).schema
+    fields = [field if field.name in needs.names else inferred[field.name] for field in texts.schema]
+    return conform(read_csv(spark, path, StructType(fields)), needs)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a text file or folder as `(file_name, line_no, line)`, numbered from 1.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tasteloom.schemas import TABLES, conform
-from tasteloom.sources.csv_files import read_csv, write_csv
+from tasteloom.sources.csv_files import infer_csv, read_csv, write_csv
 from tasteloom.sources.database import read_jdbc, write_jdbc
 from tasteloom.sources.folders import is_file
 
@@ -32,13 +32,12 @@ def _url_and_table(location: str) -> tuple[str, str]:
 
 def read_table(spark: SparkSession, location: str, needs: StructType | None = None) -> DataFrame:
     """Read all columns of a table. Those in `needs` must exist and get their declared types."""
+    needs = needs or StructType()
     if _is_database(location):
-        frame = read_jdbc(spark, *_url_and_table(location))
-    elif _is_csv(location):
-        frame = read_csv(spark, location)
-    else:
-        frame = spark.read.parquet(location)
-    return frame if needs is None else conform(frame, needs)
+        return conform(read_jdbc(spark, *_url_and_table(location)), needs)
+    if _is_csv(location):
+        return infer_csv(spark, location, needs)
+    return conform(spark.read.parquet(location), needs)
 
 
 def replace_table(frame: DataFrame, location: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tasteloom.operators.factorization import FactorModel, fit_factors, fold_in_anime, fold_in_users
 from tasteloom.operators.interactions import deciding_updates, rated_pairs, rated_rows
 from tasteloom.operators.recommending import recommend
-from tasteloom.runtime import lookup_table, materialize, stash
+from tasteloom.runtime import materialize, stash
 from tasteloom.schemas import PAIR
 from tasteloom.streaming.base import StreamJob
 
@@ -61,7 +61,7 @@ class ModelRefresher(StreamJob):
     def _refit_new_anime(self, new_scores: DataFrame, version: int) -> None:
         known = self.anime.read(before=version)
         scored = new_scores.select("anime_id").distinct()
-        new_anime = lookup_table(scored.join(known.where(~F.col("is_new")), "anime_id", "left_anti"))
+        new_anime = materialize(scored.join(known.where(~F.col("is_new")), "anime_id", "left_anti"))
         if new_anime.isEmpty():
             return
         raters = self.scores.lookup(new_anime, before=version + 1).select("user_id")

@@ -1,7 +1,8 @@
 """Comparing Spark's results with DuckDB's and with plain Python's."""
 
+import io
 from collections import defaultdict
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -16,13 +17,23 @@ from tasteloom.schemas import TABLES
 @contextmanager
 def settings(spark, values):
     """Change some session settings for the length of a `with` block."""
+    before = spark.conf.getAll
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in values:
-            spark.conf.unset(name)
+        for name in reversed(values):
+            if name in before:
+                spark.conf.set(name, before[name])
+            else:
+                spark.conf.unset(name)
+
+
+def plan_of(frame: DataFrame, mode="simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
 
 
 def run_sql(sql, data_dir) -> pa.Table:

@@ -156,9 +156,11 @@ def test_co_ratings_in_stripes(spark, awkward_dir, tight_limits):
         WITH {PAIRS}
         SELECT one.anime_id, other.anime_id, count(*), sum(one.my_score * other.my_score)::DOUBLE
         FROM pairs one JOIN pairs other USING (user_id)
-        WHERE one.anime_id <> other.anime_id AND one.anime_id > 3 GROUP BY ALL"""
-    wanted = pairs.select("anime_id").distinct().where("anime_id > 3")
-    assert_rows(co_ratings(pairs, wanted, anime_per_stripe=10), sql_rows(expected, awkward_dir))
+        WHERE one.anime_id <> other.anime_id AND one.anime_id > 3 AND other.anime_id < 20 GROUP BY ALL"""
+    anime = pairs.select("anime_id").distinct()
+    lists = co_ratings(pairs, anime.where("anime_id > 3"), anime.where("anime_id < 20"), anime_per_stripe=10)
+    overlaps = lists.selectExpr("anime_id", "inline(arrays_zip(other_id, n_common, product))")
+    assert_rows(overlaps, sql_rows(expected, awkward_dir))
 
 
 @pytest.mark.parametrize("tables", ["site_dir", "awkward_dir"])

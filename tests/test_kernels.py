@@ -20,12 +20,12 @@ LETTERS = "ab \N{LATIN SMALL LETTER E WITH ACUTE}\N{CRESCENT MOON}"
 
 def sparse(dense):
     rows, columns = np.nonzero(dense)
-    return SparseRows.from_entries(rows, columns, dense[rows, columns], dense.shape)
+    return SparseRows.from_entries(rows, columns, dense.shape, dense[rows, columns])
 
 
 def assert_distances(query, texts, limit):
     expected = [least_slice_distance(query, text) for text in texts]
-    found = TextSlices(texts).least_distances(query, limit)
+    found = TextSlices(texts).least_distances(query, limit, k=len(texts))
     assert list(found) == [distance if distance <= limit else np.inf for distance in expected]
 
 
@@ -41,11 +41,23 @@ def test_slice_distances(query, texts, limit):
 
 def test_slice_distances_at_the_edges_of_machine_words():
     chance = np.random.default_rng(1)
-    for length in (8, 9, 16, 17, 32, 33, 63, 64, 65, 128, 129, 150):
+    for length in (8, 9, 16, 17, 32, 33, 63, 64, 65, 128, 129, 255, 256):
         query, *texts = ("".join(chance.choice(list("abc"), length + extra)) for extra in (0, -7, -1, 0, 1, 9))
         assert_distances(query, [*texts, query, "x" + query[2:]], length)
 
 
+def test_tightening_the_limit_keeps_the_nearest_texts_and_their_ties():
+    chance = np.random.default_rng(4)
+    words = ["".join(chance.choice(list("abcdef"), chance.integers(2, 14))) for _ in range(330)]
+    queries, texts = words[:30], words[30:]
+    slices = TextSlices(texts)
+    for query in queries:
+        expected = np.array([least_slice_distance(query, text) for text in texts])
+        needed = expected <= min(len(query) // 2, np.sort(expected)[4])
+        found = slices.least_distances(query, len(query) // 2, k=5)
+        assert np.array_equal(found[needed], expected[needed]) and (found >= expected).all()
+
+
 def test_take_best_prefers_the_left_and_marks_empty_places():
     columns, values = take_best(np.array([[1.0, 3.0, 3.0, -np.inf]]), 4)
     assert list(columns[0, :3]) == [1, 2, 0]
@@ -64,9 +76,8 @@ def test_sparse_products_and_sums():
 
 def test_normal_equations():
     vectors = np.array([[1.0, 2.0], [3.0, 1.0]])
-    weights_and_totals = np.array([[2.0, 15.0], [1.0, 4.0]])
-    ratings = SparseRows.from_entries(np.array([0, 0]), np.array([0, 1]), weights_and_totals, (1, 2))
-    assert normal_equations(ratings, vectors).tolist() == [[[11, 7, 27], [7, 9, 34]]]
+    ratings = SparseRows.from_entries(np.array([0, 0]), np.array([0, 1]), (1, 2), np.array([7.5, 4]), np.array([2, 1]))
+    np.testing.assert_allclose(normal_equations(ratings, vectors), [[[11, 7, 27], [7, 9, 34]]], rtol=1e-14)
 
 
 def best_over_all_supports(gram, target):
@@ -97,9 +108,10 @@ def test_seeded_vectors_depend_only_on_id_and_seed():
     assert not np.allclose(seeded_vectors(ids, 10, seed=2), vectors)
 
 
-def test_vectors_add_up_across_batches():
-    batches = [AnimeVectors(pa.array([7, n]), np.ones((2, 3)), np.array([n, 1.0])).to_batch() for n in range(6)]
-    sums = AnimeVectors.add_up(batches)
-    assert sums.for_ids(pa.array([7, 2, 99]))[:, 0].tolist() == [6, 1, 0]
-    assert sums.overall.tolist() == [15, 6]
+def test_packed_vectors_add_up():
+    sent = (AnimeVectors(np.array([77, n]), np.ones((2, 3)), np.array([n, 1.0])) for n in range(30))
+    sums = AnimeVectors.add_up(part for vectors in sent for part in vectors.split(1))
+    received = AnimeVectors.from_rows(pa.table(sums.to_rows()))
+    assert received.for_ids(np.array([77, 2, 99]))[:, 0].tolist() == [30, 1, 0]
+    assert received.overall.tolist() == [435, 30]
     assert AnimeVectors.add_up([]) is None
