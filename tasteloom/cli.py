@@ -3,34 +3,64 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tasteloom.jobs import cluster, ingest, prepare, recommend, refresh, serve
 from tasteloom.operators.profiling import describe_table, head_and_tail
 from tasteloom.operators.serving import MODES
-from tasteloom.plans import audience, catalog, clusters, models, preparation, raw_files, requests, serving, streams
+from tasteloom.plans import (
+    audience,
+    catalog,
+    clusters,
+    models,
+    preparation,
+    raw_files,
+    requests,
+    serving,
+    streams,
+)
 from tasteloom.sources.tables import read_table, replace_table
 
-QUERY_MODULES = (preparation, raw_files, catalog, clusters, requests, serving, audience, models, streams)
-
-
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+QUERY_MODULES = (
+    preparation,
+    raw_files,
+    catalog,
+    clusters,
+    requests,
+    serving,
+    audience,
+    models,
+    streams,
+)
+
+
+def named_queries(
+    modules: Sequence[ModuleType] = QUERY_MODULES
+) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of `tasteloom.plans` by name."""
     return {
         name: function
-        for module in QUERY_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame:
+def run_query(
+    spark: SparkSession, name: str, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Run a named query over a data folder, and store its result if an output is given."""
     result = named_queries()[name](spark, data_dir)
     return replace_table(result, output) if output else result
 
 
+def run_stream(spark: SparkSession, name: str, data_dir: str, folder: str) -> DataFrame:
+    """Let the streaming job that lives in a folder catch up with newly arrived files."""
+    return getattr(streams, name)(spark, data_dir, folder)
+
+
 def inspect_table(spark: SparkSession, table: str, order_by: Sequence[str] = ()) -> DataFrame:
     """Show a table's columns and size, and its first and last rows."""
     rows = read_table(spark, table)
@@ -47,7 +77,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     def command(name: str, job: Callable, *locations: str) -> argparse.ArgumentParser:
         summary = job.__doc__.splitlines()[0]
-        options = commands.add_parser(name, help=summary, description=summary, argument_default=argparse.SUPPRESS)
+        options = commands.add_parser(
+            name, help=summary, description=summary, argument_default=argparse.SUPPRESS
+        )
         options.set_defaults(job=job)
         for location in locations:
             options.add_argument(f"--{location}", required=True)
@@ -59,24 +91,38 @@ def build_parser() -> argparse.ArgumentParser:
     command("prepare", prepare.prepare, "ratings", "processed-csv", "report")
     command("refresh", refresh.refresh, "ratings", "folder")
     command("factors", recommend.save_factors, "ratings", "table")
-    command("requests", recommend.recommend_to_requests, "ratings", "clusters", "requests", "table", "unmatched")
+    command(
+        "requests",
+        recommend.recommend_to_requests,
+        "ratings",
+        "clusters",
+        "requests",
+        "table",
+        "unmatched",
+    )
     command("calls", serve.serve_calls, "calls", "saved", "responses")
 
     options = command("cluster", cluster.cluster, "processed-csv", "table", "report")
     options.add_argument("--k", type=int, help="number of clusters")
     options.add_argument("--seed", type=int)
 
-    options = command("recommend", recommend.recommend_to_users, "ratings", "clusters", "table", "csv")
+    options = command(
+        "recommend", recommend.recommend_to_users, "ratings", "clusters", "table", "csv"
+    )
     options.add_argument("--fraction", type=float, help="share of the ratings to train on")
     options.add_argument("--k", type=int, help="recommendations per user")
 
-    options = command("visitor", recommend.recommend_to_visitor, "ratings", "clusters", "table", "unmatched")
+    options = command(
+        "visitor", recommend.recommend_to_visitor, "ratings", "clusters", "table", "unmatched"
+    )
     options.add_argument("--titles", nargs="*", help="liked titles")
     options.add_argument("--genres", nargs="*", help="preferred genres")
 
     options = command("serve", serve.serve_lists, "saved", "responses")
     options.add_argument("--mode", choices=MODES)
-    options.add_argument("--cluster", type=int, help="personalize to this cluster, not the best row's")
+    options.add_argument(
+        "--cluster", type=int, help="personalize to this cluster, not the best row's"
+    )
 
     options = command("inspect", inspect_table, "table")
     options.add_argument("--order-by", nargs="+", help="columns that define first and last")
@@ -84,11 +130,16 @@ def build_parser() -> argparse.ArgumentParser:
     options = command("query", run_query, "data-dir")
     options.add_argument("name", choices=named_queries(), metavar="name", help="one of %(choices)s")
     options.add_argument("--output")
+
+    options = command("stream", run_stream, "data-dir", "folder")
+    options.add_argument(
+        "name", choices=named_queries([streams]), metavar="name", help="one of %(choices)s"
+    )
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job = options.pop("job")
-    builder = SparkSession.builder.appName(f"tasteloom {job.__name__}").config("spark.ui.enabled", "false")
-    job(builder.getOrCreate(), **options).show(truncate=60)
+    builder = SparkSession.builder.appName(f"tasteloom {job.__name__}")
+    job(builder.config("spark.ui.enabled", "false").getOrCreate(), **options).show(truncate=60)

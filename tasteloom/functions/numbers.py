@@ -32,7 +32,9 @@ def is_missing_word(text: Column, word: str = MISSING_WORD) -> Column:
 
 def is_missing_number(text: Column) -> Column:
     """Whether text stands for "no value": null, blank, "NaN" or the missing-value word."""
-    return text.isNull() | (F.trim(text) == "") | is_missing_word(text) | is_missing_word(text, "NaN")
+    return (
+        text.isNull() | (F.trim(text) == "") | is_missing_word(text) | is_missing_word(text, "NaN")
+    )
 
 
 def narrowest_type(text: Column) -> Column:

@@ -40,5 +40,7 @@ def publish_texts(lines: DataFrame, titles_csv: str, genres_csv: str) -> DataFra
     """Replace the two one-column lists, and return their values with line counts."""
     texts = materialize(unique_texts(lines))
     for name, path in (("title", titles_csv), ("genre", genres_csv)):
-        write_csv(texts.where(F.col("column_name") == name).select(F.col("value").alias(name)), path)
+        write_csv(
+            texts.where(F.col("column_name") == name).select(F.col("value").alias(name)), path
+        )
     return texts

@@ -44,7 +44,9 @@ def solve_users(block: Block, anime: AnimeVectors | None, settings: FactorSettin
     return _solve(equations, rating_counts(block.by_user), anime.overall, settings)
 
 
-def anime_equations(block: Block, anime: AnimeVectors | None, settings: FactorSettings) -> AnimeVectors:
+def anime_equations(
+    block: Block, anime: AnimeVectors | None, settings: FactorSettings
+) -> AnimeVectors:
     """Solve the block's users, and return what they contribute to each anime's problem."""
     users = solve_users(block, anime, settings)
     rows, columns = np.triu_indices(settings.n_factors, m=settings.n_factors + 1)
@@ -84,7 +86,10 @@ def _gram(factors: np.ndarray, settings: FactorSettings) -> np.ndarray | None:
 
 
 def _solve(
-    equations: np.ndarray, counts: np.ndarray, other_gram: np.ndarray | None, settings: FactorSettings
+    equations: np.ndarray,
+    counts: np.ndarray,
+    other_gram: np.ndarray | None,
+    settings: FactorSettings,
 ) -> np.ndarray:
     if settings.confidence:
         size = settings.n_factors

@@ -1,6 +1,6 @@
 """One task's block of the rating matrix, and the per-anime vectors that it receives and sends."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,6 +9,8 @@ import pyarrow as pa
 from tasteloom.kernels.arrays import pack, positions_in, scrambled, to_lists, to_matrix, unpack
 from tasteloom.kernels.sparse import SparseRows
 
+TERMS_PER_SUM = 16
+
 
 @dataclass(frozen=True)
 class Block:
@@ -26,16 +28,14 @@ class Block:
     def from_cells(cls, cells: pa.Table, key_names: Sequence[str]) -> "Block":
         """Index rows of user keys, `anime_id`, `my_score` and, optionally, `repeats`."""
         keys = np.column_stack([np.asarray(cells[name], dtype=np.int64) for name in key_names])
-        users = np.zeros(len(cells), dtype=np.int64)
-        for key in keys.T:
-            _, users = np.unique(users * len(cells) + np.unique_inverse(key).inverse_indices, return_inverse=True)
-        user_keys = np.empty((users.max() + 1, len(key_names)), dtype=np.int64)
-        user_keys[users] = keys
-        anime_ids, anime = np.unique(cells["anime_id"], return_inverse=True)
-        entries = [cells[name].to_numpy() for name in ("my_score", "repeats") if name in cells.column_names]
+        user_keys, users = _distinct_rows(keys)
+        anime_ids, anime = np.unique_inverse(cells["anime_id"])
+        scores = cells["my_score"].to_numpy()
+        repeats = cells["repeats"].to_numpy() if "repeats" in cells.column_names else None
         shape = len(user_keys), len(anime_ids)
-        by_user = SparseRows.from_entries(users, anime, shape, *entries)
-        return cls(user_keys, anime_ids, by_user, SparseRows.from_entries(anime, users, shape[::-1], *entries))
+        by_user = SparseRows.from_entries(users, anime, shape, scores, repeats)
+        by_anime = SparseRows.from_entries(anime, users, shape[::-1], scores, repeats)
+        return cls(user_keys, anime_ids, by_user, by_anime)
 
     @classmethod
     def from_bytes(cls, data: bytes) -> "Block":
@@ -47,6 +47,17 @@ class Block:
         return pack(self.user_keys, self.anime_ids, *self.by_user, *self.by_anime)
 
 
+def _distinct_rows(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows and each row's index among them, far quicker than `np.unique` by axis."""
+    indexes = np.unique_inverse(keys[:, 0]).inverse_indices
+    for column in keys.T[1:]:
+        combined = indexes * len(keys) + np.unique_inverse(column).inverse_indices
+        indexes = np.unique_inverse(combined).inverse_indices
+    distinct = np.empty((indexes.max() + 1, keys.shape[1]), dtype=keys.dtype)
+    distinct[indexes] = keys
+    return distinct, indexes
+
+
 @dataclass(frozen=True)
 class AnimeVectors:
     """A vector per anime, and optionally one `overall` vector that concerns them all.
@@ -73,28 +84,36 @@ class AnimeVectors:
 
     def for_ids(self, ids: np.ndarray) -> np.ndarray:
         """The vectors of the given anime, in that order; zeros for an unknown one."""
-        return np.pad(self.vectors, [(0, 1), (0, 0)])[positions_in(pa.array(ids), pa.array(self.ids))]
+        return np.pad(self.vectors, [(0, 1), (0, 0)])[
+            positions_in(pa.array(ids), pa.array(self.ids))
+        ]
+
+    @classmethod
+    def from_part(cls, part: bytes) -> "AnimeVectors":
+        return cls(*unpack(part))
 
-    def split(self, n_parts: int) -> Iterator[bytes]:
+    def to_parts(self, n_parts: int) -> list[bytes]:
         """Deal the anime into packed parts by their ids. Each part gets the overall vector."""
         part_of = scrambled(self.ids) % n_parts
         common = [] if self.overall is None else [self.overall]
-        for part in range(n_parts):
-            yield pack(self.ids[part_of == part], self.vectors[part_of == part], *common)
+        choices = (part_of == part for part in range(n_parts))
+        return [pack(self.ids[chosen], self.vectors[chosen], *common) for chosen in choices]
 
     @classmethod
-    def add_up(cls, parts: Iterable[bytes]) -> "AnimeVectors | None":
-        """Sum packed parts per anime, holding little more than the sums at any time."""
+    def add_up(cls, terms: Iterable["AnimeVectors"]) -> "AnimeVectors | None":
+        """Sum the terms per anime, holding only a few times as much as the sums at any time."""
         pending = []
-        for part in parts:
-            pending.append(cls(*unpack(part)))
-            if sum(len(each.ids) + 1 for each in pending) > 8 * (len(pending[0].ids) + 1):
+        for term in terms:
+            pending.append(term)
+            if len(pending) == TERMS_PER_SUM:
                 pending = [cls._sum(pending)]
-        return cls._sum(pending) if pending else None
+        return cls._sum(pending) if len(pending) > 1 else next(iter(pending), None)
 
     @classmethod
     def _sum(cls, parts: Sequence["AnimeVectors"]) -> "AnimeVectors":
         ids, owners = np.unique(np.concatenate([part.ids for part in parts]), return_inverse=True)
         groups = SparseRows.from_entries(owners, np.arange(len(owners)), (len(ids), len(owners)))
         overall = None if parts[0].overall is None else sum(part.overall for part in parts)
-        return cls(ids, groups.gather_sums(np.concatenate([part.vectors for part in parts])), overall)
+        return cls(
+            ids, groups.gather_sums(np.concatenate([part.vectors for part in parts])), overall
+        )

@@ -12,7 +12,9 @@ OVERLAP = np.dtype([("other_id", np.int64), ("n_common", np.int64), ("product",
 PARTS_PER_MERGE = 64
 
 
-def overlaps(block: Block, anime_ids: np.ndarray, other_ids: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+def overlaps(
+    block: Block, anime_ids: np.ndarray, other_ids: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
     """Each of the anime with its overlaps in this block, among the `other_ids` but itself."""
     rows = np.flatnonzero(np.isin(block.anime_ids, anime_ids))
     is_wanted = np.isin(block.anime_ids, other_ids)
@@ -20,7 +22,9 @@ def overlaps(block: Block, anime_ids: np.ndarray, other_ids: np.ndarray) -> Iter
     for row, (products, counts) in zip(rows, (each for strip in strips for each in zip(*strip))):
         counts[row] = 0
         others = np.flatnonzero((counts > 0) & is_wanted)
-        yield block.anime_ids[row], _records(block.anime_ids[others], counts[others], products[others])
+        yield block.anime_ids[row], _records(
+            block.anime_ids[others], counts[others], products[others]
+        )
 
 
 def add_overlaps(parts: Iterable[bytes]) -> np.ndarray:
@@ -29,7 +33,9 @@ def add_overlaps(parts: Iterable[bytes]) -> np.ndarray:
     for some in batched(parts, PARTS_PER_MERGE):
         entries = np.frombuffer(b"".join([total.tobytes(), *some]), OVERLAP)
         others, slots = np.unique(entries["other_id"], return_inverse=True)
-        total = _records(others, np.bincount(slots, entries["n_common"]), np.bincount(slots, entries["product"]))
+        total = _records(
+            others, np.bincount(slots, entries["n_common"]), np.bincount(slots, entries["product"])
+        )
     return total
 
 
@@ -56,7 +62,9 @@ def extension_counts(block: Block, sets: np.ndarray) -> Iterator[tuple[np.ndarra
     for family in np.split(sets, family_starts):
         holders = np.bitwise_and.reduce(raters[family], axis=1)
         for index in range(len(family) - 1):
-            counts = np.bitwise_count(holders[index] & holders[index + 1 :]).sum(axis=1, dtype=np.int64)
+            counts = np.bitwise_count(
+                holders[index] & holders[index + 1 :]
+            ).sum(axis=1, dtype=np.int64)
             added = family[index + 1 :, -1][counts > 0]
             unions = np.column_stack([np.tile(family[index], (len(added), 1)), added])
             yield block.anime_ids[unions], counts[counts > 0]

@@ -57,7 +57,9 @@ def _solve(systems: np.ndarray, free: np.ndarray) -> np.ndarray:
     size = len(systems)
     upper, inverse = np.empty_like(systems), np.empty(free.shape)
     for i in range(size):
-        upper[i, i:] = systems[i, i:] - np.einsum("kn,kjn->jn", upper[:i, i] * inverse[:i], upper[:i, i:])
+        upper[i, i:] = systems[i, i:] - np.einsum(
+            "kn,kjn->jn", upper[:i, i] * inverse[:i], upper[:i, i:]
+        )
         inverse[i] = free[i] / upper[i, i]
     solution = np.empty(free.shape)
     for i in reversed(range(size)):
@@ -84,7 +86,9 @@ def _solve_nonnegative(systems: np.ndarray, free: np.ndarray) -> np.ndarray:
         again = np.flatnonzero(wrong.any(axis=0))
         if not len(again):
             return solutions
-        unsolved, free, systems = unsolved[again], (free ^ wrong).take(again, -1), systems.take(again, -1)
+        unsolved, free, systems = unsolved[again], (
+            free ^ wrong
+        ).take(again, -1), systems.take(again, -1)
 
 
 def seeded_vectors(ids: np.ndarray, size: int, seed: int) -> np.ndarray:

@@ -79,7 +79,9 @@ class SparseRows(NamedTuple):
         """For each row, the sum of the vectors of the columns in which it has an entry."""
         sums = np.empty((len(self.offsets) - 1, vectors.shape[1]))
         for rows, entries in self.rows_by_length(vectors.shape[1]):
-            sums[rows] = np.ones(entries.shape[1]) @ vectors.take(self.columns.take(entries), axis=0)
+            sums[rows] = np.ones(entries.shape[1]) @ vectors.take(
+                self.columns.take(entries), axis=0
+            )
         return sums
 
     def times(self, right: "SparseRows") -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -93,7 +95,9 @@ class SparseRows(NamedTuple):
             theirs = concatenated_ranges(right.offsets[self.columns[mine]], fanout[mine])
             row_starts = np.repeat(np.arange(stop - first) * width, lengths[first:stop])
             cells = np.repeat(row_starts, fanout[mine]) + right.columns.take(theirs)
-            terms = np.repeat(self.values[mine].astype(np.float64), fanout[mine]) * right.values.take(theirs)
+            terms = np.repeat(
+                self.values[mine].astype(np.float64), fanout[mine]
+            ) * right.values.take(theirs)
             size = (stop - first) * width
             sums, counts = np.bincount(cells, terms, size), np.bincount(cells, minlength=size)
             yield sums.reshape(-1, width), counts.reshape(-1, width)

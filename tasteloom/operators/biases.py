@@ -20,7 +20,9 @@ def fit_biases(rows: DataFrame, iterations: int = 10, damping: int = 5) -> DataF
     mean = rows.agg(F.avg("my_score")).first()[0]
 
     def unexplained(ratings: SparseRows, other_biases: np.ndarray) -> np.ndarray:
-        return ratings.add_per_row(ratings.repeats * (ratings.values - mean - other_biases[ratings.columns]))
+        return ratings.add_per_row(
+            ratings.repeats * (ratings.values - mean - other_biases[ratings.columns])
+        )
 
     def fit_users(block: Block, anime: AnimeVectors) -> dict:
         counts = rating_counts(block.by_user)
@@ -39,8 +41,12 @@ def fit_biases(rows: DataFrame, iterations: int = 10, damping: int = 5) -> DataF
     with RatingMatrix(rows) as matrix:
         vectors = None
         for _ in range(iterations):
-            vectors = matrix.per_anime(vectors, 2, anime_totals, fit_anime)
+            vectors = matrix.per_anime(anime_totals, vectors, width=2, finish=fit_anime)
         vectors = materialize(vectors)
-        users = materialize(matrix.per_user(vectors, 2, fit_users, "n_ratings bigint, bias double"))
-    anime = vectors.select(F.lit("anime"), "anime_id", F.col("vector")[0].cast("bigint"), F.col("vector")[1])
-    return users.select(F.lit("user"), "*").union(anime).toDF("side", "entity_id", "n_ratings", "bias")
+        users = materialize(matrix.per_user(fit_users, "n_ratings bigint, bias double", vectors, 2))
+    anime = vectors.select(
+        F.lit("anime"), "anime_id", F.col("vector")[0].cast("bigint"), F.col("vector")[1]
+    )
+    return (
+        users.select(F.lit("user"), "*").union(anime).toDF("side", "entity_id", "n_ratings", "bias")
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tasteloom.functions.genres import BLOCKED_GENRES, genre_names, genre_pieces, is_blocked
-from tasteloom.operators.ranking import global_rank
+from tasteloom.operators.ranking import number_rows
 from tasteloom.runtime import lookup_table, materialize
 
 
@@ -15,7 +15,9 @@ def catalog_versions(ratings: DataFrame) -> DataFrame:
 
     Counting the versions first shrinks even the most popular anime to a few rows per task.
     """
-    versions = ratings.where(F.col("anime_id").isNotNull()).groupBy("anime_id", "title", "genre").count()
+    versions = (
+        ratings.where(F.col("anime_id").isNotNull()).groupBy("anime_id", "title", "genre").count()
+    )
     nulls_last = F.struct(F.isnull("title"), "title", F.isnull("genre"), "genre")
     return (
         versions.groupBy("anime_id")
@@ -67,7 +69,7 @@ def genre_members(catalog: DataFrame) -> DataFrame:
 def number_genres(members: DataFrame) -> tuple[DataFrame, int]:
     """`genre_members` rows with `genre_no`, counting from 0, and the number of genres."""
     members = materialize(members)
-    ranks = global_rank(members.select("genre").distinct(), ["genre"], "genre_rank")
+    ranks = number_rows(members.select("genre").distinct(), ["genre"], "genre_rank")
     numbers = ranks.select("genre", (F.col("genre_rank") - 1).alias("genre_no"))
     return members.join(numbers, "genre"), numbers.count()
 

@@ -27,7 +27,9 @@ def columns_of_kind(frame: DataFrame, kind: str) -> list[str]:
     return [field.name for field in frame.schema if kind_of(field.dataType) == kind]
 
 
-def fill_numeric(frame: DataFrame, columns: Sequence[str] | None = None, value: int = 0) -> DataFrame:
+def fill_numeric(
+    frame: DataFrame, columns: Sequence[str] | None = None, value: int = 0
+) -> DataFrame:
     """Replace null and NaN in the named columns, by default in all numeric ones.
 
     A named text column is read as double. There, blanks and the missing-value word are replaced
@@ -39,7 +41,9 @@ def fill_numeric(frame: DataFrame, columns: Sequence[str] | None = None, value:
         if isinstance(data_type, StringType):
             return F.when(is_missing_number(column), value).otherwise(parse_number(column, DOUBLE))
         filler = F.lit(value).cast(data_type)
-        return F.coalesce(F.nanvl(column, filler) if data_type in (FLOAT, DOUBLE) else column, filler)
+        return F.coalesce(
+            F.nanvl(column, filler) if data_type in (FLOAT, DOUBLE) else column, filler
+        )
 
     columns = columns_of_kind(frame, "numeric") if columns is None else columns
     return frame.withColumns({name: filled(name) for name in columns})
@@ -48,7 +52,9 @@ def fill_numeric(frame: DataFrame, columns: Sequence[str] | None = None, value:
 def fill_strings(frame: DataFrame, value: str = MISSING_WORD) -> DataFrame:
     """Replace null in every text column. Empty text stays."""
     columns = columns_of_kind(frame, "string")
-    return frame.withColumns({name: F.coalesce(column_named(name), F.lit(value)) for name in columns})
+    return frame.withColumns(
+        {name: F.coalesce(column_named(name), F.lit(value)) for name in columns}
+    )
 
 
 def drop_incomplete(frame: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:

@@ -2,15 +2,17 @@
 
 import math
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 from itertools import product
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tasteloom.kernels.alternating import FactorSettings
-from tasteloom.operators.factorization import FactorModel, fit_matrix, rating_matrix
-from tasteloom.operators.interactions import is_rated
+from tasteloom.operators.factorization import FactorModel, fit_factors, fit_matrix
+from tasteloom.operators.interactions import is_rated, sample_rows
+from tasteloom.operators.profiling import aggregate_to_rows
 from tasteloom.operators.rating_matrix import RatingMatrix
 from tasteloom.operators.recommending import RECOMMENDED, recommend
 from tasteloom.runtime import concurrently, lookup_table, materialize
@@ -19,7 +21,11 @@ from tasteloom.schemas import PAIR
 
 def later_ratings(updates: DataFrame, training: DataFrame) -> DataFrame:
     """The new scores whose user and anime are both in `training`, though not as a pair."""
-    scores = updates.where(is_rated() & ~F.col("removed")).select("update_id", *PAIR, "my_score").distinct()
+    scores = (
+        updates.where(is_rated() & ~F.col("removed"))
+        .select("update_id", *PAIR, "my_score")
+        .distinct()
+    )
     return (
         scores.join(lookup_table(training.select("anime_id").distinct()), "anime_id", "left_semi")
         .join(training.select("user_id").distinct(), "user_id", "left_semi")
@@ -46,58 +52,94 @@ def compare_settings(
 ) -> DataFrame:
     """The errors of every combination of settings, marking the one that does best on `tests`.
 
-    All fits share one cached matrix, and a longer fit goes on from the shorter one.
+    All models are scored in one pass, so the ratings are shuffled to their users only once.
     """
-    spark = training.sparkSession
-    tests, baseline = concurrently(spark, partial(materialize, tests), partial(mean_score, training))
-    scores = training.select(*PAIR, "my_score", F.lit(False).alias("is_test")).union(
-        tests.select(*PAIR, "my_score", F.lit(True))
-    )
-    is_test, predicted = F.col("is_test"), F.col("predicted")
+    models = _fit_grid(training, factor_counts, iteration_counts, penalty_percents)
+    scores = training.select(*PAIR, "my_score", F.lit(False).alias("is_test"))
+    scores = scores.union(tests.select(*PAIR, "my_score", F.lit(True)))
+    is_test, baseline, rows = F.col("is_test"), mean_score(training), []
+    for (n_factors, iterations, percent), model in models.items():
+        name = f"predicted_{len(rows)}"
+        scores = model.predict(scores).withColumnRenamed("predicted", name)
+        rows.append(
+            {
+                "n_factors": n_factors,
+                "n_rounds": iterations,
+                "penalty_percent": percent,
+                "n_test": F.count_if(is_test),
+                "train_rmse": _rmse(F.when(~is_test, F.col(name))),
+                "test_rmse": _rmse(F.when(is_test, F.col(name))),
+                "baseline_rmse": _rmse(F.when(is_test, baseline)),
+            }
+        )
+    report = materialize(aggregate_to_rows(scores, rows))
+    choice = F.struct("test_rmse", "n_factors", "n_rounds", "penalty_percent")
+    is_best = (F.col("n_test") > 0) & (choice == report.agg(F.min(choice)).scalar())
+    return report.withColumn("is_best", is_best)
 
-    def errors(model: FactorModel) -> tuple:
-        measures = [F.when(~is_test, predicted), F.when(is_test, predicted), F.when(is_test, baseline)]
-        return model.predict(scores).agg(F.count_if(is_test), *map(_rmse, measures)).first()
 
-    def trials(matrix: RatingMatrix, n_factors: int, percent: int) -> list[tuple]:
-        results, model, done = [], None, 0
+def _fit_grid(
+    training: DataFrame,
+    factor_counts: Sequence[int],
+    iteration_counts: Sequence[int],
+    penalty_percents: Sequence[int],
+) -> dict[tuple[int, int, int], FactorModel]:
+    """Fit all combinations on one cached matrix. A longer fit goes on from the shorter one."""
+
+    def fit_series(n_factors: int, percent: int) -> dict:
+        series, model, done = {}, None, 0
         for iterations in sorted(iteration_counts):
             settings = FactorSettings(n_factors, iterations - done, percent / 100)
-            model, done = fit_matrix(matrix, settings, model), iterations
-            results.append((n_factors, iterations, percent, *errors(model)))
-        return results
-
-    with rating_matrix(training) as matrix:
-        fits = (partial(trials, matrix, *choice) for choice in product(factor_counts, penalty_percents))
-        results = [result for group in concurrently(spark, *fits) for result in group]
-    report = spark.createDataFrame(
-        results,
-        "n_factors int, n_rounds int, penalty_percent int, n_test bigint, "
-        "train_rmse double, test_rmse double, baseline_rmse double",
-    )
-    choice = F.struct("test_rmse", "n_factors", "n_rounds", "penalty_percent")
-    return report.withColumn("is_best", (F.col("n_test") > 0) & (choice == report.agg(F.min(choice)).scalar()))
+            model, done = fit_matrix(matrix, settings, start=model), iterations
+            series[n_factors, iterations, percent] = model
+        return series
+
+    fits = [partial(fit_series, *choice) for choice in product(factor_counts, penalty_percents)]
+    with RatingMatrix(training) as matrix:
+        return reduce(or_, concurrently(training.sparkSession, *fits))
+
+
+def compare_samples(training: DataFrame, tests: DataFrame, percents: Sequence[int]) -> DataFrame:
+    """What training on a sample costs: the share of `tests` it can still predict, and its error."""
+    tests = materialize(tests)
+    n_tests = tests.count()
+
+    def trial(percent: int) -> DataFrame:
+        predictions = fit_factors(sample_rows(training, percent / 100)).predict(tests)
+        return predictions.agg(
+            F.lit(percent).alias("sample_percent"),
+            F.count("*").alias("n_predicted"),
+            F.try_divide(F.count("*"), F.lit(n_tests)).alias("coverage"),
+            _rmse(F.col("predicted")).alias("test_rmse"),
+        )
 
+    trials = (partial(trial, percent) for percent in percents)
+    return reduce(DataFrame.union, concurrently(training.sparkSession, *trials))
 
-def ranking_quality(model: FactorModel, training: DataFrame, tests: DataFrame, k: int = RECOMMENDED) -> DataFrame:
+
+def ranking_quality(
+    model: FactorModel, training: DataFrame, tests: DataFrame, k: int = RECOMMENDED
+) -> DataFrame:
     """Per tested user, their `k` best unrated anime, the hits among them, and the list's NDCG."""
     relevant = materialize(tests.select(*PAIR).distinct())
     tested = relevant.groupBy("user_id").agg(F.count("*").alias("n_relevant"))
-    users, rated = (frame.join(tested, "user_id", "left_semi") for frame in (model.users, training))
-    places = recommend(FactorModel(users, model.anime), k, rated.select(*PAIR))
+    users = model.users.join(tested, "user_id", "left_semi")
+    places = recommend(FactorModel(users, model.anime), k, training.select(*PAIR))
 
     listed = F.sort_array(F.collect_list(F.struct("rec_rank", "anime_id")))["anime_id"]
+    gain = F.when(F.col("hit"), 1 / F.log2(F.col("rec_rank") + 1)).otherwise(0.0)
     lists = (
-        places.join(relevant.withColumn("hit", F.lit(1)), list(PAIR), "left")
+        places.join(relevant.withColumn("hit", F.lit(True)), list(PAIR), "left")
         .groupBy("user_id")
         .agg(
             F.array_join(listed.cast("array<string>"), ",").alias("anime_ids"),
             F.count("hit").cast("int").alias("n_hits"),
-            F.coalesce(F.sum(F.col("hit") / F.log2(F.col("rec_rank") + 1)), F.lit(0.0)).alias("gain"),
+            F.sum(gain).alias("gain"),
         )
     )
     ideal_gain = sum(
-        (F.col("n_relevant") >= place).cast("int") / math.log2(place + 1) for place in range(1, k + 1)
+        (F.col("n_relevant") >= place).cast("int") / math.log2(place + 1)
+        for place in range(1, k + 1)
     )
     return tested.join(lists, "user_id").select(
         "user_id", "n_relevant", "anime_ids", "n_hits", (F.col("gain") / ideal_gain).alias("ndcg")

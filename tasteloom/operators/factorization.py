@@ -37,7 +37,9 @@ class FactorModel:
     def from_table(cls, table: DataFrame) -> "FactorModel":
         """The model that `to_table` laid out."""
         users, anime = (
-            table.where(F.col("side") == side).drop("side").withColumnRenamed("entity_id", f"{side}_id")
+            table.where(F.col("side") == side)
+            .drop("side")
+            .withColumnRenamed("entity_id", f"{side}_id")
             for side in ("user", "anime")
         )
         return cls(users, anime)
@@ -51,21 +53,26 @@ class FactorModel:
         return users.union(anime).toDF(*FACTOR_TABLE.names)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
-        """Add the unclipped score `predicted`. Pairs with an untrained user or anime are dropped."""
-        size = self.anime.agg(F.max(F.size("factors"))).first()[0] or 1
+        """Add the unclipped score `predicted`. Untrained users and anime are dropped."""
+        example = self.anime.first()
+        size = len(example.factors) if example else 1
         of_user = self.users.select("user_id", F.col("factors").alias("of_user"))
         of_anime = lookup_table(self.anime.select("anime_id", F.col("factors").alias("of_anime")))
-        predicted = dot(F.col("of_user"), F.col("of_anime"), size).cast("float").alias("predicted")
-        return pairs.join(of_user, "user_id").join(of_anime, "anime_id").select(*pairs.columns, predicted)
+        predicted = _dot(F.col("of_user"), F.col("of_anime"), size).cast("float").alias("predicted")
+        return (
+            pairs.join(of_user, "user_id")
+            .join(of_anime, "anime_id")
+            .select(*pairs.columns, predicted)
+        )
 
 
-def dot(left: Column, right: Column, size: int) -> Column:
+def _dot(left: Column, right: Column, size: int) -> Column:
     """The dot product of two arrays, spelled out so that it compiles to straight-line code."""
     return sum(left[index].cast("double") * right[index] for index in range(size))
 
 
-def rating_matrix(
-    rows: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS, user_keys: Sequence[str] = ("user_id",)
+def _training_matrix(
+    rows: DataFrame, settings: FactorSettings, user_keys: Sequence[str]
 ) -> RatingMatrix:
     """The training matrix. An implicit model sees each pair once, with a score of 1."""
     if settings.confidence:
@@ -74,46 +81,58 @@ def rating_matrix(
 
 
 def fit_factors(
-    rows: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS, user_keys: Sequence[str] = ("user_id",)
+    rows: DataFrame,
+    settings: FactorSettings = DEFAULT_SETTINGS,
+    user_keys: Sequence[str] = ("user_id",),
 ) -> FactorModel:
     """Fit the model to `(user_id, anime_id, my_score)` rows, whatever their order or layout."""
-    with rating_matrix(rows, settings, user_keys) as matrix:
+    with _training_matrix(rows, settings, user_keys) as matrix:
         return fit_matrix(matrix, settings)
 
 
 def fit_matrix(
-    matrix: RatingMatrix, settings: FactorSettings = DEFAULT_SETTINGS, start: FactorModel | None = None
+    matrix: RatingMatrix,
+    settings: FactorSettings = DEFAULT_SETTINGS,
+    start: FactorModel | None = None,
 ) -> FactorModel:
     """Run the set iterations, going on from `start`, an explicit fit of this matrix, if given."""
-    contribute = partial(alternating.anime_equations, settings=settings)
-    solve = partial(alternating.solve_anime, settings=settings)
     vectors = None if start is None else _to_vectors(start.anime)
     for _ in range(settings.iterations):
-        vectors = matrix.per_anime(vectors, 1 + settings.n_factors, contribute, solve)
+        vectors = _iterate(matrix, vectors, settings)
     vectors = materialize(vectors)
-    return FactorModel(materialize(_fit_users(matrix, vectors, settings)), _from_vectors(vectors, settings))
+    users = materialize(_fit_users(matrix, vectors, settings))
+    return FactorModel(users, _from_vectors(vectors, settings))
 
 
-def fold_in_users(rows: DataFrame, anime: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Factors for the users in `rows`, from fixed anime factors. Untrained anime are ignored."""
-    usable = materialize(rows.join(lookup_table(anime.select("anime_id")), "anime_id", "left_semi"))
-    return _fit_users(rating_matrix(usable, settings), _vectors_for(usable, anime), settings)
+def fold_in_users(
+    rows: DataFrame, anime: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Factors for the users in `rows`, from an explicit model's anime. Others are ignored."""
+    trained = lookup_table(anime.select("anime_id"))
+    usable = materialize(rows.join(trained, "anime_id", "left_semi"))
+    return _fit_users(RatingMatrix(usable), _vectors_for(usable, anime), settings)
 
 
-def fold_in_anime(rows: DataFrame, anime: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS) -> DataFrame:
+def fold_in_anime(
+    rows: DataFrame, anime: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Factors for the anime in `rows`, trained or not, from users who are folded in first.
 
     An anime's result is right only if `rows` holds the whole lists of all its raters.
     """
-    vectors = rating_matrix(rows, settings).per_anime(
-        _vectors_for(rows, anime),
-        1 + settings.n_factors,
-        partial(alternating.anime_equations, settings=settings),
-        partial(alternating.solve_anime, settings=settings),
-    )
+    vectors = _iterate(RatingMatrix(rows), _vectors_for(rows, anime), settings)
     return _from_vectors(vectors, settings)
 
 
+def _iterate(
+    matrix: RatingMatrix, vectors: DataFrame | None, settings: FactorSettings
+) -> DataFrame:
+    """Solve the users from the anime's vectors, and then the anime from those users."""
+    contribute = partial(alternating.anime_equations, settings=settings)
+    solve = partial(alternating.solve_anime, settings=settings)
+    return matrix.per_anime(contribute, vectors, 1 + settings.n_factors, finish=solve)
+
+
 def _fit_users(matrix: RatingMatrix, vectors: DataFrame, settings: FactorSettings) -> DataFrame:
     def solve(block: Block, anime: AnimeVectors | None) -> dict:
         return {
@@ -121,7 +140,8 @@ def _fit_users(matrix: RatingMatrix, vectors: DataFrame, settings: FactorSetting
             "factors": to_lists(alternating.solve_users(block, anime, settings).astype(np.float32)),
         }
 
-    return matrix.per_user(vectors, 1 + settings.n_factors, solve, "n_ratings bigint, factors array<float>")
+    columns = "n_ratings bigint, factors array<float>"
+    return matrix.per_user(solve, columns, vectors, 1 + settings.n_factors)
 
 
 def _vectors_for(rows: DataFrame, anime: DataFrame) -> DataFrame:
@@ -129,7 +149,9 @@ def _vectors_for(rows: DataFrame, anime: DataFrame) -> DataFrame:
 
 
 def _to_vectors(anime: DataFrame) -> DataFrame:
-    vector = F.array_prepend(F.col("factors").cast("array<double>"), F.col("n_ratings").cast("double"))
+    vector = F.array_prepend(
+        F.col("factors").cast("array<double>"), F.col("n_ratings").cast("double")
+    )
     return anime.select("anime_id", vector.alias("vector"))
 
 

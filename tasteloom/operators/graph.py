@@ -1,40 +1,39 @@
 """The graph in which every rating links a user to an anime."""
 
-from functools import reduce
-
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tasteloom.kernels.blocks import AnimeVectors, Block
-from tasteloom.operators.catalog import genre_members, number_genres
-from tasteloom.operators.ranking import top_k
-from tasteloom.operators.rating_matrix import RatingMatrix
 from tasteloom.runtime import broadcast_if_small, cached, lookup_table, materialize, stash
 
-# Walks are run for this many genres at once, which bounds the length of an anime's vector.
-GENRES_PER_WALK = 128
-
 
 def components(rows: DataFrame) -> DataFrame:
-    """The connected component of every user and anime, named by its smallest anime id, and its size.
+    """Every user's and anime's connected component, named by its smallest anime id, with its size.
 
     A user only ties their anime together, so each is replaced by links from their smallest anime
     to the others. The search then runs on the far smaller graph of anime.
     """
     homes = stash(rows.groupBy("user_id").agg(F.min("anime_id").alias("home")))
-    links = stash(rows.join(homes, "user_id").select(F.col("anime_id").alias("node"), F.col("home").alias("parent")).distinct())
+    links = rows.join(homes, "user_id").select("anime_id", "home").toDF("node", "parent")
+    links = stash(links.distinct())
     stars = _contract(links.where(F.col("node") != F.col("parent")))
     anime = materialize(
-        links.select("node").distinct().join(stars, "node", "left").select("node", F.coalesce("parent", "node").alias("component"))
+        links.select("node")
+        .distinct()
+        .join(stars, "node", "left")
+        .select("node", F.coalesce("parent", "node").alias("component"))
     )
-    users = homes.join(broadcast_if_small(anime.withColumnRenamed("node", "home")), "home")
-    members = users.select(F.lit("user").alias("side"), F.col("user_id").alias("entity_id"), "component").union(
-        anime.select(F.lit("anime"), "node", "component")
+    members = (
+        homes.join(broadcast_if_small(anime), F.col("home") == F.col("node"))
+        .select(F.lit("user"), "user_id", "component")
+        .union(anime.select(F.lit("anime"), "node", "component"))
+        .toDF("side", "entity_id", "component")
     )
     is_user = F.col("side") == "user"
-    sizes = members.groupBy("component").agg(F.count_if(is_user).alias("n_users"), F.count_if(~is_user).alias("n_anime"))
-    return members.join(lookup_table(sizes), "component").select(*members.columns, "n_users", "n_anime")
+    sizes = members.groupBy("component").agg(
+        F.count_if(is_user).alias("n_users"), F.count_if(~is_user).alias("n_anime")
+    )
+    sized = members.join(lookup_table(sizes), "component")
+    return sized.select(*members.columns, "n_users", "n_anime")
 
 
 def _contract(links: DataFrame) -> DataFrame:
@@ -46,7 +45,9 @@ def _contract(links: DataFrame) -> DataFrame:
     node, parent, least = F.col("node"), F.col("parent"), F.col("least")
     while True:
         lowest = links.groupBy(node.alias("parent")).agg(F.min(parent).alias("least"))
-        raised = links.join(lowest, "parent", "left").select(node, F.coalesce(least, parent).alias("parent"))
+        raised = links.join(lowest, "parent", "left").select(
+            node, F.coalesce(least, parent).alias("parent")
+        )
         lowest = raised.groupBy("node").agg(F.min(parent).alias("least"))
         merged = raised.join(lowest, "node").where(parent != least).select(parent, least)
         links = stash(lowest.union(merged).toDF("node", "parent").distinct())
@@ -58,74 +59,21 @@ def _contract(links: DataFrame) -> DataFrame:
 def dense_core(pairs: DataFrame, min_links: int = 5) -> DataFrame:
     """The largest set of distinct pairs in which every user and every anime has `min_links`.
 
-    Pairs stay partitioned by user, and the only state is the set of dropped anime. Who falls short
-    without them is recounted in place, so an iteration shuffles just counts per anime.
+    Pairs stay partitioned by user, and the only state is the set of remaining anime. Who falls
+    short without the others is recounted in place, so an iteration shuffles just counts per anime.
     """
-    enough_anime = F.count("*").over(Window.partitionBy("user_id")) >= min_links
-    with cached(pairs.repartition("user_id").sortWithinPartitions("user_id")) as pairs:
-        kept = stash(pairs.groupBy("anime_id").count())
+    has_enough_anime = F.count("*").over(Window.partitionBy("user_id")) >= min_links
+    has_enough_users = F.col("count") >= min_links
+    with cached(pairs.repartition("user_id").sortWithinPartitions("user_id")) as by_user:
+        audiences = stash(by_user.groupBy("anime_id").count())
         while True:
+            remaining = broadcast_if_small(audiences.where(has_enough_users))
             core = (
-                pairs.join(broadcast_if_small(kept.where(F.col("count") >= min_links)), "anime_id", "left_semi")
-                .withColumn("stays", enough_anime)
+                by_user.join(remaining, "anime_id", "left_semi")
+                .withColumn("stays", has_enough_anime)
                 .where("stays")
                 .select(pairs.columns)
             )
-            kept = stash(core.groupBy("anime_id").count())
-            if kept.where(F.col("count") < min_links).isEmpty():
+            audiences = stash(core.groupBy("anime_id").count())
+            if audiences.where(~has_enough_users).isEmpty():
                 return stash(core)
-
-
-def genre_walks(
-    rows: DataFrame,
-    catalog: DataFrame,
-    k: int = 50,
-    iterations: int = 10,
-    restart: float = 0.15,
-    genres_per_walk: int = GENRES_PER_WALK,
-) -> DataFrame:
-    """Each genre's `k` anime with the most mass in a random walk that restarts at its anime."""
-    with RatingMatrix(rows) as matrix:
-        audiences = materialize(matrix.per_anime(None, 0, _count_users).select("anime_id", F.col("vector")[0].alias("n_users")))
-        members, n_genres = number_genres(genre_members(catalog).join(audiences, "anime_id", "left_semi"))
-        genres = materialize(members.groupBy("genre", "genre_no").agg((1 / F.count("*")).alias("mass")))
-        starts = members.drop("genre_no").join(genres, "genre")
-        walks = [
-            _walk(matrix, audiences, starts, range(first, min(first + genres_per_walk, n_genres)), iterations, restart)
-            for first in range(0, n_genres, genres_per_walk)
-        ]
-    masses = reduce(DataFrame.unionByName, walks, starts.drop("genre").limit(0))
-    best = top_k(masses.where(F.col("mass") > 0), ["genre_no"], [F.round("mass", 10).desc(), "anime_id"], k)
-    return best.join(genres.drop("mass"), "genre_no").select("genre", "place", "anime_id", "mass")
-
-
-def _walk(
-    matrix: RatingMatrix, audiences: DataFrame, starts: DataFrame, genre_nos: range, iterations: int, restart: float
-) -> DataFrame:
-    """The final `(anime_id, genre_no, mass)` of the walks of some genres, run as one vector."""
-    by_genre = starts.groupBy("anime_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("genre_no", "mass"))).alias("by_genre")
-    )
-    start = F.transform(
-        F.sequence(F.lit(genre_nos[0]), F.lit(genre_nos[-1])),
-        lambda genre_no: F.coalesce(F.try_element_at("by_genre", genre_no), F.lit(0.0)),
-    )
-    anime = materialize(audiences.join(by_genre, "anime_id", "left").select("anime_id", "n_users", start.alias("start")))
-    per_link = F.transform("mass", lambda mass: mass / F.col("n_users")).alias("vector")
-    restarted = F.zip_with("vector", "start", lambda received, own: (1 - restart) * received + restart * own)
-
-    masses, anime = anime.withColumn("mass", F.col("start")), broadcast_if_small(anime)
-    for _ in range(iterations):
-        received = matrix.per_anime(masses.select("anime_id", per_link), len(genre_nos), _pass_through_users)
-        masses = received.join(anime, "anime_id").withColumn("mass", restarted)
-    entries = materialize(masses.select("anime_id", "mass")).select("anime_id", F.posexplode("mass").alias("index", "mass"))
-    return entries.select("anime_id", (F.col("index") + genre_nos[0]).alias("genre_no"), "mass")
-
-
-def _count_users(block: Block, _: None) -> AnimeVectors:
-    return AnimeVectors(block.anime_ids, block.by_anime.lengths[:, np.newaxis])
-
-
-def _pass_through_users(block: Block, sent: AnimeVectors) -> AnimeVectors:
-    held = block.by_user.gather_sums(sent.for_ids(block.anime_ids))
-    return AnimeVectors(block.anime_ids, block.by_anime.gather_sums(held / block.by_user.lengths[:, np.newaxis]))

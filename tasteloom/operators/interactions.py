@@ -38,17 +38,17 @@ def rated_pairs(ratings: DataFrame) -> DataFrame:
 def sample_rows(
     frame: DataFrame, fraction: float, keys: Sequence[str] = PAIR, seed: int = SAMPLE_SEED
 ) -> DataFrame:
-    """Keep the rows whose keys hash below `fraction`.
+    """Keep a row if the first four hex digits of its keys' MD5 lie in the lowest `fraction`.
 
     Unlike `DataFrame.sample`, the choice survives repartitioning and task retries, and a larger
     sample contains every smaller one.
     """
     if not 0 <= fraction <= 1:
         raise ValueError(f"the sample fraction must lie between 0 and 1, not {fraction}")
-    if fraction == 1:
+    cut = round(fraction * 16**4)
+    if cut == 16**4:
         return frame
-    digest = F.md5(F.concat_ws(":", F.lit(seed), *keys))
-    return frame.where(F.conv(F.substring(digest, 1, 4), 16, 10).cast("int") < round(fraction * 16**4))
+    return frame.where(F.md5(F.concat_ws(":", F.lit(seed), *keys)) < f"{cut:04x}")
 
 
 def deciding_updates(updates: DataFrame) -> DataFrame:
@@ -57,7 +57,12 @@ def deciding_updates(updates: DataFrame) -> DataFrame:
     A maximum ignores redelivery and order of arrival, and it works on a stream as on a table.
     """
     latest = F.max(F.struct("updated_at", "update_id", "my_score", "removed"))
-    return updates.where(has_ids()).groupBy(*PAIR).agg(latest.alias("latest")).select(*PAIR, "latest.*")
+    return (
+        updates.where(has_ids())
+        .groupBy(*PAIR)
+        .agg(latest.alias("latest"))
+        .select(*PAIR, "latest.*")
+    )
 
 
 def initial_lists(ratings: DataFrame) -> DataFrame:
@@ -79,7 +84,9 @@ def apply_updates(lists: DataFrame, updates: DataFrame) -> DataFrame:
     """
     update = F.struct("updated_at", "update_id", "my_score", "removed").alias("update")
     merged = lists.join(deciding_updates(updates).select(*PAIR, update), list(PAIR), "full")
-    is_newer = F.struct("update.updated_at", "update.update_id") > F.struct("updated_at", "update_id")
+    is_newer = (
+        F.struct("update.updated_at", "update.update_id") > F.struct("updated_at", "update_id")
+    )
     was_exported = F.col("origin").isin("kept", "updated")
     changes = {name: F.col("update")[name] for name in merged.schema["update"].dataType.names}
     changes["origin"] = F.when(was_exported, "updated").otherwise("inserted")

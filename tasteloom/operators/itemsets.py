@@ -1,7 +1,7 @@
 """Sets of anime that many users rated together."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from functools import reduce
 from itertools import batched
@@ -29,9 +29,15 @@ def frequent_sets(pairs: DataFrame, min_users: int = 10, min_share: float = 0.00
     """
     pairs = stash(pairs)
     n_baskets = pairs.select("user_id").distinct().count()
-    is_frequent = F.col("n_users") >= max(min_users, math.ceil(n_baskets * Fraction(str(min_share))))
-    singles = materialize(pairs.groupBy("anime_id").agg(F.count("*").alias("n_users")).where(is_frequent))
-    shares = broadcast_if_small(singles.select("anime_id", (F.col("n_users") / n_baskets).alias("share")))
+    is_frequent = F.col("n_users") >= max(
+        min_users, math.ceil(n_baskets * Fraction(str(min_share)))
+    )
+    singles = materialize(
+        pairs.groupBy("anime_id").agg(F.count("*").alias("n_users")).where(is_frequent)
+    )
+    shares = broadcast_if_small(
+        singles.select("anime_id", (F.col("n_users") / n_baskets).alias("share"))
+    )
 
     levels = [singles.select(F.array("anime_id").alias("members"), "n_users")]
     with RatingMatrix(pairs.join(shares, "anime_id", "left_semi")) as matrix:
@@ -51,7 +57,11 @@ def frequent_sets(pairs: DataFrame, min_users: int = 10, min_share: float = 0.00
         )
     )
     lift = F.col("n_users") / n_baskets / F.product("share")
-    return members.join(shares, "anime_id").groupBy("anime_ids", "n_anime", "n_users").agg(lift.alias("lift"))
+    return (
+        members.join(shares, "anime_id")
+        .groupBy("anime_ids", "n_anime", "n_users")
+        .agg(lift.alias("lift"))
+    )
 
 
 def _pages(sets: DataFrame) -> list[DataFrame]:
@@ -64,8 +74,9 @@ def _pages(sets: DataFrame) -> list[DataFrame]:
 def _count_extensions(matrix: RatingMatrix, page: DataFrame) -> DataFrame:
     shared = matrix.spark.sparkContext.broadcast(to_matrix(page.toArrow()["members"], np.int64))
 
-    def count(block: Block, _: None) -> Iterator[pa.RecordBatch]:
-        for some in batched(extension_counts(block, shared.value), SETS_PER_BATCH):
+    def count(blocks: Iterable[Block], _: None) -> Iterator[pa.RecordBatch]:
+        counts = (each for block in blocks for each in extension_counts(block, shared.value))
+        for some in batched(counts, SETS_PER_BATCH):
             unions, n_users = map(np.concatenate, zip(*some))
             yield pa.record_batch({"members": to_lists(unions), "n_users": n_users})
 

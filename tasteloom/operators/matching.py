@@ -28,8 +28,12 @@ def fuzzy_match(queries: DataFrame, values: DataFrame, threshold: float, k: int
     """
     distinct = materialize(queries.select("query").dropna().distinct())
     probes = distinct.repartition(task_count(queries.sparkSession, distinct.count()), "query")
-    candidates = values.select(F.length("value").alias("length"), "value", F.lower("value").alias("text"))
-    search = Search(partial(edit_closeness, threshold=threshold, k=k), ["query"], ["length", "value"], k)
+    candidates = values.select(
+        F.length("value").alias("length"), "value", F.lower("value").alias("text")
+    )
+    search = Search(
+        partial(edit_closeness, threshold=threshold, k=k), ["query"], ["length", "value"], k
+    )
     matches = best_matches(probes, candidates, search)
     return matches.select("query", "place", "value", F.abs("score").alias("score"))
 
@@ -56,17 +60,25 @@ def genre_suggestions(
 ) -> DataFrame:
     """Up to five genres for every text typed into the genre box, never a blocked one."""
     offered = genre_vocabulary(genres).where(~F.lower("value").isin("", *map(str.lower, blocked)))
-    return _suggest(typed_queries, "genre", offered, GENRE_THRESHOLD).withColumnRenamed("value", "genre")
+    return _suggest(
+        typed_queries, "genre", offered, GENRE_THRESHOLD
+    ).withColumnRenamed("value", "genre")
 
 
 def title_corrections(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each liked title that matches no anime, the closest known title, if any is close."""
     known = materialize(title_vocabulary(catalog))
     entries = liked_titles(requests).withColumnRenamed("title", "entered")
-    unmatched = entries.join(broadcast_if_small(known), F.col("entered") == F.col("value"), "left_anti")
+    unmatched = entries.join(
+        broadcast_if_small(known), F.col("entered") == F.col("value"), "left_anti"
+    )
     unmatched = unmatched.withColumn("query", search_text("entered"))
-    closest = fuzzy_match(unmatched, known, TITLE_THRESHOLD, k=1).withColumnRenamed("value", "title")
-    return unmatched.join(closest, "query", "left").select("request_id", "entered", "title", "score")
+    closest = fuzzy_match(
+        unmatched, known, TITLE_THRESHOLD, k=1
+    ).withColumnRenamed("value", "title")
+    return unmatched.join(closest, "query", "left").select(
+        "request_id", "entered", "title", "score"
+    )
 
 
 def frequent_searches(typed_queries: DataFrame, min_share: float = 0.005) -> DataFrame:

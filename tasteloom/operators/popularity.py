@@ -1,14 +1,13 @@
 """Charts and fallbacks that need no model."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasteloom.functions.genres import BLOCKED_GENRES, genre_names, is_blocked
 from tasteloom.operators.interactions import has_ids, rated_pairs
-from tasteloom.operators.ranking import global_rank, top_k
+from tasteloom.operators.ranking import number_rows, rank_falling, top_k
 from tasteloom.runtime import block_rows, broadcast_if_small, materialize, stash
 from tasteloom.schemas import PAIR
 
@@ -22,9 +21,8 @@ def anime_statistics(listed_pairs: DataFrame) -> DataFrame:
         F.avg(score).alias("mean_score"),
         F.stddev_samp(score).alias("stddev_score"),
     )
-    by_score = global_rank(materialize(statistics), [F.desc("mean_score")], "score_rank")
-    ranked = global_rank(by_score, [F.desc("n_listed")], "popularity_rank")
-    return ranked.withColumn("score_rank", F.when(F.col("n_rated") > 0, F.col("score_rank")))
+    by_score = rank_falling(materialize(statistics), "mean_score", "score_rank")
+    return rank_falling(by_score, "n_listed", "popularity_rank")
 
 
 def genre_charts(
@@ -36,7 +34,9 @@ def genre_charts(
 ) -> DataFrame:
     """Each genre's `k` best anime, as if each had `damping` more ratings at the overall mean."""
     totals = materialize(
-        pairs.groupBy("anime_id").agg(F.count("*").alias("n_rated"), F.sum("my_score").alias("total"))
+        pairs.groupBy("anime_id").agg(
+            F.count("*").alias("n_rated"), F.sum("my_score").alias("total")
+        )
     )
     overall_mean = totals.agg(F.sum("total") / F.sum("n_rated")).scalar()
     damped = (F.col("total") + damping * overall_mean) / (F.col("n_rated") + damping)
@@ -56,28 +56,33 @@ def popular_unlisted(ratings: DataFrame, k: int = 5) -> DataFrame:
     users who have listed nearly all of a page go on to the next.
     """
     raters = rated_pairs(ratings).groupBy("anime_id").agg(F.count("*").alias("n_raters"))
-    chart = materialize(global_rank(materialize(raters), [F.desc("n_raters"), "anime_id"], "position"))
-    n_charted, page = chart.count(), block_rows(ratings.sparkSession)
+    chart = materialize(
+        number_rows(materialize(raters), [F.desc("n_raters"), "anime_id"], "position")
+    )
+    positions, page_size = range(1, max(chart.count(), 1) + 1), block_rows(ratings.sparkSession)
     chart = broadcast_if_small(chart)
-    entries = ratings.where(has_ids()).select(*PAIR).join(chart, "anime_id", "left")
-    waiting = entries.withColumn("found", F.array().cast("array<int>"))
-    position, finished = F.col("position"), []
-    for first in range(1, max(n_charted, 1) + 1, page):
-        last = min(first + page - 1, n_charted)
-        taken = F.collect_set(F.when(position.between(first, last), position))
-        tried = F.sequence(F.lit(first), F.least(first + F.size(taken) + k, F.lit(last)))
-        found = F.slice(F.concat("found", F.array_except(tried, taken)), 1, k)
-        lists = waiting.groupBy("user_id", "found").agg(found.alias("so_far")).select("user_id", F.col("so_far").alias("found"))
-        if last == n_charted:
-            finished.append(lists)
-            break
+    listed = ratings.where(has_ids()).select(*PAIR).join(chart, "anime_id", "left")
+
+    lists = _fill_from_page(listed.withColumn("found", F.array()), positions[:page_size], k)
+    is_full = F.size("found") == k
+    while positions := positions[page_size:]:
         lists = stash(lists)
-        finished.append(lists.where(F.size("found") == k))
-        short = lists.where(F.size("found") < k)
-        if short.isEmpty():
+        if lists.where(~is_full).isEmpty():
             break
-        waiting = entries.join(short, "user_id")
-    places = reduce(DataFrame.union, finished).select("user_id", F.posexplode("found").alias("index", "position"))
+        waiting = listed.join(lists.where(~is_full), "user_id")
+        lists = lists.where(is_full).union(_fill_from_page(waiting, positions[:page_size], k))
+
+    places = lists.select("user_id", F.posexplode("found").alias("index", "position"))
     return places.join(chart, "position").select(
         "user_id", (F.col("index") + 1).alias("place"), "anime_id", "n_raters"
     )
+
+
+def _fill_from_page(listed: DataFrame, page: range, k: int) -> DataFrame:
+    """Top up each user's `found` positions to `k` with those of the page that they do not list."""
+    position = F.col("position")
+    taken = F.collect_set(F.when(position.between(page[0], page[-1]), position))
+    tried = F.sequence(F.lit(page[0]), F.least(page[0] + F.size(taken) + k, F.lit(page[-1])))
+    found = F.slice(F.concat("before", F.array_except(tried, taken)), 1, k)
+    users = listed.withColumnRenamed("found", "before").groupBy("user_id", "before")
+    return users.agg(found.alias("found")).drop("before")

@@ -11,7 +11,9 @@ from tasteloom.runtime import materialize
 Order = Sequence[Column | str]
 
 
-def top_k(frame: DataFrame, keys: Sequence[str], order: Order, k: int, name: str = "place") -> DataFrame:
+def top_k(
+    frame: DataFrame, keys: Sequence[str], order: Order, k: int, name: str = "place"
+) -> DataFrame:
     """The first `k` rows of each group, numbered from 1.
 
     The limit sits right on the window, so Spark cuts each group to `k` rows per input partition
@@ -21,17 +23,28 @@ def top_k(frame: DataFrame, keys: Sequence[str], order: Order, k: int, name: str
     return frame.withColumn(name, place).where(F.col(name) <= k)
 
 
-def global_rank(frame: DataFrame, order: Order, name: str) -> DataFrame:
-    """Add 1 plus the number of rows that come strictly earlier, so that ties share a rank.
+def number_rows(frame: DataFrame, order: Order, name: str, weight: Column | int = 1) -> DataFrame:
+    """Number the rows from 1 in an `order` without ties. A row takes up `weight` numbers.
 
-    Rows are ranked within ranges of the order, and each range is shifted by those before it.
+    Rows are numbered within ranges of the order, and each range is shifted by those before it.
     """
-    ranged = materialize(frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    sizes = dict(ranged.groupBy("_range").count().collect())
+    extras = {"_range": F.spark_partition_id(), "_weight": F.lit(weight)}
+    ranged = materialize(frame.repartitionByRange(*order).withColumns(extras))
+    sizes = dict(ranged.groupBy("_range").sum("_weight").collect())
     earlier = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
-    within_range = F.rank().over(Window.partitionBy("_range").orderBy(*order))
-    rank = F.get(F.lit(list(earlier)), "_range") + within_range
-    return ranged.withColumn(name, rank.cast("int")).drop("_range")
+    through_row = F.sum("_weight").over(Window.partitionBy("_range").orderBy(*order))
+    number = F.get(F.lit(list(earlier)), "_range") + through_row - F.col("_weight") + 1
+    return ranged.withColumn(name, number.cast("int")).drop(*extras)
+
+
+def rank_falling(frame: DataFrame, column: str, name: str) -> DataFrame:
+    """Add 1 plus the number of rows with a higher value, or null for null. Ties share a rank.
+
+    Only the distinct values are sorted, so a value that many rows share is no burden.
+    """
+    values = frame.dropna(subset=[column]).groupBy(column).count()
+    ranks = number_rows(values, [F.desc(column)], name, F.col("count"))
+    return frame.join(ranks, column, "left").select(*frame.columns, name)
 
 
 def head_rows(frame: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:

@@ -1,12 +1,13 @@
 """The user-by-anime matrix, laid out for algorithms that pass vectors back and forth across it.
 
 Users vastly outnumber anime, and one anime may be on most lists. So the cells are shuffled into
-blocks of whole users, and stay there. In each pass a block receives the vectors of the anime,
-does the work of its users, and returns one partial sum per anime. The most popular anime thus
-costs one vector per block, and nothing about a user crosses the network again. Repeats of a pair
-are merged beforehand, so even the busiest user has at most one cell per anime.
+blocks of whole users, and stay there. In each pass a task receives the vectors of the anime, does
+the work of its users, and returns one partial sum per anime. The most popular anime thus costs one
+vector per task, and nothing about a user crosses the network again. Repeats of a pair are merged
+beforehand, so even the busiest user has at most one cell per anime.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
@@ -15,10 +16,19 @@ from pyspark.sql import functions as F
 
 from tasteloom.functions.buckets import hash_bucket
 from tasteloom.kernels.blocks import AnimeVectors, Block
-from tasteloom.runtime import WORD_BYTES, broadcast_limit, stash, task_count
+from tasteloom.runtime import WORD_BYTES, block_rows, broadcast_limit, stash, task_count
 
 VECTORS = "anime_id bigint, vector array<double>"
-PARTIAL_SUMS_PER_TASK = 10_000
+
+# A task works through this many blocks at most, one at a time, and adds up their partial sums.
+BLOCKS_PER_TASK = 8
+
+# The tasks that add up partial sums should each get about this many, of this many anime or more.
+SUMS_PER_PART = 10_000
+ANIME_PER_PART = 16
+
+Batches = Iterable[pa.RecordBatch]
+Received = AnimeVectors | None
 
 
 class RatingMatrix:
@@ -26,21 +36,27 @@ class RatingMatrix:
 
     `user_keys` may put further integer or boolean columns before `user_id` to tell users apart.
     Use the matrix in a `with` block to keep its blocks cached between passes.
+
+    Every pass may be given `vectors`: `(anime_id, vector)` rows of `width` numbers, for no other
+    anime than those of the matrix.
     """
 
     def __init__(self, rows: DataFrame, user_keys: Sequence[str] = ("user_id",)):
         def index_block(cells: pa.Table) -> pa.Table:
             block = Block.from_cells(cells, user_keys)
-            return pa.table({"block": cells["block"][:1], "anime_ids": [block.anime_ids], "data": [block.to_bytes()]})
+            columns = [cells["block"][:1], [block.anime_ids], [block.to_bytes()]]
+            return pa.table(columns, ["block", "anime_ids", "data"])
 
         self.spark, self.user_keys = rows.sparkSession, list(user_keys)
-        self.n_anime, n_rows = rows.groupBy("anime_id").count().agg(F.count("*"), F.sum("count")).first()
-        self.n_blocks = task_count(self.spark, n_rows or 0)
+        size = rows.groupBy("anime_id").count().agg(F.count("*"), F.sum("count")).first()
+        self.n_anime, n_rows = size[0], size[1] or 1
+        self.n_tasks = task_count(self.spark, n_rows // BLOCKS_PER_TASK)
+        n_blocks = self.n_tasks * math.ceil(n_rows / self.n_tasks / block_rows(self.spark))
         self.blocks = (
             rows.groupBy(*user_keys, F.col("anime_id").cast("bigint").alias("anime_id"))
             .agg(F.avg("my_score").alias("my_score"), F.count("*").alias("repeats"))
-            .withColumn("block", hash_bucket(user_keys, self.n_blocks))
-            .repartitionById(self.n_blocks, "block")
+            .withColumn("block", hash_bucket(user_keys, n_blocks))
+            .repartitionById(self.n_tasks, "block")
             .groupBy("block")
             .applyInArrow(index_block, "block int, anime_ids array<bigint>, data binary")
         )
@@ -54,35 +70,40 @@ class RatingMatrix:
 
     def per_user(
         self,
-        vectors: DataFrame | None,
-        width: int,
-        compute: Callable[[Block, AnimeVectors | None], dict],
+        compute: Callable[[Block, Received], dict],
         columns: str,
+        vectors: DataFrame,
+        width: int,
     ) -> DataFrame:
         """A row per user: their keys as bigints, and the `columns` that `compute` gives a block."""
         names = self.user_keys
 
-        def work(block: Block, received: AnimeVectors | None) -> Iterator[pa.RecordBatch]:
-            yield pa.record_batch(dict(zip(names, block.user_keys.T)) | compute(block, received))
+        def work(blocks: Iterable[Block], received: Received) -> Batches:
+            for block in blocks:
+                keys = dict(zip(names, block.user_keys.T))
+                yield pa.record_batch(keys | compute(block, received))
 
-        return self.map_blocks(work, "".join(f"{name} bigint, " for name in names) + columns, vectors, width)
+        schema = "".join(f"{name} bigint, " for name in names) + columns
+        return self.map_blocks(work, schema, vectors, width)
 
     def per_anime(
         self,
-        vectors: DataFrame | None,
-        width: int,
-        contribute: Callable[[Block, AnimeVectors | None], AnimeVectors],
+        contribute: Callable[[Block, Received], AnimeVectors],
+        vectors: DataFrame | None = None,
+        width: int = 0,
         finish: Callable[[AnimeVectors], AnimeVectors] = lambda sums: sums,
     ) -> DataFrame:
-        """One pass: add up what the blocks `contribute` to each anime, and `finish` the sums."""
-        n_parts = min(self.n_blocks, self.n_anime + 1, self.n_blocks * self.n_anime // PARTIAL_SUMS_PER_TASK + 1)
+        """New vectors: add up what the blocks `contribute` to each anime, and `finish` the sums."""
+        n_sums = self.n_tasks * self.n_anime
+        n_parts = 1 + min(n_sums // SUMS_PER_PART, self.n_anime // ANIME_PER_PART)
 
-        def send(block: Block, received: AnimeVectors | None) -> Iterator[pa.RecordBatch]:
-            parts = contribute(block, received).split(n_parts)
-            yield pa.record_batch({"part": pa.array(range(n_parts), pa.int32()), "data": list(parts)})
+        def send(blocks: Iterable[Block], received: Received) -> Batches:
+            if sums := AnimeVectors.add_up(contribute(block, received) for block in blocks):
+                parts = pa.array(range(n_parts), pa.int32())
+                yield pa.record_batch({"part": parts, "data": sums.to_parts(n_parts)})
 
-        def receive(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if sums := AnimeVectors.add_up(_payloads(batches)):
+        def receive(batches: Batches) -> Batches:
+            if sums := AnimeVectors.add_up(map(AnimeVectors.from_part, _payloads(batches))):
                 yield finish(sums).to_rows()
 
         partial_sums = self.map_blocks(send, "part int, data binary", vectors, width)
@@ -90,21 +111,23 @@ class RatingMatrix:
 
     def map_blocks(
         self,
-        work: Callable[[Block, AnimeVectors | None], Iterable[pa.RecordBatch]],
+        work: Callable[[Iterable[Block], Received], Batches],
         schema: str,
         vectors: DataFrame | None = None,
         width: int = 0,
     ) -> DataFrame:
-        """Run `work` on each block and the `vectors`: `width` numbers per anime of this matrix.
+        """Run `work` on each task's blocks and the vectors.
 
-        Within the broadcast limit every block gets all vectors. Beyond it, a join sends each
-        block just those of its own anime. Either way the lineage of `vectors` ends here.
+        Within the broadcast limit every task gets all vectors. Beyond it, a join sends each block
+        just those of its own anime. Either way the lineage of `vectors` ends here.
         """
 
-        def run(batches: Iterable[pa.RecordBatch], rows: pa.Table | None) -> Iterator[pa.RecordBatch]:
+        def run(batches: Batches, rows: pa.Table | None) -> Batches:
             received = AnimeVectors.from_rows(rows) if rows else None
-            for data in _payloads(batches):
-                yield from work(Block.from_bytes(data), received)
+            return work(map(Block.from_bytes, _payloads(batches)), received)
+
+        def run_routed(block: pa.Table, rows: pa.Table) -> pa.Table:
+            return pa.Table.from_batches(run(block.to_batches(), rows))
 
         blocks = self.blocks.select("block", "data")
         if vectors is None:
@@ -112,15 +135,16 @@ class RatingMatrix:
         if self.n_anime * (width + 1) * WORD_BYTES <= broadcast_limit(self.spark):
             shared = self.spark.sparkContext.broadcast(vectors.toArrow())
             return blocks.mapInArrow(lambda batches: run(batches, shared.value), schema)
-        paired = blocks.groupBy("block").cogroup(self._route(vectors).groupBy("block"))
-        return paired.applyInArrow(lambda block, rows: pa.Table.from_batches(run(block.to_batches(), rows)), schema)
+        routed = self._route(vectors).groupBy("block")
+        return blocks.groupBy("block").cogroup(routed).applyInArrow(run_routed, schema)
 
     def _route(self, vectors: DataFrame) -> DataFrame:
         """A copy of each vector for every block that needs it. All need the overall vector."""
-        routes = self.blocks.select("block", F.explode(F.array_append("anime_ids", None)).alias("wanted"))
+        wanted = F.explode(F.array_append("anime_ids", None)).alias("wanted")
+        routes = self.blocks.select("block", wanted)
         routed = routes.join(vectors, F.col("wanted").eqNullSafe(F.col("anime_id")))
         return stash(routed.select("block", "anime_id", "vector"))
 
 
-def _payloads(batches: Iterable[pa.RecordBatch]) -> Iterator[bytes]:
+def _payloads(batches: Batches) -> Iterator[bytes]:
     return (data.as_py() for batch in batches for data in batch["data"])

@@ -64,7 +64,9 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     )
     return (
         lines.where(~_is_header() & ~_is_record())
-        .withColumn("n_fields", F.when((line != "") & is_well_quoted(line), F.size(split_fields(line))))
+        .withColumn(
+            "n_fields", F.when((line != "") & is_well_quoted(line), F.size(split_fields(line)))
+        )
         .select(*POSITION, reason.alias("reason"), "n_fields", "line")
     )
 
@@ -87,7 +89,12 @@ def file_schemas(lines: DataFrame) -> DataFrame:
         return F.coalesce(F.get(F.lit(list(TYPE_LADDER)), widest), F.lit("string"))
 
     rows = [
-        {"ordinal": ordinal, "column_name": name, "data_type": column_type(name), "n_values": F.count(name)}
+        {
+            "ordinal": ordinal,
+            "column_name": name,
+            "data_type": column_type(name),
+            "n_values": F.count(name),
+        }
         for ordinal, name in enumerate(RATINGS.names, start=1)
     ]
     return aggregate_to_rows(_split_all(lines), rows, by=["file_name"])

@@ -1,4 +1,4 @@
-"""Visitors' requests: from liked titles to a pseudo-user, and from a scored pool to a ranked list."""
+"""Requests: from liked titles to a pseudo-user, and from a scored pool to a ranked list."""
 
 from collections.abc import Sequence
 
@@ -29,7 +29,9 @@ def request_table(
 
 def liked_titles(requests: DataFrame) -> DataFrame:
     """One `(request_id, title)` per distinct entry of each request's list."""
-    return requests.select("request_id", F.explode(F.array_distinct("anime")).alias("title")).dropna()
+    return requests.select(
+        "request_id", F.explode(F.array_distinct("anime")).alias("title")
+    ).dropna()
 
 
 def resolve_titles(requests: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -39,8 +41,10 @@ def resolve_titles(requests: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def unmatched_requests(requests: DataFrame, resolved: DataFrame) -> DataFrame:
-    """The requests that resolved to no anime, and so cannot be given a list."""
-    return requests.join(resolved, "request_id", "left_anti")
+    """The requests that resolved to no anime and so get no list, with their number of titles."""
+    titles = F.coalesce(F.array_distinct(F.array_compact("anime")), F.array())
+    lost = requests.join(resolved, "request_id", "left_anti")
+    return lost.select("request_id", F.size(titles).alias("n_titles"))
 
 
 def synthetic_profiles(resolved: DataFrame) -> DataFrame:
@@ -50,7 +54,9 @@ def synthetic_profiles(resolved: DataFrame) -> DataFrame:
     )
 
 
-def training_rows(ratings: DataFrame, resolved: DataFrame, fraction: float = TRAINING_FRACTION) -> DataFrame:
+def training_rows(
+    ratings: DataFrame, resolved: DataFrame, fraction: float = TRAINING_FRACTION
+) -> DataFrame:
     """A sample of the real ratings plus every profile in full.
 
     `is_profile` keeps a pseudo-user apart from a real user who happens to have the same id.
@@ -72,7 +78,9 @@ def flag_preferred(pool: DataFrame) -> DataFrame:
 def _pool(candidates: DataFrame, requests: DataFrame, details: DataFrame) -> DataFrame:
     """Each candidate next to its request's lists and its anime's details."""
     wishes = requests.select("request_id", "anime", "genres")
-    return attach(candidates.select("request_id", "anime_id", "rating").join(wishes, "request_id"), details)
+    return attach(
+        candidates.select("request_id", "anime_id", "rating").join(wishes, "request_id"), details
+    )
 
 
 def rank_candidates(
@@ -89,7 +97,12 @@ def rank_candidates(
     kept = flag_preferred(exclude_liked(presentable(_pool(candidates, requests, details), blocked)))
     order = [F.desc("genre_match"), F.desc("rating"), "anime_id"]
     return top_k(kept, ["request_id"], order, k, "rec_rank").select(
-        "request_id", "rec_rank", "anime_id", "rating", "genre_match", *details.drop("anime_id").columns
+        "request_id",
+        "rec_rank",
+        "anime_id",
+        "rating",
+        "genre_match",
+        *details.drop("anime_id").columns,
     )
 
 
@@ -99,7 +112,7 @@ def filter_funnel(
     catalog: DataFrame,
     blocked: Sequence[str] = BLOCKED_GENRES,
 ) -> DataFrame:
-    """Per request, how many candidates each filter of `rank_candidates` removes, and what remains."""
+    """Per request, how many candidates each filter of `rank_candidates` removes or keeps."""
     fate = (
         F.when(~has_details(), "no_details")
         .when(is_listed(F.col("title"), "anime"), "liked")
@@ -108,9 +121,14 @@ def filter_funnel(
     )
     counts = {
         "n_candidates": F.count("*"),
-        **{f"n_{name}": F.count_if(F.col("fate") == name) for name in ("no_details", "liked", "blocked", "kept")},
+        **{
+            f"n_{name}": F.count_if(F.col("fate") == name)
+            for name in ("no_details", "liked", "blocked", "kept")
+        },
         "n_preferred": F.count_if((F.col("fate") == "kept") & (F.col("genre_match") == 1)),
     }
     judged = flag_preferred(_pool(candidates, requests, catalog)).withColumn("fate", fate)
-    tallies = judged.groupBy("request_id").agg(*(count.alias(name) for name, count in counts.items()))
+    tallies = judged.groupBy("request_id").agg(
+        *(count.alias(name) for name, count in counts.items())
+    )
     return requests.select("request_id").join(tallies, "request_id", "left").fillna(0, list(counts))

@@ -1,104 +1,37 @@
 """Which anime resemble each other: by their raters, by their genres, by their factors."""
 
-import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
-from itertools import batched, groupby
-from operator import itemgetter
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasteloom.functions.buckets import every_bucket, hash_bucket
 from tasteloom.functions.genres import BLOCKED_GENRES, genre_tokens
-from tasteloom.kernels.blocks import Block
-from tasteloom.kernels.co_occurrence import OVERLAP, add_overlaps, overlaps, strongest
 from tasteloom.kernels.scorers import dot_product, jaccard, term_weight
 from tasteloom.operators.catalog import attach, presentable
+from tasteloom.operators.co_ratings import co_ratings
 from tasteloom.operators.ranking import top_k
 from tasteloom.operators.requests import resolve_titles
 from tasteloom.operators.search import Search, best_matches
-from tasteloom.runtime import broadcast_if_small, lookup_table, materialize, stash, task_count
-from tasteloom.schemas import PAIR
+from tasteloom.runtime import broadcast_if_small, materialize, stash, task_count
 
 NEIGHBOURS = 5
 
-# Co-rating tasks take several blocks of ratings, since more users per task merge more pairs,
-# and at most this many anime on the left, which splits the work of a user who rated everything.
-BLOCKS_PER_TASK = 8
-ANIME_PER_STRIPE = 8192
-ANIME_PER_BATCH = 64
-
-CO_RATINGS = "anime_id bigint, other_id array<bigint>, n_common array<bigint>, product array<double>"
-
-
-def co_ratings(
-    pairs: DataFrame,
-    anime: DataFrame,
-    others: DataFrame,
-    keep: int | None = None,
-    anime_per_stripe: int = ANIME_PER_STRIPE,
-) -> DataFrame:
-    """What each of `anime` has in common with each of `others`: raters, and products of scores.
-
-    Returns a row per anime with the parallel lists `other_id`, `n_common` and `product`. With
-    `keep`, they hold only that many others, by falling product to nine decimals, then rising id.
-
-    This is a block matrix product. A task multiplies one stripe of the anime by the others over
-    one group of users, summing in memory, so a user's pairs of anime never become rows.
-    """
-
-    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        per_anime = groupby(rows, itemgetter("anime_id"))
-        totals = ((key, add_overlaps(map(itemgetter("overlaps"), parts))) for key, parts in per_anime)
-        for some in batched(totals, ANIME_PER_BATCH):
-            kept = [strongest(total, keep) if keep else total for _, total in some]
-            lists = {name: [entries[name].copy() for entries in kept] for name in OVERLAP.names}
-            yield pa.record_batch({"anime_id": [key for key, _ in some], **lists})
-
-    n_groups = task_count(pairs.sparkSession, pairs.count() // BLOCKS_PER_TASK)
-    n_stripes = max(1, math.ceil(anime.count() / anime_per_stripe))
-    stripes = anime.select("anime_id", hash_bucket(["anime_id"], n_stripes).alias("own_stripe"))
-    roles = stripes.join(others.select("anime_id", F.lit(True).alias("is_other")), "anime_id", "full")
-    is_own = F.col("own_stripe") == F.col("stripe")
-    tile = hash_bucket(["user_id"], n_groups) * n_stripes + F.col("stripe")
-    return (
-        pairs.join(lookup_table(roles), "anime_id")
-        .withColumn("stripe", F.explode(every_bucket(n_stripes)))
-        .where(is_own | F.col("is_other"))
-        .select(tile.alias("tile"), *PAIR, "my_score", is_own.alias("is_own"), "is_other")
-        .repartitionById(n_groups * n_stripes, "tile")
-        .groupBy("tile")
-        .applyInArrow(_multiply_tile, "anime_id bigint, overlaps binary")
-        .repartition(n_groups * n_stripes, "anime_id")
-        .sortWithinPartitions("anime_id")
-        .mapInArrow(merge, CO_RATINGS)
-    )
-
-
-def _multiply_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    cells = pa.Table.from_batches(batches)
-    own, others = (cells["anime_id"].filter(cells[role]).unique() for role in ("is_own", "is_other"))
-    for some in batched(overlaps(Block.from_cells(cells, ["user_id"]), own, others), ANIME_PER_BATCH):
-        ids, entries = zip(*some)
-        yield pa.record_batch({"anime_id": ids, "overlaps": [each.tobytes() for each in entries]})
-
 
 def neighbours_by_ratings(pairs: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """Each anime's `k` nearest others by the cosine of their users' scores."""
     pairs = stash(pairs)
-    norms = materialize(pairs.groupBy("anime_id").agg(F.sqrt(F.sum(F.pow("my_score", 2))).alias("norm")))
-    unit_scores = pairs.join(broadcast_if_small(norms), "anime_id").withColumn(
-        "my_score", F.col("my_score") / F.col("norm")
-    )
-    nearest = co_ratings(unit_scores, norms, norms, keep=k).select(
-        "anime_id", F.posexplode(F.arrays_zip(*OVERLAP.names)).alias("index", "overlap")
+    norm = F.sqrt(F.sum(F.pow("my_score", 2)))
+    norms = materialize(pairs.groupBy("anime_id").agg(norm.alias("norm")))
+    normed = pairs.join(broadcast_if_small(norms), "anime_id")
+    unit_scores = normed.withColumn("my_score", F.col("my_score") / F.col("norm"))
+    neighbours = F.arrays_zip("other_id", "n_common", F.col("product").alias("similarity"))
+    return (
+        co_ratings(unit_scores, norms, norms, keep=k)
+        .select("anime_id", F.posexplode(neighbours).alias("index", "neighbour"))
+        .select("anime_id", (F.col("index") + 1).alias("place"), "neighbour.*")
     )
-    ranked = nearest.select("anime_id", (F.col("index") + 1).alias("place"), "overlap.*")
-    return ranked.withColumnRenamed("product", "similarity")
 
 
 def also_rated(
@@ -114,14 +47,17 @@ def also_rated(
     """
     catalog = materialize(catalog)
     liked = materialize(resolve_titles(requests, catalog).select("request_id", "anime_id"))
-    shared = co_ratings(stash(pairs), presentable(catalog, blocked), liked.select("anime_id").distinct())
-    candidates = shared.select("anime_id", F.col("other_id").alias("terms"), F.col("n_common").alias("weights"))
+    liked_anime = liked.select("anime_id").distinct()
+    candidates = co_ratings(stash(pairs), presentable(catalog, blocked), liked_anime).select(
+        "anime_id", F.col("other_id").alias("terms"), F.col("n_common").alias("weights")
+    )
     probes = (
         liked.repartition(task_count(liked.sparkSession, liked.count()), "request_id")
         .groupBy("request_id")
         .agg(F.collect_list("anime_id").alias("terms"))
     )
-    best = best_matches(probes, candidates, Search(term_weight, ["request_id"], ["anime_id"], k), liked)
+    search = Search(term_weight, ["request_id"], ["anime_id"], k)
+    best = best_matches(probes, candidates, search, excluded=liked)
     return attach(best, catalog.select("anime_id", "title")).select(
         "request_id", "place", "anime_id", "title", F.col("score").cast("bigint").alias("votes")
     )
@@ -133,17 +69,21 @@ def neighbours_by_genres(catalog: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     Anime with the same tokens share one search. Of such a group only the `k + 1` lowest ids can
     ever win a tie, so the rest need not be candidates.
     """
-    tokens = F.array_sort(F.array_distinct(genre_tokens("genre")))
-    anime = materialize(catalog.select("anime_id", tokens.alias("terms")).where(F.size("terms") > 0))
-    anime = anime.withColumn("token_set", F.array_join("terms", " "))
-    others = top_k(anime, ["token_set"], ["anime_id"], k + 1).select(F.col("anime_id").alias("other_id"), "terms")
+    anime = materialize(
+        catalog.withColumn("terms", F.sort_array(F.array_distinct(genre_tokens("genre"))))
+        .where(F.size("terms") > 0)
+        .select("anime_id", "terms", F.array_join("terms", " ").alias("token_set"))
+    )
+    others = top_k(anime, ["token_set"], ["anime_id"], k + 1).select("anime_id", "terms")
     matches = best_matches(
-        anime.select("token_set", "terms").distinct(), others, Search(jaccard, ["token_set"], ["other_id"], k + 1)
+        anime.select("token_set", "terms").distinct(),
+        others.toDF("other_id", "terms"),
+        Search(jaccard, ["token_set"], ["other_id"], k + 1),
     )
     pairs = anime.join(matches, "token_set").where(F.col("anime_id") != F.col("other_id"))
     return (
         top_k(pairs, ["anime_id"], ["place"], k)
-        .join(anime.select(F.col("anime_id").alias("other_id"), F.col("terms").alias("other_terms")), "other_id")
+        .join(others.toDF("other_id", "other_terms"), "other_id")
         .withColumn("n_shared", F.size(F.array_intersect("terms", "other_terms")))
         .select("anime_id", "place", "other_id", "n_shared", F.col("score").alias("similarity"))
     )
@@ -163,5 +103,7 @@ def neighbours_by_factors(anime: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
         Search(partial(dot_product, precision=np.float64), ["anime_id"], ["other_id"], k),
         excluded=anime.select("anime_id", F.col("anime_id").alias("other_id")),
     )
-    nearest = matches.select("anime_id", "place", "other_id", F.least("score", F.lit(1.0)).alias("similarity"))
+    nearest = matches.select(
+        "anime_id", "place", "other_id", F.least("score", F.lit(1.0)).alias("similarity")
+    )
     return attach(nearest, anime.select("anime_id", "factors"))

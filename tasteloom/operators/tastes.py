@@ -10,7 +10,7 @@ from tasteloom.operators.catalog import genre_members, number_genres
 from tasteloom.operators.clustering import MAX_ITERATIONS, N_CLUSTERS, SEED, repeatable_layout
 from tasteloom.operators.interactions import is_rated
 from tasteloom.operators.ranking import top_k
-from tasteloom.runtime import broadcast_if_small, cached, lookup_table, materialize, stash
+from tasteloom.runtime import broadcast_if_small, lookup_table, materialize, stash
 from tasteloom.schemas import schema_of
 
 # Audience sketches have 2^14 buckets, for a standard error of under one percent.
@@ -32,7 +32,10 @@ def genre_audiences(ratings: DataFrame) -> DataFrame:
     return (
         per_string.withColumn("genre", F.explode(F.array_append("names", "")))
         .groupBy("genre")
-        .agg(F.sum("n_rows").alias("n_rows"), F.hll_sketch_estimate(F.hll_union_agg("users")).alias("n_users"))
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg("users")).alias("n_users"),
+        )
     )
 
 
@@ -45,49 +48,51 @@ def favourite_genres(pairs: DataFrame, catalog: DataFrame, k: int = 3) -> DataFr
         .agg(F.count("*").alias("n_rated"), F.sum("my_score").alias("total"))
     )
     best = top_k(totals, ["user_id"], [F.desc("total"), "n_rated", "genre"], k)
-    return best.select(
-        "user_id", "place", "genre", "n_rated", (F.col("total") / F.col("n_rated")).alias("mean_score")
-    )
+    mean_score = (F.col("total") / F.col("n_rated")).alias("mean_score")
+    return best.select("user_id", "place", "genre", "n_rated", mean_score)
 
 
-def genre_shares(pairs: DataFrame, numbered_members: DataFrame) -> DataFrame:
-    """Per user, `n_rated` and `shares`: for each `genre_no`, the share of their anime that has it."""
-    per_anime = numbered_members.groupBy("anime_id").agg(F.collect_list("genre_no").alias("genre_nos"))
-    counts = (
+def genre_shares(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Per user, `n_rated` and, for each of their `genre_nos`, its share of their anime."""
+    per_anime = members.groupBy("anime_id").agg(F.collect_list("genre_no").alias("genre_nos"))
+    # An anime becomes a row per genre, or one row without, and is counted on the first of them.
+    is_first = F.coalesce("index", F.lit(0)) == 0
+    entry = F.when(F.col("genre_no").isNotNull(), F.struct("genre_no", "n"))
+    return (
         pairs.repartition("user_id")
         .join(lookup_table(per_anime), "anime_id", "left")
         .select("user_id", F.posexplode_outer("genre_nos").alias("index", "genre_no"))
         .groupBy("user_id", "genre_no")
-        .agg(F.count("*").alias("n"), F.count_if(F.coalesce("index", F.lit(0)) == 0).alias("n_first"))
+        .agg(F.count("*").alias("n"), F.count_if(is_first).alias("n_first"))
+        .groupBy("user_id")
+        .agg(F.sum("n_first").alias("n_rated"), F.sort_array(F.collect_list(entry)).alias("counts"))
+        .withColumn("shares", F.transform("counts.n", lambda n: n / F.col("n_rated")))
+        .select("user_id", "n_rated", F.col("counts.genre_no").alias("genre_nos"), "shares")
     )
-    entry = F.when(F.col("genre_no").isNotNull(), F.struct("genre_no", "n"))
-    users = counts.groupBy("user_id").agg(
-        F.sum("n_first").alias("n_rated"), F.sort_array(F.collect_list(entry)).alias("counts")
-    )
-    shares = F.transform("counts.n", lambda n: n / F.col("n_rated"))
-    return users.select("user_id", "n_rated", F.col("counts.genre_no").alias("genre_nos"), shares.alias("shares"))
 
 
 def _sparse_vector(size: int, indices: str, values: str) -> Column:
-    """An MLlib sparse vector. JSON is the only way to build one without leaving the JVM."""
-    vector = F.named_struct(
-        F.lit("type"), F.lit(0), F.lit("size"), F.lit(size), F.lit("indices"), indices, F.lit("values"), values
-    )
-    return F.from_json(F.to_json(F.struct(vector.alias("vector"))), schema_of(vector=VectorUDT()))["vector"]
+    """An MLlib sparse vector. A struct cannot be cast to one, but JSON can be read as one."""
+    parts = {"type": 0, "size": size, "indices": F.col(indices), "values": F.col(values)}
+    vector = F.struct(*(F.lit(part).alias(name) for name, part in parts.items()))
+    text = F.to_json(F.struct(vector.alias("vector")))
+    return F.from_json(text, schema_of(vector=VectorUDT()))["vector"]
 
 
-def taste_segments(pairs: DataFrame, catalog: DataFrame, k: int = N_CLUSTERS, seed: int = SEED) -> DataFrame:
+def taste_segments(
+    pairs: DataFrame, catalog: DataFrame, k: int = N_CLUSTERS, seed: int = SEED
+) -> DataFrame:
     """Each user's k-means `segment` by genre shares, and their `distance` from its mean."""
     members, n_genres = number_genres(genre_members(catalog))
     users = stash(genre_shares(pairs, members))
     if users.isEmpty():
-        return users.select("user_id", "n_rated", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
-    vectors = repeatable_layout(users, ["user_id"]).withColumn(
-        "features", _sparse_vector(max(n_genres, 1), "genre_nos", "shares")
-    )
-    with cached(vectors):
-        model = KMeans(k=k, maxIter=MAX_ITERATIONS, seed=seed, predictionCol="segment").fit(vectors)
-        return _with_distances(stash(model.transform(vectors).drop("features")))
+        return users.select(
+            "user_id", "n_rated", F.lit(0).alias("segment"), F.lit(0.0).alias("distance")
+        )
+    features = _sparse_vector(max(n_genres, 1), "genre_nos", "shares")
+    vectors = materialize(repeatable_layout(users, ["user_id"]).withColumn("features", features))
+    model = KMeans(k=k, maxIter=MAX_ITERATIONS, seed=seed, predictionCol="segment").fit(vectors)
+    return _with_distances(stash(model.transform(vectors).drop("features")))
 
 
 def _with_distances(users: DataFrame) -> DataFrame:
@@ -96,7 +101,10 @@ def _with_distances(users: DataFrame) -> DataFrame:
     The squared distance is the mean's squared length, plus s(s - 2m) for each share s with mean m.
     """
     entries = users.select(
-        "user_id", "n_rated", "segment", F.inline_outer(F.arrays_zip("genre_nos", "shares")).alias("genre_no", "share")
+        "user_id",
+        "n_rated",
+        "segment",
+        F.inline_outer(F.arrays_zip("genre_nos", "shares")).alias("genre_no", "share"),
     ).fillna({"genre_no": 0, "share": 0.0})
     share, mean = F.col("share"), F.col("mean")
     means = materialize(

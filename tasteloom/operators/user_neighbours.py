@@ -29,7 +29,11 @@ SKETCH = [f"sketch_{word}" for word in range(4)]
 
 
 def similar_users(
-    pairs: DataFrame, threshold: float = 0.4, min_anime: int = 5, k: int = 5, growth: int = WAVE_GROWTH
+    pairs: DataFrame,
+    threshold: float = 0.4,
+    min_anime: int = 5,
+    k: int = 5,
+    growth: int = WAVE_GROWTH,
 ) -> DataFrame:
     """Up to `k` users with a Jaccard similarity of `threshold` or more, for each user.
 
@@ -85,7 +89,9 @@ def _rarest_first(pairs: DataFrame, min_anime: int) -> DataFrame:
 def _signatures(lists: DataFrame, ratio: Fraction, min_anime: int) -> DataFrame:
     """Each user's signatures, which vouch for overlaps from `least` to `most`."""
     size, least = F.col("size"), F.col("least")
-    smallest_overlap = _needed_overlap(size, F.greatest(_ceil_times(size, ratio), F.lit(min_anime)), ratio)
+    smallest_overlap = _needed_overlap(
+        size, F.greatest(_ceil_times(size, ratio), F.lit(min_anime)), ratio
+    )
     first_level, last_level = (F.length(F.bin(overlap)) - 1 for overlap in (smallest_overlap, size))
     n_groups = F.shiftright(least, 1)
     prefix = F.slice("anime", 1, size - F.greatest(smallest_overlap, least) + n_groups + 1)
@@ -113,7 +119,9 @@ def _signatures(lists: DataFrame, ratio: Fraction, min_anime: int) -> DataFrame:
 def _candidates(seekers: DataFrame, wave: DataFrame, ratio: Fraction) -> DataFrame:
     """The pairs that share a signature and whose sizes and bitmaps allow the needed overlap."""
     needed = _needed_overlap(F.col("a.size"), F.col("b.size"), ratio)
-    unshared_bits = sum(F.bit_count(F.col(f"a.{word}").bitwiseXOR(F.col(f"b.{word}"))) for word in SKETCH)
+    unshared_bits = sum(
+        F.bit_count(F.col(f"a.{word}").bitwiseXOR(F.col(f"b.{word}"))) for word in SKETCH
+    )
     return (
         seekers.alias("a")
         .join(wave.alias("b"), "signature")
@@ -132,7 +140,12 @@ def _verified(candidates: DataFrame, lists: DataFrame, ratio: Fraction) -> DataF
         .join(lists, "user_id")
         .withColumn("n_common", F.size(F.array_intersect("anime", "other_anime")))
         .where(n_common >= _needed_overlap(size, other_size, ratio))
-        .select("user_id", "other_id", "n_common", (n_common / (size + other_size - n_common)).alias("similarity"))
+        .select(
+            "user_id",
+            "other_id",
+            "n_common",
+            (n_common / (size + other_size - n_common)).alias("similarity"),
+        )
     )
 
 

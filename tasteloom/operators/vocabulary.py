@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasteloom.functions.genres import genre_pieces
-from tasteloom.operators.ranking import global_rank
+from tasteloom.operators.ranking import number_rows
 
 # Substring search joins on this many leading characters, then tests the whole term.
 ANCHOR_LENGTH = 3
@@ -28,18 +28,21 @@ def vocabulary(genres: DataFrame, titles: DataFrame) -> DataFrame:
 
 def numbered_vocabulary(genres: DataFrame, titles: DataFrame) -> DataFrame:
     """Both vocabularies, with `ordinal` counting each kind's values in code point order."""
-    ranked = global_rank(vocabulary(genres, titles), ["kind", "value"], "overall")
+    ranked = number_rows(vocabulary(genres, titles), ["kind", "value"], "overall")
     n_genres = ranked.where(F.col("kind") == "genre").count()
     earlier = F.when(F.col("kind") == "title", n_genres).otherwise(0)
     return ranked.select("kind", "value", (F.col("overall") - earlier).alias("ordinal"))
 
 
 def observed_vocabulary(ratings: DataFrame, listed: DataFrame) -> DataFrame:
-    """Every title and genre in the ratings, how widely it is used, and whether `listed` lacks it."""
+    """Every title and genre in the ratings, with its use and whether `listed` lacks it."""
     versions = ratings.groupBy("anime_id", "title", "genre").count()
     values = (
         versions.withColumns(
-            {"title": F.array_compact(F.array("title")), "genre": F.array_distinct(genre_pieces("genre"))}
+            {
+                "title": F.array_compact(F.array("title")),
+                "genre": F.array_distinct(genre_pieces("genre")),
+            }
         )
         .unpivot(["anime_id", "count"], ["title", "genre"], "kind", "values")
         .withColumn("value", F.explode("values"))
@@ -80,6 +83,8 @@ def genre_term_reach(requests: DataFrame, catalog: DataFrame) -> DataFrame:
         .groupBy("term", "n_requests")
         .agg(
             F.sum(F.coalesce("count", F.lit(0))).alias("n_containing"),
-            F.sum(F.when(F.array_contains("pieces", term), F.col("count")).otherwise(0)).alias("n_exact"),
+            F.sum(
+                F.when(F.array_contains("pieces", term), F.col("count")).otherwise(0)
+            ).alias("n_exact"),
         )
     )

@@ -8,6 +8,7 @@ from tasteloom.operators.catalog import build_catalog
 from tasteloom.operators.interactions import listed_pairs, rated_pairs, rated_rows
 from tasteloom.operators.itemsets import frequent_sets
 from tasteloom.operators.user_neighbours import similar_users
+from tasteloom.operators.walks import genre_walks
 from tasteloom.sources.tables import load
 
 
@@ -23,7 +24,7 @@ def top_anime_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def popular_unseen_anime(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most rated anime missing from each user's list: the model's fallback and baseline."""
+    """The five most rated anime missing from each user's list, as fallback and baseline."""
     return popularity.popular_unlisted(load(spark, data_dir, "ratings"))
 
 
@@ -82,4 +83,4 @@ def dense_rating_core(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_random_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifty anime per genre by a random walk, as candidates for requests with no known title."""
     ratings = load(spark, data_dir, "ratings")
-    return graph.genre_walks(rated_rows(ratings), build_catalog(ratings))
+    return genre_walks(rated_rows(ratings), build_catalog(ratings))

@@ -22,7 +22,8 @@ WITH {PAIRS}, {MEMBERS}, damped AS (
 )
 SELECT members.genre,
        (row_number() OVER (
-           PARTITION BY members.genre ORDER BY round(damped_score, 9) DESC, anime_id))::INT AS place,
+           PARTITION BY members.genre ORDER BY round(damped_score, 9) DESC, anime_id
+       ))::INT AS place,
        anime_id, title, n_rated, damped_score
 FROM damped JOIN catalog USING (anime_id) JOIN members USING (anime_id)
 WHERE NOT contains(catalog.genre, 'Hentai') QUALIFY place <= 5
@@ -41,7 +42,8 @@ FAVOURITE_GENRES = f"""
 WITH {PAIRS}, {MEMBERS}
 SELECT user_id,
        (row_number() OVER (
-           PARTITION BY user_id ORDER BY sum(my_score) DESC, avg(my_score) DESC, genre))::INT AS place,
+           PARTITION BY user_id ORDER BY sum(my_score) DESC, avg(my_score) DESC, genre
+       ))::INT AS place,
        genre, count(*) AS n_rated, avg(my_score) AS mean_score
 FROM pairs JOIN members USING (anime_id) GROUP BY user_id, genre QUALIFY place <= 3
 """
@@ -52,7 +54,8 @@ WITH {PAIRS}, normed AS (
 ), cosines AS (
     SELECT one.anime_id, other.anime_id AS other_id, count(*) AS n_common,
            sum(one.my_score * other.my_score) / any_value(one.norm * other.norm) AS similarity
-    FROM normed one JOIN normed other USING (user_id) WHERE one.anime_id <> other.anime_id GROUP BY ALL
+    FROM normed one JOIN normed other USING (user_id)
+    WHERE one.anime_id <> other.anime_id GROUP BY ALL
 )
 SELECT anime_id,
        (row_number() OVER (
@@ -64,7 +67,8 @@ FROM cosines QUALIFY place <= 5
 NEIGHBOURS_BY_GENRES = f"""
 WITH {CATALOG}, tokens AS (
     SELECT anime_id, len(words) AS size, unnest(words) AS token
-    FROM (SELECT *, list_distinct(regexp_extract_all(lower(genre), '[a-z0-9_]+')) AS words FROM catalog)
+    FROM (SELECT *, list_distinct(regexp_extract_all(lower(genre), '[a-z0-9_]+')) AS words
+          FROM catalog)
 ), shared AS (
     SELECT one.anime_id, other.anime_id AS other_id, count(*)::INT AS n_shared,
            n_shared / (any_value(one.size + other.size) - n_shared) AS similarity

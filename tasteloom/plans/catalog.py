@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tasteloom.jobs.serve import publish_vocabulary
-from tasteloom.operators.catalog import build_catalog, catalog_versions, stated_genres, title_conflicts
+from tasteloom.operators.catalog import (
+    build_catalog,
+    catalog_versions,
+    stated_genres,
+    title_conflicts,
+)
 from tasteloom.operators.matching import frequent_searches, genre_suggestions, title_suggestions
 from tasteloom.operators.vocabulary import observed_vocabulary, vocabulary
 from tasteloom.runtime import work_folder
@@ -40,12 +45,16 @@ def refresh_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five titles for every text typed into the title box, tolerating typos."""
-    return title_suggestions(load(spark, data_dir, "typed_queries"), load(spark, data_dir, "title_list"))
+    return title_suggestions(
+        load(spark, data_dir, "typed_queries"), load(spark, data_dir, "title_list")
+    )
 
 
 def suggest_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five genres for every text typed into the genre box, tolerating typos."""
-    return genre_suggestions(load(spark, data_dir, "typed_queries"), load(spark, data_dir, "genre_list"))
+    return genre_suggestions(
+        load(spark, data_dir, "typed_queries"), load(spark, data_dir, "genre_list")
+    )
 
 
 def approx_frequent_searches(spark: SparkSession, data_dir: str) -> DataFrame:

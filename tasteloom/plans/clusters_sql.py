@@ -14,7 +14,8 @@ def _feature_shift(name: str) -> str:
     return f"""
     SELECT '{name}' AS feature, *, (new_mean - old_mean) / nullif(old_stddev, 0) AS shift
     FROM (SELECT avg({name}) AS old_mean, stddev_samp({name}) AS old_stddev FROM stored_clusters)
-    POSITIONAL JOIN (SELECT avg({name}) AS new_mean, stddev_samp({name}) AS new_stddev FROM filled)"""
+    POSITIONAL JOIN
+         (SELECT avg({name}) AS new_mean, stddev_samp({name}) AS new_stddev FROM filled)"""
 
 
 NEAREST_CLUSTERS = f"""

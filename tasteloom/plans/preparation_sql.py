@@ -46,7 +46,9 @@ UNION ALL
 SELECT name, count(*), NULL, NULL, NULL, NULL, min(value), max(value) FROM texts GROUP BY name
 """
 
-TABLE_PROFILES = union_all(map(_table_profile, ("ratings", "stored_clusters", "saved_recommendations")))
+TABLE_PROFILES = union_all(
+    map(_table_profile, ("ratings", "stored_clusters", "saved_recommendations"))
+)
 
 QUALITY_AUDIT = """
 WITH counts AS (
@@ -56,7 +58,8 @@ WITH counts AS (
            count(*) FILTER (my_score < 0 OR my_score > 10) AS out_of_range,
            count(*) FILTER (title IS NULL OR genre IS NULL) AS missing_text,
            count(*) FILTER (score IS NULL OR isnan(score) OR scored_by IS NULL
-                            OR rank IS NULL OR isnan(rank) OR popularity IS NULL) AS missing_feature,
+                            OR rank IS NULL OR isnan(rank) OR popularity IS NULL)
+               AS missing_feature,
            count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM ratings)) AS repeated_row,
            count(*) FILTER (user_id IS NOT NULL AND anime_id IS NOT NULL)
                - count(DISTINCT user_id || ':' || anime_id) AS repeated_pair

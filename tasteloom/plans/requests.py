@@ -5,10 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tasteloom.jobs.merge import replace_lists
 from tasteloom.jobs.recommend import publish_request_lists
 from tasteloom.operators.catalog import build_catalog
-from tasteloom.operators.clustering import with_clusters
+from tasteloom.operators.cluster_labels import with_clusters
 from tasteloom.operators.interactions import rated_pairs
 from tasteloom.operators.matching import title_corrections
-from tasteloom.operators.requests import filter_funnel, rank_candidates, resolve_titles, training_rows
+from tasteloom.operators.requests import (
+    filter_funnel,
+    rank_candidates,
+    resolve_titles,
+    training_rows,
+    unmatched_requests,
+)
 from tasteloom.operators.similarity import also_rated
 from tasteloom.operators.vocabulary import genre_term_reach
 from tasteloom.runtime import work_folder
@@ -24,7 +30,9 @@ def request_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     requests, catalog = _requests_and_catalog(spark, data_dir)
     details = with_clusters(catalog, load(spark, data_dir, "stored_clusters"))
     out = work_folder(spark, "requests")
-    return publish_request_lists(load(spark, data_dir, "ratings"), details, requests, f"{out}/lists", f"{out}/unmatched")
+    return publish_request_lists(
+        load(spark, data_dir, "ratings"), details, requests, f"{out}/lists", f"{out}/unmatched"
+    )
 
 
 def resolve_request_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +40,13 @@ def resolve_request_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_titles(*_requests_and_catalog(spark, data_dir))
 
 
+def requests_without_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that name no known title, for which the model can make no list."""
+    return unmatched_requests(
+        load(spark, data_dir, "rec_requests"), resolve_request_titles(spark, data_dir)
+    )
+
+
 def correct_unmatched_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closest known title for each liked title that a request would otherwise lose."""
     return title_corrections(*_requests_and_catalog(spark, data_dir))
@@ -51,7 +66,9 @@ def rerank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each request's candidates each filter removes."""
-    return filter_funnel(load(spark, data_dir, "scored_candidates"), *_requests_and_catalog(spark, data_dir))
+    return filter_funnel(
+        load(spark, data_dir, "scored_candidates"), *_requests_and_catalog(spark, data_dir)
+    )
 
 
 def upsert_saved_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +76,9 @@ def upsert_saved_recommendations(spark: SparkSession, data_dir: str) -> DataFram
     pooled = load(spark, data_dir, "scored_candidates").select("request_id").distinct()
     answered = pooled.join(load(spark, data_dir, "rec_requests"), "request_id", "left_semi")
     saved = load(spark, data_dir, "saved_recommendations")
-    return replace_lists(saved, rerank_candidates(spark, data_dir), answered, work_folder(spark, "saved"))
+    return replace_lists(
+        saved, rerank_candidates(spark, data_dir), answered, work_folder(spark, "saved")
+    )
 
 
 def also_rated_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:

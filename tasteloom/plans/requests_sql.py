@@ -19,6 +19,12 @@ _JUDGED = f"""{CATALOG}, judged AS (
 
 RESOLVED_TITLES = f"WITH {_RESOLVED} SELECT * FROM resolved"
 
+UNMATCHED_REQUESTS = f"""
+WITH {_RESOLVED}
+SELECT request_id, coalesce(list_unique(anime), 0)::INT AS n_titles
+FROM rec_requests ANTI JOIN resolved USING (request_id)
+"""
+
 TRAINING_ROWS = f"""
 WITH {RATED}, {_RESOLVED}
 SELECT *, false AS is_profile FROM rated
@@ -30,7 +36,8 @@ RANKED_CANDIDATES = f"""
 WITH {_JUDGED}, {LABELS}
 SELECT request_id,
        (row_number() OVER (
-           PARTITION BY request_id ORDER BY genre_match DESC, rating DESC, anime_id))::INT AS rec_rank,
+           PARTITION BY request_id ORDER BY genre_match DESC, rating DESC, anime_id
+       ))::INT AS rec_rank,
        anime_id, rating, genre_match, title, genre, cluster
 FROM judged LEFT JOIN labels USING (anime_id) WHERE fate = 'kept' QUALIFY rec_rank <= 50
 """

@@ -16,6 +16,13 @@ FROM (SELECT * FROM saved_recommendations
 QUALIFY place <= 5
 """
 
+FIVE_PER_CLUSTER = """
+SELECT request_id,
+       (row_number() OVER (PARTITION BY request_id, cluster ORDER BY rec_rank))::INT AS place,
+       rec_rank, genre, title, cluster
+FROM saved_recommendations WHERE cluster IS NOT NULL QUALIFY place <= 5
+"""
+
 _SERVED = f"""served AS (
     SELECT *, 'normal' AS mode FROM ({TOP_FIVE})
     UNION ALL SELECT *, 'personalize' FROM ({SAME_CLUSTER_FIVE})
@@ -60,7 +67,9 @@ FROM (SELECT *, {pieces("genre")} AS parts FROM saved_recommendations)
 """
 
 MODE_COMPARISON = f"""
-WITH {_SERVED}, named AS (SELECT *, mode = 'normal' AS normal, {genre_names("genre")} AS names FROM served)
+WITH {_SERVED}, named AS (
+    SELECT *, mode = 'normal' AS normal, {genre_names("genre")} AS names FROM served
+)
 SELECT request_id, (count(*) FILTER (normal))::INT AS n_normal,
        (count(*) FILTER (NOT normal))::INT AS n_personal,
        (count(*) - count(DISTINCT rec_rank))::INT AS n_shared,
@@ -76,7 +85,8 @@ WITH stored AS (
            count(DISTINCT request_id) FILTER (place <= 5) AS served
     FROM (SELECT *, {_PLACE} FROM saved_recommendations) GROUP BY title
 ), rated AS (
-    SELECT title, count(DISTINCT user_id) FILTER (my_score > 0) AS raters FROM ratings GROUP BY title
+    SELECT title, count(DISTINCT user_id) FILTER (my_score > 0) AS raters
+    FROM ratings GROUP BY title
 )
 SELECT title, coalesce(lists, 0) AS n_lists, coalesce(served, 0) AS n_served,
        n_served / (SELECT count(DISTINCT request_id) FROM saved_recommendations) AS served_share,
@@ -86,7 +96,8 @@ FROM stored FULL JOIN rated USING (title) WHERE title IS NOT NULL
 
 HEAD_AND_TAIL = """
 WITH numbered AS (
-    SELECT row_number() OVER (ORDER BY request_id, rec_rank) AS row_no, *, count(*) OVER () AS n_rows
+    SELECT row_number() OVER (ORDER BY request_id, rec_rank) AS row_no, *,
+           count(*) OVER () AS n_rows
     FROM saved_recommendations
 )
 SELECT 'head' AS side, row_no::INT AS place, * EXCLUDE (row_no) FROM numbered WHERE row_no <= 5

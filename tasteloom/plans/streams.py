@@ -1,4 +1,7 @@
-"""The streaming jobs, each run until it has caught up with the tables in the data folder."""
+"""The streaming jobs, each run until it has caught up with the tables in the data folder.
+
+Name the `folder` of an earlier run to go on from there, reading only the files that arrived since.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,68 +10,81 @@ from tasteloom.runtime import work_folder
 from tasteloom.sources.tables import load, load_stream
 from tasteloom.streaming.ingest import FeatureStatistics, FileLoader
 from tasteloom.streaming.model import ModelRefresher
-from tasteloom.streaming.requests import FoldInServer, RequestServer, UnansweredRequests, request_events
+from tasteloom.streaming.requests import (
+    FoldInServer,
+    RequestServer,
+    UnansweredRequests,
+    request_events,
+)
 from tasteloom.streaming.scores import AnimeScores, CurrentRatings, DailyTrending
 from tasteloom.streaming.sessions import TypingSessions
 
 
-def stream_load_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_rating_files(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """The tally per raw file, after each line has been loaded or quarantined exactly once."""
-    job = FileLoader(spark, work_folder(spark, "load"))
+    job = FileLoader(spark, folder or work_folder(spark, "load"))
     return job.catch_up(load_stream(spark, data_dir, "rating_lines"))
 
 
-def stream_feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feature_statistics(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """The ranges and deviations that the feature scalers need."""
-    job = FeatureStatistics(spark, work_folder(spark, "statistics"))
+    job = FeatureStatistics(spark, folder or work_folder(spark, "statistics"))
     return job.catch_up(load_stream(spark, data_dir, "ratings"))
 
 
-def stream_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_ratings(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Every user's current scores according to the feed of changes."""
-    job = CurrentRatings(spark, work_folder(spark, "current"))
+    job = CurrentRatings(spark, folder or work_folder(spark, "current"))
     return job.catch_up(load_stream(spark, data_dir, "rating_updates"))
 
 
-def stream_anime_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_anime_scores(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Each anime's current rater count and mean score according to the feed of changes."""
-    job = AnimeScores(spark, work_folder(spark, "scores"))
+    job = AnimeScores(spark, folder or work_folder(spark, "scores"))
     return job.catch_up(load_stream(spark, data_dir, "rating_updates"))
 
 
-def stream_daily_trending(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_trending(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """The five anime with the most new scores on each day."""
-    job = DailyTrending(spark, work_folder(spark, "trending"))
+    job = DailyTrending(spark, folder or work_folder(spark, "trending"))
     return job.catch_up(load_stream(spark, data_dir, "rating_updates"))
 
 
-def stream_serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_serve_requests(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Each arriving request's five best candidates, filtered and with preferred genres first."""
-    candidates, catalog = load(spark, data_dir, "scored_candidates"), build_catalog(load(spark, data_dir, "ratings"))
-    job = RequestServer(spark, work_folder(spark, "serve"), candidates, catalog)
+    candidates, catalog = load(
+        spark, data_dir, "scored_candidates"
+    ), build_catalog(load(spark, data_dir, "ratings"))
+    job = RequestServer(spark, folder or work_folder(spark, "serve"), candidates, catalog)
     return job.catch_up(load_stream(spark, data_dir, "rec_requests"))
 
 
-def stream_fold_in_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fold_in_requests(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Five anime for each arriving request, from a model that is trained only once."""
-    job = FoldInServer(spark, work_folder(spark, "fold-in"), load(spark, data_dir, "ratings"))
+    job = FoldInServer(
+        spark, folder or work_folder(spark, "fold-in"), load(spark, data_dir, "ratings")
+    )
     return job.catch_up(load_stream(spark, data_dir, "rec_requests"))
 
 
-def stream_unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_unanswered_requests(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """The requests whose candidates came more than ten minutes late, or never."""
-    requests, candidates = (load_stream(spark, data_dir, name) for name in ("rec_requests", "scored_candidates"))
-    job = UnansweredRequests(spark, work_folder(spark, "unanswered"))
+    requests, candidates = (
+        load_stream(spark, data_dir, name) for name in ("rec_requests", "scored_candidates")
+    )
+    job = UnansweredRequests(spark, folder or work_folder(spark, "unanswered"))
     return job.catch_up(request_events(requests, candidates))
 
 
-def stream_typing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_typing_sessions(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Each visitor's sessions of typing, which show how much effort a request takes."""
-    job = TypingSessions(spark, work_folder(spark, "sessions"))
+    job = TypingSessions(spark, folder or work_folder(spark, "sessions"))
     return job.catch_up(load_stream(spark, data_dir, "typed_queries"))
 
 
-def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_model_refresh(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Every user's top five, renewed for those whose scores changed after the training."""
-    job = ModelRefresher(spark, work_folder(spark, "model"), load(spark, data_dir, "ratings"))
+    job = ModelRefresher(
+        spark, folder or work_folder(spark, "model"), load(spark, data_dir, "ratings")
+    )
     return job.catch_up(load_stream(spark, data_dir, "rating_updates"))

@@ -107,7 +107,11 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 
     Beyond the limit the join shuffles, and adaptive execution splits its hot keys.
     """
-    return F.broadcast(stored) if measure_bytes(stored) <= broadcast_limit(stored.sparkSession) else stored
+    return (
+        F.broadcast(stored)
+        if measure_bytes(stored) <= broadcast_limit(stored.sparkSession)
+        else stored
+    )
 
 
 def lookup_table(frame: DataFrame) -> DataFrame:

@@ -56,7 +56,9 @@ def infer_csv(spark: SparkSession, path: str, needs: StructType) -> DataFrame:
     if set(texts.columns) <= set(needs.names):
         return conform(texts, needs)
     inferred = _reader(spark).csv(path, inferSchema=True).schema
-    fields = [field if field.name in needs.names else inferred[field.name] for field in texts.schema]
+    fields = [
+        field if field.name in needs.names else inferred[field.name] for field in texts.schema
+    ]
     return conform(read_csv(spark, path, StructType(fields)), needs)
 
 

@@ -41,7 +41,8 @@ class VersionedTable:
             return self._scan(*folders).select(self.schema.names)
         whole, *later = folders
         changes = reduce(
-            DataFrame.union, (self._scan(name).withColumn("_version", F.lit(_version(name))) for name in later)
+            DataFrame.union,
+            (self._scan(name).withColumn("_version", F.lit(_version(name))) for name in later),
         )
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
         return self._overlay(self._scan(whole), changes.withColumn("_age", age).where("_age = 1"))
@@ -51,7 +52,9 @@ class VersionedTable:
         if not self._live_folders(before):
             return self.read(before)
         keys = [name for name in self.keys if name in wanted.columns]
-        matches = self.read(before).join(lookup_table(wanted.select(keys).distinct()), keys, "left_semi")
+        matches = self.read(before).join(
+            lookup_table(wanted.select(keys).distinct()), keys, "left_semi"
+        )
         return matches.select(self.schema.names)
 
     def has_version(self, version: int) -> bool:

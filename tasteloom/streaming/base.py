@@ -1,7 +1,8 @@
 """What all streaming jobs share: a folder, a checkpoint, and exactly-once batches."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +11,22 @@ from pyspark.sql.types import StructType
 from tasteloom.runtime import stash
 from tasteloom.sources.versioned import VersionedTable
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Have queries started here keep state off the heap, unless the session names its own store."""
+    if spark.conf.get(STATE_STORE_SETTING, None):
+        yield
+        return
+    spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE_SETTING)
+
 
 class StreamJob(ABC):
     """A streaming query that keeps the tables under `folder` current.
@@ -40,21 +57,23 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Start or resume the job, with the arguments of `DataStreamWriter.trigger` if any."""
-        writer = stream.transform(self.changes).writeStream
-        return (
-            (writer.trigger(**trigger) if trigger else writer)
-            .outputMode(self.output_mode)
+        writer = (
+            self.changes(stream)
+            .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._store_batch)
-            .start()
         )
+        with _state_on_disk(self.spark):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived since the last run, stop, and return the result."""
         self.start(stream, availableNow=True).awaitTermination()
         return self.result()
 
-    def table(self, name: str, schema: StructType | str, keys: Sequence[str] = ()) -> VersionedTable:
+    def table(
+        self, name: str, schema: StructType | str, keys: Sequence[str] = ()
+    ) -> VersionedTable:
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema, keys)
 

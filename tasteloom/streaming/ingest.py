@@ -21,12 +21,17 @@ class FileLoader(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.ratings = self.table("ratings", StructType([*(RATING_LINES[name] for name in POSITION), *RATINGS]))
+        self.ratings = self.table(
+            "ratings", StructType([*(RATING_LINES[name] for name in POSITION), *RATINGS])
+        )
         self.quarantine = self.table(
-            "quarantine", "file_name string, line_no bigint, reason string, n_fields int, line string"
+            "quarantine",
+            "file_name string, line_no bigint, reason string, n_fields int, line string",
         )
         self.tallies = self.table(
-            "tallies", "file_name string, n_headers bigint, n_loaded bigint, n_quarantined bigint, n_rated bigint"
+            "tallies",
+            "file_name string, n_headers bigint, n_loaded bigint, "
+            "n_quarantined bigint, n_rated bigint",
         )
 
     def store(self, batch: DataFrame, version: int) -> None:
@@ -51,7 +56,8 @@ class FeatureStatistics(StreamJob):
         super().__init__(spark, folder)
         self.statistics = self.table(
             "statistics",
-            "feature string, n_rows bigint, min_value double, max_value double, mean double, stddev double",
+            "feature string, n_rows bigint, min_value double, max_value double, "
+            "mean double, stddev double",
         )
 
     def changes(self, stream: DataFrame) -> DataFrame:

@@ -25,8 +25,12 @@ class ModelRefresher(StreamJob):
         factors = "n_ratings bigint, factors array<float>"
         self.scores = self.table("scores", "user_id bigint, anime_id bigint, my_score int", PAIR)
         self.users = self.table("user_factors", f"user_id bigint, {factors}", ["user_id"])
-        self.anime = self.table("anime_factors", f"anime_id bigint, {factors}, is_new boolean", ["anime_id"])
-        self.lists = self.table("lists", "user_id bigint, rec_rank int, anime_id bigint, rating float", ["user_id"])
+        self.anime = self.table(
+            "anime_factors", f"anime_id bigint, {factors}, is_new boolean", ["anime_id"]
+        )
+        self.lists = self.table(
+            "lists", "user_id bigint, rec_rank int, anime_id bigint, rating float", ["user_id"]
+        )
         if not self.lists.has_version(0):
             self._train(ratings)
 

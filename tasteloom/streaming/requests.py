@@ -25,7 +25,8 @@ class RequestServer(StreamJob):
         self.candidates, self.catalog = candidates, materialize(catalog)
         self.lists = self.table(
             "lists",
-            "request_id bigint, place int, anime_id bigint, genre_match int, title string, genre string",
+            "request_id bigint, place int, anime_id bigint, genre_match int, "
+            "title string, genre string",
             ["request_id"],
         )
 
@@ -44,14 +45,20 @@ class FoldInServer(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, ratings: DataFrame):
         super().__init__(spark, folder)
-        self.anime = self.table("model", "anime_id bigint, n_ratings bigint, factors array<float>, title string, genre string")
+        self.anime = self.table(
+            "model",
+            "anime_id bigint, n_ratings bigint, factors array<float>, title string, genre string",
+        )
         self.lists = self.table(
             "lists",
-            "request_id bigint, rec_rank int, anime_id bigint, rating float, title string, genre string",
+            "request_id bigint, rec_rank int, anime_id bigint, rating float, "
+            "title string, genre string",
             ["request_id"],
         )
         if not self.anime.has_version(0):
-            self.anime.replace(fit_factors(rated_rows(ratings)).anime.join(build_catalog(ratings), "anime_id"), 0)
+            self.anime.replace(
+                fit_factors(rated_rows(ratings)).anime.join(build_catalog(ratings), "anime_id"), 0
+            )
 
     def store(self, batch: DataFrame, version: int) -> None:
         self.lists.upsert(fold_in_requests(batch, self.anime.read()), version, clear=batch)
@@ -73,7 +80,9 @@ class UnansweredRequests(StreamJob):
     would keep every candidate, and could not judge the last requests before a watermark passed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, deadline: timedelta = timedelta(minutes=10)):
+    def __init__(
+        self, spark: SparkSession, folder: str, deadline: timedelta = timedelta(minutes=10)
+    ):
         super().__init__(spark, folder)
         self.deadline = deadline
         self.flagged = self.table(
@@ -89,7 +98,9 @@ class UnansweredRequests(StreamJob):
 
     def store(self, batch: DataFrame, version: int) -> None:
         wait = F.unix_micros("first_scored_at") - F.unix_micros("requested_at")
-        status = F.when(F.isnull("first_scored_at"), "never").when(wait > self.deadline // timedelta.resolution, "late")
+        status = F.when(F.isnull("first_scored_at"), "never").when(
+            wait > self.deadline // timedelta.resolution, "late"
+        )
         requests = batch.dropna(subset=["requested_at"]).withColumn("status", status)
         self.flagged.upsert(requests.dropna(subset=["status"]), version, clear=requests)
 

@@ -18,7 +18,8 @@ class CurrentRatings(StreamJob):
         super().__init__(spark, folder)
         self.pairs = self.table(
             "pairs",
-            "user_id bigint, anime_id bigint, my_score int, update_id bigint, updated_at timestamp, removed boolean",
+            "user_id bigint, anime_id bigint, my_score int, "
+            "update_id bigint, updated_at timestamp, removed boolean",
             PAIR,
         )
 
@@ -41,7 +42,9 @@ class AnimeScores(CurrentRatings):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.totals = self.table("totals", "anime_id bigint, n_rated bigint, total bigint", ["anime_id"])
+        self.totals = self.table(
+            "totals", "anime_id bigint, n_rated bigint, total bigint", ["anime_id"]
+        )
 
     def store(self, batch: DataFrame, version: int) -> None:
         def votes(pairs: DataFrame, sign: int) -> DataFrame:
@@ -61,7 +64,9 @@ class AnimeScores(CurrentRatings):
 
     def result(self) -> DataFrame:
         rated = self.totals.read().where(F.col("n_rated") > 0)
-        return rated.select("anime_id", "n_rated", (F.col("total") / F.col("n_rated")).alias("mean_score"))
+        return rated.select(
+            "anime_id", "n_rated", (F.col("total") / F.col("n_rated")).alias("mean_score")
+        )
 
 
 class DailyTrending(StreamJob):
@@ -74,11 +79,15 @@ class DailyTrending(StreamJob):
         super().__init__(spark, folder)
         self.k = k
         self.charts = self.table(
-            "charts", "rated_on date, place int, anime_id bigint, n_updates bigint, mean_score double", ["rated_on"]
+            "charts",
+            "rated_on date, place int, anime_id bigint, n_updates bigint, mean_score double",
+            ["rated_on"],
         )
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("updated_at") / SECONDS_PER_DAY).cast("int"))
+        utc_day = F.date_from_unix_date(
+            F.floor(F.unix_seconds("updated_at") / SECONDS_PER_DAY).cast("int")
+        )
         return (
             stream.where(is_rated() & ~F.col("removed"))
             .select("update_id", utc_day.alias("rated_on"), "anime_id", "my_score")
@@ -88,9 +97,13 @@ class DailyTrending(StreamJob):
         )
 
     def store(self, batch: DataFrame, version: int) -> None:
-        unchanged = self.charts.lookup(batch, before=version).join(batch, ["rated_on", "anime_id"], "left_anti")
+        unchanged = self.charts.lookup(batch, before=version).join(
+            batch, ["rated_on", "anime_id"], "left_anti"
+        )
         contenders = unchanged.drop("place").unionByName(batch)
-        self.charts.upsert(top_k(contenders, ["rated_on"], [F.desc("n_updates"), "anime_id"], self.k), version)
+        self.charts.upsert(
+            top_k(contenders, ["rated_on"], [F.desc("n_updates"), "anime_id"], self.k), version
+        )
 
     def result(self) -> DataFrame:
         return self.charts.read()

@@ -19,38 +19,147 @@ USERS = [*range(-3, 50), 2**31, 2**32 + 1, 2**53 + 1, 2**53 + 2, -(2**62)]
 ANIME = [*range(-1, 26), 2**32 + 3, 2**60 + 1]
 REQUESTS = [*range(-2, 22), 2**40]
 TITLES = [
-    "Alpha", "alpha", " Alpha ", "Beta", "Gamma, Part 2", 'The "Delta"', "Back\\slash\\", "Two\nLines",
-    "Caf\N{LATIN SMALL LETTER E WITH ACUTE}", "Cafe\N{COMBINING ACUTE ACCENT}", "\N{CRESCENT MOON} Moon",
-    "\N{FULLWIDTH LATIN CAPITAL LETTER Z}eta", "", "unknown", "Long " * 30, "Eta", "Theta", "Iota", "Kappa",
+    "Alpha",
+    "alpha",
+    " Alpha ",
+    "Beta",
+    "Gamma, Part 2",
+    'The "Delta"',
+    "Back\\slash\\",
+    "Two\nLines",
+    "Caf\N{LATIN SMALL LETTER E WITH ACUTE}",
+    "Cafe\N{COMBINING ACUTE ACCENT}",
+    "\N{CRESCENT MOON} Moon",
+    "\N{FULLWIDTH LATIN CAPITAL LETTER Z}eta",
+    "",
+    "unknown",
+    "Long " * 30,
+    "Eta",
+    "Theta",
+    "Iota",
+    "Kappa",
 ]
 GENRES = [
-    "Noir", "Neo-Noir, Heist", " Noir,Heist,", "Heist, Heist", "Drama, Hentai", "hentai, Drama", "", ",",
-    "\tDrama\N{NO-BREAK SPACE},\N{IDEOGRAPHIC SPACE}Caf\N{LATIN SMALL LETTER E WITH ACUTE} Life", "x_y, 4-Panel",
+    "Noir",
+    "Neo-Noir, Heist",
+    " Noir,Heist,",
+    "Heist, Heist",
+    "Drama, Hentai",
+    "hentai, Drama",
+    "",
+    ",",
+    "\tDrama\N{NO-BREAK SPACE},\N{IDEOGRAPHIC SPACE}Caf\N{LATIN SMALL LETTER E WITH ACUTE} Life",
+    "x_y, 4-Panel",
+]
+TERMS = [
+    "Noir",
+    "noir",
+    "Heist",
+    "Noir, H",
+    "ram",
+    "D",
+    "",
+    " ",
+    "Drama ",
+    "Hentai",
+    "Western",
+    None,
+]
+TYPED = [
+    "alp",
+    " ALPHA\t",
+    "eta",
+    "Gama, prt",
+    "caf",
+    "\N{CRESCENT MOON}",
+    "long " * 20,
+    "nior",
+    "hent",
+    " ",
+    None,
 ]
-TERMS = ["Noir", "noir", "Heist", "Noir, H", "ram", "D", "", " ", "Drama ", "Hentai", "Western", None]
-TYPED = ["alp", " ALPHA\t", "eta", "Gama, prt", "caf", "\N{CRESCENT MOON}", "long " * 20, "nior", "hent", " ", None]
 NUMBER_FIELDS = [
-    "7", "7", "7", "0", "-1", "+8", " 9 ", '"6"', "007", "8.5", "1e2", "-2.5E-1", "", '""', " ", "unknown",
-    " UNKNOWN ", "NaN", "nan", "N/A", '"7,5"', "1d", "Infinity", "\t5", "2147483648", "9223372036854775808",
+    "7",
+    "7",
+    "7",
+    "0",
+    "-1",
+    "+8",
+    " 9 ",
+    '"6"',
+    "007",
+    "8.5",
+    "1e2",
+    "-2.5E-1",
+    "",
+    '""',
+    " ",
+    "unknown",
+    " UNKNOWN ",
+    "NaN",
+    "nan",
+    "N/A",
+    '"7,5"',
+    "1d",
+    "Infinity",
+    "\t5",
+    "2147483648",
+    "9223372036854775808",
+]
+TEXT_FIELDS = [
+    "Alpha",
+    " Alpha ",
+    '"Noir, Heist"',
+    '"The ""Delta"""',
+    "Back\\",
+    '""',
+    "",
+    '""""',
+    '","',
+]
+BROKEN_LINES = [
+    "",
+    " ",
+    "1,2,3",
+    '1,2,3,"cut',
+    '1,2,3,a"b,c,6,7,8,9',
+    '1,2,3,"a"b,c,6,7,8,9',
+    "," * 9,
+    "user_id",
 ]
-TEXT_FIELDS = ["Alpha", " Alpha ", '"Noir, Heist"', '"The ""Delta"""', "Back\\", '""', "", '""""', '","']
-BROKEN_LINES = ["", " ", "1,2,3", '1,2,3,"cut', '1,2,3,a"b,c,6,7,8,9', '1,2,3,"a"b,c,6,7,8,9', "," * 9, "user_id"]
 BODIES = [
     '{"mode":"normal"}', "{}", ' { "page": [1, {"mode": 3}] } ', '{"mode":"normal","cluster":"x"}',
     '{"mode":"personalize","cluster":0}', '{"cluster":1,"mode":"personalize"}',
     '{"mode":"personalize","cluster":2.0}', '{"mode":"personalize","cluster":1e0}',
     '{"mode":"personalize","cluster":1.5}', '{"mode":"personalize","cluster":"1"}',
     '{"mode":"personalize","cluster":true}', '{"mode":"personalize","cluster":[1]}',
-    '{"mode":"personalize","cluster":null}', '{"mode":"personalize"}', '{"mode":null}', '{"mode":1}',
-    '{"mode":"Normal"}', '{"Mode":"surprise"}', '{"mode":["normal"]}', '{"mode":"normal"} x', "{}{}",
-    '{},"a":1', "{}]", "{'mode':'normal'}", '[{"mode":"normal"}]', '"normal"', "null", '{"mode":"nor', "", None,
+    '{"mode":"personalize","cluster":null}',
+    '{"mode":"personalize"}',
+    '{"mode":null}',
+    '{"mode":1}',
+    '{"mode":"Normal"}',
+    '{"Mode":"surprise"}',
+    '{"mode":["normal"]}',
+    '{"mode":"normal"} x',
+    "{}{}",
+    '{},"a":1',
+    "{}]",
+    "{'mode':'normal'}",
+    '[{"mode":"normal"}]',
+    '"normal"',
+    "null",
+    '{"mode":"nor',
+    "",
+    None,
 ]
 
 
 def write_table(path, name, rows):
     """Write tuples as a Parquet file with the schema of the named table."""
     schema = to_arrow_schema(TABLES[name])
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    pq.write_table(
+        pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path
+    )
 
 
 def write_awkward_tables(folder):
@@ -70,7 +179,9 @@ def awkward_rows() -> dict[str, list[tuple]]:
 
     def moment(steps):
         """A time on a coarse grid, so that ties and gaps of exactly 10 or 30 minutes are common."""
-        return START + timedelta(minutes=10 * chance.randrange(steps), microseconds=pick([0, 0, 0, 1]))
+        return START + timedelta(
+            minutes=10 * chance.randrange(steps), microseconds=pick([0, 0, 0, 1])
+        )
 
     def with_copies(rows):
         return chance.sample(rows, len(rows)) + chance.sample(rows, len(rows) // 5)
@@ -79,31 +190,55 @@ def awkward_rows() -> dict[str, list[tuple]]:
         index = pick([0, chance.randrange(len(ANIME)), chance.randrange(len(ANIME))])
         title = None if index == 4 else TITLES[(index + (chance.random() < 0.03)) % len(TITLES)]
         genre = None if index == 5 else GENRES[(index + (chance.random() < 0.03)) % len(GENRES)]
-        user = USERS[min(chance.randrange(len(USERS)), pick([len(USERS), chance.randrange(len(USERS))]))]
-        features = pick([6 + index / 10] * 9 + [NAN]), 900 - index**2, pick([index * 7.0] * 9 + [NAN]), index % 9
-        return tuple(map(or_null, (user, ANIME[index], chance.randint(-1, 11), title, genre, *features)))
+        user = USERS[
+            min(chance.randrange(len(USERS)), pick([len(USERS), chance.randrange(len(USERS))]))
+        ]
+        features = pick(
+            [6 + index / 10] * 9 + [NAN]
+        ), 900 - index**2, pick([index * 7.0] * 9 + [NAN]), index % 9
+        return tuple(
+            map(or_null, (user, ANIME[index], chance.randint(-1, 11), title, genre, *features))
+        )
 
     def line():
-        record = ",".join(pick(TEXT_FIELDS if index in (3, 4) else NUMBER_FIELDS) for index in range(9))
+        record = ",".join(
+            pick(TEXT_FIELDS if index in (3, 4) else NUMBER_FIELDS) for index in range(9)
+        )
         return pick([record] * 5 + [pick(BROKEN_LINES), pick([*BROKEN_LINES, header])])
 
     def update(update_id):
         ids = or_null(pick([*USERS[:12], 777])), or_null(pick([*ANIME[:14], 888]))
-        return update_id, *ids, or_null(chance.randint(0, 10)), chance.random() < 0.2, moment(20), moment(20)
+        return update_id, *ids, or_null(
+            chance.randint(0, 10)
+        ), chance.random() < 0.2, moment(20), moment(20)
 
     def stored_row():
-        return pick(ANIME[:20]), chance.randrange(11), pick([0.0, 6.5, 8.1]), 1000, pick([0.0, 40.0]), pick([1, 9]), pick([0, 1, 2, 4])
+        return pick(ANIME[:20]), chance.randrange(11), pick(
+            [0.0, 6.5, 8.1]
+        ), 1000, pick([0.0, 40.0]), pick([1, 9]), pick([0, 1, 2, 4])
 
     header = ",".join(RATINGS.names)
     files = {"many.csv": 200, "few.csv": 4, "pair.csv": 2, "single.csv": 1, "bare.csv": 0}
     return {
         "ratings": with_copies([rating() for _ in range(700)]),
-        "rating_lines": [(name, n + 1, line() if n else header) for name, size in files.items() for n in range(size + 1)],
+        "rating_lines": [
+            (name, n + 1, line() if n else header)
+            for name, size in files.items()
+            for n in range(size + 1)
+        ],
         "rating_updates": with_copies([update(update_id) for update_id in range(300)]),
         "stored_clusters": with_copies([stored_row() for _ in range(90)]),
-        "rec_requests": [(request, some([*TITLES, "Alpah", "??"]), some(TERMS), moment(3)) for request in REQUESTS],
+        "rec_requests": [
+            (request, some([*TITLES, "Alpah", "??"]), some(TERMS), moment(3))
+            for request in REQUESTS
+        ],
         "scored_candidates": [
-            (request, anime, pick([9.5, 9.5, 11.25, 0.0, -1.5]), moment(2) + timedelta(minutes=10 * (request % 5)))
+            (
+                request,
+                anime,
+                pick([9.5, 9.5, 11.25, 0.0, -1.5]),
+                moment(2) + timedelta(minutes=10 * (request % 5)),
+            )
             for request in [*REQUESTS[3:], 99]
             for anime in chance.sample([*ANIME, 888], chance.randint(1, 20))
         ],
@@ -113,12 +248,24 @@ def awkward_rows() -> dict[str, list[tuple]]:
             for rank in chance.sample(range(40), pick([1, 3, 8, 25]))
         ],
         "serve_calls": with_copies(
-            [(call, or_null(chance.randint(-4, 13)), body, moment(9)) for call, body in enumerate(BODIES * 4)]
+            [
+                (call, or_null(chance.randint(-4, 13)), body, moment(9))
+                for call, body in enumerate(BODIES * 4)
+            ]
         ),
         "typed_queries": [
-            (query, or_null(pick([1, 1, 2, 2**40])), pick(["anime", "genre"]), pick(TYPED), some(TITLES), moment(150))
+            (
+                query,
+                or_null(pick([1, 1, 2, 2**40])),
+                pick(["anime", "genre"]),
+                pick(TYPED),
+                some(TITLES),
+                moment(150),
+            )
             for query in range(150)
         ],
-        "title_list": with_copies([(or_null(pick(ANIME)), title) for title in [*TITLES[:-2], None]]),
+        "title_list": with_copies(
+            [(or_null(pick(ANIME)), title) for title in [*TITLES[:-2], None]]
+        ),
         "genre_list": with_copies([(genre,) for genre in [*GENRES[:-1], None]]),
     }

@@ -23,7 +23,10 @@ def closest_values(typed, values, threshold, k):
     query = (typed or "").strip().lower()
     if not query:
         return []
-    scored = sorted((least_slice_distance(query, value.lower()) / len(query), len(value), value) for value in values)
+    scored = sorted(
+        (least_slice_distance(query, value.lower()) / len(query), len(value), value)
+        for value in values
+    )
     return [(value, score) for score, _, value in scored[:k] if score <= threshold]
 
 
@@ -41,7 +44,7 @@ def nonnegative_ridge(known, scores, penalty=0.1):
 
 
 def assert_best_by_dot_product(listed, vector, eligible, k):
-    """`listed` holds `(rank, anime_id, rating, ...)` for the `k` best of the eligible anime's factors."""
+    """`listed` holds `(rank, anime_id, rating, ...)` for the `k` best of the eligible anime."""
     products = {anime: np.dot(vector, factors) for anime, factors in eligible.items()}
     best = sorted(products.values(), reverse=True)[:k]
     assert [row[0] for row in listed] == list(range(1, len(best) + 1))
@@ -58,12 +61,17 @@ def lloyd(points, centres, iterations=20):
     """Each point's centre in the last iteration."""
     for _ in range(iterations):
         labels = squared_distances(points, centres).argmin(axis=1)
-        centres = [points[labels == i].mean(axis=0) if i in labels else old for i, old in enumerate(centres)]
+        centres = [
+            points[labels == i].mean(axis=0) if i in labels else old
+            for i, old in enumerate(centres)
+        ]
     return labels
 
 
 def within_cluster_cost(points, labels):
-    return sum(points[labels == label].var(axis=0).sum() * (labels == label).sum() for label in set(labels))
+    return sum(
+        points[labels == label].var(axis=0).sum() * (labels == label).sum() for label in set(labels)
+    )
 
 
 def best_kmeans_cost(points, k):

@@ -67,7 +67,9 @@ def assert_rows(result, expected, tolerance=1e-9):
     actual, expected = rows_of(result), in_order(expected)
     for got, wanted in zip(actual, expected):
         assert got == wanted or got == tuple(
-            pytest.approx(value, rel=tolerance, abs=tolerance, nan_ok=True) if isinstance(value, float) else value
+            pytest.approx(value, rel=tolerance, abs=tolerance, nan_ok=True)
+            if isinstance(value, float)
+            else value
             for value in wanted
         ), f"got {got}, wanted {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, wanted {len(expected)}"
@@ -99,7 +101,10 @@ def catalog_of(data_dir) -> dict[int, tuple]:
 
 
 def baskets_of(data_dir) -> dict[int, set]:
-    return {user: {anime for anime, _ in rows} for user, rows in grouped(rated_triples(data_dir)).items()}
+    return {
+        user: {anime for anime, _ in rows}
+        for user, rows in grouped(rated_triples(data_dir)).items()
+    }
 
 
 def genres_in(genre: str | None) -> set[str]:

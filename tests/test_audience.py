@@ -10,13 +10,23 @@ import pytest
 
 from tasteloom.operators import graph
 from tasteloom.operators.catalog import build_catalog
+from tasteloom.operators.co_ratings import co_ratings
 from tasteloom.operators.interactions import rated_pairs, rated_rows
-from tasteloom.operators.similarity import co_ratings
 from tasteloom.operators.user_neighbours import similar_users
+from tasteloom.operators.walks import WalkSettings, genre_walks
 from tasteloom.plans import audience
 from tasteloom.plans.shared_sql import PAIRS
 from tasteloom.sources.tables import load
-from tests.helpers import assert_rows, baskets_of, catalog_of, genres_in, grouped, rated_triples, rows_of, sql_rows
+from tests.helpers import (
+    assert_rows,
+    baskets_of,
+    catalog_of,
+    genres_in,
+    grouped,
+    rated_triples,
+    rows_of,
+    sql_rows,
+)
 
 LINKS = "user_id bigint, anime_id bigint"
 
@@ -49,7 +59,9 @@ def expected_walks(data_dir):
         members = np.array([genre in genres_in(catalog[a][1]) for a in anime])
         mass = start = members / members.sum()
         for _ in range(10):
-            mass = 0.85 * (links @ (mass / links.sum(axis=0)) / links.sum(axis=1)) @ links + 0.15 * start
+            mass = 0.85 * (
+                links @ (mass / links.sum(axis=0)) / links.sum(axis=1)
+            ) @ links + 0.15 * start
         best = sorted(zip(anime, mass), key=lambda entry: (-round(entry[1], 10), entry[0]))[:50]
         yield from ((genre, place, a, m) for place, (a, m) in enumerate(best, start=1) if m > 0)
 
@@ -59,8 +71,14 @@ def assert_all_neighbours_found(result, baskets):
     found = grouped(rows_of(result))
     assert found and found.keys() <= baskets.keys()
     for user, mine in baskets.items():
-        overlaps = ((other, len(mine & theirs), len(mine | theirs)) for other, theirs in baskets.items())
-        neighbours = {(other, n, n / total) for other, n, total in overlaps if other != user and 5 * n >= 2 * total}
+        overlaps = (
+            (other, len(mine & theirs), len(mine | theirs)) for other, theirs in baskets.items()
+        )
+        neighbours = {
+            (other, n, n / total)
+            for other, n, total in overlaps
+            if other != user and 5 * n >= 2 * total
+        }
         rows = found.get(user, [])
         assert len(neighbours.intersection(rows)) == len(rows) == min(5, len(neighbours))
 
@@ -71,7 +89,10 @@ def test_biases(spark, data_dir):
     by_user, by_anime = grouped(triples), grouped((a, u, score) for u, a, score in triples)
 
     def refit(groups, other_bias):
-        return {key: sum(s - mean - other_bias[o] for o, s in rows) / (len(rows) + 5) for key, rows in groups.items()}
+        return {
+            key: sum(s - mean - other_bias[o] for o, s in rows) / (len(rows) + 5)
+            for key, rows in groups.items()
+        }
 
     users = dict.fromkeys(by_user, 0)
     for _ in range(10):
@@ -89,7 +110,12 @@ def test_components(spark, data_dir):
 
 def test_components_of_long_chains_and_islands(spark):
     chains = [random.Random(1).sample(range(300), 300), range(1000, 1200)]
-    links = [(one, anime) for chain in chains for one, other in itertools.pairwise(chain) for anime in (one, other)]
+    links = [
+        (one, anime)
+        for chain in chains
+        for one, other in itertools.pairwise(chain)
+        for anime in (one, other)
+    ]
     links += [(-1, 5000), (-2, 5000), (5000, -1)]
     assert_rows(graph.components(spark.createDataFrame(links, LINKS)), expected_components(links))
 
@@ -112,20 +138,28 @@ def test_genre_walks(spark, data_dir):
 
 def test_genre_walks_in_several_groups(spark, awkward_dir):
     ratings = load(spark, awkward_dir, "ratings")
-    walks = graph.genre_walks(rated_rows(ratings), build_catalog(ratings), genres_per_walk=6)
+    in_groups = WalkSettings(genres_at_once=6)
+    walks = genre_walks(rated_rows(ratings), build_catalog(ratings), settings=in_groups)
     assert_rows(walks, expected_walks(awkward_dir))
 
 
 def test_frequent_sets(spark, data_dir):
     baskets = baskets_of(data_dir)
-    raters = {anime: set(users) for anime, users in grouped((a, u) for u in baskets for a in baskets[u]).items()}
+    raters = {
+        anime: set(users)
+        for anime, users in grouped((a, u) for u in baskets for a in baskets[u]).items()
+    }
     needed = max(10, len(baskets) / 200)
 
     def extensions(members, holders):
         for anime in raters:
             if anime > members[-1] and len(both := holders & raters[anime]) >= needed:
                 larger = [*members, anime]
-                lift = len(both) / len(baskets) / math.prod(len(raters[a]) / len(baskets) for a in larger)
+                lift = (
+                    len(both)
+                    / len(baskets)
+                    / math.prod(len(raters[a]) / len(baskets) for a in larger)
+                )
                 yield ",".join(map(str, larger)), len(larger), len(both), lift
                 yield from extensions(larger, both)
 
@@ -135,7 +169,9 @@ def test_frequent_sets(spark, data_dir):
 
 
 def test_similar_users(spark, data_dir):
-    assert_all_neighbours_found(audience.approx_similar_users(spark, data_dir), baskets_of(data_dir))
+    assert_all_neighbours_found(
+        audience.approx_similar_users(spark, data_dir), baskets_of(data_dir)
+    )
 
 
 def test_similar_users_among_a_crowd_of_copies_and_lists_of_all_sizes(spark):
@@ -143,10 +179,14 @@ def test_similar_users_among_a_crowd_of_copies_and_lists_of_all_sizes(spark):
     baskets = {user: set(range(7)) for user in range(150)}
     for user in range(200, 440, 2):
         size = chance.randint(7, 90)
-        union, n_shared = chance.sample(range(400), size), math.ceil(0.4 * size) - chance.randrange(2)
+        union, n_shared = (
+            chance.sample(range(400), size), math.ceil(0.4 * size) - chance.randrange(2)
+        )
         cut = chance.randint(n_shared, size)
         baskets[user], baskets[user + 1] = set(union[:cut]), set(union[:n_shared] + union[cut:])
-    pairs = spark.createDataFrame([(user, anime) for user in baskets for anime in baskets[user]], LINKS)
+    pairs = spark.createDataFrame(
+        [(user, anime) for user in baskets for anime in baskets[user]], LINKS
+    )
     assert_all_neighbours_found(similar_users(pairs, growth=8), baskets)
 
 
@@ -156,9 +196,12 @@ def test_co_ratings_in_stripes(spark, awkward_dir, tight_limits):
         WITH {PAIRS}
         SELECT one.anime_id, other.anime_id, count(*), sum(one.my_score * other.my_score)::DOUBLE
         FROM pairs one JOIN pairs other USING (user_id)
-        WHERE one.anime_id <> other.anime_id AND one.anime_id > 3 AND other.anime_id < 20 GROUP BY ALL"""
+        WHERE one.anime_id <> other.anime_id AND one.anime_id > 3 AND other.anime_id < 20
+        GROUP BY ALL"""
     anime = pairs.select("anime_id").distinct()
-    lists = co_ratings(pairs, anime.where("anime_id > 3"), anime.where("anime_id < 20"), anime_per_stripe=10)
+    lists = co_ratings(
+        pairs, anime.where("anime_id > 3"), anime.where("anime_id < 20"), anime_per_stripe=10
+    )
     overlaps = lists.selectExpr("anime_id", "inline(arrays_zip(other_id, n_common, product))")
     assert_rows(overlaps, sql_rows(expected, awkward_dir))
 
@@ -166,9 +209,13 @@ def test_co_ratings_in_stripes(spark, awkward_dir, tight_limits):
 @pytest.mark.parametrize("tables", ["site_dir", "awkward_dir"])
 def test_genre_audiences(spark, tables, request):
     data_dir = request.getfixturevalue(tables)
-    rated = "SELECT user_id, genre FROM ratings WHERE user_id IS NOT NULL AND anime_id IS NOT NULL AND my_score > 0"
+    rated = (
+        "SELECT user_id, genre FROM ratings "
+        "WHERE user_id IS NOT NULL AND anime_id IS NOT NULL AND my_score > 0"
+    )
     named = [(user, genres_in(genre)) for user, genre in sql_rows(rated, data_dir)]
     raters = grouped((genre, user) for user, genres in named if genres for genre in [*genres, ""])
     assert rows_of(audience.approx_genre_audience(spark, data_dir)) == [
-        (genre, len(users), pytest.approx(len(set(users)), rel=0.05, abs=2)) for genre, users in sorted(raters.items())
+        (genre, len(users), pytest.approx(len(set(users)), rel=0.05, abs=2))
+        for genre, users in sorted(raters.items())
     ]

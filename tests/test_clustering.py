@@ -10,7 +10,16 @@ from tasteloom.plans import audience, clusters
 from tasteloom.plans.shared_sql import FILLED
 from tasteloom.schemas import FEATURES
 from tests import brute_force
-from tests.helpers import assert_rows, baskets_of, catalog_of, genres_in, grouped, in_order, rows_of, sql_rows
+from tests.helpers import (
+    assert_rows,
+    baskets_of,
+    catalog_of,
+    genres_in,
+    grouped,
+    in_order,
+    rows_of,
+    sql_rows,
+)
 
 COLUMNS = ", ".join(FEATURES)
 
@@ -25,20 +34,32 @@ def scaled(points):
 
 def test_every_row_is_kept_and_well_clustered(spark, data_dir):
     rows = rows_of(clusters.cluster_ratings(spark, data_dir))
-    cleaned = f"WITH {FILLED} SELECT anime_id, my_score, score::FLOAT, scored_by, rank, popularity FROM filled"
+    cleaned = (
+        f"WITH {FILLED} "
+        "SELECT anime_id, my_score, score::FLOAT, scored_by, rank, popularity FROM filled"
+    )
     assert in_order(row[:-1] for row in rows) == sql_rows(cleaned, data_dir)
     assert len({row[1:] for row in rows}) == len({row[1:-1] for row in rows})
-    points, labels = scaled(np.array([row[1:-1] for row in rows])), np.array([row[-1] for row in rows])
+    points, labels = scaled(
+        np.array([row[1:-1] for row in rows])
+    ), np.array([row[-1] for row in rows])
     assert set(labels) == set(range(5))
     assert brute_force.share_nearest_own_mean(points, labels) > 0.95
-    assert brute_force.within_cluster_cost(points, labels) < 1.3 * brute_force.best_kmeans_cost(points, 5)
+    assert brute_force.within_cluster_cost(
+        points, labels
+    ) < 1.3 * brute_force.best_kmeans_cost(points, 5)
 
 
 def test_planted_blobs_are_recovered_whatever_the_layout(spark):
-    blobs = [(n % 5, *(100.0 * (j == n % 5) + n * (j + 3) % 7 / 10 for j in range(5))) for n in range(200)]
+    blobs = [
+        (n % 5, *(100.0 * (j == n % 5) + n * (j + 3) % 7 / 10 for j in range(5)))
+        for n in range(200)
+    ]
     rows = spark.createDataFrame(blobs, ["blob", *FEATURES])
     labellings = [
-        rows_of(fit_kmeans(weighted_points(layout))[0].assign(rows).select("blob", "cluster").distinct())
+        rows_of(
+            fit_kmeans(weighted_points(layout))[0].assign(rows).select("blob", "cluster").distinct()
+        )
         for layout in (rows, rows.repartition(3))
     ]
     assert sorted(label for _, label in labellings[0]) == list(range(5))
@@ -58,7 +79,9 @@ def test_costs_per_cluster_count(spark, small_dir):
     for k, rows in report.items():
         distances = brute_force.squared_distances(points, [row[3:] for row in rows])
         members = [distances[distances.argmin(axis=1) == label, label] for label in range(k)]
-        expected = [(label, len(costs), pytest.approx(costs.sum())) for label, costs in enumerate(members)]
+        expected = [
+            (label, len(costs), pytest.approx(costs.sum())) for label, costs in enumerate(members)
+        ]
         assert [row[:3] for row in rows] == expected
         assert distances.min(axis=1).sum() < 2 * brute_force.best_kmeans_cost(points, k)
 
@@ -66,10 +89,15 @@ def test_costs_per_cluster_count(spark, small_dir):
 def test_reclustering_follows_lloyd_from_the_stored_means(spark, data_dir):
     points = feature_rows(data_dir)
     means = ", ".join(f"avg({name})" for name in FEATURES)
-    stored = np.array(sql_rows(f"SELECT cluster, {means} FROM stored_clusters GROUP BY cluster", data_dir))
+    stored = np.array(
+        sql_rows(f"SELECT cluster, {means} FROM stored_clusters GROUP BY cluster", data_dir)
+    )
     nearest = brute_force.lloyd(scaled(points), stored[:, 1:] / points.std(axis=0, ddof=1))
     members = {int(label): points[nearest == index] for index, label in enumerate(stored[:, 0])}
-    expected = [(label, len(rows), *(rows.mean(axis=0) if len(rows) else [None] * 5)) for label, rows in members.items()]
+    expected = [
+        (label, len(rows), *(rows.mean(axis=0) if len(rows) else [None] * 5))
+        for label, rows in members.items()
+    ]
     assert_rows(clusters.recluster_from_stored_centres(spark, data_dir), expected)
 
 
@@ -90,13 +118,19 @@ def test_taste_segments(spark, data_dir):
     baskets = baskets_of(data_dir)
     genres = {anime: genres_in(genre) for anime, (_, genre) in catalog_of(data_dir).items()}
     rows = rows_of(audience.user_taste_segments(spark, data_dir))
-    assert [row[:2] for row in rows] == sorted((user, len(basket)) for user, basket in baskets.items())
+    assert [row[:2] for row in rows] == sorted(
+        (user, len(basket)) for user, basket in baskets.items()
+    )
 
     def shares(basket):
         counts = Counter(genre for anime in basket for genre in genres[anime])
         return [counts[genre] / len(basket) for genre in sorted(set().union(*genres.values()))]
 
-    points, labels = np.array([shares(baskets[row[0]]) for row in rows]), np.array([row[2] for row in rows])
+    points, labels = np.array(
+        [shares(baskets[row[0]]) for row in rows]
+    ), np.array([row[2] for row in rows])
     means = np.array([points[labels == label].mean(axis=0) for label in range(5)])
-    assert [row[3] for row in rows] == pytest.approx(np.linalg.norm(points - means[labels], axis=1), abs=1e-7)
+    assert [row[3] for row in rows] == pytest.approx(
+        np.linalg.norm(points - means[labels], axis=1), abs=1e-7
+    )
     assert brute_force.share_nearest_own_mean(points, labels) > 0.95

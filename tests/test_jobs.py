@@ -24,7 +24,10 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 def run(*words, **options):
     for name, value in options.items():
-        words += (f"--{name.replace('_', '-')}", *(value if isinstance(value, list) else [str(value)]))
+        words += (
+            f"--{name.replace('_', '-')}",
+            *(value if isinstance(value, list) else [str(value)]),
+        )
     main(words)
 
 
@@ -43,8 +46,12 @@ def test_raw_files_become_a_table_a_quarantine_and_a_vocabulary(awkward_dir, tmp
         (raw / name).write_text("".join(f"{line}\n" for _, line in lines))
 
     run("load", source=raw, table=tmp_path / "typed", quarantine=tmp_path / "rejected")
-    assert_rows(pq.read_table(tmp_path / "typed"), sql_rows(raw_files_sql.TYPED_RECORDS, awkward_dir))
-    assert_rows(pq.read_table(tmp_path / "rejected"), sql_rows(raw_files_sql.REJECTED_LINES, awkward_dir))
+    assert_rows(
+        pq.read_table(tmp_path / "typed"), sql_rows(raw_files_sql.TYPED_RECORDS, awkward_dir)
+    )
+    assert_rows(
+        pq.read_table(tmp_path / "rejected"), sql_rows(raw_files_sql.REJECTED_LINES, awkward_dir)
+    )
 
     titles, genres = tmp_path / "titles.csv", tmp_path / "genres.csv"
     run("texts", source=raw / "many.csv", titles_csv=titles, genres_csv=genres)
@@ -58,7 +65,12 @@ def test_raw_files_become_a_table_a_quarantine_and_a_vocabulary(awkward_dir, tmp
 
 def test_titles_that_look_like_numbers_stay_as_written(tmp_path):
     (tmp_path / "both.csv").write_text("title,genre\n007,1.50\n86,2\n")
-    run("vocabulary", titles=tmp_path / "both.csv", genres=tmp_path / "both.csv", document=tmp_path / "out")
+    run(
+        "vocabulary",
+        titles=tmp_path / "both.csv",
+        genres=tmp_path / "both.csv",
+        document=tmp_path / "out",
+    )
     (document,) = (tmp_path / "out").glob("*.json")
     assert json.loads(document.read_text()) == {"genre": ["1.50", "2"], "title": ["007", "86"]}
 
@@ -69,7 +81,12 @@ def test_preparing_a_csv_cleans_further_columns_by_their_type(tmp_path):
         '1,10,8,Alpha,"Sci-Fi, Noir",7.5,100,3,5,24,Manga\n'
         "3,10,,,,unknown,300,NaN,5,,\n"
     )
-    run("prepare", ratings=tmp_path / "raw.csv", processed_csv=tmp_path / "out", report=tmp_path / "report.json")
+    run(
+        "prepare",
+        ratings=tmp_path / "raw.csv",
+        processed_csv=tmp_path / "out",
+        report=tmp_path / "report.json",
+    )
     first, second = sorted(csv_rows(tmp_path / "out"), key=lambda row: row["user_id"])
     assert first["raw_features"] == "[1.0, 10.0, 8.0, 7.5, 100.0, 3.0, 5.0, 24.0]"
     assert first["scaled_features"] == "[0.0, 0.5, 1.0, 1.0, 0.0, 1.0, 0.5, 1.0]"
@@ -78,7 +95,13 @@ def test_preparing_a_csv_cleans_further_columns_by_their_type(tmp_path):
     report = json.loads((tmp_path / "report.json").read_text())
     assert (report["n_rows"], report["n_columns"], report["schema"]["score"]) == (2, 14, "float")
 
-    run("cluster", processed_csv=tmp_path / "out", table=tmp_path / "clusters", report=tmp_path / "report.json", k=2)
+    run(
+        "cluster",
+        processed_csv=tmp_path / "out",
+        table=tmp_path / "clusters",
+        report=tmp_path / "report.json",
+        k=2,
+    )
     report = json.loads((tmp_path / "report.json").read_text())
     assert report["labels"] == [0, 1]
     assert [cluster["mean_scored_by"] for cluster in report["clusters"]] == [300, 100]
@@ -108,7 +131,11 @@ def test_a_refresh_resumes_where_it_stopped(spark, awkward_dir, tmp_path, monkey
     assert ran == ["prepare", "cluster", "cluster", "recommend_to_users"]
 
     labels = rows_of(pq.read_table(tmp_path / "clusters", columns=["anime_id", "cluster"]))
-    assert len(labels) == len(csv_rows(tmp_path / "processed.csv")) == pq.read_metadata(ratings).num_rows
+    assert (
+        len(labels)
+        == len(csv_rows(tmp_path / "processed.csv"))
+        == pq.read_metadata(ratings).num_rows
+    )
     assert len(lists) == 5 * len(baskets_of(awkward_dir))
     votes = Counter(labels)
     assert all(row[-1] == max(range(5), key=lambda label: votes[row[2], label]) for row in lists)
@@ -136,7 +163,9 @@ def test_one_visitor_gets_a_list_that_can_be_served(awkward_dir, tmp_path):
     ((_, n_records, response),) = rows_of(pq.read_table(tmp_path / "responses"))
     served = json.loads(response)
     assert n_records == len(served) == 5 and list(served[0]) == ["genre", "title", "cluster"]
-    assert "Heist" in served[0]["genre"] and not {"Alpha", "Beta"} & {record["title"] for record in served}
+    assert "Heist" in served[0]["genre"] and not {"Alpha", "Beta"} & {
+        record["title"] for record in served
+    }
 
 
 def test_requests_that_match_nothing_are_reported(awkward_dir, tmp_path):
@@ -157,14 +186,21 @@ def test_saved_factors_can_be_loaded_to_recommend(spark, awkward_dir, tmp_path):
 
 
 def test_every_call_gets_one_json_response(awkward_dir, tmp_path):
-    calls, saved = table_path(awkward_dir, "serve_calls"), table_path(awkward_dir, "saved_recommendations")
+    calls, saved = table_path(awkward_dir, "serve_calls"), table_path(
+        awkward_dir, "saved_recommendations"
+    )
     run("calls", calls=calls, saved=saved, responses=tmp_path / "out")
-    responses = [json.loads(line) for path in (tmp_path / "out").glob("part-*") for line in path.open()]
+    responses = [
+        json.loads(line) for path in (tmp_path / "out").glob("part-*") for line in path.open()
+    ]
     expected = []
     for call_id, rows in grouped(sql_rows(serving_sql.ANSWERED_CALLS, awkward_dir)).items():
         records = [dict(zip(("genre", "title", "cluster"), row[2:])) for row in rows if row[0]]
         status = rows[0][1]
-        expected.append({"call_id": call_id} | ({"recommendations": records} if status == "ok" else {"error": status}))
+        expected.append(
+            {"call_id": call_id}
+            | ({"recommendations": records} if status == "ok" else {"error": status})
+        )
     assert sorted(responses, key=lambda response: response["call_id"]) == expected
 
 
@@ -177,7 +213,9 @@ def test_serving_takes_a_given_cluster_and_refuses_other_modes(spark, awkward_di
 
 
 def test_a_feed_may_be_merged_in_pieces_and_again(spark, awkward_dir, tmp_path):
-    ratings, updates = load(spark, awkward_dir, "ratings"), load(spark, awkward_dir, "rating_updates")
+    ratings, updates = load(spark, awkward_dir, "ratings"), load(
+        spark, awkward_dir, "rating_updates"
+    )
     is_odd = F.col("update_id") % 2 == 1
     merge_updates(ratings, updates.where(is_odd), str(tmp_path), version=1)
     for version, feed in [(2, updates.where(~is_odd)), (2, updates.where(~is_odd)), (3, updates)]:
@@ -196,5 +234,7 @@ def test_an_empty_new_list_replaces_the_old_one_also_on_a_second_run(spark, awkw
 def test_a_named_query_can_be_stored_and_inspected(awkward_dir, tmp_path, capsys):
     run("query", "cluster_profile", data_dir=awkward_dir, output=tmp_path / "profile.csv")
     run("inspect", table=tmp_path / "profile.csv", order_by=["cluster"])
-    assert sorted(row["cluster"] for row in csv_rows(tmp_path / "profile.csv")) == ["0", "1", "2", "4"]
+    assert (
+        sorted(row["cluster"] for row in csv_rows(tmp_path / "profile.csv")) == ["0", "1", "2", "4"]
+    )
     assert capsys.readouterr().out.count("|tail|") == 4

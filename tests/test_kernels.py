@@ -42,7 +42,9 @@ def test_slice_distances(query, texts, limit):
 def test_slice_distances_at_the_edges_of_machine_words():
     chance = np.random.default_rng(1)
     for length in (8, 9, 16, 17, 32, 33, 63, 64, 65, 128, 129, 255, 256):
-        query, *texts = ("".join(chance.choice(list("abc"), length + extra)) for extra in (0, -7, -1, 0, 1, 9))
+        query, *texts = (
+            "".join(chance.choice(list("abc"), length + extra)) for extra in (0, -7, -1, 0, 1, 9)
+        )
         assert_distances(query, [*texts, query, "x" + query[2:]], length)
 
 
@@ -66,7 +68,10 @@ def test_take_best_prefers_the_left_and_marks_empty_places():
 
 def test_sparse_products_and_sums():
     chance = np.random.default_rng(2)
-    left, right = (chance.integers(1, 9, shape) * (chance.random(shape) < 0.1) for shape in ((700, 40), (40, 600)))
+    left, right = (
+        chance.integers(1, 9, shape) * (chance.random(shape) < 0.1)
+        for shape in ((700, 40), (40, 600))
+    )
     left[3] = right[5] = 0
     sums, counts = map(np.concatenate, zip(*sparse(left).times(sparse(right))))
     assert np.array_equal(sums, left @ right)
@@ -76,8 +81,12 @@ def test_sparse_products_and_sums():
 
 def test_normal_equations():
     vectors = np.array([[1.0, 2.0], [3.0, 1.0]])
-    ratings = SparseRows.from_entries(np.array([0, 0]), np.array([0, 1]), (1, 2), np.array([7.5, 4]), np.array([2, 1]))
-    np.testing.assert_allclose(normal_equations(ratings, vectors), [[[11, 7, 27], [7, 9, 34]]], rtol=1e-14)
+    ratings = SparseRows.from_entries(
+        np.array([0, 0]), np.array([0, 1]), (1, 2), np.array([7.5, 4]), np.array([2, 1])
+    )
+    np.testing.assert_allclose(
+        normal_equations(ratings, vectors), [[[11, 7, 27], [7, 9, 34]]], rtol=1e-14
+    )
 
 
 def best_over_all_supports(gram, target):
@@ -86,7 +95,9 @@ def best_over_all_supports(gram, target):
         x[free] = np.linalg.solve(gram[np.ix_(free, free)], target[free])
         return x
 
-    solutions = (solution_on(np.flatnonzero(free)) for free in itertools.product([0, 1], repeat=len(target)))
+    solutions = (
+        solution_on(np.flatnonzero(free)) for free in itertools.product([0, 1], repeat=len(target))
+    )
     return min((x for x in solutions if x.min() >= 0), key=lambda x: x @ gram @ x - 2 * x @ target)
 
 
@@ -94,7 +105,9 @@ def test_nonnegative_solutions_are_the_exact_optimum(monkeypatch):
     chance = np.random.default_rng(3)
     known, scores = chance.normal(0.5, 1, (80, 3, 5)), chance.normal(2, 4, (80, 3, 1))
     equations = known.transpose(0, 2, 1) @ np.concatenate([known, scores], axis=2)
-    expected = [best_over_all_supports(each[:, :5] + 0.1 * np.eye(5), each[:, 5]) for each in equations]
+    expected = [
+        best_over_all_supports(each[:, :5] + 0.1 * np.eye(5), each[:, 5]) for each in equations
+    ]
     for bulk_swaps in (least_squares.BULK_SWAPS, 0):
         monkeypatch.setattr(least_squares, "BULK_SWAPS", bulk_swaps)
         assert np.allclose(solve_ridge(equations, np.full(80, 0.1), nonnegative=True), expected)
@@ -110,7 +123,7 @@ def test_seeded_vectors_depend_only_on_id_and_seed():
 
 def test_packed_vectors_add_up():
     sent = (AnimeVectors(np.array([77, n]), np.ones((2, 3)), np.array([n, 1.0])) for n in range(30))
-    sums = AnimeVectors.add_up(part for vectors in sent for part in vectors.split(1))
+    sums = AnimeVectors.add_up(AnimeVectors.from_part(*vectors.to_parts(1)) for vectors in sent)
     received = AnimeVectors.from_rows(pa.table(sums.to_rows()))
     assert received.for_ids(np.array([77, 2, 99]))[:, 0].tolist() == [30, 1, 0]
     assert received.overall.tolist() == [435, 30]

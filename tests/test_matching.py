@@ -9,7 +9,9 @@ from tests.helpers import assert_rows, catalog_of, genres_in, grouped, rows_of,
 
 
 def expected_suggestions(data_dir, box, values, threshold):
-    typed_rows = sql_rows(f"SELECT query_id, typed, selected FROM typed_queries WHERE box = '{box}'", data_dir)
+    typed_rows = sql_rows(
+        f"SELECT query_id, typed, selected FROM typed_queries WHERE box = '{box}'", data_dir
+    )
     return [
         (query_id, place, value, score)
         for query_id, typed, selected in typed_rows
@@ -24,9 +26,13 @@ def expected_title_suggestions(data_dir):
 
 
 def test_exact_slices_come_first_and_shorter_values_win_ties(spark):
-    values = spark.createDataFrame([(name,) for name in ("Zeta", "Delta", "Beta", "Eta", "Gamma")], ["value"])
+    values = spark.createDataFrame(
+        [(name,) for name in ("Zeta", "Delta", "Beta", "Eta", "Gamma")], ["value"]
+    )
     matches = fuzzy_match(spark.createDataFrame([("eta",), ("eta",)], ["query"]), values, 0.5)
-    assert_rows(matches.drop("query"), [(1, "Eta", 0), (2, "Beta", 0), (3, "Zeta", 0), (4, "Delta", 1 / 3)])
+    assert_rows(
+        matches.drop("query"), [(1, "Eta", 0), (2, "Beta", 0), (3, "Zeta", 0), (4, "Delta", 1 / 3)]
+    )
 
 
 def test_title_suggestions(spark, awkward_dir):
@@ -38,9 +44,14 @@ def test_title_suggestions_from_a_sharded_vocabulary(spark, awkward_dir, tight_l
 
 
 def test_genre_suggestions(spark, data_dir):
-    genres = {name for (genre,) in sql_rows("FROM genre_list", data_dir) for name in genres_in(genre)}
+    genres = {
+        name for (genre,) in sql_rows("FROM genre_list", data_dir) for name in genres_in(genre)
+    }
     offered = [genre for genre in genres if genre.lower() != "hentai"]
-    assert_rows(catalog.suggest_genres(spark, data_dir), expected_suggestions(data_dir, "genre", offered, 0.4))
+    assert_rows(
+        catalog.suggest_genres(spark, data_dir),
+        expected_suggestions(data_dir, "genre", offered, 0.4),
+    )
 
 
 def test_title_corrections(spark, data_dir):
@@ -56,11 +67,15 @@ def test_title_corrections(spark, data_dir):
 def test_frequent_searches(spark, data_dir):
     found = grouped(rows_of(catalog.approx_frequent_searches(spark, data_dir)))
     for box, rows in grouped(sql_rows("SELECT box, typed FROM typed_queries", data_dir)).items():
-        assert dict(found[box]) == Counter(typed.strip().lower() for (typed,) in rows if (typed or "").strip())
+        assert dict(found[box]) == Counter(
+            typed.strip().lower() for (typed,) in rows if (typed or "").strip()
+        )
 
 
 def test_frequent_searches_stand_out_from_a_tail_longer_than_the_sketch(spark):
-    typed = "CASE WHEN id % 200 = 0 THEN 'Enough ' WHEN id % 251 = 1 THEN 'too few' ELSE string(id) END"
+    typed = (
+        "CASE WHEN id % 200 = 0 THEN 'Enough ' WHEN id % 251 = 1 THEN 'too few' ELSE string(id) END"
+    )
     searches = spark.range(200_000).selectExpr("'anime' AS box", f"{typed} AS typed")
     ((_, text, n_typed),) = rows_of(frequent_searches(searches))
     assert text == "enough" and abs(n_typed - 1000) <= 200

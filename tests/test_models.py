@@ -24,13 +24,24 @@ from tasteloom.plans import models, requests, streams
 from tasteloom.plans.shared_sql import LABELS, RATED
 from tasteloom.sources.tables import load
 from tests.brute_force import assert_best_by_dot_product, nonnegative_ridge
-from tests.helpers import assert_rows, baskets_of, catalog_of, grouped, rated_triples, rows_of, sql_rows
+from tests.helpers import (
+    assert_rows,
+    baskets_of,
+    catalog_of,
+    grouped,
+    rated_triples,
+    rows_of,
+    sql_rows,
+)
 
-LISTED = "SELECT DISTINCT user_id, anime_id FROM ratings WHERE user_id IS NOT NULL AND anime_id IS NOT NULL"
+LISTED = """
+SELECT DISTINCT user_id, anime_id FROM ratings WHERE user_id IS NOT NULL AND anime_id IS NOT NULL
+"""
 LATER = f"""
 WITH {RATED}
 SELECT DISTINCT update_id, user_id, anime_id, my_score FROM rating_updates
-SEMI JOIN rated USING (user_id) SEMI JOIN rated USING (anime_id) ANTI JOIN rated USING (user_id, anime_id)
+SEMI JOIN rated USING (user_id) SEMI JOIN rated USING (anime_id)
+ANTI JOIN rated USING (user_id, anime_id)
 WHERE NOT removed AND my_score > 0
 """
 
@@ -63,22 +74,34 @@ def objective(triples, users, anime):
 
 def test_saved_factors_are_optimal_for_users_and_beat_the_mean(spark, data_dir):
     sides = grouped(rows_of(models.fit_rating_factors(spark, data_dir)))
-    users, anime = ({key: np.array(factors) for key, _, factors in sides[side]} for side in ("user", "anime"))
+    users, anime = (
+        {key: np.array(factors) for key, _, factors in sides[side]} for side in ("user", "anime")
+    )
     triples = rated_triples(data_dir)
     by_user, by_anime = grouped(triples), grouped((a, u) for u, a, _ in triples)
-    assert {key: n for key, n, _ in sides["user"]} == {key: len(rows) for key, rows in by_user.items()}
-    assert {key: n for key, n, _ in sides["anime"]} == {key: len(rows) for key, rows in by_anime.items()}
-    assert all(len(factors) == 10 and factors.min() >= 0 for factors in [*users.values(), *anime.values()])
+    assert {key: n for key, n, _ in sides["user"]} == {
+        key: len(rows) for key, rows in by_user.items()
+    }
+    assert {key: n for key, n, _ in sides["anime"]} == {
+        key: len(rows) for key, rows in by_anime.items()
+    }
+    assert all(
+        len(factors) == 10 and factors.min() >= 0 for factors in [*users.values(), *anime.values()]
+    )
     for user, rows in list(by_user.items())[:60]:
         best = nonnegative_ridge([anime[a] for a, _ in rows], [score for _, score in rows])
         assert users[user] == pytest.approx(best, abs=1e-4)
-    assert rmse(users[u] @ anime[a] - score for u, a, score in triples) < np.std([t[2] for t in triples])
+    assert rmse(
+        users[u] @ anime[a] - score for u, a, score in triples
+    ) < np.std([t[2] for t in triples])
 
 
 def test_fit_is_as_good_as_that_of_mllib(spark, small_dir):
     triples = rated_triples(small_dir)
     user_ids = sorted({user for user, _, _ in triples})
-    rows = spark.createDataFrame([(user_ids.index(u), a, s) for u, a, s in triples], "user int, item int, rating int")
+    rows = spark.createDataFrame(
+        [(user_ids.index(u), a, s) for u, a, s in triples], "user int, item int, rating int"
+    )
     theirs = ALS(rank=10, maxIter=10, regParam=0.1, nonnegative=True, seed=1).fit(rows)
     users = {user_ids[index]: np.array(factors) for index, factors in rows_of(theirs.userFactors)}
     anime = {key: np.array(factors) for key, factors in rows_of(theirs.itemFactors)}
@@ -87,17 +110,26 @@ def test_fit_is_as_good_as_that_of_mllib(spark, small_dir):
 
 def test_planted_tastes_are_recovered_on_held_out_pairs(spark):
     rows = spark.createDataFrame(
-        [(user, anime, 9 if (user + anime) % 2 == 0 else 2) for user in range(60) for anime in range(40)],
+        [
+            (user, anime, 9 if (user + anime) % 2 == 0 else 2)
+            for user in range(60)
+            for anime in range(40)
+        ],
         "user_id bigint, anime_id bigint, my_score int",
     )
     is_held_out = (F.col("user_id") + 3 * F.col("anime_id")) % 5 == 0
     model = fit_factors(rows.where(~is_held_out))
-    assert rmse(score - predicted for *_, score, predicted in rows_of(model.predict(rows.where(is_held_out)))) < 1
+    assert rmse(
+        score - predicted
+        for *_, score, predicted in rows_of(model.predict(rows.where(is_held_out)))
+    ) < 1
     assert all((user + anime) % 2 == 0 for user, _, anime, _ in rows_of(recommend(model)))
 
 
 @pytest.mark.parametrize("confidence", [None, 5.0])
-def test_layout_and_broadcast_limit_do_not_change_the_result(spark, awkward_dir, confidence, request):
+def test_layout_and_broadcast_limit_do_not_change_the_result(
+    spark, awkward_dir, confidence, request
+):
     ratings = load(spark, awkward_dir, "ratings")
     settings = FactorSettings(iterations=2, confidence=confidence)
     model = fit_factors(rated_rows(ratings), settings)
@@ -125,18 +157,24 @@ def test_sampled_lists_cover_their_sample_and_beat_its_mean(spark, small_dir):
     assert list(by_percent) == [10, 25, 50, 100]
     for percent, rows in by_percent.items():
         ticket = "('0x' || md5('42:' || user_id || ':' || anime_id)[1:4])::INT"
-        sample = sql_rows(f"WITH {RATED} FROM rated WHERE {ticket} < {round(percent * 655.36)}", small_dir)
+        sample = sql_rows(
+            f"WITH {RATED} FROM rated WHERE {ticket} < {round(percent * 655.36)}", small_dir
+        )
         ratings = {(user, anime): rating for user, _, anime, rating, *_ in rows}
         assert sorted(user for user, _ in ratings) == sorted([*{user for user, _, _ in sample}] * 5)
         returned = [(ratings[u, a], score) for u, a, score in sample if (u, a) in ratings]
         mean = np.mean([score for _, _, score in sample])
-        assert rmse(rating - score for rating, score in returned) < rmse(mean - score for _, score in returned)
+        assert rmse(
+            rating - score for rating, score in returned
+        ) < rmse(mean - score for _, score in returned)
 
 
 def test_pools_go_to_active_trained_users_only(spark, data_dir):
     users, anime = fitted(spark, data_dir)
     pools = grouped(rows_of(models.recommend_for_active_users(spark, data_dir)))
-    assert pools.keys() == users.keys() & grouped(sql_rows("SELECT user_id FROM rating_updates", data_dir))
+    assert pools.keys() == users.keys() & grouped(
+        sql_rows("SELECT user_id FROM rating_updates", data_dir)
+    )
     for user, rows in pools.items():
         assert_best_by_dot_product(rows, users[user], anime, 50)
 
@@ -147,12 +185,18 @@ def test_unseen_lists_leave_out_own_and_blocked_anime(spark, data_dir):
     lists = grouped(rows_of(models.recommend_unseen_anime(spark, data_dir)))
     assert lists.keys() <= users.keys()
     for user, vector in users.items():
-        eligible = {a: f for a, f in anime.items() if is_presentable(*catalog[a]) and (user, a) not in listed}
+        eligible = {
+            a: f
+            for a, f in anime.items()
+            if is_presentable(*catalog[a]) and (user, a) not in listed
+        }
         assert_best_by_dot_product(lists.get(user, []), vector, eligible, 5)
 
 
 def test_implicit_lists(spark, data_dir):
-    users, anime = as_dicts(fit_factors(load(spark, data_dir, "ratings").where(has_ids()), IMPLICIT_SETTINGS))
+    users, anime = as_dicts(
+        fit_factors(load(spark, data_dir, "ratings").where(has_ids()), IMPLICIT_SETTINGS)
+    )
     listed, known = set(sql_rows(LISTED, data_dir)), np.array(list(anime.values()))
     lists = grouped(rows_of(models.implicit_recommendations(spark, data_dir)))
     assert lists.keys() == {user for user, _ in listed}
@@ -160,8 +204,12 @@ def test_implicit_lists(spark, data_dir):
         wanted = np.array([(user, a) in listed for a in anime])
         weighted = known.T * (1 + IMPLICIT_SETTINGS.confidence * wanted)
         ridge = IMPLICIT_SETTINGS.penalty * wanted.sum() * np.eye(10)
-        assert users[user] == pytest.approx(np.linalg.solve(weighted @ known + ridge, weighted @ wanted), abs=1e-4)
-        assert_best_by_dot_product(rows, users[user], {a: f for a, f in anime.items() if (user, a) not in listed}, 5)
+        assert users[user] == pytest.approx(
+            np.linalg.solve(weighted @ known + ridge, weighted @ wanted), abs=1e-4
+        )
+        assert_best_by_dot_product(
+            rows, users[user], {a: f for a, f in anime.items() if (user, a) not in listed}, 5
+        )
 
 
 def test_shortlist_finds_nearly_all_of_the_exact_lists(spark, site_dir):
@@ -177,7 +225,9 @@ def test_shortlist_finds_nearly_all_of_the_exact_lists(spark, site_dir):
 def test_neighbours_by_factors(spark, data_dir):
     lists = grouped(rows_of(models.similar_anime_by_factors(spark, data_dir)))
     directions = {anime: rows[0][3] / np.linalg.norm(rows[0][3]) for anime, rows in lists.items()}
-    assert lists.keys() == {anime for anime, factors in fitted(spark, data_dir)[1].items() if factors.any()}
+    assert lists.keys() == {
+        anime for anime, factors in fitted(spark, data_dir)[1].items() if factors.any()
+    }
     for anime, rows in lists.items():
         others = {other: direction for other, direction in directions.items() if other != anime}
         assert_best_by_dot_product(rows, directions[anime], others, 5)
@@ -199,7 +249,9 @@ def test_tuning_marks_the_lowest_test_error(spark, small_dir):
 
     users, anime = fitted(spark, small_dir)
     training, tests = rated_triples(small_dir), [row[1:] for row in sql_rows(LATER, small_dir)]
-    errors = [rmse(users[u] @ anime[a] - score for u, a, score in rows) for rows in (training, tests)]
+    errors = [
+        rmse(users[u] @ anime[a] - score for u, a, score in rows) for rows in (training, tests)
+    ]
     assert report[10, 10, 10][:3] == pytest.approx((len(tests), *errors), abs=1e-4)
 
 
@@ -209,14 +261,31 @@ def test_tuning_without_test_rows_marks_nothing(spark, awkward_dir):
     assert (row.n_test, row.test_rmse, row.baseline_rmse, row.is_best) == (0, None, None, False)
 
 
+def test_larger_samples_predict_more_later_ratings(spark, small_dir):
+    users, anime = fitted(spark, small_dir)
+    errors = [users[u] @ anime[a] - score for _, u, a, score in sql_rows(LATER, small_dir)]
+    tenth, quarter, half, whole = rows_of(models.compare_sample_sizes(spark, small_dir))
+    assert whole == pytest.approx((100, len(errors), 1, rmse(errors)), abs=1e-4)
+    assert 0 < tenth[2] < quarter[2] < half[2] < 1 and tenth[3] > whole[3]
+
+
 def test_top_five_evaluation(spark, data_dir):
     users, anime = fitted(spark, data_dir)
-    baskets, relevant = baskets_of(data_dir), grouped({row[1:3] for row in sql_rows(LATER, data_dir)})
+    baskets, relevant = baskets_of(data_dir), grouped(
+        {row[1:3] for row in sql_rows(LATER, data_dir)}
+    )
     rows = rows_of(models.evaluate_top_five(spark, data_dir))
-    assert [row[:2] for row in rows] == sorted((user, len(tests)) for user, tests in relevant.items())
+    assert [row[:2] for row in rows] == sorted(
+        (user, len(tests)) for user, tests in relevant.items()
+    )
     for user, n_relevant, anime_ids, n_hits, ndcg in rows:
-        listed = [(place, int(a), users[user] @ anime[int(a)]) for place, a in enumerate(anime_ids.split(","), 1)]
-        assert_best_by_dot_product(listed, users[user], {a: anime[a] for a in anime.keys() - baskets[user]}, 5)
+        listed = [
+            (place, int(a), users[user] @ anime[int(a)])
+            for place, a in enumerate(anime_ids.split(","), 1)
+        ]
+        assert_best_by_dot_product(
+            listed, users[user], {a: anime[a] for a in anime.keys() - baskets[user]}, 5
+        )
         gains = [1 / math.log2(place + 1) for place, a, _ in listed if (a,) in relevant[user]]
         ideal = sum(1 / math.log2(place + 2) for place in range(min(5, n_relevant)))
         assert (n_hits, ndcg) == pytest.approx((len(gains), sum(gains) / ideal))
@@ -226,18 +295,26 @@ def test_request_lists_are_the_filtered_pools_of_their_pseudo_users(spark, data_
     ratings, asked = load(spark, data_dir, "ratings"), load(spark, data_dir, "rec_requests")
     rows = training_rows(ratings, resolve_titles(asked, build_catalog(ratings)))
     _, anime = as_dicts(fit_factors(rows, REQUEST_SETTINGS, ["is_profile", "user_id"]))
-    catalog, lists = catalog_of(data_dir), grouped(rows_of(requests.request_recommendations(spark, data_dir)))
+    catalog, lists = catalog_of(data_dir), grouped(
+        rows_of(requests.request_recommendations(spark, data_dir))
+    )
     for request_id, titles, genres, _ in rows_of(asked):
-        liked = [a for a, (title, _) in catalog.items() if title is not None and title in (titles or [])]
+        liked = [
+            a for a, (title, _) in catalog.items() if title is not None and title in (titles or [])
+        ]
         found = lists.pop(request_id, [])
         if not liked:
             assert not found
             continue
         vector = nonnegative_ridge([anime[a] for a in liked], [10] * len(liked))
         pool = sorted(anime, key=lambda a: -vector @ anime[a])[:50]
-        kept = {a: vector @ anime[a] for a in pool if a not in liked and is_presentable(*catalog[a])}
+        kept = {
+            a: vector @ anime[a] for a in pool if a not in liked and is_presentable(*catalog[a])
+        }
         assert {a: rating for _, a, rating, *_ in found} == pytest.approx(kept, abs=1e-4)
-        assert [row[0] for row in sorted(found, key=lambda row: (-row[3], -row[2], row[1]))] == [*range(1, len(kept) + 1)]
+        assert [
+            row[0] for row in sorted(found, key=lambda row: (-row[3], -row[2], row[1]))
+        ] == [*range(1, len(kept) + 1)]
         for _, _, _, genre_match, _, genre, _ in found:
             assert genre_match == any(term is not None and term in genre for term in genres or [])
     assert not lists
@@ -245,11 +322,15 @@ def test_request_lists_are_the_filtered_pools_of_their_pseudo_users(spark, data_
 
 def test_folded_in_requests_get_their_best_eligible_anime(spark, data_dir):
     _, anime = fitted(spark, data_dir)
-    catalog, lists = catalog_of(data_dir), grouped(rows_of(streams.stream_fold_in_requests(spark, data_dir)))
+    catalog, lists = catalog_of(data_dir), grouped(
+        rows_of(streams.stream_fold_in_requests(spark, data_dir))
+    )
     for request_id, titles, *_ in sql_rows("FROM rec_requests", data_dir):
         liked = [a for a in anime if catalog[a][0] is not None and catalog[a][0] in (titles or [])]
         if liked:
             vector = nonnegative_ridge([anime[a] for a in liked], [10] * len(liked))
-            eligible = {a: f for a, f in anime.items() if a not in liked and is_presentable(*catalog[a])}
+            eligible = {
+                a: f for a, f in anime.items() if a not in liked and is_presentable(*catalog[a])
+            }
             assert_best_by_dot_product(lists.pop(request_id), vector, eligible, 5)
     assert not lists

@@ -15,13 +15,29 @@ from tasteloom.sources.vocabulary_json import read_vocabulary_json, write_vocabu
 from tests.helpers import assert_rows, rows_of, settings
 
 # Made-up scraps of text that CSV libraries tend to mangle.
-SCRAPS = ["", "a", ",", '"', "\\", " ", "\t", "\n", "\r", "#", "\0", "\N{ZERO WIDTH NO-BREAK SPACE}", "\N{CRESCENT MOON}"]
+SCRAPS = [
+    "",
+    "a",
+    ",",
+    '"',
+    "\\",
+    " ",
+    "\t",
+    "\n",
+    "\r",
+    "#",
+    "\0",
+    "\N{ZERO WIDTH NO-BREAK SPACE}",
+    "\N{CRESCENT MOON}",
+]
 
 
 def test_csv_keeps_every_text_and_number(spark, tmp_path):
     texts = [None, "null", "NaN", *map("".join, itertools.product(SCRAPS, repeat=3))]
     numbers = itertools.cycle([None, float("nan"), float("inf"), -0.1, 1e-300])
-    rows = [(text, 2**63 - 1 - index, next(numbers), text) for index, text in enumerate(texts)] + [(None,) * 4]
+    rows = [
+        (text, 2**63 - 1 - index, next(numbers), text) for index, text in enumerate(texts)
+    ] + [(None,) * 4]
     frame = spark.createDataFrame(rows, schema_of(first=TEXT, id=BIGINT, number=DOUBLE, last=TEXT))
     for _ in range(2):
         write_csv(frame, str(tmp_path / "out"))
@@ -39,11 +55,16 @@ def test_a_single_csv_file_is_readable_by_other_tools(spark, tmp_path):
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_csv_types_are_inferred_or_declared(spark, tmp_path, line_end):
     path = tmp_path / "scores.csv"
-    path.write_bytes(line_end.join(["id,score,title", "1,unknown,A", '2,7.5,"B, ""C"""', ""]).encode())
+    path.write_bytes(
+        line_end.join(["id,score,title", "1,unknown,A", '2,7.5,"B, ""C"""', ""]).encode()
+    )
     inferred = read_table(spark, str(path))
     assert inferred.dtypes == [("id", "int"), ("score", "string"), ("title", "string")]
     assert_rows(inferred, [(1, "unknown", "A"), (2, "7.5", 'B, "C"')])
-    assert_rows(read_csv_columns(spark, str(path), schema_of(score=DOUBLE, id=BIGINT)), [(None, 1), (7.5, 2)])
+    assert_rows(
+        read_csv_columns(spark, str(path), schema_of(score=DOUBLE, id=BIGINT)),
+        [(None, 1), (7.5, 2)],
+    )
     with pytest.raises(ValueError, match="lacks these columns: genre"):
         read_table(spark, str(path), schema_of(genre=TEXT))
 
@@ -52,9 +73,14 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     files = {"long.csv": [f"line {n}" if n % 9 else "" for n in range(2000)], "short.csv": ["only"]}
     for name, lines in files.items():
         (tmp_path / name).write_text("\n".join(lines) + "\n")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 3000, "spark.sql.files.openCostInBytes": 1}):
+    with settings(
+        spark, {"spark.sql.files.maxPartitionBytes": 3000, "spark.sql.files.openCostInBytes": 1}
+    ):
         numbered = read_lines(spark, str(tmp_path))
-    assert_rows(numbered, [(name, n, line) for name, lines in files.items() for n, line in enumerate(lines, 1)])
+    assert_rows(
+        numbered,
+        [(name, n, line) for name, lines in files.items() for n, line in enumerate(lines, 1)],
+    )
 
 
 def test_a_database_table_is_replaced(spark):
@@ -68,11 +94,16 @@ def test_a_database_table_is_replaced(spark):
 
 
 def test_the_vocabulary_is_one_plain_document_until_it_outgrows_one(spark, awkward_dir, tmp_path):
-    values = numbered_vocabulary(load(spark, awkward_dir, "genre_list"), load(spark, awkward_dir, "title_list"))
+    values = numbered_vocabulary(
+        load(spark, awkward_dir, "genre_list"), load(spark, awkward_dir, "title_list")
+    )
     rows, folder = rows_of(values), tmp_path / "vocabulary"
     write_vocabulary_json(values, str(folder))
     (document,) = folder.glob("*.json")
-    lists = {wanted: [value for kind, value, _ in rows if kind == wanted] for wanted in ("genre", "title")}
+    lists = {
+        wanted: [value for kind, value, _ in rows if kind == wanted]
+        for wanted in ("genre", "title")
+    }
     assert json.loads(document.read_text()) == lists
 
     write_vocabulary_json(values, str(folder), values_per_document=4)
@@ -87,7 +118,9 @@ def test_a_missing_vocabulary_list_is_empty(spark, tmp_path):
 
 @pytest.mark.parametrize("compact_after", [2, 16])
 def test_versions_replace_and_clear_groups_of_rows(spark, tmp_path, compact_after):
-    table = VersionedTable(spark, str(tmp_path), schema_of(key=BIGINT, value=TEXT), ["key"], compact_after)
+    table = VersionedTable(
+        spark, str(tmp_path), schema_of(key=BIGINT, value=TEXT), ["key"], compact_after
+    )
 
     def rows(*values):
         return spark.createDataFrame(list(values), table.schema)

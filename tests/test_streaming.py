@@ -11,12 +11,21 @@ from tasteloom.sources import versioned
 from tasteloom.sources.tables import load, load_stream, table_path
 from tasteloom.streaming.ingest import FeatureStatistics, FileLoader
 from tasteloom.streaming.model import ModelRefresher
-from tasteloom.streaming.requests import FoldInServer, RequestServer, UnansweredRequests, request_events
+from tasteloom.streaming.requests import (
+    FoldInServer,
+    RequestServer,
+    UnansweredRequests,
+    request_events,
+)
 from tasteloom.streaming.scores import AnimeScores, CurrentRatings, DailyTrending
 from tasteloom.streaming.sessions import TypingSessions
 from tests.brute_force import assert_best_by_dot_product, nonnegative_ridge
 from tests.helpers import assert_matches_sql, assert_rows, grouped, rows_of, sql_rows
 
+CURRENT_SCORES = f"""
+SELECT user_id, anime_id, my_score FROM ({preparation_sql.MERGED_LISTS}) WHERE my_score > 0
+"""
+
 
 @pytest.fixture
 def run_in_pieces(spark, awkward_dir, tmp_path, monkeypatch):
@@ -76,13 +85,17 @@ def test_each_line_is_loaded_or_quarantined_once(run_in_pieces, awkward_dir):
 
 
 def test_requests_are_served_as_they_arrive(spark, run_in_pieces, awkward_dir):
-    static = load(spark, awkward_dir, "scored_candidates"), build_catalog(load(spark, awkward_dir, "ratings"))
+    static = load(
+        spark, awkward_dir, "scored_candidates"
+    ), build_catalog(load(spark, awkward_dir, "ratings"))
     job = run_in_pieces(lambda *place: RequestServer(*place, *static), "rec_requests")
     assert_matches_sql(job.result(), streams_sql.SERVED_CANDIDATES, awkward_dir)
 
 
 def test_candidates_may_arrive_before_or_after_their_request(run_in_pieces, awkward_dir):
-    job = run_in_pieces(UnansweredRequests, "rec_requests", "scored_candidates", combine=request_events)
+    job = run_in_pieces(
+        UnansweredRequests, "rec_requests", "scored_candidates", combine=request_events
+    )
     assert_matches_sql(job.result(), streams_sql.UNANSWERED_REQUESTS, awkward_dir)
 
 
@@ -90,19 +103,27 @@ def test_folding_in_keeps_its_first_model_across_restarts(spark, run_in_pieces,
     ratings = load(spark, awkward_dir, "ratings")
     exports = iter([ratings, ratings.limit(0), ratings.limit(0)])
     job = run_in_pieces(lambda *place: FoldInServer(*place, next(exports)), "rec_requests")
-    assert_rows(job.result(), rows_of(streams.stream_fold_in_requests(spark, awkward_dir)), tolerance=0)
+    assert_rows(
+        job.result(), rows_of(streams.stream_fold_in_requests(spark, awkward_dir)), tolerance=0
+    )
 
 
 def test_refreshed_users_fit_their_current_scores(spark, awkward_dir, tmp_path):
     job = ModelRefresher(spark, str(tmp_path), load(spark, awkward_dir, "ratings"))
     lists = grouped(rows_of(job.catch_up(load_stream(spark, awkward_dir, "rating_updates"))))
-    users, anime = ({key: np.array(f) for key, _, f in rows_of(side)} for side in (job.model().users, job.model().anime))
-    current = f"SELECT user_id, anime_id, my_score FROM ({preparation_sql.MERGED_LISTS}) WHERE my_score > 0"
-    scores = grouped(sql_rows(current, awkward_dir))
+    users, anime = (
+        {key: np.array(f) for key, _, f in rows_of(side)}
+        for side in (job.model().users, job.model().anime)
+    )
+    scores = grouped(sql_rows(CURRENT_SCORES, awkward_dir))
     assert lists.keys() == users.keys() == scores.keys() and 777 in users and 888 in anime
 
-    for user in grouped(sql_rows("SELECT user_id FROM rating_updates", awkward_dir)).keys() & users.keys():
-        best = nonnegative_ridge([anime[a] for a, _ in scores[user]], [score for _, score in scores[user]])
+    for user in grouped(
+        sql_rows("SELECT user_id FROM rating_updates", awkward_dir)
+    ).keys() & users.keys():
+        best = nonnegative_ridge(
+            [anime[a] for a, _ in scores[user]], [score for _, score in scores[user]]
+        )
         assert users[user] == pytest.approx(best, abs=1e-4)
         assert_best_by_dot_product(lists[user], users[user], anime, 5)
 
@@ -110,6 +131,6 @@ def test_refreshed_users_fit_their_current_scores(spark, awkward_dir, tmp_path):
 def test_a_refreshed_model_survives_restarts(spark, run_in_pieces, awkward_dir):
     ratings = load(spark, awkward_dir, "ratings")
     job = run_in_pieces(lambda *place: ModelRefresher(*place, ratings), "rating_updates")
-    counts = f"SELECT user_id, count(*) FROM ({preparation_sql.MERGED_LISTS}) WHERE my_score > 0 GROUP BY ALL"
+    counts = f"SELECT user_id, count(*) FROM ({CURRENT_SCORES}) GROUP BY ALL"
     assert_rows(job.model().users.drop("factors"), sql_rows(counts, awkward_dir))
     assert job.result().count() == 5 * job.model().users.count()
