@@ -2,51 +2,18 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
-from types import ModuleType
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tasteloom.jobs import cluster, ingest, prepare, recommend, refresh, serve
 from tasteloom.operators.profiling import describe_table, head_and_tail
 from tasteloom.operators.serving import MODES
-from tasteloom.plans import (
-    audience,
-    catalog,
-    clusters,
-    models,
-    preparation,
-    raw_files,
-    requests,
-    serving,
-    streams,
-)
+from tasteloom.plans import streams
+from tasteloom.plans.index import named_queries
 from tasteloom.sources.tables import read_table, replace_table
 
-QUERY_MODULES = (
-    preparation,
-    raw_files,
-    catalog,
-    clusters,
-    requests,
-    serving,
-    audience,
-    models,
-    streams,
-)
-
-
-def named_queries(
-    modules: Sequence[ModuleType] = QUERY_MODULES
-) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of `tasteloom.plans` by name."""
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
 
 def run_query(
     spark: SparkSession, name: str, data_dir: str, output: str | None = None
@@ -75,66 +42,50 @@ def build_parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, job: Callable, *locations: str) -> argparse.ArgumentParser:
+    def command(name: str, job: Callable, names: Iterable[str] = ()) -> Callable:
+        """Add a command with an option for each parameter that the job requires."""
         summary = job.__doc__.splitlines()[0]
-        options = commands.add_parser(
-            name, help=summary, description=summary, argument_default=argparse.SUPPRESS
-        )
+        options = commands.add_parser(name, help=summary, description=job.__doc__)
         options.set_defaults(job=job)
-        for location in locations:
-            options.add_argument(f"--{location}", required=True)
-        return options
-
-    command("load", ingest.load_files, "source", "table", "quarantine")
-    command("texts", ingest.extract_texts, "source", "titles-csv", "genres-csv")
-    command("vocabulary", serve.publish_vocabulary, "genres", "titles", "document")
-    command("prepare", prepare.prepare, "ratings", "processed-csv", "report")
-    command("refresh", refresh.refresh, "ratings", "folder")
-    command("factors", recommend.save_factors, "ratings", "table")
-    command(
-        "requests",
-        recommend.recommend_to_requests,
-        "ratings",
-        "clusters",
-        "requests",
-        "table",
-        "unmatched",
-    )
-    command("calls", serve.serve_calls, "calls", "saved", "responses")
-
-    options = command("cluster", cluster.cluster, "processed-csv", "table", "report")
-    options.add_argument("--k", type=int, help="number of clusters")
-    options.add_argument("--seed", type=int)
-
-    options = command(
-        "recommend", recommend.recommend_to_users, "ratings", "clusters", "table", "csv"
-    )
-    options.add_argument("--fraction", type=float, help="share of the ratings to train on")
-    options.add_argument("--k", type=int, help="recommendations per user")
-
-    options = command(
-        "visitor", recommend.recommend_to_visitor, "ratings", "clusters", "table", "unmatched"
-    )
-    options.add_argument("--titles", nargs="*", help="liked titles")
-    options.add_argument("--genres", nargs="*", help="preferred genres")
-
-    options = command("serve", serve.serve_lists, "saved", "responses")
-    options.add_argument("--mode", choices=MODES)
-    options.add_argument(
-        "--cluster", type=int, help="personalize to this cluster, not the best row's"
-    )
-
-    options = command("inspect", inspect_table, "table")
-    options.add_argument("--order-by", nargs="+", help="columns that define first and last")
-
-    options = command("query", run_query, "data-dir")
-    options.add_argument("name", choices=named_queries(), metavar="name", help="one of %(choices)s")
-    options.add_argument("--output")
-
-    options = command("stream", run_stream, "data-dir", "folder")
-    options.add_argument(
-        "name", choices=named_queries([streams]), metavar="name", help="one of %(choices)s"
-    )
+        _, *parameters = inspect.signature(job).parameters.values()
+        for parameter in parameters:
+            if parameter.name == "name":
+                options.add_argument("name", choices=names, metavar="name", help="%(choices)s")
+            elif parameter.default is parameter.empty:
+                options.add_argument(f"--{parameter.name.replace('_', '-')}", required=True)
+        return partial(options.add_argument, default=argparse.SUPPRESS)
+
+    command("load", ingest.load_files)
+    command("texts", ingest.extract_texts)
+    command("vocabulary", serve.publish_vocabulary)
+    command("prepare", prepare.prepare)
+    command("refresh", refresh.refresh)
+    command("factors", recommend.save_factors)
+    command("requests", recommend.recommend_to_requests)
+    command("calls", serve.serve_calls)
+    command("stream", run_stream, named_queries([streams]))
+
+    optional = command("query", run_query, named_queries())
+    optional("--output", help="table to store the result in")
+
+    optional = command("cluster", cluster.cluster)
+    optional("--k", type=int, help="number of clusters")
+    optional("--seed", type=int)
+
+    optional = command("recommend", recommend.recommend_to_users)
+    optional("--fraction", type=float, help="share of the ratings to train on")
+    optional("--k", type=int, help="recommendations per user")
+
+    optional = command("visitor", recommend.recommend_to_visitor)
+    optional("--titles", nargs="*", help="liked titles")
+    optional("--genres", nargs="*", help="preferred genres")
+
+    optional = command("serve", serve.serve_lists)
+    optional("--mode", choices=MODES)
+    optional("--cluster", type=int, help="personalize to this cluster, not the best row's")
+
+    optional = command("inspect", inspect_table)
+    optional("--order-by", nargs="+", help="columns that define first and last")
     return parser
 
 

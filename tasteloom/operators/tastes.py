@@ -20,22 +20,21 @@ SKETCH_BITS = 14
 def genre_audiences(ratings: DataFrame) -> DataFrame:
     """Per genre, its exact number of ratings and estimated number of raters; "" is any genre.
 
-    Raters are sketched per genre string, so each string is split once rather than on every row.
+    Each distinct genre string is split once, and each task sends on one sketch per genre.
     """
-    per_string = (
-        ratings.where(is_rated())
-        .groupBy("genre")
-        .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg("user_id", SKETCH_BITS).alias("users"))
-        .withColumn("names", genre_names("genre"))
-        .where(F.size("names") > 0)
+    rated = ratings.where(is_rated()).withColumnRenamed("genre", "text")
+    genres = (
+        rated.select("text")
+        .distinct()
+        .select("text", F.explode(genre_names("text")).alias("name"))
+        .select("text", F.explode(F.array("name", F.lit(""))).alias("genre"))
+        .distinct()
     )
+    n_users = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_BITS))
     return (
-        per_string.withColumn("genre", F.explode(F.array_append("names", "")))
+        rated.join(lookup_table(genres), "text")
         .groupBy("genre")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.hll_sketch_estimate(F.hll_union_agg("users")).alias("n_users"),
-        )
+        .agg(F.count("*").alias("n_rows"), n_users.alias("n_users"))
     )
 
 

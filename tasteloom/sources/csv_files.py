@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from tasteloom.runtime import lookup_table, stash
 from tasteloom.schemas import conform
+from tasteloom.sources.folders import check_replaceable
 
 # Inner quotes are doubled, backslashes are ordinary and white space is data.
 DIALECT = {
@@ -27,6 +28,7 @@ def write_csv(frame: DataFrame, path: str, single_file: bool = False) -> None:
 
     `single_file` sends all rows through one writer, so ask for it only with small results.
     """
+    check_replaceable(frame.sparkSession, path)
     if single_file:
         writer = frame.repartition(1).write
     else:
@@ -34,10 +36,10 @@ def write_csv(frame: DataFrame, path: str, single_file: bool = False) -> None:
     writer.options(**DIALECT).mode("overwrite").csv(path)
 
 
-def _reader(spark: SparkSession) -> DataFrameReader:
+def _reader(spark: SparkSession, line_breaks: bool = True) -> DataFrameReader:
     # Spark reads `""` as null unless some other text is declared to mean null. Bare empty fields
     # are null regardless, so declare a text that no file holds.
-    return spark.read.options(**DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
+    return spark.read.options(**DIALECT, multiLine=line_breaks, nullValue=uuid.uuid4().hex)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -51,15 +53,17 @@ def read_csv_columns(spark: SparkSession, path: str, columns: StructType) -> Dat
 
 
 def infer_csv(spark: SparkSession, path: str, needs: StructType) -> DataFrame:
-    """Read all columns. Any beyond `needs` cost one more pass, to infer their types."""
-    texts = _reader(spark).csv(path)
-    if set(texts.columns) <= set(needs.names):
-        return conform(texts, needs)
-    inferred = _reader(spark).csv(path, inferSchema=True).schema
-    fields = [
-        field if field.name in needs.names else inferred[field.name] for field in texts.schema
-    ]
-    return conform(read_csv(spark, path, StructType(fields)), needs)
+    """Read all columns of files from elsewhere, inferring the types of any beyond `needs`.
+
+    Such a file may be huge, so it is read in parallel splits unless a field spans lines.
+    """
+    leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
+    line_breaks = not spark.read.text(path).where(leaves_quote_open).isEmpty()
+    schema = _reader(spark, line_breaks).csv(path).schema
+    if set(schema.names) - set(needs.names):
+        inferred = _reader(spark, line_breaks).csv(path, inferSchema=True).schema
+        schema = StructType([f if f.name in needs.names else inferred[f.name] for f in schema])
+    return conform(_reader(spark, line_breaks).csv(path, schema, enforceSchema=False), needs)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -3,17 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tasteloom.runtime import stash
+
 # The most connections that one read or write opens.
 CONNECTIONS = 8
 ROWS_PER_TRIP = 10_000
+WRITE_ATTEMPTS = 3
 
 
 def write_jdbc(
     frame: DataFrame, url: str, table: str, connections: int = CONNECTIONS, **options: str
 ) -> None:
-    """Replace a table. Use one connection for a database that allows only one writer."""
-    writer = frame.write.options(numPartitions=connections, batchsize=ROWS_PER_TRIP, **options)
-    writer.jdbc(url, table, mode="overwrite")
+    """Replace a table. Use one connection for a database that allows only one writer.
+
+    Each task commits its own rows. One that is lost just after its commit is run again and doubles
+    them, so the table is counted afterwards and, if need be, written anew.
+    """
+    rows = stash(frame)
+    n_rows = rows.count()
+    writer = rows.write.options(numPartitions=connections, batchsize=ROWS_PER_TRIP, **options)
+    counter = frame.sparkSession.read.options(**options)
+    for _ in range(WRITE_ATTEMPTS):
+        writer.jdbc(url, table, mode="overwrite")
+        if counter.jdbc(url, f"(SELECT COUNT(*) AS n FROM {table}) counted").first()[0] == n_rows:
+            return
+    raise RuntimeError(f"{table} does not hold the {n_rows} rows that were written to it")
 
 
 def read_jdbc(

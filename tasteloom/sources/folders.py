@@ -1,6 +1,7 @@
 """Small files and listings, on whichever file system Spark is configured to reach."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -8,11 +9,6 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
-
-
 def is_file(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.isFile(location)
@@ -25,12 +21,20 @@ def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[st
     return sorted(match.getPath().getParent().getName() for match in matches)
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A text that changes when a file or folder is rewritten or added to."""
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse an output path that holds anything but an earlier output, lest a typo wipe it."""
     file_system, location = _locate(spark, path)
-    content = file_system.getContentSummary(location)
-    modified = file_system.getFileStatus(location).getModificationTime()
-    return f"{path} files={content.getFileCount()} bytes={content.getLength()} modified={modified}"
+    if file_system.exists(location):
+        _, output_files = _locate(spark, f"{path}/{{part-,.part-,_,._}}*")
+        if len(file_system.listStatus(location)) > len(file_system.globStatus(output_files) or []):
+            raise FileExistsError(f"{path} holds files that are no earlier output")
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes when any file under `path` is added, removed or rewritten."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.agg(F.concat_ws(" files, digest ", F.count("*"), F.hex(digest))).first()[0]
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -9,10 +9,10 @@ A location is one of
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tasteloom.schemas import TABLES, conform
+from tasteloom.schemas import BIGINT, TABLES, conform
 from tasteloom.sources.csv_files import infer_csv, read_csv, write_csv
 from tasteloom.sources.database import read_jdbc, write_jdbc
-from tasteloom.sources.folders import is_file
+from tasteloom.sources.folders import check_replaceable, is_file
 
 
 def _is_database(location: str) -> bool:
@@ -34,7 +34,8 @@ def read_table(spark: SparkSession, location: str, needs: StructType | None = No
     """Read all columns of a table. Those in `needs` must exist and get their declared types."""
     needs = needs or StructType()
     if _is_database(location):
-        return conform(read_jdbc(spark, *_url_and_table(location)), needs)
+        first_id = next((field.name for field in needs if field.dataType == BIGINT), None)
+        return conform(read_jdbc(spark, *_url_and_table(location), split_by=first_id), needs)
     if _is_csv(location):
         return infer_csv(spark, location, needs)
     return conform(spark.read.parquet(location), needs)
@@ -49,6 +50,7 @@ def replace_table(frame: DataFrame, location: str) -> DataFrame:
     if _is_csv(location):
         write_csv(frame, location)
         return read_csv(spark, location, frame.schema)
+    check_replaceable(spark, location)
     frame.write.mode("overwrite").parquet(location)
     return spark.read.schema(frame.schema).parquet(location)
 

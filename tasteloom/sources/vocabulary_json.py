@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasteloom.schemas import INT, TEXTS, schema_of
+from tasteloom.sources.folders import check_replaceable
 
 KINDS = ("genre", "title")
 DOCUMENT = schema_of(genre=TEXTS, title=TEXTS, skipped=INT)
@@ -32,6 +33,7 @@ def write_vocabulary_json(
         .agg(*lists)
         .select(*KINDS, F.nullif("skipped", F.lit(0)).alias("skipped"))
     )
+    check_replaceable(vocabulary.sparkSession, path)
     documents.write.mode("overwrite").json(path, ignoreNullFields=True)
 
 

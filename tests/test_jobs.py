@@ -231,6 +231,12 @@ def test_an_empty_new_list_replaces_the_old_one_also_on_a_second_run(spark, awkw
         assert_rows(merged, [(*row, False) for row in rows_of(saved) if row[0] != 3])
 
 
+def test_a_second_run_of_a_stream_finds_nothing_new(awkward_dir, tmp_path):
+    for _ in range(2):
+        run("stream", "stream_feature_statistics", data_dir=awkward_dir, folder=tmp_path)
+    assert len(list((tmp_path / "statistics").iterdir())) == 1
+
+
 def test_a_named_query_can_be_stored_and_inspected(awkward_dir, tmp_path, capsys):
     run("query", "cluster_profile", data_dir=awkward_dir, output=tmp_path / "profile.csv")
     run("inspect", table=tmp_path / "profile.csv", order_by=["cluster"])

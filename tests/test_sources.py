@@ -5,10 +5,12 @@ import itertools
 import json
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tasteloom.operators.vocabulary import numbered_vocabulary
 from tasteloom.schemas import BIGINT, DOUBLE, TEXT, schema_of
 from tasteloom.sources.csv_files import read_csv, read_csv_columns, read_lines, write_csv
+from tasteloom.sources.folders import fingerprint
 from tasteloom.sources.tables import load, read_table, replace_table
 from tasteloom.sources.versioned import VersionedTable
 from tasteloom.sources.vocabulary_json import read_vocabulary_json, write_vocabulary_json
@@ -44,6 +46,23 @@ def test_csv_keeps_every_text_and_number(spark, tmp_path):
     assert_rows(read_csv(spark, str(tmp_path / "out"), frame.schema), rows, tolerance=0)
 
 
+@pytest.mark.parametrize("output", ["kept", "kept/notes.csv"])
+def test_other_peoples_files_are_never_replaced(spark, tmp_path, output):
+    (tmp_path / "kept").mkdir()
+    (tmp_path / "kept" / "notes.csv").write_text("mine")
+    with pytest.raises(FileExistsError):
+        replace_table(spark.range(1), str(tmp_path / output))
+    assert (tmp_path / "kept" / "notes.csv").read_text() == "mine"
+
+
+def test_a_fingerprint_notices_a_rewritten_file_of_the_same_size(spark, tmp_path):
+    (tmp_path / "ratings.csv").write_text("one")
+    before = fingerprint(spark, str(tmp_path))
+    assert fingerprint(spark, str(tmp_path)) == before
+    (tmp_path / "ratings.csv").write_text("two")
+    assert fingerprint(spark, str(tmp_path)) != before
+
+
 def test_a_single_csv_file_is_readable_by_other_tools(spark, tmp_path):
     frame = spark.createDataFrame([(1, 'say "hi", ok'), (2, None)], ["id", "text"])
     write_csv(frame, str(tmp_path / "out"), single_file=True)
@@ -69,6 +88,16 @@ def test_csv_types_are_inferred_or_declared(spark, tmp_path, line_end):
         read_table(spark, str(path), schema_of(genre=TEXT))
 
 
+@pytest.mark.parametrize("title", ["One, Line", "Two\nLines"])
+def test_a_large_csv_file_is_split_unless_a_field_spans_lines(spark, tmp_path, title):
+    path = tmp_path / "titles.csv"
+    path.write_text("id,title\n" + "".join(f'{n},"{title}"\n' for n in range(500)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
+        titles = read_table(spark, str(path))
+        assert (titles.rdd.getNumPartitions() == 1) == ("\n" in title)
+        assert_rows(titles, [(n, title) for n in range(500)])
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     files = {"long.csv": [f"line {n}" if n % 9 else "" for n in range(2000)], "short.csv": ["only"]}
     for name, lines in files.items():
@@ -93,6 +122,19 @@ def test_a_database_table_is_replaced(spark):
         read_table(spark, "jdbc:derby:memory:sources")
 
 
+def test_rows_doubled_by_a_repeated_task_are_written_anew(spark, monkeypatch):
+    write = DataFrameWriter.jdbc
+
+    def write_twice(writer, url, table, mode):
+        monkeypatch.undo()
+        write(writer, url, table, mode)
+        write(writer, url, table, "append")
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
+    stored = replace_table(spark.range(2), "jdbc:derby:memory:sources;create=true#doubled")
+    assert_rows(stored, [(0,), (1,)])
+
+
 def test_the_vocabulary_is_one_plain_document_until_it_outgrows_one(spark, awkward_dir, tmp_path):
     values = numbered_vocabulary(
         load(spark, awkward_dir, "genre_list"), load(spark, awkward_dir, "title_list")
