@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tasteloom.runtime import broadcast_if_small, cached, lookup_table, materialize, stash
+from tasteloom.runtime import (
+    broadcast_if_small,
+    cached,
+    lookup_table,
+    materialize,
+    stash,
+    task_count,
+)
 
 
 def components(rows: DataFrame) -> DataFrame:
@@ -64,7 +71,9 @@ def dense_core(pairs: DataFrame, min_links: int = 5) -> DataFrame:
     """
     has_enough_anime = F.count("*").over(Window.partitionBy("user_id")) >= min_links
     has_enough_users = F.col("count") >= min_links
-    with cached(pairs.repartition("user_id").sortWithinPartitions("user_id")) as by_user:
+    pairs = stash(pairs)
+    n_tasks = task_count(pairs.sparkSession, pairs.count())
+    with cached(pairs.repartition(n_tasks, "user_id").sortWithinPartitions("user_id")) as by_user:
         audiences = stash(by_user.groupBy("anime_id").count())
         while True:
             remaining = broadcast_if_small(audiences.where(has_enough_users))

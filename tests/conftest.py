@@ -7,6 +7,15 @@ from tasteloom.runtime import BLOCK_SETTING, BROADCAST_SETTING
 from tests.awkward_tables import write_awkward_tables
 from tests.helpers import settings
 
+# Tests run thousands of tiny Spark jobs, so starting up quickly matters more than throughput.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+QUICK_SETTINGS = {
+    "spark.default.parallelism": 3,
+    "spark.python.sql.dataFrameDebugging.enabled": False,
+    "spark.python.unix.domain.socket.enabled": True,
+    "spark.sql.codegen.cache.maxEntries": 5000,
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,8 +26,9 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch}")
+        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch} {QUICK_JVM}")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
+        .config(map=QUICK_SETTINGS)
         # Far from UTC, to show that no result depends on the session's zone.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()

@@ -5,10 +5,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tasteloom.operators.clustering import ClusterModel, fit_kmeans, weighted_points
+from tasteloom.operators.clustering import ClusterModel, fit_kmeans, stored_model, weighted_points
 from tasteloom.plans import audience, clusters
 from tasteloom.plans.shared_sql import FILLED
-from tasteloom.schemas import FEATURES
+from tasteloom.schemas import FEATURES, STORED_CLUSTERS
 from tests import brute_force
 from tests.helpers import (
     assert_rows,
@@ -72,6 +72,19 @@ def test_a_tie_goes_to_the_lowest_label(spark):
     assert (row.cluster, row.distance) == (1, 1.0)
 
 
+def test_a_feature_without_a_defined_spread_plays_no_part(spark):
+    rows = [
+        (1, 1, float("nan"), 7, 0.1, 1, 0),
+        (2, 3, 5.0, 7, 0.1, 1, 1),
+        (3, 5, 6.0, 7, 0.1, 1, 2),
+    ]
+    stored = spark.createDataFrame(rows, STORED_CLUSTERS)
+    labelled = stored_model(stored).assign(stored.drop("cluster"))
+    assert_rows(
+        labelled.select("anime_id", "cluster", "distance"), [(1, 0, 0), (2, 1, 0), (3, 2, 0)]
+    )
+
+
 def test_costs_per_cluster_count(spark, small_dir):
     points = scaled(feature_rows(small_dir))
     report = grouped(rows_of(clusters.choose_cluster_count(spark, small_dir)))

@@ -15,9 +15,18 @@ from tasteloom.jobs.recommend import load_factors
 from tasteloom.operators.recommending import recommend
 from tasteloom.operators.serving import select_recommendations
 from tasteloom.plans import preparation_sql, raw_files_sql, serving_sql
+from tasteloom.plans.shared_sql import LABELS
 from tasteloom.schemas import RATINGS
-from tasteloom.sources.tables import load, table_path
-from tests.helpers import assert_matches_sql, assert_rows, baskets_of, grouped, rows_of, sql_rows
+from tasteloom.sources.tables import load, read_table, replace_table, table_path
+from tests.helpers import (
+    assert_matches_sql,
+    assert_rows,
+    baskets_of,
+    catalog_of,
+    grouped,
+    rows_of,
+    sql_rows,
+)
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -149,6 +158,25 @@ def test_a_refresh_refuses_input_that_lacks_a_column(spark, awkward_dir, tmp_pat
     assert not list(tmp_path.iterdir())
 
 
+def test_a_sampled_run_reads_from_and_publishes_to_a_database(spark, awkward_dir, tmp_path):
+    database = "jdbc:derby:memory:jobs;create=true"
+    replace_table(load(spark, awkward_dir, "stored_clusters"), f"{database}#clusters")
+    replace_table(load(spark, awkward_dir, "ratings"), str(tmp_path / "ratings.csv"))
+    run(
+        "recommend",
+        ratings=tmp_path / "ratings.csv",
+        clusters=f"{database}#clusters",
+        table=f"{database}#lists",
+        csv=tmp_path / "lists.csv",
+        fraction=0.1,
+        k=2,
+    )
+    rows, catalog = rows_of(read_table(spark, f"{database}#lists")), catalog_of(awkward_dir)
+    labels = dict(sql_rows(f"WITH {LABELS} FROM labels", awkward_dir))
+    assert 0 < len(rows) == len(csv_rows(tmp_path / "lists.csv")) < 2 * len(baskets_of(awkward_dir))
+    assert all(row[4:] == (*catalog[row[2]], labels.get(row[2])) for row in rows)
+
+
 def test_one_visitor_gets_a_list_that_can_be_served(awkward_dir, tmp_path):
     run(
         "visitor",
