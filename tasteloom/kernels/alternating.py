@@ -49,7 +49,7 @@ def anime_equations(
 ) -> AnimeVectors:
     """Solve the block's users, and return what they contribute to each anime's problem."""
     users = solve_users(block, anime, settings)
-    rows, columns = np.triu_indices(settings.n_factors, m=settings.n_factors + 1)
+    rows, columns = triangle(settings.n_factors)
     triangles = normal_equations(block.by_anime, users)[:, rows, columns]
     vectors = np.column_stack([rating_counts(block.by_anime), triangles])
     return AnimeVectors(block.anime_ids, vectors, _gram(users, settings))
@@ -58,13 +58,18 @@ def anime_equations(
 def solve_anime(sums: AnimeVectors, settings: FactorSettings) -> AnimeVectors:
     """The best factors of the anime whose equations have been added up."""
     size, counts = settings.n_factors, sums.vectors[:, 0]
-    rows, columns = np.triu_indices(size, m=size + 1)
+    rows, columns = triangle(size)
     squares = np.empty((len(counts), size + 1, size + 1))
     squares[:, rows, columns] = squares[:, columns, rows] = sums.vectors[:, 1:]
     factors = _solve(squares[:, :size], counts, sums.overall, settings)
     return AnimeVectors(sums.ids, np.column_stack([counts, factors]), _gram(factors, settings))
 
 
+def triangle(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of the entries of normal equations that a vector holds, in its order."""
+    return np.triu_indices(size, m=size + 1)
+
+
 def rating_counts(rows: SparseRows) -> np.ndarray:
     """How many ratings each row stands for."""
     return rows.add_per_row(rows.repeats)

@@ -62,9 +62,8 @@ def extension_counts(block: Block, sets: np.ndarray) -> Iterator[tuple[np.ndarra
     for family in np.split(sets, family_starts):
         holders = np.bitwise_and.reduce(raters[family], axis=1)
         for index in range(len(family) - 1):
-            counts = np.bitwise_count(
-                holders[index] & holders[index + 1 :]
-            ).sum(axis=1, dtype=np.int64)
+            holding_both = holders[index] & holders[index + 1 :]
+            counts = np.bitwise_count(holding_both).sum(axis=1, dtype=np.int64)
             added = family[index + 1 :, -1][counts > 0]
             unions = np.column_stack([np.tile(family[index], (len(added), 1)), added])
             yield block.anime_ids[unions], counts[counts > 0]

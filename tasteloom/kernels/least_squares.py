@@ -86,9 +86,8 @@ def _solve_nonnegative(systems: np.ndarray, free: np.ndarray) -> np.ndarray:
         again = np.flatnonzero(wrong.any(axis=0))
         if not len(again):
             return solutions
-        unsolved, free, systems = unsolved[again], (
-            free ^ wrong
-        ).take(again, -1), systems.take(again, -1)
+        unsolved = unsolved[again]
+        free, systems = (free ^ wrong).take(again, axis=-1), systems.take(again, axis=-1)
 
 
 def seeded_vectors(ids: np.ndarray, size: int, seed: int) -> np.ndarray:

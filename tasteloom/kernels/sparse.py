@@ -95,9 +95,8 @@ class SparseRows(NamedTuple):
             theirs = concatenated_ranges(right.offsets[self.columns[mine]], fanout[mine])
             row_starts = np.repeat(np.arange(stop - first) * width, lengths[first:stop])
             cells = np.repeat(row_starts, fanout[mine]) + right.columns.take(theirs)
-            terms = np.repeat(
-                self.values[mine].astype(np.float64), fanout[mine]
-            ) * right.values.take(theirs)
+            terms = np.repeat(self.values[mine].astype(np.float64), fanout[mine])
+            terms *= right.values.take(theirs)
             size = (stop - first) * width
             sums, counts = np.bincount(cells, terms, size), np.bincount(cells, minlength=size)
             yield sums.reshape(-1, width), counts.reshape(-1, width)

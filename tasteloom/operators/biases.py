@@ -20,9 +20,8 @@ def fit_biases(rows: DataFrame, iterations: int = 10, damping: int = 5) -> DataF
     mean = rows.agg(F.avg("my_score")).first()[0]
 
     def unexplained(ratings: SparseRows, other_biases: np.ndarray) -> np.ndarray:
-        return ratings.add_per_row(
-            ratings.repeats * (ratings.values - mean - other_biases[ratings.columns])
-        )
+        residuals = ratings.values - mean - other_biases[ratings.columns]
+        return ratings.add_per_row(ratings.repeats * residuals)
 
     def fit_users(block: Block, anime: AnimeVectors) -> dict:
         counts = rating_counts(block.by_user)
@@ -44,9 +43,6 @@ def fit_biases(rows: DataFrame, iterations: int = 10, damping: int = 5) -> DataF
             vectors = matrix.per_anime(anime_totals, vectors, width=2, finish=fit_anime)
         vectors = materialize(vectors)
         users = materialize(matrix.per_user(fit_users, "n_ratings bigint, bias double", vectors, 2))
-    anime = vectors.select(
-        F.lit("anime"), "anime_id", F.col("vector")[0].cast("bigint"), F.col("vector")[1]
-    )
-    return (
-        users.select(F.lit("user"), "*").union(anime).toDF("side", "entity_id", "n_ratings", "bias")
-    )
+    anime = vectors.selectExpr("'anime'", "anime_id", "bigint(vector[0])", "vector[1]")
+    sides = users.selectExpr("'user'", "*").union(anime)
+    return sides.toDF("side", "entity_id", "n_ratings", "bias")

@@ -4,11 +4,12 @@ It is fitted by alternating least squares over a `RatingMatrix` rather than by M
 takes only 32-bit ids and gathers all ratings of an anime in one task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -17,7 +18,7 @@ from tasteloom.kernels import alternating
 from tasteloom.kernels.alternating import FactorSettings
 from tasteloom.kernels.arrays import to_lists
 from tasteloom.kernels.blocks import AnimeVectors, Block
-from tasteloom.operators.rating_matrix import RatingMatrix
+from tasteloom.operators.rating_matrix import VECTORS, RatingMatrix
 from tasteloom.runtime import lookup_table, materialize
 from tasteloom.schemas import BIGINT, FLOAT, TEXT, schema_of
 
@@ -113,15 +114,29 @@ def fold_in_users(
     return _fit_users(RatingMatrix(usable), _vectors_for(usable, anime), settings)
 
 
-def fold_in_anime(
-    rows: DataFrame, anime: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS
-) -> DataFrame:
-    """Factors for the anime in `rows`, trained or not, from users who are folded in first.
+def anime_equations(terms: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per anime, a `vector` of the sums over its ratings from which `solve_anime` fits it.
 
-    An anime's result is right only if `rows` holds the whole lists of all its raters.
+    A term is a rating's `anime_id` and `my_score`, its user's `factors`, and a `weight`. Vectors
+    add up, so a weight of -1 takes back a term that was counted before.
     """
-    vectors = _iterate(RatingMatrix(rows), _vectors_for(rows, anime), settings)
-    return _from_vectors(vectors, settings)
+    size = settings.n_factors
+    sample = [*(f"double(factors[{index}])" for index in range(size)), "my_score"]
+    sums = (f"sum(weight * {sample[i]} * {sample[j]})" for i, j in zip(*alternating.triangle(size)))
+    return terms.groupBy("anime_id").agg(F.expr(f"array(sum(weight), {', '.join(sums)}) AS vector"))
+
+
+def solve_anime(equations: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The best factors for the `anime_equations` that stand for at least one rating."""
+
+    def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield alternating.solve_anime(
+                AnimeVectors.from_rows(pa.table(batch)), settings
+            ).to_rows()
+
+    solved = equations.where(F.col("vector")[0] > 0).mapInArrow(solve, VECTORS)
+    return _from_vectors(solved, settings)
 
 
 def _iterate(

@@ -29,15 +29,11 @@ def frequent_sets(pairs: DataFrame, min_users: int = 10, min_share: float = 0.00
     """
     pairs = stash(pairs)
     n_baskets = pairs.select("user_id").distinct().count()
-    is_frequent = F.col("n_users") >= max(
-        min_users, math.ceil(n_baskets * Fraction(str(min_share)))
-    )
-    singles = materialize(
-        pairs.groupBy("anime_id").agg(F.count("*").alias("n_users")).where(is_frequent)
-    )
-    shares = broadcast_if_small(
-        singles.select("anime_id", (F.col("n_users") / n_baskets).alias("share"))
-    )
+    needed = max(min_users, math.ceil(n_baskets * Fraction(str(min_share))))
+    is_frequent, share = F.col("n_users") >= needed, F.col("n_users") / n_baskets
+    audiences = pairs.groupBy("anime_id").agg(F.count("*").alias("n_users"))
+    singles = materialize(audiences.where(is_frequent))
+    shares = broadcast_if_small(singles.select("anime_id", share.alias("share")))
 
     levels = [singles.select(F.array("anime_id").alias("members"), "n_users")]
     with RatingMatrix(pairs.join(shares, "anime_id", "left_semi")) as matrix:
@@ -56,11 +52,10 @@ def frequent_sets(pairs: DataFrame, min_users: int = 10, min_share: float = 0.00
             F.explode("members").alias("anime_id"),
         )
     )
-    lift = F.col("n_users") / n_baskets / F.product("share")
     return (
         members.join(shares, "anime_id")
         .groupBy("anime_ids", "n_anime", "n_users")
-        .agg(lift.alias("lift"))
+        .agg((share / F.product("share")).alias("lift"))
     )
 
 

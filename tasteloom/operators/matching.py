@@ -60,9 +60,8 @@ def genre_suggestions(
 ) -> DataFrame:
     """Up to five genres for every text typed into the genre box, never a blocked one."""
     offered = genre_vocabulary(genres).where(~F.lower("value").isin("", *map(str.lower, blocked)))
-    return _suggest(
-        typed_queries, "genre", offered, GENRE_THRESHOLD
-    ).withColumnRenamed("value", "genre")
+    suggestions = _suggest(typed_queries, "genre", offered, GENRE_THRESHOLD)
+    return suggestions.withColumnRenamed("value", "genre")
 
 
 def title_corrections(requests: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -73,12 +72,8 @@ def title_corrections(requests: DataFrame, catalog: DataFrame) -> DataFrame:
         broadcast_if_small(known), F.col("entered") == F.col("value"), "left_anti"
     )
     unmatched = unmatched.withColumn("query", search_text("entered"))
-    closest = fuzzy_match(
-        unmatched, known, TITLE_THRESHOLD, k=1
-    ).withColumnRenamed("value", "title")
-    return unmatched.join(closest, "query", "left").select(
-        "request_id", "entered", "title", "score"
-    )
+    corrected = unmatched.join(fuzzy_match(unmatched, known, TITLE_THRESHOLD, k=1), "query", "left")
+    return corrected.select("request_id", "entered", F.col("value").alias("title"), "score")
 
 
 def frequent_searches(typed_queries: DataFrame, min_share: float = 0.005) -> DataFrame:

@@ -29,9 +29,8 @@ def request_table(
 
 def liked_titles(requests: DataFrame) -> DataFrame:
     """One `(request_id, title)` per distinct entry of each request's list."""
-    return requests.select(
-        "request_id", F.explode(F.array_distinct("anime")).alias("title")
-    ).dropna()
+    title = F.explode(F.array_distinct("anime")).alias("title")
+    return requests.select("request_id", title).dropna()
 
 
 def resolve_titles(requests: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -78,9 +77,8 @@ def flag_preferred(pool: DataFrame) -> DataFrame:
 def _pool(candidates: DataFrame, requests: DataFrame, details: DataFrame) -> DataFrame:
     """Each candidate next to its request's lists and its anime's details."""
     wishes = requests.select("request_id", "anime", "genres")
-    return attach(
-        candidates.select("request_id", "anime_id", "rating").join(wishes, "request_id"), details
-    )
+    scored = candidates.select("request_id", "anime_id", "rating")
+    return attach(scored.join(wishes, "request_id"), details)
 
 
 def rank_candidates(

@@ -78,13 +78,12 @@ def genre_term_reach(requests: DataFrame, catalog: DataFrame) -> DataFrame:
         .withColumn("anchor", F.explode(F.array_distinct(F.flatten(short_slices))))
     )
     contains = (F.substring(term, 1, ANCHOR_LENGTH) == F.col("anchor")) & genre.contains(term)
+    is_named = F.array_contains("pieces", term)
     return (
         demand.join(supply, contains, "left")
         .groupBy("term", "n_requests")
         .agg(
             F.sum(F.coalesce("count", F.lit(0))).alias("n_containing"),
-            F.sum(
-                F.when(F.array_contains("pieces", term), F.col("count")).otherwise(0)
-            ).alias("n_exact"),
+            F.sum(F.when(is_named, F.col("count")).otherwise(0)).alias("n_exact"),
         )
     )

@@ -52,9 +52,8 @@ def stream_daily_trending(spark: SparkSession, data_dir: str, folder: str = "")
 
 def stream_serve_requests(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Each arriving request's five best candidates, filtered and with preferred genres first."""
-    candidates, catalog = load(
-        spark, data_dir, "scored_candidates"
-    ), build_catalog(load(spark, data_dir, "ratings"))
+    candidates = load(spark, data_dir, "scored_candidates")
+    catalog = build_catalog(load(spark, data_dir, "ratings"))
     job = RequestServer(spark, folder or work_folder(spark, "serve"), candidates, catalog)
     return job.catch_up(load_stream(spark, data_dir, "rec_requests"))
 

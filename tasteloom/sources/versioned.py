@@ -1,7 +1,7 @@
 """Parquet tables that jobs update in numbered, all-or-nothing steps."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -36,26 +36,19 @@ class VersionedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before the given version."""
-        folders = self._live_folders(before)
-        if not self.keys or len(folders) <= 1:
-            return self._scan(*folders).select(self.schema.names)
-        whole, *later = folders
-        changes = reduce(
-            DataFrame.union,
-            (self._scan(name).withColumn("_version", F.lit(_version(name))) for name in later),
-        )
-        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-        return self._overlay(self._scan(whole), changes.withColumn("_age", age).where("_age = 1"))
+        return self._merge(self._live_folders(before), self._scan)
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The stored rows that agree with a row of `wanted` in those key columns that it has."""
-        if not self._live_folders(before):
+        """The stored rows that agree with a row of `wanted` in those key columns that it has.
+
+        Other rows are dropped as they are scanned, before any versions are merged.
+        """
+        folders = self._live_folders(before)
+        if not folders:
             return self.read(before)
         keys = [name for name in self.keys if name in wanted.columns]
-        matches = self.read(before).join(
-            lookup_table(wanted.select(keys).distinct()), keys, "left_semi"
-        )
-        return matches.select(self.schema.names)
+        chosen = lookup_table(wanted.select(keys).distinct())
+        return self._merge(folders, lambda *some: self._scan(*some).join(chosen, keys, "left_semi"))
 
     def has_version(self, version: int) -> bool:
         return any(_version(name) == version for name in self._folders())
@@ -85,6 +78,16 @@ class VersionedTable:
         else:
             self.replace(self._overlay(self.read(version), changes), version)
 
+    def _merge(self, folders: Sequence[str], scan: Callable[..., DataFrame]) -> DataFrame:
+        """Each key's rows from the latest of the folders that has the key."""
+        if not self.keys or len(folders) <= 1:
+            return scan(*folders).select(self.schema.names)
+        whole, *later = folders
+        versions = (scan(name).withColumn("_version", F.lit(_version(name))) for name in later)
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
+        newest = reduce(DataFrame.union, versions).withColumn("_age", age).where("_age = 1")
+        return self._overlay(scan(whole), newest)
+
     def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = stored.join(changes, list(self.keys), "left_anti").select(self.schema.names)
         return untouched.union(changes.where(~F.col(CLEARED.name)).select(self.schema.names))

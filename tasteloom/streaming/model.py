@@ -1,36 +1,45 @@
 """Keeping the rating model fresh between full retrainings."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasteloom.operators.factorization import FactorModel, fit_factors, fold_in_anime, fold_in_users
+from tasteloom.operators.factorization import (
+    FactorModel,
+    anime_equations,
+    fit_factors,
+    fold_in_users,
+    solve_anime,
+)
 from tasteloom.operators.interactions import deciding_updates, rated_pairs, rated_rows
+from tasteloom.operators.rating_matrix import VECTORS
 from tasteloom.operators.recommending import recommend
-from tasteloom.runtime import materialize, stash
+from tasteloom.runtime import concurrently, materialize, stash
 from tasteloom.schemas import PAIR
 from tasteloom.streaming.base import StreamJob
 
+FACTORS = "n_ratings bigint, factors array<float>"
+LISTS = "user_id bigint, rec_rank int, anime_id bigint, rating float"
+
 
 class ModelRefresher(StreamJob):
-    """Keeps factors and every user's top five current as score changes arrive.
+    """Keeps factors and users' top five current as score changes arrive.
 
-    The model is trained once, on the export's highest score per pair. From then on a batch
-    refits the users whose lists changed, and renews their top five. Anime of that training keep
-    their factors, so the other users' lists stay valid. A newer anime is refitted from all its
-    raters whenever it gets a score, and is offered to users as their lists are renewed.
+    The model is trained once, on the export's highest score per pair. From then on each batch is
+    one iteration of the training, confined to what changed. Its users are refitted from their
+    whole lists. Their anime are refitted from stored sums over all raters, in which these users'
+    old terms make way for their new ones. Then the users get a new top five. Everyone else keeps
+    theirs until they change a score.
     """
 
     def __init__(self, spark: SparkSession, folder: str, ratings: DataFrame):
         super().__init__(spark, folder)
-        factors = "n_ratings bigint, factors array<float>"
         self.scores = self.table("scores", "user_id bigint, anime_id bigint, my_score int", PAIR)
-        self.users = self.table("user_factors", f"user_id bigint, {factors}", ["user_id"])
-        self.anime = self.table(
-            "anime_factors", f"anime_id bigint, {factors}, is_new boolean", ["anime_id"]
-        )
-        self.lists = self.table(
-            "lists", "user_id bigint, rec_rank int, anime_id bigint, rating float", ["user_id"]
-        )
+        self.users = self.table("user_factors", f"user_id bigint, {FACTORS}", ["user_id"])
+        self.anime = self.table("anime_factors", f"anime_id bigint, {FACTORS}", ["anime_id"])
+        self.equations = self.table("anime_equations", VECTORS, ["anime_id"])
+        self.lists = self.table("lists", LISTS, ["user_id"])
         if not self.lists.has_version(0):
             self._train(ratings)
 
@@ -38,37 +47,50 @@ class ModelRefresher(StreamJob):
         return deciding_updates(stream)
 
     def store(self, batch: DataFrame, version: int) -> None:
-        new_scores = rated_rows(batch.where(~F.col("removed")))
-        self.scores.upsert(new_scores, version, clear=batch)
-        self._refit_new_anime(new_scores, version)
+        given = rated_rows(batch.where(~F.col("removed")))
+        old_scores = stash(self.scores.lookup(batch.select("user_id"), before=version))
+        new_scores = stash(old_scores.join(batch, list(PAIR), "left_anti").unionByName(given))
+        users = materialize(fold_in_users(new_scores, self.anime.read(before=version)))
 
-        anime = self.anime.read(before=version + 1)
-        changed_lists = self.scores.lookup(batch.select("user_id"), before=version + 1)
-        users = materialize(fold_in_users(changed_lists, anime))
-        self.users.upsert(users, version, clear=batch)
-        self.lists.upsert(recommend(FactorModel(users, anime)), version, clear=batch)
+        old_terms = _terms(old_scores, self.users.lookup(batch, before=version), -1)
+        changes = materialize(anime_equations(old_terms.union(_terms(new_scores, users, +1))))
+        equations = materialize(_added(self.equations.lookup(changes, before=version), changes))
+        concurrently(
+            self.spark,
+            partial(self.scores.upsert, given, version, clear=batch),
+            partial(self.users.upsert, users, version, clear=batch),
+            partial(self.equations.upsert, equations, version),
+            partial(self.anime.upsert, solve_anime(equations), version, clear=equations),
+        )
+        lists = recommend(FactorModel(users, self.anime.read(before=version + 1)))
+        self.lists.upsert(lists, version, clear=batch)
 
     def result(self) -> DataFrame:
         return self.lists.read()
 
     def model(self) -> FactorModel:
         """The current factors."""
-        return FactorModel(self.users.read(), self.anime.read().drop("is_new"))
+        return FactorModel(self.users.read(), self.anime.read())
 
     def _train(self, ratings: DataFrame) -> None:
         self.scores.replace(rated_pairs(ratings), 0)
-        model = fit_factors(self.scores.read(before=1))
-        self.users.replace(model.users, 0)
-        self.anime.replace(model.anime.withColumn("is_new", F.lit(False)), 0)
+        scores = self.scores.read()
+        model = fit_factors(scores)
+        concurrently(
+            self.spark,
+            partial(self.users.replace, model.users, 0),
+            partial(self.anime.replace, model.anime, 0),
+            partial(self.equations.replace, anime_equations(_terms(scores, model.users, +1)), 0),
+        )
         self.lists.replace(recommend(model), 0)
 
-    def _refit_new_anime(self, new_scores: DataFrame, version: int) -> None:
-        known = self.anime.read(before=version)
-        scored = new_scores.select("anime_id").distinct()
-        new_anime = materialize(scored.join(known.where(~F.col("is_new")), "anime_id", "left_anti"))
-        if new_anime.isEmpty():
-            return
-        raters = self.scores.lookup(new_anime, before=version + 1).select("user_id")
-        their_lists = stash(self.scores.lookup(raters, before=version + 1))
-        refitted = fold_in_anime(their_lists, known).join(new_anime, "anime_id", "left_semi")
-        self.anime.upsert(refitted.withColumn("is_new", F.lit(True)), version)
+
+def _terms(scores: DataFrame, users: DataFrame, weight: int) -> DataFrame:
+    with_factors = scores.join(users, "user_id")
+    return with_factors.select("anime_id", "my_score", "factors", F.lit(weight).alias("weight"))
+
+
+def _added(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    total = F.coalesce(F.zip_with("stored", "vector", lambda old, change: old + change), "vector")
+    paired = changes.join(stored.withColumnRenamed("vector", "stored"), "anime_id", "left")
+    return paired.select("anime_id", total.alias("vector"))

@@ -208,9 +208,8 @@ def awkward_rows() -> dict[str, list[tuple]]:
 
     def update(update_id):
         ids = or_null(pick([*USERS[:12], 777])), or_null(pick([*ANIME[:14], 888]))
-        return update_id, *ids, or_null(
-            chance.randint(0, 10)
-        ), chance.random() < 0.2, moment(20), moment(20)
+        score, removed = or_null(chance.randint(0, 10)), chance.random() < 0.2
+        return update_id, *ids, score, removed, moment(20), moment(20)
 
     def stored_row():
         return pick(ANIME[:20]), chance.randrange(11), pick(

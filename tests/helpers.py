@@ -64,14 +64,15 @@ def in_order(rows) -> list[tuple]:
 
 def assert_rows(result, expected, tolerance=1e-9):
     """The same rows as often, in any order, with floats equal up to `tolerance`."""
+
+    def loosely(value):
+        if isinstance(value, float):
+            return pytest.approx(value, rel=tolerance, abs=tolerance, nan_ok=True)
+        return value
+
     actual, expected = rows_of(result), in_order(expected)
     for got, wanted in zip(actual, expected):
-        assert got == wanted or got == tuple(
-            pytest.approx(value, rel=tolerance, abs=tolerance, nan_ok=True)
-            if isinstance(value, float)
-            else value
-            for value in wanted
-        ), f"got {got}, wanted {wanted}"
+        assert got == wanted or got == tuple(map(loosely, wanted)), f"got {got}, wanted {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, wanted {len(expected)}"
 
 

@@ -40,14 +40,12 @@ def test_every_row_is_kept_and_well_clustered(spark, data_dir):
     )
     assert in_order(row[:-1] for row in rows) == sql_rows(cleaned, data_dir)
     assert len({row[1:] for row in rows}) == len({row[1:-1] for row in rows})
-    points, labels = scaled(
-        np.array([row[1:-1] for row in rows])
-    ), np.array([row[-1] for row in rows])
+    points = scaled(np.array([row[1:-1] for row in rows]))
+    labels = np.array([row[-1] for row in rows])
     assert set(labels) == set(range(5))
     assert brute_force.share_nearest_own_mean(points, labels) > 0.95
-    assert brute_force.within_cluster_cost(
-        points, labels
-    ) < 1.3 * brute_force.best_kmeans_cost(points, 5)
+    cost = brute_force.within_cluster_cost(points, labels)
+    assert cost < 1.3 * brute_force.best_kmeans_cost(points, 5)
 
 
 def test_planted_blobs_are_recovered_whatever_the_layout(spark):
@@ -139,9 +137,8 @@ def test_taste_segments(spark, data_dir):
         counts = Counter(genre for anime in basket for genre in genres[anime])
         return [counts[genre] / len(basket) for genre in sorted(set().union(*genres.values()))]
 
-    points, labels = np.array(
-        [shares(baskets[row[0]]) for row in rows]
-    ), np.array([row[2] for row in rows])
+    points = np.array([shares(baskets[row[0]]) for row in rows])
+    labels = np.array([row[2] for row in rows])
     means = np.array([points[labels == label].mean(axis=0) for label in range(5)])
     assert [row[3] for row in rows] == pytest.approx(
         np.linalg.norm(points - means[labels], axis=1), abs=1e-7

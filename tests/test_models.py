@@ -91,9 +91,8 @@ def test_saved_factors_are_optimal_for_users_and_beat_the_mean(spark, data_dir):
     for user, rows in list(by_user.items())[:60]:
         best = nonnegative_ridge([anime[a] for a, _ in rows], [score for _, score in rows])
         assert users[user] == pytest.approx(best, abs=1e-4)
-    assert rmse(
-        users[u] @ anime[a] - score for u, a, score in triples
-    ) < np.std([t[2] for t in triples])
+    error = rmse(users[u] @ anime[a] - score for u, a, score in triples)
+    assert error < np.std([score for _, _, score in triples])
 
 
 def test_fit_is_as_good_as_that_of_mllib(spark, small_dir):
@@ -164,9 +163,8 @@ def test_sampled_lists_cover_their_sample_and_beat_its_mean(spark, small_dir):
         assert sorted(user for user, _ in ratings) == sorted([*{user for user, _, _ in sample}] * 5)
         returned = [(ratings[u, a], score) for u, a, score in sample if (u, a) in ratings]
         mean = np.mean([score for _, _, score in sample])
-        assert rmse(
-            rating - score for rating, score in returned
-        ) < rmse(mean - score for _, score in returned)
+        error = rmse(rating - score for rating, score in returned)
+        assert error < rmse(mean - score for _, score in returned)
 
 
 def test_pools_go_to_active_trained_users_only(spark, data_dir):

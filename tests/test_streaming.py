@@ -85,10 +85,9 @@ def test_each_line_is_loaded_or_quarantined_once(run_in_pieces, awkward_dir):
 
 
 def test_requests_are_served_as_they_arrive(spark, run_in_pieces, awkward_dir):
-    static = load(
-        spark, awkward_dir, "scored_candidates"
-    ), build_catalog(load(spark, awkward_dir, "ratings"))
-    job = run_in_pieces(lambda *place: RequestServer(*place, *static), "rec_requests")
+    candidates = load(spark, awkward_dir, "scored_candidates")
+    catalog = build_catalog(load(spark, awkward_dir, "ratings"))
+    job = run_in_pieces(lambda *place: RequestServer(*place, candidates, catalog), "rec_requests")
     assert_matches_sql(job.result(), streams_sql.SERVED_CANDIDATES, awkward_dir)
 
 
@@ -108,29 +107,39 @@ def test_folding_in_keeps_its_first_model_across_restarts(spark, run_in_pieces,
     )
 
 
-def test_refreshed_users_fit_their_current_scores(spark, awkward_dir, tmp_path):
+def factors_of(table):
+    return {key: np.array(factors) for key, _, factors in rows_of(table)}
+
+
+def test_changed_users_are_refitted_and_get_new_lists(spark, awkward_dir, tmp_path):
     job = ModelRefresher(spark, str(tmp_path), load(spark, awkward_dir, "ratings"))
+    trained, first_lists = factors_of(job.model().anime), grouped(rows_of(job.result()))
     lists = grouped(rows_of(job.catch_up(load_stream(spark, awkward_dir, "rating_updates"))))
-    users, anime = (
-        {key: np.array(f) for key, _, f in rows_of(side)}
-        for side in (job.model().users, job.model().anime)
-    )
+    users, anime = factors_of(job.model().users), factors_of(job.model().anime)
     scores = grouped(sql_rows(CURRENT_SCORES, awkward_dir))
-    assert lists.keys() == users.keys() == scores.keys() and 777 in users and 888 in anime
+    assert lists.keys() == users.keys() == scores.keys()
+    assert 777 in users and 888 in anime.keys() - trained.keys()
 
-    for user in grouped(
-        sql_rows("SELECT user_id FROM rating_updates", awkward_dir)
-    ).keys() & users.keys():
-        best = nonnegative_ridge(
-            [anime[a] for a, _ in scores[user]], [score for _, score in scores[user]]
-        )
-        assert users[user] == pytest.approx(best, abs=1e-4)
-        assert_best_by_dot_product(lists[user], users[user], anime, 5)
+    changed = grouped(sql_rows("SELECT user_id FROM rating_updates", awkward_dir))
+    for user, vector in users.items():
+        if user in changed:
+            usable = [(trained[a], score) for a, score in scores[user] if a in trained]
+            assert vector == pytest.approx(nonnegative_ridge(*zip(*usable)), abs=1e-4)
+            assert_best_by_dot_product(lists[user], vector, anime, 5)
+        else:
+            assert lists[user] == first_lists[user]
 
 
-def test_a_refreshed_model_survives_restarts(spark, run_in_pieces, awkward_dir):
+def test_changed_anime_fit_all_their_current_raters(spark, run_in_pieces, awkward_dir):
     ratings = load(spark, awkward_dir, "ratings")
     job = run_in_pieces(lambda *place: ModelRefresher(*place, ratings), "rating_updates")
-    counts = f"SELECT user_id, count(*) FROM ({CURRENT_SCORES}) GROUP BY ALL"
-    assert_rows(job.model().users.drop("factors"), sql_rows(counts, awkward_dir))
-    assert job.result().count() == 5 * job.model().users.count()
+    assert_matches_sql(job.scores.read(), CURRENT_SCORES, awkward_dir)
+    users, anime = factors_of(job.model().users), factors_of(job.model().anime)
+    assert job.result().count() == 5 * len(users)
+
+    scores = sql_rows(CURRENT_SCORES, awkward_dir)
+    raters = grouped((a, users[user], score) for user, a, score in scores)
+    changed = grouped(sql_rows("SELECT anime_id FROM rating_updates", awkward_dir))
+    assert_rows(job.model().anime.drop("factors"), [(a, len(rows)) for a, rows in raters.items()])
+    for a in raters.keys() & changed.keys():
+        assert anime[a] == pytest.approx(nonnegative_ridge(*zip(*raters[a])), abs=1e-4)
