@@ -108,8 +108,12 @@ class VersionedTable:
         return names[start:]
 
     def _scan(self, *folders: str) -> DataFrame:
-        paths = [f"{self.path}/{name}" for name in folders]
-        return self.spark.read.schema(StructType([*self.schema, CLEARED])).parquet(*paths)
+        schema = StructType([*self.schema, CLEARED])
+        if not folders:
+            return self.spark.range(0).select(
+                [F.lit(None).cast(f.dataType).alias(f.name) for f in schema]
+            )
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
 
 
 def _version(folder_name: str) -> int:
