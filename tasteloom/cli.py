@@ -36,6 +36,7 @@ def inspect_table(spark: SparkSession, table: str, order_by: Sequence[str] = ())
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One command per job, whose options are the job's parameters."""
     parser = argparse.ArgumentParser(
         prog="tasteloom",
         epilog="A table is a Parquet path, a path ending in .csv, or jdbc:<address>#<table>.",
@@ -90,6 +91,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the chosen job and show the first rows of its result."""
     options = vars(build_parser().parse_args(arguments))
     job = options.pop("job")
     builder = SparkSession.builder.appName(f"tasteloom {job.__name__}")

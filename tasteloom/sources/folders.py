@@ -10,6 +10,7 @@ def _locate(spark: SparkSession, path: str):
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a single file rather than a folder."""
     file_system, location = _locate(spark, path)
     return file_system.isFile(location)
 

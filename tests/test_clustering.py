@@ -48,6 +48,16 @@ def test_every_row_is_kept_and_well_clustered(spark, data_dir):
     assert cost < 1.3 * brute_force.best_kmeans_cost(points, 5)
 
 
+@pytest.mark.parametrize("extreme_in", ["scored_by", "popularity", "my_score"])
+def test_a_point_that_holds_a_third_of_the_rows_gets_its_due(spark, small_dir, extreme_in):
+    rows = feature_rows(small_dir)
+    hot = rows[rows[:, FEATURES.index(extreme_in)].argmax()]
+    rows = np.vstack([rows, np.tile(hot, (len(rows) // 2, 1))])
+    (model,) = fit_kmeans(weighted_points(spark.createDataFrame(rows.tolist(), FEATURES)))
+    distances = brute_force.squared_distances(scaled(rows), list(model.centres.values()))
+    assert distances.min(axis=1).sum() < 1.5 * brute_force.best_kmeans_cost(scaled(rows), 5)
+
+
 def test_planted_blobs_are_recovered_whatever_the_layout(spark):
     blobs = [
         (n % 5, *(100.0 * (j == n % 5) + n * (j + 3) % 7 / 10 for j in range(5)))

@@ -191,6 +191,13 @@ def test_unseen_lists_leave_out_own_and_blocked_anime(spark, data_dir):
         assert_best_by_dot_product(lists.get(user, []), vector, eligible, 5)
 
 
+def test_unseen_lists_favour_well_scored_anime(spark, small_dir):
+    scores = grouped((anime, score) for _, anime, score in rated_triples(small_dir))
+    means = {anime: np.mean(given) for anime, given in scores.items()}
+    listed = [means[row[2]] for row in rows_of(models.recommend_unseen_anime(spark, small_dir))]
+    assert np.mean(listed) > np.mean(list(means.values())) + 1
+
+
 def test_implicit_lists(spark, data_dir):
     users, anime = as_dicts(
         fit_factors(load(spark, data_dir, "ratings").where(has_ids()), IMPLICIT_SETTINGS)
