@@ -22,7 +22,7 @@ def components(rows: DataFrame) -> DataFrame:
     homes = stash(rows.groupBy("user_id").agg(F.min("anime_id").alias("home")))
     links = rows.join(homes, "user_id").select("anime_id", "home").toDF("node", "parent")
     links = stash(links.distinct())
-    stars = _to_stars(links.where(F.col("node") != F.col("parent")))
+    stars = to_stars(links.where(F.col("node") != F.col("parent")))
     anime = materialize(
         links.select("node")
         .distinct()
@@ -43,7 +43,7 @@ def components(rows: DataFrame) -> DataFrame:
     return sized.select(*members.columns, "n_users", "n_anime")
 
 
-def _to_stars(links: DataFrame) -> DataFrame:
+def to_stars(links: DataFrame) -> DataFrame:
     """Rewire `(node, parent)` links, parent below node, until each points at its component's least.
 
     These are the large-star and small-star steps of Kiveris et al. (2014). They take about

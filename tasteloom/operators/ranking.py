@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tasteloom.runtime import materialize
+from tasteloom.runtime import lookup_table, materialize, stash
 
 Order = Sequence[Column | str]
 
@@ -37,6 +37,33 @@ def number_rows(frame: DataFrame, order: Order, name: str, weight: Column | int
     return ranged.withColumn(name, number.cast("int")).drop(*extras)
 
 
+def sum_before(
+    frame: DataFrame, keys: Sequence[str], order: Order, value: str, name: str
+) -> DataFrame:
+    """Add the sum of `value` over the earlier rows of each group, in an `order` without ties.
+
+    A group is cut into ranges of the order, so a hot one is summed by many tasks, and each range is
+    shifted by the totals of those before it. `keys` must not be null; there may be none.
+    """
+
+    def so_far(window):
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(value).over(earlier), F.lit(0))
+
+    ranged = frame.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+    ranged, part = stash(ranged), [*keys, "_range"]
+    totals = ranged.groupBy(part).agg(F.sum(value).alias(value))
+    shift = so_far(Window.partitionBy(*keys).orderBy("_range"))
+    shifts = totals.select(*part, shift.alias("_shift"))
+    n_ranges = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        ranged.repartitionById(n_ranges, F.col("_range"))
+        .withColumn(name, so_far(Window.partitionBy(part).orderBy(*order)))
+        .join(lookup_table(shifts), part)
+        .select(*frame.columns, (F.col(name) + F.col("_shift")).alias(name))
+    )
+
+
 def rank_falling(frame: DataFrame, column: str, name: str) -> DataFrame:
     """Add 1 plus the number of rows with a higher value, or null for null. Ties share a rank.
 
