@@ -34,8 +34,8 @@ def similar_sets(
 ) -> Iterator[tuple[int, np.ndarray]]:
     """Each `stored` set with all `walking` ones whose Jaccard similarity to it reaches `percent`.
 
-    Set i is the ascending `elements[bounds[i]:bounds[i + 1]]`. The two masks may overlap; a set
-    that is in both may then be among its own partners.
+    Set i is the ascending `elements[bounds[i]:bounds[i + 1]]`. The two masks may overlap, but no
+    set is its own partner.
     """
     _, codes, counts = np.unique(elements, return_inverse=True, return_counts=True)
     # An element of only one set adds to its size but to no overlap, so paths leave it out.
@@ -52,7 +52,7 @@ def similar_sets(
             some = walking[first : first + at_once]
             bits = _bit_rows([paths[member] for member in some], n_words)
             for member, partners in _walk(root, sizes, bits, sizes[some], percent):
-                yield member, some[partners]
+                yield member, some[partners[some[partners] != member]]
 
 
 def build_trie(paths: Sequence[np.ndarray], sizes: np.ndarray, members: np.ndarray) -> Node:
@@ -101,7 +101,7 @@ def _walk(
         return (100 + percent) * overlap >= percent * (own_sizes[walkers] + other_size)
 
     so_far = np.bitwise_count(bits).cumsum(axis=1, dtype=np.int32)
-    own_rest = so_far[:, -1:] - so_far
+    in_later_words = so_far[:, -1:] - so_far
     pending = [(root, np.arange(len(bits)), np.zeros(len(bits), np.int64))]
     while pending:
         node, walkers, overlap = pending.pop()
@@ -112,7 +112,8 @@ def _walk(
             in_common = np.bitwise_count(bits[walkers[:, None], stride] & mask)
             overlap = overlap + in_common.sum(axis=1, dtype=np.int64)
             rest -= int(np.bitwise_count(mask).sum())
-            at_best = overlap + np.minimum(own_rest[walkers, stride[-1]], rest)
+            in_this_word = np.bitwise_count(bits[walkers, stride[-1]] >> int(mask[-1]).bit_length())
+            at_best = overlap + np.minimum(in_this_word + in_later_words[walkers, stride[-1]], rest)
             hopeful = suffices(at_best, walkers, node.smallest_set)
             walkers, overlap = walkers[hopeful], overlap[hopeful]
         if len(walkers):
