@@ -11,7 +11,6 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tasteloom.plans.shared_sql import CATALOG, RATED
-from tasteloom.schemas import TABLES
 
 
 @contextmanager
@@ -38,11 +37,10 @@ def plan_of(frame: DataFrame, mode="simple") -> str:
 
 def run_sql(sql, data_dir) -> pa.Table:
     with duckdb.connect() as database:
-        for name in TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            if path.stem in sql:
+                database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return pa.table(database.sql(sql))
 
 
