@@ -1,7 +1,7 @@
 """The exact n-gram Jaccard self-join of a corpus, and the groups of near copies that it gives.
 
 1. Documents become ordered shingle sets (`shingles`), and equal sets are merged.
-2. Similar sets must share one of their first few shingles. Sets that do are gathered in groups, by
+2. Similar sets must share some of their first few shingles. Sets that do are gathered in groups, by
    aggregates and joins that never list pairs. Most sets are in no group and take no further part.
 3. A large group is cut into blocks. Each pair of blocks is joined in a prefix tree (`prefix_tree`),
    by a task that reports one row per set: its number of links and one set that it is connected to.
@@ -94,7 +94,7 @@ def _link(
     signed = stash(_signatures(texts, order, percent))
     rows, sets = _merge_equal_sets(signed.drop("prefix"))
     copies = broadcast_if_small(rows.where("serial != set_id").select("serial"))
-    groups = _groups(signed.join(copies, "serial", "left_anti"), block_sets)
+    groups = _groups(signed.join(copies, "serial", "left_anti"), percent, block_sets)
     found = stash(_join_blocks(texts, sets.join(groups, "set_id"), order, percent))
     return rows.join(_components(sets, found), "set_id").select(
         "doc_id",
@@ -144,15 +144,19 @@ def _components(sets: DataFrame, found: DataFrame) -> DataFrame:
 def _signatures(texts: DataFrame, order: ShingleOrder, percent: int) -> DataFrame:
     """Each row's serial number, and its set's fingerprint, size and prefix.
 
-    The prefix is one longer than the most shingles that a similar set may lack.
+    The prefix holds the most shingles that a similar set may lack, one more, and some spare ones.
     """
 
+    def prefix(own: np.ndarray) -> np.ndarray:
+        n_spare = len(own) // _shingles_per_spare(percent)
+        return own[: (100 - percent) * len(own) // 100 + 1 + n_spare]
+
     def sign(part: pa.Array) -> pa.Array:
         sets = order.sets(part)
         return struct_of(
             fingerprint=pa.array(map(fingerprint, sets)),
             size=pa.array(map(len, sets)),
-            prefix=pa.array([own[: (100 - percent) * len(own) // 100 + 1] for own in sets]),
+            prefix=pa.array(map(prefix, sets)),
         )
 
     fields = "struct<fingerprint: binary, size: long, prefix: array<long>>"
@@ -161,23 +165,45 @@ def _signatures(texts: DataFrame, order: ShingleOrder, percent: int) -> DataFram
     )
 
 
-def _groups(signed: DataFrame, block_sets: int) -> DataFrame:
-    """The `groups` of each set that has any. Two sets with a common prefix shingle share one.
+def _shingles_per_spare(percent: int) -> int:
+    """Spare shingles are about a twentieth of those that similar sets must share."""
+    return 2000 // percent
+
+
+def _groups(signed: DataFrame, percent: int, block_sets: int) -> DataFrame:
+    """The `groups` of each set that has any. Two similar sets always share one.
 
-    A shingle's holders follow the least of them, and then the least set that this one follows. Near
-    copies so meet in one group, not in one for each shingle. A set has no more groups than its
-    prefix has shingles.
+    With s spare shingles each, similar sets share s + 1 in their prefixes. So a set may ignore the
+    s of its shared ones that have the most holders, which rids it of chance meetings and of
+    passages.
+
+    The holders of the other shingles follow the least of them, and then the least set that this one
+    follows. Near copies so meet in one group, not in one for each shingle. No list gathered here is
+    longer than the set's prefix.
     """
     held = signed.select("serial", "size", F.explode("prefix")).toDF("set_id", "size", "shingle")
-    leaders = stash(
+    shared = (
         held.groupBy("shingle")
-        .agg(F.min("set_id").alias("leader"), F.count("*").alias("n_holders"))
+        .agg(F.count("*").alias("n_holders"), F.min("set_id").alias("leader"))
         .where("n_holders > 1")
-        .drop("n_holders")
     )
-    follows = stash(held.join(leaders.hint("shuffle_hash"), "shingle").drop("shingle").distinct())
-    merged = follows.groupBy("set_id").agg(F.min("leader")).toDF("leader", "group")
-    members = stash(follows.join(stash(merged), "leader").drop("leader").distinct())
+    smallest_partner = F.floor(F.col("size") * percent / 100)
+    n_kept = F.count("*") - F.floor(smallest_partner / _shingles_per_spare(percent))
+    rarest_first = F.sort_array(F.collect_list(F.struct("n_holders", "leader")))["leader"]
+    leaders = F.array_distinct(F.slice(rarest_first, 1, F.greatest(n_kept, F.lit(0))))
+    follows = stash(
+        held.join(stash(shared).hint("shuffle_hash"), "shingle")
+        .groupBy("set_id", "size")
+        .agg(leaders.alias("leaders"))
+        .where(F.size("leaders") > 0)
+    )
+    tops = follows.select("set_id", F.array_min("leaders")).toDF("leader", "top")
+    members = stash(
+        follows.withColumn("leader", F.explode("leaders"))
+        .join(tops, "leader", "left")
+        .select("set_id", "size", F.coalesce("top", "leader").alias("group"))
+        .distinct()
+    )
     load = F.sum(F.greatest(F.col("size") / TYPICAL_SHINGLES, F.lit(1)))
     n_blocks = F.least(F.ceil(load / block_sets), F.count("*")).cast("int").alias("n_blocks")
     return (
