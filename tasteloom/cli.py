@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tasteloom.jobs import cluster, ingest, prepare, recommend, refresh, serve
+from tasteloom.jobs import cluster, ingest, prepare, recommend, refresh, retrain, serve
 from tasteloom.operators.profiling import describe_table, head_and_tail
 from tasteloom.operators.serving import MODES
 from tasteloom.plans import streams
@@ -16,10 +16,11 @@ from tasteloom.sources.tables import read_table, replace_table
 
 
 def run_query(
-    spark: SparkSession, name: str, data_dir: str, output: str | None = None
+    spark: SparkSession, name: str, data_dir: str, output: str | None = None, folder: str = ""
 ) -> DataFrame:
     """Run a named query over a data folder, and store its result if an output is given."""
-    result = named_queries()[name](spark, data_dir)
+    query = named_queries()[name]
+    result = query(spark, data_dir, folder=folder) if folder else query(spark, data_dir)
     return replace_table(result, output) if output else result
 
 
@@ -53,7 +54,8 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter.name == "name":
                 options.add_argument("name", choices=names, metavar="name", help="%(choices)s")
             elif parameter.default is parameter.empty:
-                options.add_argument(f"--{parameter.name.replace('_', '-')}", required=True)
+                flag = f"--{parameter.name.replace('_', '-')}"
+                options.add_argument(flag, type=parameter.annotation, required=True)
         return partial(options.add_argument, default=argparse.SUPPRESS)
 
     command("load", ingest.load_files)
@@ -62,12 +64,18 @@ def build_parser() -> argparse.ArgumentParser:
     command("prepare", prepare.prepare)
     command("refresh", refresh.refresh)
     command("factors", recommend.save_factors)
+    command("retrain", retrain.retrain)
     command("requests", recommend.recommend_to_requests)
     command("calls", serve.serve_calls)
     command("stream", run_stream, named_queries([streams]))
 
     optional = command("query", run_query, named_queries())
     optional("--output", help="table to store the result in")
+    optional("--folder", help="where a query that publishes files keeps them")
+
+    optional = command("import", ingest.import_export)
+    optional("--line-breaks", action="store_true", help="fields may span lines")
+    optional("--header-start", help="how every header line begins")
 
     optional = command("cluster", cluster.cluster)
     optional("--k", type=int, help="number of clusters")

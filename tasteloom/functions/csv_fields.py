@@ -30,3 +30,15 @@ def unquote(field: Column) -> Column:
     """The text that a field holds, or null if it is empty."""
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+
+
+def fault_of(line: Column, n_expected: int) -> tuple[Column, Column]:
+    """For a line that is no record, the first `reason` that applies and its `n_fields` if known."""
+    n_fields = F.when((line != "") & is_well_quoted(line), F.size(split_fields(line)))
+    reason = (
+        F.when(line == "", "empty")
+        .when(n_fields.isNull(), "bad_quotes")
+        .when(n_fields < n_expected, "too_few_fields")
+        .otherwise("too_many_fields")
+    )
+    return reason.alias("reason"), n_fields.alias("n_fields")

@@ -12,6 +12,8 @@ MISSING_WORD = "unknown"
 
 INTEGER = r"\A *[+-]?[0-9]+ *\z"
 DECIMAL = r"\A *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *\z"
+# What other tools may write for a double besides: ".5", "5." and the infinities.
+ANY_DECIMAL = r"\A *([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|-?Infinity) *\z"
 
 # Types that text can be read as, narrowest first.
 TYPE_LADDER = ("int", "bigint", "double", "string")
@@ -37,12 +39,12 @@ def is_missing_number(text: Column) -> Column:
     )
 
 
-def narrowest_type(text: Column) -> Column:
+def narrowest_type(text: Column, decimal: str = DECIMAL) -> Column:
     """The position in `TYPE_LADDER` of the first type that can hold the text; null for null."""
     is_integer = text.rlike(INTEGER)
     return (
         F.when(is_integer & text.try_cast("int").isNotNull(), 0)
         .when(is_integer & text.try_cast("bigint").isNotNull(), 1)
-        .when(text.rlike(DECIMAL) | (F.trim(text) == "NaN"), 2)
+        .when(text.rlike(decimal) | (F.trim(text) == "NaN"), 2)
         .when(text.isNotNull(), 3)
     )

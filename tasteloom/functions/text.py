@@ -29,3 +29,14 @@ def is_listed(value: Column, values: Column | str) -> Column:
 def contains_any(text: Column, terms: Column | str) -> Column:
     """Whether any of the terms is a case-sensitive substring. Nulls match nothing."""
     return F.coalesce(F.exists(terms, lambda term: text.contains(term)), F.lit(False))
+
+
+def opening(term: Column | str) -> Column:
+    """A term's first three characters. A text that contains the term has them as an opening."""
+    return F.substring(term, 1, 3)
+
+
+def openings(text: str) -> Column:
+    """A text's distinct runs of up to three characters, which let a substring search be a join."""
+    runs = (F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{n}}}))."), 1) for n in (1, 2, 3))
+    return F.array_distinct(F.concat(F.array(F.lit("")), *runs))

@@ -5,14 +5,42 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tasteloom.operators.cleaning import column_named, infer_types
+from tasteloom.operators.profiling import summarise_columns
 from tasteloom.operators.raw_lines import rejected_lines, typed_records, unique_texts
 from tasteloom.runtime import concurrently, materialize
-from tasteloom.sources.csv_files import read_lines, write_csv
+from tasteloom.sources.csv_files import read_export, read_lines, write_csv
+from tasteloom.sources.folders import keep_apart
 from tasteloom.sources.tables import replace_table
 
 
+def import_export(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    quarantine: str,
+    line_breaks: bool = False,
+    header_start: str | None = None,
+) -> DataFrame:
+    """Load any CSV file or folder by its headers, with inferred types, and report on its columns.
+
+    Empty fields are null, even if quoted. `read_export` explains the options.
+    """
+    keep_apart(spark, [source], [table, quarantine])
+    texts, rejected = read_export(spark, source, line_breaks, header_start)
+    if not texts.columns:
+        raise ValueError(f"{source} holds no header")
+    texts = texts.withColumns({n: F.nullif(column_named(n), F.lit("")) for n in texts.columns})
+    report = summarise_columns(replace_table(infer_types(texts, texts.columns), table))
+    n_quarantined = F.lit(replace_table(rejected, quarantine).count()).cast("bigint")
+    return report.withColumn("n_quarantined", n_quarantined).select(
+        "column_name", "data_type", "n_rows", "n_quarantined", "n_values", "mean", "n_chars"
+    )
+
+
 def load_files(spark: SparkSession, source: str, table: str, quarantine: str) -> DataFrame:
     """Load a ratings CSV file, or a folder of them, into a typed table and a quarantine."""
+    keep_apart(spark, [source], [table, quarantine])
     return load_lines(read_lines(spark, source), table, quarantine)
 
 
@@ -33,6 +61,7 @@ def quarantine_lines(lines: DataFrame, quarantine: str) -> DataFrame:
 
 def extract_texts(spark: SparkSession, source: str, titles_csv: str, genres_csv: str) -> DataFrame:
     """List the distinct titles and genre strings of raw ratings files, for the vocabulary."""
+    keep_apart(spark, [source], [titles_csv, genres_csv])
     return publish_texts(read_lines(spark, source), titles_csv, genres_csv)
 
 

@@ -1,7 +1,8 @@
 """Merge changes into stored tables, all at once and safely repeatable.
 
-Each table starts as version 0, a copy of its source. A merge writes the `version` that the caller
-names, for example a day number. Running a finished version again has no effect.
+Each table starts as version 0, a copy of its source. A merge writes the next version, or the
+one that the caller names, for example a day number. Running a finished version again has no effect,
+and neither has merging the same changes into a further one.
 """
 
 from pyspark.sql import DataFrame
@@ -12,17 +13,24 @@ from tasteloom.schemas import PAIR, SAVED_LISTS
 from tasteloom.sources.versioned import VersionedTable
 
 
-def merge_updates(ratings: DataFrame, updates: DataFrame, path: str, version: int = 1) -> DataFrame:
+def merge_updates(
+    ratings: DataFrame, updates: DataFrame, path: str, version: int | None = None
+) -> DataFrame:
     """Apply a feed of inserts, updates and deletes to the users' lists, and return the lists."""
     base = initial_lists(ratings)
     table = VersionedTable(ratings.sparkSession, path, base.schema)
     table.replace(base, 0)
+    version = version or table.next_version()
     table.replace(apply_updates(table.read(before=version), updates), version)
     return table.read().where(~F.col("removed")).select(*PAIR, "my_score", "origin", "updated_at")
 
 
 def replace_lists(
-    saved: DataFrame, new_lists: DataFrame, answered: DataFrame, path: str, version: int = 1
+    saved: DataFrame,
+    new_lists: DataFrame,
+    answered: DataFrame,
+    path: str,
+    version: int | None = None,
 ) -> DataFrame:
     """Give the `answered` requests their new lists, even empty ones, and return the whole table.
 
@@ -31,6 +39,7 @@ def replace_lists(
     base = saved.select(*SAVED_LISTS.names, F.lit(False).alias("is_new"))
     table = VersionedTable(saved.sparkSession, path, base.schema)
     table.replace(base, 0)
+    version = version or table.next_version()
     others = table.read(before=version).join(answered, "request_id", "left_anti")
     fresh = new_lists.select(*SAVED_LISTS.names, F.lit(True).alias("is_new"))
     table.replace(others.withColumn("is_new", F.lit(False)).unionByName(fresh), version)

@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
-from tasteloom.functions.numbers import MISSING_WORD, is_missing_number, parse_number
+from tasteloom.functions.numbers import (
+    ANY_DECIMAL,
+    MISSING_WORD,
+    TYPE_LADDER,
+    is_missing_number,
+    narrowest_type,
+    parse_number,
+)
 from tasteloom.schemas import DOUBLE, FEATURES, FLOAT, conform, schema_of
 
 
@@ -65,3 +72,14 @@ def drop_incomplete(frame: DataFrame, columns: Sequence[str] = FEATURES) -> Data
 def clean_ratings(ratings: DataFrame) -> DataFrame:
     """Fill every numeric and text column, known or not, and narrow `score` to a 32-bit float."""
     return conform(fill_strings(fill_numeric(ratings)), schema_of(score=FLOAT))
+
+
+def infer_types(texts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Give each named column of text the narrowest type that holds all its values, in one pass."""
+    if not columns:
+        return texts
+    values = {name: F.nullif(column_named(name), F.lit("")) for name in columns}
+    widest = texts.agg(*(F.max(narrowest_type(text, ANY_DECIMAL)) for text in values.values()))
+    types = ("string" if step is None else TYPE_LADDER[step] for step in widest.first())
+    numeric = {name: kind for name, kind in zip(columns, types) if kind != "string"}
+    return texts.withColumns({name: F.trim(values[name]).cast(numeric[name]) for name in numeric})

@@ -34,6 +34,14 @@ def later_ratings(updates: DataFrame, training: DataFrame) -> DataFrame:
     )
 
 
+def compare_models(old: FactorModel, new: FactorModel, tests: DataFrame) -> DataFrame:
+    """The tests that both models can predict, with both predictions and the user's `n_ratings`."""
+    both = new.predict(old.predict(tests).withColumnRenamed("predicted", "old_predicted"))
+    return both.join(new.users.select("user_id", "n_ratings"), "user_id").select(
+        *tests.columns, "n_ratings", "old_predicted", F.col("predicted").alias("new_predicted")
+    )
+
+
 def mean_score(training: DataFrame) -> Column:
     """The constant prediction that a model has to beat."""
     return F.lit(training.agg(F.avg("my_score")).first()[0]).cast("double")
@@ -52,11 +60,23 @@ def compare_settings(
 ) -> DataFrame:
     """The errors of every combination of settings, marking the one that does best on `tests`.
 
-    All models are scored in one pass, so the ratings are shuffled to their users only once.
+    Repeats of a pair are first merged into their count, mean and variance, so the busiest user has
+    one row per anime. All models are then scored in one pass, which shuffles those rows only once.
     """
+
+    def error(prediction: Column, counted: Column) -> Column:
+        weight = F.when(counted, F.col("n"))
+        squared = F.pow(prediction - F.col("mean"), 2) + F.col("variance")
+        return F.sqrt(F.sum(weight * squared) / F.sum(weight))
+
     models = _fit_grid(training, factor_counts, iteration_counts, penalty_percents)
     scores = training.select(*PAIR, "my_score", F.lit(False).alias("is_test"))
-    scores = scores.union(tests.select(*PAIR, "my_score", F.lit(True)))
+    scores = (
+        scores.union(tests.select(*PAIR, "my_score", F.lit(True)))
+        .groupBy(*PAIR, "is_test")
+        .agg(F.count("*"), F.avg("my_score"), F.var_pop("my_score"))
+        .toDF(*PAIR, "is_test", "n", "mean", "variance")
+    )
     is_test, baseline, rows = F.col("is_test"), mean_score(training), []
     for (n_factors, iterations, percent), model in models.items():
         name = f"predicted_{len(rows)}"
@@ -66,10 +86,10 @@ def compare_settings(
                 "n_factors": n_factors,
                 "n_rounds": iterations,
                 "penalty_percent": percent,
-                "n_test": F.count_if(is_test),
-                "train_rmse": _rmse(F.when(~is_test, F.col(name))),
-                "test_rmse": _rmse(F.when(is_test, F.col(name))),
-                "baseline_rmse": _rmse(F.when(is_test, baseline)),
+                "n_test": F.coalesce(F.sum(F.when(is_test, F.col("n"))), F.lit(0)),
+                "train_rmse": error(F.col(name), ~is_test),
+                "test_rmse": error(F.col(name), is_test),
+                "baseline_rmse": error(baseline, is_test),
             }
         )
     report = materialize(aggregate_to_rows(scores, rows))

@@ -1,6 +1,7 @@
 """The user, anime and score triples inside the wide export, and the feed that changes them."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,6 +66,21 @@ def deciding_updates(updates: DataFrame) -> DataFrame:
     )
 
 
+def split_feed(updates: DataFrame, span: timedelta) -> tuple[DataFrame, DataFrame]:
+    """The updates made at least `span` before the latest one, and those made since."""
+    updates, made = updates.where(has_ids()), F.unix_micros("updated_at")
+    age = F.lit(updates.agg(F.max(made)).first()[0]) - made
+    is_recent = F.coalesce(age < span // timedelta.resolution, F.lit(False))
+    return updates.where(~is_recent), updates.where(is_recent)
+
+
+def updated_rows(rows: DataFrame, updates: DataFrame) -> DataFrame:
+    """`rated_rows` in which each updated pair has just its deciding score, if it has one."""
+    deciding = deciding_updates(updates)
+    untouched = rows.join(deciding, list(PAIR), "left_anti")
+    return untouched.unionByName(rated_rows(deciding.where(~F.col("removed"))))
+
+
 def initial_lists(ratings: DataFrame) -> DataFrame:
     """The export's pairs in the form that `apply_updates` maintains."""
     return listed_pairs(ratings).withColumns(

@@ -25,14 +25,8 @@ def anime_statistics(listed_pairs: DataFrame) -> DataFrame:
     return rank_falling(by_score, "n_listed", "popularity_rank")
 
 
-def genre_charts(
-    pairs: DataFrame,
-    catalog: DataFrame,
-    k: int = 5,
-    damping: int = 10,
-    blocked: Sequence[str] = BLOCKED_GENRES,
-) -> DataFrame:
-    """Each genre's `k` best anime, as if each had `damping` more ratings at the overall mean."""
+def damped_scores(pairs: DataFrame, damping: int = 10) -> DataFrame:
+    """Each anime's mean score, as if it had `damping` more ratings at the overall mean."""
     totals = materialize(
         pairs.groupBy("anime_id").agg(
             F.count("*").alias("n_rated"), F.sum("my_score").alias("total")
@@ -40,8 +34,19 @@ def genre_charts(
     )
     overall_mean = totals.agg(F.sum("total") / F.sum("n_rated")).scalar()
     damped = (F.col("total") + damping * overall_mean) / (F.col("n_rated") + damping)
+    return totals.select("anime_id", "n_rated", damped.alias("damped_score"))
+
+
+def genre_charts(
+    pairs: DataFrame,
+    catalog: DataFrame,
+    k: int = 5,
+    damping: int = 10,
+    blocked: Sequence[str] = BLOCKED_GENRES,
+) -> DataFrame:
+    """Each genre's `k` best anime by their `damped_scores`."""
     entries = (
-        totals.withColumn("damped_score", damped)
+        damped_scores(pairs, damping)
         .join(catalog.where(~is_blocked(F.col("genre"), blocked)), "anime_id")
         .withColumn("genre", F.explode(genre_names("genre")))
     )

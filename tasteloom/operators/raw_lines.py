@@ -6,7 +6,7 @@ A line is a header, a sound record of the nine rating columns, or rejected.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tasteloom.functions.csv_fields import has_fields, is_well_quoted, split_fields, unquote
+from tasteloom.functions.csv_fields import fault_of, has_fields, split_fields, unquote
 from tasteloom.functions.numbers import TYPE_LADDER, is_missing_number, narrowest_type, parse_number
 from tasteloom.operators.cleaning import fill_numeric
 from tasteloom.operators.interactions import is_rated
@@ -55,20 +55,8 @@ def typed_records(lines: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither header nor record, each with the first reason that applies."""
-    line, n_fields = F.col("line"), F.col("n_fields")
-    reason = (
-        F.when(line == "", "empty")
-        .when(n_fields.isNull(), "bad_quotes")
-        .when(n_fields < len(RATINGS), "too_few_fields")
-        .otherwise("too_many_fields")
-    )
-    return (
-        lines.where(~_is_header() & ~_is_record())
-        .withColumn(
-            "n_fields", F.when((line != "") & is_well_quoted(line), F.size(split_fields(line)))
-        )
-        .select(*POSITION, reason.alias("reason"), "n_fields", "line")
-    )
+    rejected = lines.where(~_is_header() & ~_is_record())
+    return rejected.select(*POSITION, *fault_of(F.col("line"), len(RATINGS)), "line")
 
 
 def filled_features(lines: DataFrame) -> DataFrame:

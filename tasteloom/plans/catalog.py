@@ -30,17 +30,17 @@ def anime_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     return stated_genres(build_catalog(load(spark, data_dir, "ratings")))
 
 
-def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_vocabulary(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """The genres and titles of the search boxes, as read back from their JSON document."""
     genres, titles = table_path(data_dir, "genre_list"), table_path(data_dir, "title_list")
-    return publish_vocabulary(spark, genres, titles, work_folder(spark, "vocabulary"))
+    return publish_vocabulary(spark, genres, titles, folder or work_folder(spark, "vocabulary"))
 
 
-def refresh_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_vocabulary(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """The genres and titles found in the ratings, marking those that the search lists lack."""
     listed = vocabulary(load(spark, data_dir, "genre_list"), load(spark, data_dir, "title_list"))
     observed = observed_vocabulary(load(spark, data_dir, "ratings"), listed)
-    return replace_table(observed, work_folder(spark, "vocabulary"))
+    return replace_table(observed, folder or work_folder(spark, "vocabulary"))
 
 
 def suggest_titles(spark: SparkSession, data_dir: str) -> DataFrame:

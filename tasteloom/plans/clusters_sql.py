@@ -1,6 +1,7 @@
 """The results of `clusters`, stated in DuckDB's SQL."""
 
-from tasteloom.plans.shared_sql import FEATURES, FILLED, MEMBERS, or_zero, union_all
+from tasteloom.plans.shared_sql import FILLED, MEMBERS, or_zero, union_all
+from tasteloom.schemas import FEATURES
 
 _MEANS = ", ".join(f"avg({name}) AS mean_{name}" for name in FEATURES)
 

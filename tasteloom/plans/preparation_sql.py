@@ -1,6 +1,7 @@
 """The results of `preparation`, stated in DuckDB's SQL."""
 
-from tasteloom.plans.shared_sql import DECIDING, FEATURES, FILLED, RATED, union_all
+from tasteloom.plans.shared_sql import DECIDING, FILLED, RATED, union_all
+from tasteloom.schemas import FEATURES
 
 _NUMBERS = ("user_id", "anime_id", *FEATURES)
 _CLEANED = f"{FILLED}, cleaned AS (SELECT * REPLACE (score::FLOAT AS score) FROM filled)"

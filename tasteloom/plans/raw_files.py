@@ -12,15 +12,15 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(load(spark, data_dir, "rating_lines"))
 
 
-def load_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_rating_files(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """The sound lines as a typed table; the others go to a quarantine."""
-    out = work_folder(spark, "load")
+    out = folder or work_folder(spark, "load")
     return load_lines(_lines(spark, data_dir), f"{out}/ratings", f"{out}/quarantine")
 
 
-def rejected_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_rating_lines(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """The quarantine: every line that cannot be loaded, with its reason."""
-    return quarantine_lines(_lines(spark, data_dir), work_folder(spark, "quarantine"))
+    return quarantine_lines(_lines(spark, data_dir), folder or work_folder(spark, "quarantine"))
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def fill_missing_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled_features(_lines(spark, data_dir))
 
 
-def extract_unique_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_unique_texts(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """The distinct titles and genre strings of the files; also writes them as two CSV lists."""
-    out = work_folder(spark, "texts")
+    out = folder or work_folder(spark, "texts")
     return publish_texts(_lines(spark, data_dir), f"{out}/titles.csv", f"{out}/genres.csv")

@@ -1,7 +1,7 @@
 """The results of `raw_files`, stated in DuckDB's SQL."""
 
-from tasteloom.plans.shared_sql import FEATURES, union_all
-from tasteloom.schemas import RATINGS
+from tasteloom.plans.shared_sql import union_all
+from tasteloom.schemas import FEATURES, RATINGS
 
 _FIELD = '("(?:[^"]|"")*"|[^",]*)'
 _RECORD = "^" + ",".join([_FIELD] * 9) + "$"

@@ -6,8 +6,10 @@ from tasteloom.jobs.merge import replace_lists
 from tasteloom.jobs.recommend import publish_request_lists
 from tasteloom.operators.catalog import build_catalog
 from tasteloom.operators.cluster_labels import with_clusters
+from tasteloom.operators.fallback import lists_with_fallback
 from tasteloom.operators.interactions import rated_pairs
 from tasteloom.operators.matching import title_corrections
+from tasteloom.operators.popularity import damped_scores
 from tasteloom.operators.requests import (
     filter_funnel,
     rank_candidates,
@@ -25,11 +27,11 @@ def _requests_and_catalog(spark: SparkSession, data_dir: str) -> tuple[DataFrame
     return load(spark, data_dir, "rec_requests"), build_catalog(load(spark, data_dir, "ratings"))
 
 
-def request_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_recommendations(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """A list for each request from its liked titles, with preferred genres first."""
     requests, catalog = _requests_and_catalog(spark, data_dir)
     details = with_clusters(catalog, load(spark, data_dir, "stored_clusters"))
-    out = work_folder(spark, "requests")
+    out = folder or work_folder(spark, "requests")
     return publish_request_lists(
         load(spark, data_dir, "ratings"), details, requests, f"{out}/lists", f"{out}/unmatched"
     )
@@ -64,6 +66,14 @@ def rerank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_candidates(load(spark, data_dir, "scored_candidates"), requests, details)
 
 
+def serve_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five anime for every request: its scored candidates first, then the best of the charts."""
+    requests, catalog = _requests_and_catalog(spark, data_dir)
+    scores = damped_scores(rated_pairs(load(spark, data_dir, "ratings")))
+    candidates = load(spark, data_dir, "scored_candidates")
+    return lists_with_fallback(candidates, requests, catalog, scores)
+
+
 def candidate_filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each request's candidates each filter removes."""
     return filter_funnel(
@@ -71,13 +81,13 @@ def candidate_filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def upsert_saved_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_saved_recommendations(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """The stored lists, after each request with new candidates has had its list replaced."""
     pooled = load(spark, data_dir, "scored_candidates").select("request_id").distinct()
     answered = pooled.join(load(spark, data_dir, "rec_requests"), "request_id", "left_semi")
     saved = load(spark, data_dir, "saved_recommendations")
     return replace_lists(
-        saved, rerank_candidates(spark, data_dir), answered, work_folder(spark, "saved")
+        saved, rerank_candidates(spark, data_dir), answered, folder or work_folder(spark, "saved")
     )
 
 

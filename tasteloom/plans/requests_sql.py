@@ -42,6 +42,32 @@ SELECT request_id,
 FROM judged LEFT JOIN labels USING (anime_id) WHERE fate = 'kept' QUALIFY rec_rank <= 50
 """
 
+LISTS_WITH_FALLBACK = f"""
+WITH {CATALOG}, {PAIRS}, chart AS (
+    SELECT anime_id,
+           round((sum(my_score) + 10 * (SELECT avg(my_score) FROM pairs)) / (count(*) + 10), 9)
+               AS rating
+    FROM pairs GROUP BY anime_id
+), offers AS (
+    SELECT request_id, anime_id, rating::DOUBLE AS rating, 'model' AS origin FROM scored_candidates
+    UNION ALL
+    SELECT request_id, anime_id, rating, 'chart'
+    FROM (FROM rec_requests, chart) ANTI JOIN scored_candidates USING (request_id, anime_id)
+), eligible AS (
+    SELECT *, coalesce(len(list_filter(genres, lambda term: contains(genre, term))) > 0, false)::INT
+               AS genre_match
+    FROM offers JOIN rec_requests USING (request_id) JOIN catalog USING (anime_id)
+    WHERE title IS NOT NULL AND NOT contains(genre, 'Hentai')
+      AND NOT coalesce(list_contains(anime, title), false)
+)
+SELECT request_id,
+       (row_number() OVER (
+           PARTITION BY request_id ORDER BY origin DESC, genre_match DESC, rating DESC, anime_id
+       ))::INT AS place,
+       anime_id, origin, genre_match, title, genre
+FROM eligible QUALIFY place <= 5
+"""
+
 FILTER_FUNNEL = f"""
 WITH {_JUDGED}
 SELECT request_id, count(fate) AS n_candidates,

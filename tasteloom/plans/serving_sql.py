@@ -16,6 +16,11 @@ FROM (SELECT * FROM saved_recommendations
 QUALIFY place <= 5
 """
 
+SERVED_IN_BOTH_MODES = f"""
+SELECT request_id, 'normal' AS mode, * EXCLUDE request_id FROM ({TOP_FIVE})
+UNION ALL SELECT request_id, 'personalize', * EXCLUDE request_id FROM ({SAME_CLUSTER_FIVE})
+"""
+
 FIVE_PER_CLUSTER = """
 SELECT request_id,
        (row_number() OVER (PARTITION BY request_id, cluster ORDER BY rec_rank))::INT AS place,
@@ -30,14 +35,16 @@ _SERVED = f"""served AS (
 
 ANSWERED_CALLS = """
 WITH bodies AS (
-    SELECT DISTINCT call_id, request_id, if(json_valid(body), body, 'null')::JSON AS body
+    SELECT DISTINCT call_id, request_id, if(json_valid(body), body, 'true')::JSON AS body
     FROM serve_calls
 ), calls AS (
     SELECT call_id, request_id,
            if(json_exists(body, '$.mode'), body ->> '$.mode', 'normal') AS mode,
            if(json_type(body, '$.cluster') IN ('BIGINT', 'UBIGINT', 'DOUBLE'),
               try_cast(body ->> '$.cluster' AS DOUBLE), NULL) AS wanted,
-           CASE WHEN json_type(body) <> 'OBJECT' THEN 'bad_body'
+           CASE WHEN json(body)::VARCHAR IN ('null', 'false', '""', '[]')
+                     OR try_cast(json(body)::VARCHAR AS DOUBLE) = 0 THEN 'ok'
+                WHEN json_type(body) <> 'OBJECT' THEN 'bad_body'
                 WHEN mode IS NULL OR mode NOT IN ('normal', 'personalize') THEN 'unknown_mode'
                 WHEN mode = 'personalize' AND (body ->> '$.cluster') IS NULL THEN 'cluster_required'
                 ELSE 'ok' END AS status

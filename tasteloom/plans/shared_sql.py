@@ -1,7 +1,6 @@
 """Fragments of DuckDB SQL that several of the `_sql` modules build on."""
 
 SPACE = r"[\pZ\t-\r\x{85}]"
-FEATURES = ("my_score", "score", "scored_by", "rank", "popularity")
 
 
 def trimmed(text: str) -> str:

@@ -82,7 +82,7 @@ def stream_typing_sessions(spark: SparkSession, data_dir: str, folder: str = "")
 
 
 def stream_model_refresh(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
-    """Every user's top five, renewed for those whose scores changed after the training."""
+    """Every user's top five, by factors that have followed the score changes since the training."""
     job = ModelRefresher(
         spark, folder or work_folder(spark, "model"), load(spark, data_dir, "ratings")
     )

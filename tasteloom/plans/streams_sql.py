@@ -2,7 +2,8 @@
 
 from tasteloom.plans.raw_files_sql import TYPED_RECORDS
 from tasteloom.plans.requests_sql import RANKED_CANDIDATES
-from tasteloom.plans.shared_sql import DECIDING, FEATURES, FILLED
+from tasteloom.plans.shared_sql import DECIDING, FILLED
+from tasteloom.schemas import FEATURES
 
 FILE_TALLIES = f"""
 SELECT file_name, count(*) FILTER (starts_with(line, 'user_id,')) AS n_headers,

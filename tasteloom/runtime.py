@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 from urllib.parse import urlparse
 
@@ -14,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType, StringType
 
+from tasteloom.sources.folders import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_SETTING = "spark.tasteloom.broadcastBytes"
 BLOCK_SETTING = "spark.tasteloom.blockRows"
@@ -22,6 +25,9 @@ DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 DEFAULT_BLOCK_ROWS = 500_000
 WORD_BYTES = 8
 
+# The folders that `work_folder` has named inside the current `passing_intermediates` block.
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediates, which outlives any executor.
@@ -43,13 +49,29 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path inside the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    if (made := _passing.get()) is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def passing_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediates that a `with` block itself made, once it ends."""
+    made: list[str] = []
+    outer = _passing.set(made)
+    try:
+        yield
+    finally:
+        _passing.reset(outer)
+        for file_system, folder in (locate(spark, path) for path in made):
+            file_system.delete(folder, True)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once and cut its lineage with a reliable checkpoint."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    return frame.checkpoint() if _passing.get() is None else stash(frame)
 
 
 def stash(frame: DataFrame) -> DataFrame:
@@ -107,16 +129,18 @@ def measure_bytes(frame: DataFrame) -> int:
     return frame.agg(F.sum(row_bytes)).first()[0] or 0
 
 
+def join_hint(stored: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """What marks tables as large as `stored` for broadcast, if its measured size allows."""
+    fits = measure_bytes(stored) <= broadcast_limit(stored.sparkSession)
+    return F.broadcast if fits else lambda frame: frame
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a join's side for broadcast only if its measured size allows.
 
     Beyond the limit the join shuffles, and adaptive execution splits its hot keys.
     """
-    return (
-        F.broadcast(stored)
-        if measure_bytes(stored) <= broadcast_limit(stored.sparkSession)
-        else stored
-    )
+    return join_hint(stored)(stored)
 
 
 def lookup_table(frame: DataFrame) -> DataFrame:
@@ -133,5 +157,6 @@ def spread(scan: DataFrame) -> DataFrame:
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = map(inheritable_thread_target(spark), actions)
+        futures = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in futures]

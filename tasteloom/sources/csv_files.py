@@ -2,13 +2,14 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tasteloom.functions.csv_fields import fault_of, has_fields, split_fields, unquote
 from tasteloom.runtime import lookup_table, stash
 from tasteloom.schemas import conform
-from tasteloom.sources.folders import check_replaceable
+from tasteloom.sources.folders import OUTPUT_MARKER, is_file, locate, replacing
 
 # Inner quotes are doubled, backslashes are ordinary and white space is data.
 DIALECT = {
@@ -22,24 +23,23 @@ DIALECT = {
 # Text may hold line breaks, so a file cannot be split for reading. This bounds a reader's share.
 ROWS_PER_FILE = 2_000_000
 
+REJECTED = "file_name string, line_no bigint, reason string, n_fields int, line string"
+
 
 def write_csv(frame: DataFrame, path: str, single_file: bool = False) -> None:
     """Replace a folder of CSV files. Null is an empty field, and empty text is `""`.
 
     `single_file` sends all rows through one writer, so ask for it only with small results.
     """
-    check_replaceable(frame.sparkSession, path)
-    if single_file:
-        writer = frame.repartition(1).write
-    else:
-        writer = frame.write.option("maxRecordsPerFile", ROWS_PER_FILE)
-    writer.options(**DIALECT).mode("overwrite").csv(path)
+    with replacing(frame.repartition(1) if single_file else frame, path) as writer:
+        writer.options(**DIALECT, maxRecordsPerFile=0 if single_file else ROWS_PER_FILE).csv(path)
 
 
-def _reader(spark: SparkSession, line_breaks: bool = True) -> DataFrameReader:
+def _reader(spark: SparkSession) -> DataFrameReader:
     # Spark reads `""` as null unless some other text is declared to mean null. Bare empty fields
     # are null regardless, so declare a text that no file holds.
-    return spark.read.options(**DIALECT, multiLine=line_breaks, nullValue=uuid.uuid4().hex)
+    reader = spark.read.options(**DIALECT, nullValue=uuid.uuid4().hex)
+    return reader.options(multiLine=True, mode="FAILFAST", unescapedQuoteHandling="RAISE_ERROR")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -52,30 +52,71 @@ def read_csv_columns(spark: SparkSession, path: str, columns: StructType) -> Dat
     return conform(_reader(spark).csv(path), columns).select(columns.names)
 
 
-def infer_csv(spark: SparkSession, path: str, needs: StructType) -> DataFrame:
-    """Read all columns of files from elsewhere, inferring the types of any beyond `needs`.
+def read_export(
+    spark: SparkSession, path: str, line_breaks: bool = False, header_start: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Any CSV file or folder with headers, as a column of text per name, and its unsound lines.
+
+    Every line is a record, so files are read in parallel splits and a broken line costs no other.
+    Those lines are returned with their file_name, line_no and reason. All files must begin with the
+    same header, which may recur; or else `header_start` says how every header begins.
 
-    Such a file may be huge, so it is read in parallel splits unless a field spans lines.
+    Fields may span lines only if the caller says so with `line_breaks`, or if `write_csv` made the
+    folder. A lost quote then blurs where records end, so any fault fails the read.
     """
-    leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
-    line_breaks = not spark.read.text(path).where(leaves_quote_open).isEmpty()
-    schema = _reader(spark, line_breaks).csv(path).schema
-    if set(schema.names) - set(needs.names):
-        inferred = _reader(spark, line_breaks).csv(path, inferSchema=True).schema
-        schema = StructType([f if f.name in needs.names else inferred[f.name] for f in schema])
-    return conform(_reader(spark, line_breaks).csv(path, schema, enforceSchema=False), needs)
+    if line_breaks or is_file(spark, f"{path}/{OUTPUT_MARKER}"):
+        _refuse_open_quotes(spark, path)
+        return _reader(spark).csv(path, enforceSchema=False), spark.createDataFrame([], REJECTED)
+    lines, line = read_lines(spark, path), F.col("line")
+    header, names = _header_of(lines, header_start)
+    is_header = line.startswith(header_start) if header_start else (F.col("line_no") == 1)
+    lines, is_sound = lines.where(~is_header & (line != header)), has_fields(line, len(names))
+
+    def text(field: Column) -> Column:
+        return F.when(field == '""', "").otherwise(unquote(field))
+
+    records = lines.where(is_sound).select(split_fields(line).alias("fields"))
+    return (
+        records.select([text(F.col("fields")[n]).alias(name) for n, name in enumerate(names)]),
+        lines.where(~is_sound).select("file_name", "line_no", *fault_of(line, len(names)), "line"),
+    )
+
+
+def _header_of(lines: DataFrame, header_start: str | None) -> tuple[str, list[str]]:
+    """The most frequent header line, and the names in it."""
+    line = F.col("line")
+    headers = lines.where(line.startswith(header_start) if header_start else F.col("line_no") == 1)
+    names = F.transform(split_fields(line), unquote).alias("names")
+    forms = headers.groupBy(names).agg(F.min(line).alias("line"), F.count("*").alias("n"))
+    commonest = forms.orderBy(F.desc("n"), "line").take(2)
+    if len(commonest) > 1 and not header_start:
+        raise ValueError(f"the files have different headers: {[row.line for row in commonest]}")
+    if not commonest:
+        return "", []
+    return commonest[0].line, [name or f"_c{n}" for n, name in enumerate(commonest[0].names)]
+
+
+def _refuse_open_quotes(spark: SparkSession, path: str) -> None:
+    """Spark would take all that follows an open quote in a last field for that field's text."""
+    n_quotes = F.sum(F.regexp_count("value", F.lit('"'))).alias("n_quotes")
+    files = spark.read.text(path).groupBy("_metadata.file_path").agg(n_quotes)
+    if broken := files.where("n_quotes % 2 = 1").first():
+        raise ValueError(f"{broken.file_path} leaves a quote open")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a text file or folder as `(file_name, line_no, line)`, numbered from 1.
 
     A large file is read in parallel splits. Only each split's line count is shuffled, to learn
-    how many lines precede it.
+    how many lines precede it. A file in a subfolder is named by its path below the folder.
     """
+    file_system, location = locate(spark, path)
+    depth = file_system.makeQualified(location).depth() - is_file(spark, path)
+    below = F.regexp_replace("file_path", f"^[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/", "")
+    file_name = F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
     lines = stash(
-        spark.read.text(path).select(
+        spark.read.text(path, recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("line"),
@@ -86,6 +127,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         lines.groupBy("file_path", "split")
         .agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
         .select("file_path", "split", (lines_through - F.col("last_serial")).alias("shift"))
+        .withColumn("file_name", file_name)
     )
     return lines.join(lookup_table(shifts), ["file_path", "split"]).select(
         "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line"

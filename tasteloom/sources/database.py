@@ -3,29 +3,50 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tasteloom.functions.buckets import hash_bucket
 from tasteloom.runtime import stash
 
+DATABASE_SETTING = "spark.tasteloom.databaseUrl"
+EMBEDDED_DATABASE = "jdbc:derby:memory:tasteloom;create=true"
+
 # The most connections that one read or write opens.
 CONNECTIONS = 8
 ROWS_PER_TRIP = 10_000
 WRITE_ATTEMPTS = 3
 
+# A column that spreads a table's rows evenly over its readers, however skewed the keys are.
+READ_BUCKET, N_READ_BUCKETS = "read_bucket", 1024
+
+
+def database_url(spark: SparkSession, url: str | None = None) -> str:
+    """`url`, or else the database in `spark.tasteloom.databaseUrl`.
+
+    With neither, a local session uses an embedded one, which no other process can see.
+    """
+    url = url or spark.conf.get(DATABASE_SETTING, EMBEDDED_DATABASE)
+    if url == EMBEDDED_DATABASE and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"name a database that the executors can reach in {DATABASE_SETTING}")
+    return url
+
 
 def write_jdbc(
     frame: DataFrame, url: str, table: str, connections: int = CONNECTIONS, **options: str
 ) -> None:
-    """Replace a table. Use one connection for a database that allows only one writer.
+    """Replace a table, adding `READ_BUCKET`. Use one connection where only one writer is allowed.
 
-    Each task commits its own rows. One that is lost just after its commit is run again and doubles
-    them, so the table is counted afterwards and, if need be, written anew.
+    `options` go to Spark's JDBC source, such as `driver`, `user` and `password`. Each task commits
+    its own rows. One that is lost just after its commit is run again and doubles them, so the table
+    is counted afterwards and, if need be, written anew.
     """
-    rows = stash(frame)
+    bucket = hash_bucket([F.monotonically_increasing_id()], N_READ_BUCKETS)
+    rows = stash(frame.withColumn(READ_BUCKET, bucket))
     n_rows = rows.count()
-    writer = rows.write.options(numPartitions=connections, batchsize=ROWS_PER_TRIP, **options)
-    counter = frame.sparkSession.read.options(**options)
+    # Several writers only get in each other's way in the embedded database.
+    n_writers = 1 if url == EMBEDDED_DATABASE else connections
+    writer = rows.write.options(numPartitions=n_writers, batchsize=ROWS_PER_TRIP).options(**options)
     for _ in range(WRITE_ATTEMPTS):
         writer.jdbc(url, table, mode="overwrite")
-        if counter.jdbc(url, f"(SELECT COUNT(*) AS n FROM {table}) counted").first()[0] == n_rows:
+        if _ask(frame.sparkSession, url, table, ["COUNT(*)"], options) == (n_rows,):
             return
     raise RuntimeError(f"{table} does not hold the {n_rows} rows that were written to it")
 
@@ -38,15 +59,36 @@ def read_jdbc(
     connections: int = CONNECTIONS,
     **options: str,
 ) -> DataFrame:
-    """Read a table, in parallel ranges of the integer column `split_by` if one is named.
+    """Read a table in parallel ranges of its `READ_BUCKET`, or else of the integer `split_by`.
 
-    Later projections and filters are pushed to the database.
+    The database works out the bounds, and later projections and filters are pushed to it.
     """
-    reader = spark.read.options(fetchsize=ROWS_PER_TRIP, **options)
+    reader = spark.read.options(fetchsize=ROWS_PER_TRIP).options(**options)
     whole = reader.jdbc(url, table)
-    if split_by is None:
-        return whole
-    lowest, highest = whole.agg(F.min(split_by), F.max(split_by)).first()
-    if lowest is None:
-        return whole
-    return reader.jdbc(url, table, split_by, lowest, highest, connections)
+    split_by = READ_BUCKET if READ_BUCKET in whole.columns else split_by
+    if split_by in whole.columns:
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+        quoted = dialect.quoteIdentifier(split_by)
+        lowest, highest = _ask(spark, url, table, [f"MIN({quoted})", f"MAX({quoted})"], options)
+        if lowest is not None:
+            whole = reader.jdbc(url, table, split_by, lowest, highest, int(connections))
+    return whole.drop(READ_BUCKET)
+
+
+def has_table(spark: SparkSession, url: str, table: str, **options: str) -> bool:
+    """Whether the table exists, as Spark finds out before it writes one."""
+    jdbc = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+    settings = jdbc.JdbcOptionsInWrite(url, table, spark._jvm.PythonUtils.toScalaMap(options))
+    dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+    connection = dialect.createConnectionFactory(settings).apply(-1)
+    try:
+        return jdbc.JdbcUtils.tableExists(connection, settings)
+    finally:
+        connection.close()
+
+
+def _ask(spark: SparkSession, url: str, table: str, aggregates: list[str], options: dict) -> tuple:
+    """Have the database itself compute some aggregates of a table."""
+    named = ", ".join(f"{aggregate} AS a{index}" for index, aggregate in enumerate(aggregates))
+    answer = spark.read.options(**options).jdbc(url, f"(SELECT {named} FROM {table}) answer")
+    return tuple(answer.first())

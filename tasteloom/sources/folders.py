@@ -1,34 +1,70 @@
 """Small files and listings, on whichever file system Spark is configured to reach."""
 
-from pyspark.sql import SparkSession
+import json
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from itertools import combinations, product
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+# Lies in every folder that a job has published, and names the columns that it wrote there.
+OUTPUT_MARKER = "_PUBLISHED"
+
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for `path`."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether `path` is a single file rather than a folder."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isFile(location)
 
 
-def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
-    """The sorted names of the folders directly under `parent` that contain `file_name`."""
-    file_system, pattern = _locate(spark, f"{parent}/*/{file_name}")
-    matches = file_system.globStatus(pattern) or []
-    return sorted(match.getPath().getParent().getName() for match in matches)
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what lies directly in a folder, if it exists."""
+    file_system, location = locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
+def keep_apart(spark: SparkSession, inputs: Sequence[str], outputs: Sequence[str]) -> None:
+    """Refuse an output location that is, holds or lies within an input or another output."""
+
+    def spelled_out(location: str) -> str:
+        if location.startswith("jdbc:"):
+            url, _, table = location.rpartition("#")
+            return f"{url}#{table.partition('?')[0].lower()}/"
+        file_system, path = locate(spark, location.partition("?")[0])
+        return file_system.makeQualified(path).toString() + "/"
+
+    inputs, outputs = list(map(spelled_out, inputs)), list(map(spelled_out, outputs))
+    for output, other in [*product(outputs, inputs), *combinations(outputs, 2)]:
+        if output.startswith(other) or other.startswith(output):
+            raise ValueError(f"the output {output[:-1]} overlaps {other[:-1]}")
+
+
+@contextmanager
+def replacing(frame: DataFrame, path: str) -> Iterator[DataFrameWriter]:
+    """A writer that may overwrite `path`, which must hold no data or an output of the same columns.
+
+    A mistyped path can so wipe neither someone else's files nor the output of another job.
+    """
+    spark, columns = frame.sparkSession, json.dumps(frame.columns)
+    file_system, _ = locate(spark, path)
 
+    def count(pattern: str) -> int:
+        return len(file_system.globStatus(locate(spark, f"{path}/{pattern}")[1]) or [])
 
-def check_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse an output path that holds anything but an earlier output, lest a typo wipe it."""
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location):
-        _, output_files = _locate(spark, f"{path}/{{part-,.part-,_,._}}*")
-        if len(file_system.listStatus(location)) > len(file_system.globStatus(output_files) or []):
-            raise FileExistsError(f"{path} holds files that are no earlier output")
+    is_own = read_text(spark, f"{path}/{OUTPUT_MARKER}") == columns
+    if is_file(spark, path) or count("[^_.]*") > (count("part-*") if is_own else 0):
+        raise FileExistsError(f"{path} holds files that are no earlier output of this job")
+    yield frame.write.mode("overwrite")
+    write_text(spark, f"{path}/{OUTPUT_MARKER}", columns)
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
@@ -39,18 +75,22 @@ def fingerprint(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a marker or a short report."""
-    file_system, location = _locate(spark, path)
-    stream = file_system.create(location, True)
+    """Write a marker or a short report. A new one appears whole or not at all."""
+    file_system, location = locate(spark, path)
+    is_new = not file_system.exists(location)
+    target = location.suffix(f".{uuid.uuid4().hex}") if is_new else location
+    stream = file_system.create(target, True)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    if is_new and not file_system.rename(target, location):
+        raise FileExistsError(f"{path} was written by someone else meanwhile")
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a marker or a short report, or None if there is no such file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)

@@ -4,15 +4,26 @@ A location is one of
   `jdbc:<address>#<table>`  a database table,
   `<path>.csv`              a CSV file or folder with headers,
   any other path            a Parquet file or folder.
+
+Options follow as in a URL. A database takes those of Spark's JDBC source and `connections`, as in
+`...#lists?driver=org.sqlite.JDBC&connections=1`. A CSV input takes `line_breaks=true` if its fields
+may span lines, and `quarantine=<location>` for the lines that are no sound records.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from urllib.parse import parse_qsl
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tasteloom.operators.cleaning import infer_types
+from tasteloom.runtime import stash, work_folder
 from tasteloom.schemas import BIGINT, TABLES, conform
-from tasteloom.sources.csv_files import infer_csv, read_csv, write_csv
-from tasteloom.sources.database import read_jdbc, write_jdbc
-from tasteloom.sources.folders import check_replaceable, is_file
+from tasteloom.sources.csv_files import read_csv, read_export, write_csv
+from tasteloom.sources.database import has_table, read_jdbc, write_jdbc
+from tasteloom.sources.folders import OUTPUT_MARKER, is_file, replacing
+
+log = logging.getLogger(__name__)
 
 
 def _is_database(location: str) -> bool:
@@ -20,24 +31,49 @@ def _is_database(location: str) -> bool:
 
 
 def _is_csv(location: str) -> bool:
-    return location.rstrip("/").endswith(".csv")
+    return without_options(location).rstrip("/").endswith(".csv")
+
 
+def without_options(location: str) -> str:
+    """The path of a file location."""
+    return location.partition("?")[0]
 
-def _url_and_table(location: str) -> tuple[str, str]:
+
+def _options(location: str) -> dict[str, str]:
+    return dict(parse_qsl(location.partition("?")[2]))
+
+
+def _database(location: str) -> dict[str, str]:
     url, _, table = location.rpartition("#")
     if not url or not table:
         raise ValueError("a database location has the form jdbc:<address>#<table>")
-    return url, table
+    return {"url": url, "table": without_options(table), **_options(table)}
+
+
+def _read_csv_table(
+    spark: SparkSession, path: str, line_breaks: str = "false", quarantine: str = ""
+) -> DataFrame:
+    texts, rejected = read_export(spark, path, line_breaks == "true")
+    if quarantine or not rejected.isEmpty():
+        quarantine = quarantine or work_folder(spark, "quarantine")
+        if n_rejected := replace_table(rejected, quarantine).count():
+            log.warning("%d lines of %s are no sound records, see %s", n_rejected, path, quarantine)
+    return texts
 
 
 def read_table(spark: SparkSession, location: str, needs: StructType | None = None) -> DataFrame:
-    """Read all columns of a table. Those in `needs` must exist and get their declared types."""
+    """Read all columns of a table. Those in `needs` must exist and get their declared types.
+
+    The types of a CSV table's other columns are inferred.
+    """
     needs = needs or StructType()
     if _is_database(location):
         first_id = next((field.name for field in needs if field.dataType == BIGINT), None)
-        return conform(read_jdbc(spark, *_url_and_table(location), split_by=first_id), needs)
+        return conform(read_jdbc(spark, split_by=first_id, **_database(location)), needs)
     if _is_csv(location):
-        return infer_csv(spark, location, needs)
+        texts = _read_csv_table(spark, without_options(location), **_options(location))
+        further = [name for name in texts.columns if name not in needs.names]
+        return infer_types(conform(texts, needs), further)
     return conform(spark.read.parquet(location), needs)
 
 
@@ -45,16 +81,33 @@ def replace_table(frame: DataFrame, location: str) -> DataFrame:
     """Replace the table at `location` and return it as stored, so that nothing is recomputed."""
     spark = frame.sparkSession
     if _is_database(location):
-        write_jdbc(frame, *_url_and_table(location))
+        write_jdbc(frame, **_database(location))
         return read_table(spark, location, frame.schema)
     if _is_csv(location):
         write_csv(frame, location)
         return read_csv(spark, location, frame.schema)
-    check_replaceable(spark, location)
-    frame.write.mode("overwrite").parquet(location)
+    with replacing(frame, location) as writer:
+        writer.parquet(location)
     return spark.read.schema(frame.schema).parquet(location)
 
 
+def replace_rows(frame: DataFrame, location: str, outdated: Column) -> DataFrame:
+    """Put `frame` in the place of the `outdated` rows of a table, which may be new."""
+    spark, frame = frame.sparkSession, stash(frame)
+    if _exists(spark, location):
+        others = stash(read_table(spark, location, frame.schema).where(~outdated))
+        replace_table(frame.unionByName(others), location)
+    else:
+        replace_table(frame, location)
+    return frame
+
+
+def _exists(spark: SparkSession, location: str) -> bool:
+    if _is_database(location):
+        return has_table(spark, **_database(location))
+    return is_file(spark, f"{location}/{OUTPUT_MARKER}")
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where one of the site's tables lies in a data folder."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"

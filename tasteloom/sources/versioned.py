@@ -1,31 +1,44 @@
 """Parquet tables that jobs update in numbered, all-or-nothing steps."""
 
+import json
+import math
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from tasteloom.runtime import lookup_table
-from tasteloom.sources.folders import folders_holding, write_text
-
-COMMIT_MARKER = "_COMMITTED"
-WHOLE, CHANGES = "whole", "changes"
+from tasteloom.functions.buckets import hash_bucket
+from tasteloom.runtime import block_rows, cached, lookup_table
+from tasteloom.sources.folders import is_file, names_in, read_text, write_text
 
 # Marks a change that only takes away the earlier rows of its key.
 CLEARED = StructField("_cleared", BooleanType())
+BUCKET = "bucket"
+
+# The table is written anew once its changes have grown to this share of it.
+REWRITE_SHARE = 0.25
+
+
+class Layer(NamedTuple):
+    """A folder of rows, in subfolders by a hash of the first key if there are many."""
+
+    name: str
+    n_rows: int
+    n_buckets: int
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table stored as one folder per version, holding either all rows or only the changes.
+    """A table stored as one layer of all rows, and later layers of changes.
 
-    A folder counts once its marker exists, so readers never see half of a version. Writing a
+    A version is a small file that lists its layers, so readers never see half of one. Writing a
     version that exists has no effect, which lets a job or a streaming batch safely run again.
-    Nothing is overwritten or deleted; folders before the last whole version may be expired.
+    Nothing is overwritten or deleted; layers that no recent version lists may be expired.
     """
 
     spark: SparkSession
@@ -36,85 +49,120 @@ class VersionedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before the given version."""
-        return self._merge(self._live_folders(before), self._scan)
+        return self._merge(self._layers(before), self._scan)
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The stored rows that agree with a row of `wanted` in those key columns that it has.
+        """The stored rows that agree with a row of `wanted` in the first key and any other it has.
 
-        Other rows are dropped as they are scanned, before any versions are merged.
+        Only the buckets of those keys are read, and other rows are dropped before layers are
+        merged.
         """
-        folders = self._live_folders(before)
-        if not folders:
+        layers = self._layers(before)
+        if not layers:
             return self.read(before)
         keys = [name for name in self.keys if name in wanted.columns]
         chosen = lookup_table(wanted.select(keys).distinct())
-        return self._merge(folders, lambda *some: self._scan(*some).join(chosen, keys, "left_semi"))
+
+        @cache
+        def touched(n_buckets: int) -> list[int]:
+            return chosen.agg(F.collect_set(hash_bucket(self.keys[:1], n_buckets))).first()[0]
+
+        def scan(layer: Layer) -> DataFrame:
+            rows = self._scan(layer)
+            if layer.n_buckets > 1:
+                rows = rows.where(F.col(BUCKET).isin(touched(layer.n_buckets)))
+            return rows.join(chosen, keys, "left_semi")
+
+        return self._merge(layers, scan)
 
     def has_version(self, version: int) -> bool:
-        return any(_version(name) == version for name in self._folders())
+        return is_file(self.spark, self._listing(version))
+
+    def next_version(self) -> int:
+        return max(self._versions(), default=-1) + 1
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make `rows` the whole content of the table."""
-        self._commit(rows.select(self.schema.names), version, WHOLE)
+        self._commit([], rows.select(self.schema.names), version)
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Add rows to a table that has no keys."""
-        self._commit(rows.select(self.schema.names), version, CHANGES)
+        self.upsert(rows, version)
 
     def upsert(self, rows: DataFrame, version: int, clear: DataFrame | None = None) -> None:
         """Put `rows` in the place of all stored rows that have a key of `rows` or of `clear`.
 
-        Only the changes are written, until `compact_after` folders have piled up.
+        Only the changes are written. When `compact_after` layers have piled up, the changes are
+        merged into one layer, or into the table if they amount to `REWRITE_SHARE` of it.
         """
-        n_folders = len(self._live_folders(version))
+        layers = self._layers(version)
         changes = rows.select(*self.schema.names, F.lit(False).alias(CLEARED.name))
         if clear is not None:
             cleared = clear.select(*self.keys, F.lit(True).alias(CLEARED.name)).distinct()
             changes = changes.unionByName(cleared, allowMissingColumns=True)
-        if n_folders == 0:
-            self.replace(rows, version)
-        elif n_folders < self.compact_after:
-            self._commit(changes, version, CHANGES)
-        else:
-            self.replace(self._overlay(self.read(version), changes), version)
-
-    def _merge(self, folders: Sequence[str], scan: Callable[..., DataFrame]) -> DataFrame:
-        """Each key's rows from the latest of the folders that has the key."""
-        if not self.keys or len(folders) <= 1:
-            return scan(*folders).select(self.schema.names)
-        whole, *later = folders
-        versions = (scan(name).withColumn("_version", F.lit(_version(name))) for name in later)
-        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-        newest = reduce(DataFrame.union, versions).withColumn("_age", age).where("_age = 1")
-        return self._overlay(scan(whole), newest)
+        if not layers:
+            return self.replace(rows, version)
+        if len(layers) < self.compact_after:
+            return self._commit(layers, changes, version)
+        whole, *later = layers
+        changes = self._newest([*map(self._scan, later), changes])
+        if sum(layer.n_rows for layer in later) < REWRITE_SHARE * whole.n_rows:
+            return self._commit([whole], changes, version)
+        return self.replace(self._overlay(self._scan(whole), changes), version)
+
+    def _merge(self, layers: Sequence[Layer], scan: Callable[[Layer], DataFrame]) -> DataFrame:
+        if not layers:
+            nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema]
+            return self.spark.range(0).select(nulls)
+        whole, *later = map(scan, layers)
+        return (self._overlay(whole, self._newest(later)) if later else whole)[self.schema.names]
+
+    def _newest(self, changes: Sequence[DataFrame]) -> DataFrame:
+        """Each key's rows from the last of the changes that has the key."""
+        columns = [*self.schema.names, CLEARED.name]
+        aged = (rows.select(*columns, F.lit(-n).alias("_age")) for n, rows in enumerate(changes))
+        rows = reduce(DataFrame.union, aged)
+        if self.keys:
+            place = F.rank().over(Window.partitionBy(*self.keys).orderBy("_age"))
+            rows = rows.withColumn("_place", place).where("_place = 1")
+        return rows.select(columns)
 
     def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = stored.join(changes, list(self.keys), "left_anti").select(self.schema.names)
-        return untouched.union(changes.where(~F.col(CLEARED.name)).select(self.schema.names))
-
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        if not self.has_version(version):
-            folder = f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex}"
-            rows.write.parquet(folder)
-            write_text(self.spark, f"{folder}/{COMMIT_MARKER}", "")
-
-    def _folders(self) -> list[str]:
-        return folders_holding(self.spark, self.path, COMMIT_MARKER)
-
-    def _live_folders(self, before: int | None) -> list[str]:
-        """The last whole version and the changes since."""
-        names = [name for name in self._folders() if before is None or _version(name) < before]
-        start = max((index for index, name in enumerate(names) if WHOLE in name), default=0)
-        return names[start:]
-
-    def _scan(self, *folders: str) -> DataFrame:
-        schema = StructType([*self.schema, CLEARED])
-        if not folders:
-            return self.spark.range(0).select(
-                [F.lit(None).cast(f.dataType).alias(f.name) for f in schema]
-            )
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
-
-
-def _version(folder_name: str) -> int:
-    return int(folder_name.partition("-")[0])
+        untouched = stored.join(changes, list(self.keys), "left_anti") if self.keys else stored
+        given = changes.where(~F.col(CLEARED.name))
+        return untouched.select(self.schema.names).union(given.select(self.schema.names))
+
+    def _commit(self, below: Sequence[Layer], rows: DataFrame, version: int) -> None:
+        if self.has_version(version):
+            return
+        name = f"{version:012d}-{uuid.uuid4().hex}"
+        with cached(rows):
+            n_rows = rows.count()
+            n_buckets = math.ceil(n_rows / block_rows(self.spark)) if self.keys else 1
+            if n_buckets > 1:
+                dealt = rows.withColumn(BUCKET, hash_bucket(self.keys[:1], n_buckets))
+                writer = dealt.hint("rebalance", BUCKET).write.partitionBy(BUCKET)
+            else:
+                writer = rows.write
+            writer.parquet(f"{self.path}/{name}")
+        layers = [*below, Layer(name, n_rows, n_buckets)]
+        write_text(self.spark, self._listing(version), json.dumps(layers))
+
+    def _listing(self, version: int) -> str:
+        return f"{self.path}/versions/{version:012d}"
+
+    def _versions(self) -> list[int]:
+        return list(map(int, filter(str.isdigit, names_in(self.spark, f"{self.path}/versions"))))
+
+    def _layers(self, before: int | None) -> list[Layer]:
+        """The layers of the last version. A stream writes every version, so it never lists them."""
+        if before and self.has_version(before - 1):
+            last = before - 1
+        else:
+            last = max((v for v in self._versions() if before is None or v < before), default=-1)
+        listed = read_text(self.spark, self._listing(last)) or "[]"
+        return [Layer(*entry) for entry in json.loads(listed)]
+
+    def _scan(self, layer: Layer) -> DataFrame:
+        reader = self.spark.read.schema(StructType([*self.schema, CLEARED]))
+        return reader.parquet(f"{self.path}/{layer.name}")

@@ -1,40 +1,28 @@
 """The JSON document behind the search boxes: `{"genre": [...], "title": [...]}`.
 
-A document is a single record. Lists too long for one continue in further documents of the same
-form, whose extra member `skipped` says how many values came before.
+A page loads it whole, so it is always one record, which one task writes. A vocabulary too large for
+a page belongs in a table of `(kind, value, ordinal)` rows instead.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasteloom.schemas import INT, TEXTS, schema_of
-from tasteloom.sources.folders import check_replaceable
+from tasteloom.schemas import TEXTS, schema_of
+from tasteloom.sources.folders import replacing
 
 KINDS = ("genre", "title")
-DOCUMENT = schema_of(genre=TEXTS, title=TEXTS, skipped=INT)
-VALUES_PER_DOCUMENT = 1_000_000
+DOCUMENT = schema_of(genre=TEXTS, title=TEXTS)
 
 
-def write_vocabulary_json(
-    vocabulary: DataFrame, path: str, values_per_document: int = VALUES_PER_DOCUMENT
-) -> None:
+def write_vocabulary_json(vocabulary: DataFrame, path: str) -> None:
     """Replace the folder at `path` with the document for `(kind, value, ordinal)` rows."""
-    index = F.col("ordinal") - 1
-    entries = vocabulary.withColumn("skipped", index - index % values_per_document)
-    first_document = vocabulary.sparkSession.sql("SELECT 0 AS skipped")
     entry = F.struct("ordinal", "value")
     lists = [
         F.sort_array(F.collect_list(F.when(F.col("kind") == kind, entry)))["value"].alias(kind)
         for kind in KINDS
     ]
-    documents = (
-        entries.unionByName(first_document, allowMissingColumns=True)
-        .groupBy("skipped")
-        .agg(*lists)
-        .select(*KINDS, F.nullif("skipped", F.lit(0)).alias("skipped"))
-    )
-    check_replaceable(vocabulary.sparkSession, path)
-    documents.write.mode("overwrite").json(path, ignoreNullFields=True)
+    with replacing(vocabulary.agg(*lists), path) as writer:
+        writer.json(path)
 
 
 def read_vocabulary_json(spark: SparkSession, path: str, indented: bool = False) -> DataFrame:
@@ -43,8 +31,7 @@ def read_vocabulary_json(spark: SparkSession, path: str, indented: bool = False)
     Set `indented` for a document that some other tool spread over several lines.
     """
     documents = spark.read.json(path, schema=DOCUMENT, multiLine=indented, mode="FAILFAST")
-    values = documents.unpivot("skipped", list(KINDS), "kind", "values").select(
-        "kind", "skipped", F.posexplode("values").alias("index", "value")
+    values = documents.unpivot([], list(KINDS), "kind", "values").select(
+        "kind", F.posexplode("values").alias("index", "value")
     )
-    ordinal = F.coalesce("skipped", F.lit(0)) + F.col("index") + 1
-    return values.select("kind", "value", ordinal.alias("ordinal"))
+    return values.select("kind", "value", (F.col("index") + 1).alias("ordinal"))

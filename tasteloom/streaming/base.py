@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tasteloom.runtime import work_folder
+from tasteloom.runtime import passing_intermediates, work_folder
 from tasteloom.sources.versioned import VersionedTable
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -81,6 +81,7 @@ class StreamJob(ABC):
         # Spark commits its own state by computing the batch, so that has to happen exactly once,
         # even on a replay that finds every table written already. The copy is read in the job's
         # session, since the batch's own has adaptive execution turned off.
-        copy = work_folder(self.spark, "batch")
-        batch.write.parquet(copy)
-        self.store(self.spark.read.schema(batch.schema).parquet(copy), batch_id + 1)
+        with passing_intermediates(self.spark):
+            copy = work_folder(self.spark, "batch")
+            batch.write.parquet(copy)
+            self.store(self.spark.read.schema(batch.schema).parquet(copy), batch_id + 1)

@@ -11,6 +11,7 @@ from tasteloom.operators.profiling import feature_statistics
 from tasteloom.operators.raw_lines import POSITION, file_tallies, rejected_lines, typed_records
 from tasteloom.runtime import concurrently
 from tasteloom.schemas import FEATURES, RATING_LINES, RATINGS
+from tasteloom.sources.csv_files import REJECTED
 from tasteloom.streaming.base import StreamJob
 
 
@@ -24,10 +25,7 @@ class FileLoader(StreamJob):
         self.ratings = self.table(
             "ratings", StructType([*(RATING_LINES[name] for name in POSITION), *RATINGS])
         )
-        self.quarantine = self.table(
-            "quarantine",
-            "file_name string, line_no bigint, reason string, n_fields int, line string",
-        )
+        self.quarantine = self.table("quarantine", REJECTED)
         self.tallies = self.table(
             "tallies",
             "file_name string, n_headers bigint, n_loaded bigint, "

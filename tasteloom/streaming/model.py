@@ -20,7 +20,6 @@ from tasteloom.schemas import PAIR
 from tasteloom.streaming.base import StreamJob
 
 FACTORS = "n_ratings bigint, factors array<float>"
-LISTS = "user_id bigint, rec_rank int, anime_id bigint, rating float"
 
 
 class ModelRefresher(StreamJob):
@@ -29,8 +28,11 @@ class ModelRefresher(StreamJob):
     The model is trained once, on the export's highest score per pair. From then on each batch is
     one iteration of the training, confined to what changed. Its users are refitted from their
     whole lists. Their anime are refitted from stored sums over all raters, in which these users'
-    old terms make way for their new ones. Then the users get a new top five. Everyone else keeps
-    theirs until they change a score.
+    old terms make way for their new ones.
+
+    An anime that moves may enter or leave anyone's top five. Lists are therefore not stored but
+    derived from the current factors, so they are never stale and a batch costs only what it
+    changes.
     """
 
     def __init__(self, spark: SparkSession, folder: str, ratings: DataFrame):
@@ -39,8 +41,7 @@ class ModelRefresher(StreamJob):
         self.users = self.table("user_factors", f"user_id bigint, {FACTORS}", ["user_id"])
         self.anime = self.table("anime_factors", f"anime_id bigint, {FACTORS}", ["anime_id"])
         self.equations = self.table("anime_equations", VECTORS, ["anime_id"])
-        self.lists = self.table("lists", LISTS, ["user_id"])
-        if not self.lists.has_version(0):
+        if not self.anime.has_version(0):
             self._train(ratings)
 
     def changes(self, stream: DataFrame) -> DataFrame:
@@ -60,17 +61,17 @@ class ModelRefresher(StreamJob):
             partial(self.scores.upsert, given, version, clear=batch),
             partial(self.users.upsert, users, version, clear=batch),
             partial(self.equations.upsert, equations, version),
-            partial(self.anime.upsert, solve_anime(equations), version, clear=equations),
         )
-        lists = recommend(FactorModel(users, self.anime.read(before=version + 1)))
-        self.lists.upsert(lists, version, clear=batch)
+        self.anime.upsert(solve_anime(equations), version, clear=equations)
 
     def result(self) -> DataFrame:
-        return self.lists.read()
+        return recommend(self.model())
 
-    def model(self) -> FactorModel:
-        """The current factors."""
-        return FactorModel(self.users.read(), self.anime.read())
+    def model(self, users: DataFrame | None = None) -> FactorModel:
+        """The factors after the last complete batch, for all users or only the given `user_id`s."""
+        end = self.anime.next_version()
+        chosen = self.users.read(end) if users is None else self.users.lookup(users, end)
+        return FactorModel(chosen, self.anime.read(end))
 
     def _train(self, ratings: DataFrame) -> None:
         self.scores.replace(rated_pairs(ratings), 0)
@@ -79,10 +80,9 @@ class ModelRefresher(StreamJob):
         concurrently(
             self.spark,
             partial(self.users.replace, model.users, 0),
-            partial(self.anime.replace, model.anime, 0),
             partial(self.equations.replace, anime_equations(_terms(scores, model.users, +1)), 0),
         )
-        self.lists.replace(recommend(model), 0)
+        self.anime.replace(model.anime, 0)
 
 
 def _terms(scores: DataFrame, users: DataFrame, weight: int) -> DataFrame:

@@ -11,18 +11,25 @@ from tasteloom.operators.interactions import rated_rows
 from tasteloom.operators.recommending import fold_in_requests
 from tasteloom.operators.requests import rank_candidates
 from tasteloom.operators.serving import SERVED
-from tasteloom.runtime import materialize
+from tasteloom.runtime import materialize, work_folder
+from tasteloom.sources.versioned import VersionedTable
 from tasteloom.streaming.base import StreamJob
 
 
 class RequestServer(StreamJob):
-    """Answers each arriving request with the best of its scored candidates."""
+    """Answers each arriving request with the best of its scored candidates.
+
+    The candidates are laid out by request once per run, so a batch reads only its own buckets.
+    """
 
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str, candidates: DataFrame, catalog: DataFrame):
         super().__init__(spark, folder)
-        self.candidates, self.catalog = candidates, materialize(catalog)
+        self.catalog = materialize(catalog)
+        pools = work_folder(spark, "pools")
+        self.candidates = VersionedTable(spark, pools, candidates.schema, ["request_id"])
+        self.candidates.replace(candidates, 0)
         self.lists = self.table(
             "lists",
             "request_id bigint, place int, anime_id bigint, genre_match int, "
@@ -31,7 +38,7 @@ class RequestServer(StreamJob):
         )
 
     def store(self, batch: DataFrame, version: int) -> None:
-        ranked = rank_candidates(self.candidates, batch, self.catalog, SERVED)
+        ranked = rank_candidates(self.candidates.lookup(batch), batch, self.catalog, SERVED)
         self.lists.upsert(ranked.withColumnRenamed("rec_rank", "place"), version, clear=batch)
 
     def result(self) -> DataFrame:

@@ -147,7 +147,7 @@ BODIES = [
     "{'mode':'normal'}",
     '[{"mode":"normal"}]',
     '"normal"',
-    "null",
+    "null", " false\n", "0", "-0.0e5", '""', "[ ]", "true", "0.1", "00", '" "', "[[]]", "null x",
     '{"mode":"nor',
     "",
     None,

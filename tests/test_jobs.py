@@ -14,7 +14,7 @@ from tasteloom.jobs.merge import merge_updates, replace_lists
 from tasteloom.jobs.recommend import load_factors
 from tasteloom.operators.recommending import recommend
 from tasteloom.operators.serving import select_recommendations
-from tasteloom.plans import preparation_sql, raw_files_sql, serving_sql
+from tasteloom.plans import preparation_sql, raw_files_sql, serving, serving_sql
 from tasteloom.plans.shared_sql import LABELS
 from tasteloom.schemas import RATINGS
 from tasteloom.sources.tables import load, read_table, replace_table, table_path
@@ -177,18 +177,21 @@ def test_a_sampled_run_reads_from_and_publishes_to_a_database(spark, awkward_dir
     assert all(row[4:] == (*catalog[row[2]], labels.get(row[2])) for row in rows)
 
 
-def test_one_visitor_gets_a_list_that_can_be_served(awkward_dir, tmp_path):
-    run(
-        "visitor",
-        ratings=table_path(awkward_dir, "ratings"),
-        clusters=table_path(awkward_dir, "stored_clusters"),
-        table=tmp_path / "lists",
-        unmatched=tmp_path / "unmatched",
-        titles=["Alpha", "Beta", "No such title"],
-        genres=["Heist"],
-    )
+def test_visitors_keep_separate_lists_that_can_be_served(awkward_dir, tmp_path):
+    for request_id, titles in ((7, ["Alpha", "Beta", "No such title"]), (8, ["Beta"])):
+        run(
+            "visitor",
+            ratings=table_path(awkward_dir, "ratings"),
+            clusters=table_path(awkward_dir, "stored_clusters"),
+            table=tmp_path / "lists",
+            unmatched=tmp_path / "unmatched",
+            request_id=request_id,
+            titles=titles,
+            genres=["Heist"],
+        )
     run("serve", saved=tmp_path / "lists", responses=tmp_path / "responses")
-    ((_, n_records, response),) = rows_of(pq.read_table(tmp_path / "responses"))
+    (first, n_records, response), (second, *_) = rows_of(pq.read_table(tmp_path / "responses"))
+    assert (first, second) == (7, 8)
     served = json.loads(response)
     assert n_records == len(served) == 5 and list(served[0]) == ["genre", "title", "cluster"]
     assert "Heist" in served[0]["genre"] and not {"Alpha", "Beta"} & {
@@ -251,6 +254,44 @@ def test_a_feed_may_be_merged_in_pieces_and_again(spark, awkward_dir, tmp_path):
         assert_matches_sql(merged, preparation_sql.MERGED_LISTS, awkward_dir)
 
 
+def test_a_second_feed_is_applied_without_naming_a_version(spark, awkward_dir, tmp_path):
+    ratings, updates = (load(spark, awkward_dir, name) for name in ("ratings", "rating_updates"))
+    for half in (0, 1):
+        merged = merge_updates(ratings, updates.where(f"update_id % 2 = {half}"), str(tmp_path))
+    assert_matches_sql(merged, preparation_sql.MERGED_LISTS, awkward_dir)
+
+
+@pytest.mark.parametrize("output", ["in/ratings", "in/ratings/factors", "in", "in/../in/ratings/"])
+def test_an_input_is_refused_as_output(spark, awkward_dir, tmp_path, output):
+    ratings = replace_table(load(spark, awkward_dir, "ratings"), f"{tmp_path}/in/ratings")
+    with pytest.raises(ValueError, match="overlaps"):
+        run("factors", ratings=f"{tmp_path}/in/ratings", table=f"{tmp_path}/{output}")
+    assert ratings.count() > 0
+
+
+def test_any_csv_file_is_imported_with_its_types(tmp_path):
+    (tmp_path / "any.csv").write_text('a.b,big,x,word\n 1,3000000000,.5,""\n+2,,-Infinity,x\ncut\n')
+    run("import", source=tmp_path / "any.csv", table=tmp_path / "t", quarantine=tmp_path / "q")
+    table = pq.read_table(tmp_path / "t")
+    assert list(map(str, table.schema.types)) == ["int32", "int64", "double", "string"]
+    assert rows_of(table) == [(1, 3_000_000_000, 0.5, None), (2, None, -float("inf"), "x")]
+    assert rows_of(pq.read_table(tmp_path / "q")) == [("any.csv", 4, "too_few_fields", 1, "cut")]
+
+
+def test_lists_are_served_from_a_named_database_as_json(spark, awkward_dir, tmp_path):
+    url, driver = "jdbc:derby:memory:jobs;create=true", "org.apache.derby.jdbc.EmbeddedDriver"
+    for _ in range(2):
+        serving.serve_from_database(spark, awkward_dir, str(tmp_path), url, "served", driver=driver)
+    assert_matches_sql(read_table(spark, str(tmp_path)), serving_sql.JSON_RESPONSES, awkward_dir)
+
+
+def test_the_named_refresh_resumes_from_its_folder(awkward_dir, tmp_path):
+    run("query", "refresh_all_outputs", data_dir=awkward_dir, folder=tmp_path)
+    written = set(tmp_path.rglob("part-*"))
+    run("query", "refresh_all_outputs", data_dir=awkward_dir, folder=tmp_path)
+    assert written and set(tmp_path.rglob("part-*")) == written
+
+
 def test_an_empty_new_list_replaces_the_old_one_also_on_a_second_run(spark, awkward_dir, tmp_path):
     saved = load(spark, awkward_dir, "saved_recommendations")
     answered = spark.createDataFrame([(3,)], "request_id bigint")
@@ -262,7 +303,7 @@ def test_an_empty_new_list_replaces_the_old_one_also_on_a_second_run(spark, awkw
 def test_a_second_run_of_a_stream_finds_nothing_new(awkward_dir, tmp_path):
     for _ in range(2):
         run("stream", "stream_feature_statistics", data_dir=awkward_dir, folder=tmp_path)
-    assert len(list((tmp_path / "statistics").iterdir())) == 1
+    assert len(list((tmp_path / "statistics" / "versions").iterdir())) == 1
 
 
 def test_a_named_query_can_be_stored_and_inspected(awkward_dir, tmp_path, capsys):

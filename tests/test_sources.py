@@ -4,14 +4,17 @@ import csv
 import itertools
 import json
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tasteloom.operators.vocabulary import numbered_vocabulary
+from tasteloom.runtime import BLOCK_SETTING
 from tasteloom.schemas import BIGINT, DOUBLE, TEXT, schema_of
 from tasteloom.sources.csv_files import read_csv, read_csv_columns, read_lines, write_csv
 from tasteloom.sources.folders import fingerprint
-from tasteloom.sources.tables import load, read_table, replace_table
+from tasteloom.sources.tables import load, read_table, replace_rows, replace_table
 from tasteloom.sources.versioned import VersionedTable
 from tasteloom.sources.vocabulary_json import read_vocabulary_json, write_vocabulary_json
 from tests.helpers import assert_rows, rows_of, settings
@@ -55,6 +58,15 @@ def test_other_peoples_files_are_never_replaced(spark, tmp_path, output):
     assert (tmp_path / "kept" / "notes.csv").read_text() == "mine"
 
 
+def test_only_an_output_with_the_same_columns_is_replaced(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "foreign"))
+    replace_table(spark.range(3).toDF("other"), str(tmp_path / "published"))
+    for name in ("foreign", "published"):
+        with pytest.raises(FileExistsError):
+            replace_table(spark.range(1), str(tmp_path / name))
+        assert read_table(spark, str(tmp_path / name)).count() == 3
+
+
 def test_a_fingerprint_notices_a_rewritten_file_of_the_same_size(spark, tmp_path):
     (tmp_path / "ratings.csv").write_text("one")
     before = fingerprint(spark, str(tmp_path))
@@ -88,14 +100,38 @@ def test_csv_types_are_inferred_or_declared(spark, tmp_path, line_end):
         read_table(spark, str(path), schema_of(genre=TEXT))
 
 
-@pytest.mark.parametrize("title", ["One, Line", "Two\nLines"])
-def test_a_large_csv_file_is_split_unless_a_field_spans_lines(spark, tmp_path, title):
-    path = tmp_path / "titles.csv"
-    path.write_text("id,title\n" + "".join(f'{n},"{title}"\n' for n in range(500)))
+def test_a_lost_quote_costs_only_its_own_line(spark, tmp_path, caplog):
+    path, quarantine = tmp_path / "a b+c.csv", tmp_path / "quarantine"
+    lines = ['10,"Cut, sh' if n == 10 else f"{n},Title" for n in range(1000)]
+    path.write_text("\n".join(["id,title", *lines, "id,title"]))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
-        titles = read_table(spark, str(path))
-        assert (titles.rdd.getNumPartitions() == 1) == ("\n" in title)
-        assert_rows(titles, [(n, title) for n in range(500)])
+        titles = read_table(spark, f"{path}?quarantine={quarantine}")
+        assert titles.rdd.getNumPartitions() > 1
+    assert_rows(titles, [(n, "Title") for n in range(1000) if n != 10])
+    rejected = read_table(spark, str(quarantine))
+    assert_rows(rejected, [("a b+c.csv", 12, "bad_quotes", None, '10,"Cut, sh')])
+    assert "1 lines of" in caplog.text
+
+
+def test_fields_span_lines_only_by_choice_and_then_any_fault_fails(spark, tmp_path):
+    def read(name, records):
+        (tmp_path / name).write_text(f"id,title\n{records}\n")
+        return rows_of(read_table(spark, f"{tmp_path / name}?line_breaks=true"))
+
+    assert read("sound.csv", '1,"Two\nLines"\n2,x') == [(1, "Two\nLines"), (2, "x")]
+    with pytest.raises(ValueError, match="leaves a quote open"):
+        read("one.csv", '1,"Cut\n2,x')
+    for name, records in (("two.csv", '1,"Cut\n2,x\n3,"Cut\n4,x'), ("wide.csv", "1,x,y")):
+        with pytest.raises(Exception, match="Unescaped quote|MALFORMED_RECORD"):
+            read(name, records)
+
+
+def test_files_with_different_headers_are_refused(spark, tmp_path):
+    (tmp_path / "all.csv").mkdir()
+    (tmp_path / "all.csv" / "1.csv").write_text("id,title\n1,a\n")
+    (tmp_path / "all.csv" / "2.csv").write_text("title,id\nb,2\n")
+    with pytest.raises(ValueError, match="different headers"):
+        read_table(spark, str(tmp_path / "all.csv"))
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
@@ -122,6 +158,31 @@ def test_a_database_table_is_replaced(spark):
         read_table(spark, "jdbc:derby:memory:sources")
 
 
+def test_readers_share_a_database_table_evenly_despite_a_hot_key(spark):
+    options = "driver=org.apache.derby.jdbc.EmbeddedDriver&connections=4"
+    hot = spark.range(2000).selectExpr("if(id = 0, 4000000000000000000, 7) AS anime_id")
+    stored = replace_table(hot, f"jdbc:derby:memory:sources;create=true#hot?{options}")
+    shares = stored.groupBy(F.spark_partition_id()).count().collect()
+    assert stored.columns == ["anime_id"] and [400 < n < 600 for _, n in shares] == [True] * 4
+    with pytest.raises(Exception, match="no.such.Driver"):
+        read_table(spark, "jdbc:derby:memory:sources#hot?driver=no.such.Driver")
+
+
+def test_a_table_from_elsewhere_is_read_in_ranges_of_its_id(spark):
+    url = "jdbc:derby:memory:sources;create=true"
+    spark.range(100).write.jdbc(url, "elsewhere")
+    stored = read_table(spark, f"{url}#elsewhere", schema_of(id=BIGINT))
+    assert stored.rdd.getNumPartitions() == 8
+    assert_rows(stored, zip(range(100)))
+
+
+def test_some_rows_of_a_database_table_are_replaced(spark):
+    location = "jdbc:derby:memory:sources;create=true#some_rows"
+    for key, value in ((1, 10), (2, 20), (1, 30)):
+        replace_rows(spark.createDataFrame([(key, value)], ["k", "v"]), location, F.col("k") == key)
+    assert_rows(read_table(spark, location), [(1, 30), (2, 20)])
+
+
 def test_rows_doubled_by_a_repeated_task_are_written_anew(spark, monkeypatch):
     write = DataFrameWriter.jdbc
 
@@ -135,7 +196,7 @@ def test_rows_doubled_by_a_repeated_task_are_written_anew(spark, monkeypatch):
     assert_rows(stored, [(0,), (1,)])
 
 
-def test_the_vocabulary_is_one_plain_document_until_it_outgrows_one(spark, awkward_dir, tmp_path):
+def test_the_vocabulary_is_one_plain_document(spark, awkward_dir, tmp_path):
     values = numbered_vocabulary(
         load(spark, awkward_dir, "genre_list"), load(spark, awkward_dir, "title_list")
     )
@@ -147,8 +208,6 @@ def test_the_vocabulary_is_one_plain_document_until_it_outgrows_one(spark, awkwa
         for wanted in ("genre", "title")
     }
     assert json.loads(document.read_text()) == lists
-
-    write_vocabulary_json(values, str(folder), values_per_document=4)
     assert_rows(read_vocabulary_json(spark, str(folder)), rows)
 
 
@@ -177,3 +236,26 @@ def test_versions_replace_and_clear_groups_of_rows(spark, tmp_path, compact_afte
     assert_rows(table.read(), [(1, "e"), (2, "f"), (4, "g")])
     assert_rows(table.read(before=2), [(1, "e"), (3, "d")])
     assert_rows(table.lookup(rows((1, None), (7, None)), before=1), [(1, "a"), (1, "b")])
+
+
+def test_small_batches_read_and_write_a_small_part_of_a_large_table(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), schema_of(key=BIGINT, value=TEXT), ["key"])
+
+    def rows(first, end, value):
+        return spark.range(first, end, 1, 1).toDF("key").withColumn("value", F.lit(value))
+
+    with settings(spark, {BLOCK_SETTING: 100}):
+        table.replace(rows(0, 2000, "old"), 0)
+        for version in range(1, 19):
+            table.upsert(rows(version, version + 1, "new"), version, clear=rows(0, 1, ""))
+    assert_rows(table.read(), [(key, "new" if key < 19 else "old") for key in range(1, 2000)])
+    files = list(tmp_path.rglob("*.parquet"))
+    assert sum(pq.read_metadata(file).num_rows for file in files) < 2100
+
+    # Garble the buckets of all other keys on purpose, so that reading one would fail.
+    buckets = tmp_path.glob("*/bucket=*/*.parquet")
+    others = [file for file in buckets if 500 not in pq.read_table(file)["key"].to_pylist()]
+    for file in others:
+        file.write_bytes(b"garbled")
+    assert len(others) == 19
+    assert_rows(table.lookup(rows(500, 501, ""), before=19), [(500, "old")])

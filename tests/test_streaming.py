@@ -7,7 +7,9 @@ from pyspark.errors import StreamingQueryException
 
 from tasteloom.operators.catalog import build_catalog
 from tasteloom.plans import preparation_sql, raw_files_sql, streams, streams_sql
+from tasteloom.runtime import shared_folder
 from tasteloom.sources import versioned
+from tasteloom.sources.folders import names_in
 from tasteloom.sources.tables import load, load_stream, table_path
 from tasteloom.streaming.ingest import FeatureStatistics, FileLoader
 from tasteloom.streaming.model import ModelRefresher
@@ -41,9 +43,7 @@ def run_in_pieces(spark, awkward_dir, tmp_path, monkeypatch):
 
     def run(make_job, *names, combine=lambda stream: stream):
         def catch_up():
-            job = make_job(spark, str(tmp_path / "job"))
             job.catch_up(combine(*(load_stream(spark, inbox, name) for name in names)))
-            return job
 
         for piece in range(3):
             for name in names:
@@ -51,12 +51,13 @@ def run_in_pieces(spark, awkward_dir, tmp_path, monkeypatch):
                 (inbox / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
                 rows = np.random.default_rng(5).permutation(len(table))[piece::3]
                 pq.write_table(table.take(rows), inbox / f"{name}.parquet" / f"{piece}.parquet")
+            job = make_job(spark, str(tmp_path / "job"))
             if piece == 1:
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
                     patch.setattr(versioned, "write_text", commit_and_die)
                     catch_up()
             else:
-                job = catch_up()
+                catch_up()
         return job
 
     return run
@@ -111,9 +112,9 @@ def factors_of(table):
     return {key: np.array(factors) for key, _, factors in rows_of(table)}
 
 
-def test_changed_users_are_refitted_and_get_new_lists(spark, awkward_dir, tmp_path):
+def test_changed_users_are_refitted_and_all_lists_are_fresh(spark, awkward_dir, tmp_path):
     job = ModelRefresher(spark, str(tmp_path), load(spark, awkward_dir, "ratings"))
-    trained, first_lists = factors_of(job.model().anime), grouped(rows_of(job.result()))
+    trained = factors_of(job.model().anime)
     lists = grouped(rows_of(job.catch_up(load_stream(spark, awkward_dir, "rating_updates"))))
     users, anime = factors_of(job.model().users), factors_of(job.model().anime)
     scores = grouped(sql_rows(CURRENT_SCORES, awkward_dir))
@@ -125,9 +126,14 @@ def test_changed_users_are_refitted_and_get_new_lists(spark, awkward_dir, tmp_pa
         if user in changed:
             usable = [(trained[a], score) for a, score in scores[user] if a in trained]
             assert vector == pytest.approx(nonnegative_ridge(*zip(*usable)), abs=1e-4)
-            assert_best_by_dot_product(lists[user], vector, anime, 5)
-        else:
-            assert lists[user] == first_lists[user]
+        assert_best_by_dot_product(lists[user], vector, anime, 5)
+    assert factors_of(job.model(spark.range(777, 778).toDF("user_id")).users).keys() == {777}
+
+
+def test_batches_leave_no_intermediates_behind(spark, awkward_dir, tmp_path):
+    before = names_in(spark, shared_folder(spark))
+    AnimeScores(spark, str(tmp_path)).catch_up(load_stream(spark, awkward_dir, "rating_updates"))
+    assert names_in(spark, shared_folder(spark)) == before
 
 
 def test_changed_anime_fit_all_their_current_raters(spark, run_in_pieces, awkward_dir):
