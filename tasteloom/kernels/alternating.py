@@ -52,17 +52,28 @@ def anime_equations(
     rows, columns = triangle(settings.n_factors)
     triangles = normal_equations(block.by_anime, users)[:, rows, columns]
     vectors = np.column_stack([rating_counts(block.by_anime), triangles])
-    return AnimeVectors(block.anime_ids, vectors, _gram(users, settings))
+    if not settings.confidence:
+        return AnimeVectors(block.anime_ids, vectors)
+    unlisted = np.pad(users.T @ users, [(0, 0), (0, 1)])[rows, columns]
+    return AnimeVectors(block.anime_ids, vectors, np.append(0, unlisted))
 
 
-def solve_anime(sums: AnimeVectors, settings: FactorSettings) -> AnimeVectors:
-    """The best factors of the anime whose equations have been added up."""
+def solve_anime(
+    sums: AnimeVectors, settings: FactorSettings, overall: list[float] | None = None
+) -> AnimeVectors:
+    """The best factors of the anime whose equations, and the `overall` ones, have been added up."""
     size, counts = settings.n_factors, sums.vectors[:, 0]
+    gram = overall and _unfolded(np.array([overall]), size)[0, :, :size]
+    factors = _solve(_unfolded(sums.vectors, size), counts, gram, settings)
+    own_gram = factors.T @ factors if settings.confidence else None
+    return AnimeVectors(sums.ids, np.column_stack([counts, factors]), own_gram)
+
+
+def _unfolded(vectors: np.ndarray, size: int) -> np.ndarray:
     rows, columns = triangle(size)
-    squares = np.empty((len(counts), size + 1, size + 1))
-    squares[:, rows, columns] = squares[:, columns, rows] = sums.vectors[:, 1:]
-    factors = _solve(squares[:, :size], counts, sums.overall, settings)
-    return AnimeVectors(sums.ids, np.column_stack([counts, factors]), _gram(factors, settings))
+    squares = np.empty((len(vectors), size + 1, size + 1))
+    squares[:, rows, columns] = squares[:, columns, rows] = vectors[:, 1:]
+    return squares[:, :size]
 
 
 def triangle(size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -86,10 +97,6 @@ def _start(block: Block, settings: FactorSettings) -> np.ndarray:
     return directions * np.sqrt(np.abs(means))[:, None]
 
 
-def _gram(factors: np.ndarray, settings: FactorSettings) -> np.ndarray | None:
-    return factors.T @ factors if settings.confidence else None
-
-
 def _solve(
     equations: np.ndarray,
     counts: np.ndarray,

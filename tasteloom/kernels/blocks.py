@@ -1,16 +1,14 @@
 """One task's block of the rating matrix, and the per-anime vectors that it receives and sends."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from tasteloom.kernels.arrays import pack, positions_in, scrambled, to_lists, to_matrix, unpack
+from tasteloom.kernels.arrays import pack, positions_in, to_lists, to_matrix, unpack
 from tasteloom.kernels.sparse import SparseRows
 
-TERMS_PER_SUM = 16
-
 
 @dataclass(frozen=True)
 class Block:
@@ -87,33 +85,3 @@ class AnimeVectors:
         return np.pad(self.vectors, [(0, 1), (0, 0)])[
             positions_in(pa.array(ids), pa.array(self.ids))
         ]
-
-    @classmethod
-    def from_part(cls, part: bytes) -> "AnimeVectors":
-        return cls(*unpack(part))
-
-    def to_parts(self, n_parts: int) -> list[bytes]:
-        """Deal the anime into packed parts by their ids. Each part gets the overall vector."""
-        part_of = scrambled(self.ids) % n_parts
-        common = [] if self.overall is None else [self.overall]
-        choices = (part_of == part for part in range(n_parts))
-        return [pack(self.ids[chosen], self.vectors[chosen], *common) for chosen in choices]
-
-    @classmethod
-    def add_up(cls, terms: Iterable["AnimeVectors"]) -> "AnimeVectors | None":
-        """Sum the terms per anime, holding only a few times as much as the sums at any time."""
-        pending = []
-        for term in terms:
-            pending.append(term)
-            if len(pending) == TERMS_PER_SUM:
-                pending = [cls._sum(pending)]
-        return cls._sum(pending) if len(pending) > 1 else next(iter(pending), None)
-
-    @classmethod
-    def _sum(cls, parts: Sequence["AnimeVectors"]) -> "AnimeVectors":
-        ids, owners = np.unique(np.concatenate([part.ids for part in parts]), return_inverse=True)
-        groups = SparseRows.from_entries(owners, np.arange(len(owners)), (len(ids), len(owners)))
-        overall = None if parts[0].overall is None else sum(part.overall for part in parts)
-        return cls(
-            ids, groups.gather_sums(np.concatenate([part.vectors for part in parts])), overall
-        )

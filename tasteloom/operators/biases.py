@@ -1,48 +1,41 @@
 """The baseline predictor: the mean score, plus a bias for the user and one for the anime."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasteloom.kernels.alternating import rating_counts
-from tasteloom.kernels.blocks import AnimeVectors, Block
-from tasteloom.kernels.sparse import SparseRows
-from tasteloom.operators.rating_matrix import RatingMatrix
-from tasteloom.runtime import materialize
+from tasteloom.runtime import cached, join_hint, stash
+from tasteloom.schemas import PAIR
 
 
 def fit_biases(rows: DataFrame, iterations: int = 10, damping: int = 5) -> DataFrame:
     """How far each user and each anime lie from the mean score, once the other is allowed for.
 
     Anime and users take turns. A bias is the mean of what its ratings leave unexplained, as if it
-    had `damping` more ratings that leave nothing. An anime's vector is its count and its bias.
+    had `damping` more ratings that leave nothing.
+
+    Repeats of a pair are merged, and the pairs stay partitioned by user. An iteration then shuffles
+    only one partial sum per anime and task.
     """
     mean = rows.agg(F.avg("my_score")).first()[0]
-
-    def unexplained(ratings: SparseRows, other_biases: np.ndarray) -> np.ndarray:
-        residuals = ratings.values - mean - other_biases[ratings.columns]
-        return ratings.add_per_row(ratings.repeats * residuals)
-
-    def fit_users(block: Block, anime: AnimeVectors) -> dict:
-        counts = rating_counts(block.by_user)
-        totals = unexplained(block.by_user, anime.for_ids(block.anime_ids)[:, 1])
-        return {"n_ratings": counts.astype(np.int64), "bias": totals / (counts + damping)}
-
-    def anime_totals(block: Block, anime: AnimeVectors | None) -> AnimeVectors:
-        users = fit_users(block, anime)["bias"] if anime else np.zeros(len(block.user_keys))
-        sums = [rating_counts(block.by_anime), unexplained(block.by_anime, users)]
-        return AnimeVectors(block.anime_ids, np.column_stack(sums))
-
-    def fit_anime(sums: AnimeVectors) -> AnimeVectors:
-        counts, totals = sums.vectors.T
-        return AnimeVectors(sums.ids, np.column_stack([counts, totals / (counts + damping)]))
-
-    with RatingMatrix(rows) as matrix:
-        vectors = None
-        for _ in range(iterations):
-            vectors = matrix.per_anime(anime_totals, vectors, width=2, finish=fit_anime)
-        vectors = materialize(vectors)
-        users = materialize(matrix.per_user(fit_users, "n_ratings bigint, bias double", vectors, 2))
-    anime = vectors.selectExpr("'anime'", "anime_id", "bigint(vector[0])", "vector[1]")
-    sides = users.selectExpr("'user'", "*").union(anime)
+    pairs = rows.groupBy(*PAIR).agg(F.count("*").alias("n"), F.sum("my_score").alias("total"))
+
+    def biases(cells: DataFrame, side: str) -> DataFrame:
+        """The biases of one side, from pairs that carry the `bias` of the other."""
+        unexplained = F.sum(F.col("total") - F.col("n") * (F.col("bias") + F.lit(mean)))
+        return cells.groupBy(side).agg(
+            F.sum("n").alias("n_ratings"), (unexplained / (F.sum("n") + damping)).alias("bias")
+        )
+
+    with cached(pairs.repartition("user_id")) as cells:
+        anime = stash(biases(cells.withColumn("bias", F.lit(0.0)), "anime_id"))
+        hinted = join_hint(anime)
+
+        def fit_users() -> DataFrame:
+            return biases(cells.join(hinted(anime), "anime_id"), "user_id")
+
+        for _ in range(iterations - 1):
+            users = fit_users().hint("shuffle_hash")
+            anime = stash(biases(cells.join(users, "user_id"), "anime_id"))
+        users = stash(fit_users())
+    sides = users.selectExpr("'user'", "*").union(anime.selectExpr("'anime'", "*"))
     return sides.toDF("side", "entity_id", "n_ratings", "bias")

@@ -1,22 +1,20 @@
 """What anime have in common through their raters.
 
 This is a block matrix product. A task multiplies one stripe of the anime by the others over one
-group of users, summing in memory, so a user's pairs of anime never become rows.
+group of users, summing in memory, so a user's pairs of anime never become rows. Spark adds up the
+groups.
 """
 
 import math
-from collections.abc import Iterable, Iterator
-from functools import partial
-from itertools import batched, groupby
-from operator import itemgetter
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasteloom.functions.buckets import every_bucket, hash_bucket
 from tasteloom.kernels.blocks import Block
-from tasteloom.kernels.co_occurrence import OVERLAP, add_overlaps, overlaps, strongest
 from tasteloom.runtime import lookup_table, task_count
 from tasteloom.schemas import PAIR
 
@@ -25,23 +23,14 @@ BLOCKS_PER_GROUP = 8
 
 # Stripes split the work of a user who rated much of a large catalogue.
 ANIME_PER_STRIPE = 8192
-ANIME_PER_BATCH = 64
 
-LISTS = "anime_id bigint, other_id array<bigint>, n_common array<bigint>, product array<double>"
+OVERLAPS = "anime_id bigint, other_id bigint, n_common bigint, product double"
 
 
 def co_ratings(
-    pairs: DataFrame,
-    anime: DataFrame,
-    others: DataFrame,
-    keep: int | None = None,
-    anime_per_stripe: int = ANIME_PER_STRIPE,
+    pairs: DataFrame, anime: DataFrame, others: DataFrame, anime_per_stripe: int = ANIME_PER_STRIPE
 ) -> DataFrame:
-    """The common raters of each of `anime` with each of `others`, and their scores' products.
-
-    Returns a row per anime with the parallel lists `other_id`, `n_common` and `product`. With
-    `keep`, they hold only that many others, by falling product to nine decimals, then rising id.
-    """
+    """For each of `anime` and each of `others`, their common raters and summed score products."""
     n_groups = task_count(pairs.sparkSession, pairs.count() // BLOCKS_PER_GROUP)
     n_stripes = max(1, math.ceil(anime.count() / anime_per_stripe))
     as_own = anime.select("anime_id", hash_bucket(["anime_id"], n_stripes).alias("own_stripe"))
@@ -55,33 +44,25 @@ def co_ratings(
         .select(tile.alias("tile"), *PAIR, "my_score", is_own.alias("is_own"), "is_other")
         .repartitionById(n_groups * n_stripes, "tile")
         .groupBy("tile")
-        .applyInArrow(_multiply_tile, "tile bigint, anime_id bigint, overlaps binary")
-        .repartition(n_groups * n_stripes, "anime_id")
-        .sortWithinPartitions("anime_id", "tile")
-        .mapInArrow(partial(_add_tiles, keep=keep), LISTS)
+        .applyInArrow(_multiply_tile, OVERLAPS)
+        .repartition("anime_id", "other_id")
+        .groupBy("anime_id", "other_id")
+        .agg(F.sum("n_common").alias("n_common"), F.sum("product").alias("product"))
     )
 
 
 def _multiply_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     cells = pa.Table.from_batches(batches)
-    tile, block = cells["tile"][0].as_py(), Block.from_cells(cells, ["user_id"])
-    own = cells["anime_id"].filter(cells["is_own"]).unique()
-    others = cells["anime_id"].filter(cells["is_other"]).unique()
-    return _in_batches(
-        {"tile": tile, "anime_id": anime_id, "overlaps": entries.tobytes()}
-        for anime_id, entries in overlaps(block, own, others)
+    block = Block.from_cells(cells, ["user_id"])
+    is_own, is_other = (
+        np.isin(block.anime_ids, cells["anime_id"].filter(cells[role]).unique())
+        for role in ("is_own", "is_other")
     )
-
-
-def _add_tiles(batches: Iterable[pa.RecordBatch], keep: int | None) -> Iterator[pa.RecordBatch]:
-    def total(anime_id: int, parts: Iterable[dict]) -> dict:
-        entries = add_overlaps(part["overlaps"] for part in parts)
-        kept = strongest(entries, keep) if keep else entries
-        return {"anime_id": anime_id} | {name: kept[name].copy() for name in OVERLAP.names}
-
-    rows = (row for batch in batches for row in batch.to_pylist())
-    return _in_batches(total(*group) for group in groupby(rows, itemgetter("anime_id")))
-
-
-def _in_batches(rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:
-    return (pa.RecordBatch.from_pylist(list(some)) for some in batched(rows, ANIME_PER_BATCH))
+    waiting = np.flatnonzero(is_own)
+    for products, counts in block.by_anime.take(waiting).times(block.by_user):
+        own, waiting = np.split(waiting, [len(counts)])
+        counts[np.arange(len(own)), own] = 0
+        cell = rows, others = np.nonzero((counts > 0) & is_other)
+        if len(rows):
+            ids = {"anime_id": block.anime_ids[own[rows]], "other_id": block.anime_ids[others]}
+            yield pa.record_batch(ids | {"n_common": counts[cell], "product": products[cell]})

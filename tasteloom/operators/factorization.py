@@ -53,13 +53,17 @@ class FactorModel:
         )
         return users.union(anime).toDF(*FACTOR_TABLE.names)
 
+    def n_factors(self) -> int:
+        """The length of the vectors; 1 for a model without any."""
+        example = self.anime.first()
+        return len(example.factors) if example else 1
+
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the unclipped score `predicted`. Untrained users and anime are dropped."""
-        example = self.anime.first()
-        size = len(example.factors) if example else 1
+        size = self.n_factors()
         of_user = self.users.select("user_id", F.col("factors").alias("of_user"))
         of_anime = lookup_table(self.anime.select("anime_id", F.col("factors").alias("of_anime")))
-        predicted = _dot(F.col("of_user"), F.col("of_anime"), size).cast("float").alias("predicted")
+        predicted = dot(F.col("of_user"), F.col("of_anime"), size).cast("float").alias("predicted")
         return (
             pairs.join(of_user, "user_id")
             .join(of_anime, "anime_id")
@@ -67,7 +71,7 @@ class FactorModel:
         )
 
 
-def _dot(left: Column, right: Column, size: int) -> Column:
+def dot(left: Column, right: Column, size: int) -> Column:
     """The dot product of two arrays, spelled out so that it compiles to straight-line code."""
     return sum(left[index].cast("double") * right[index] for index in range(size))
 
@@ -128,15 +132,18 @@ def anime_equations(terms: DataFrame, settings: FactorSettings = DEFAULT_SETTING
 
 def solve_anime(equations: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The best factors for the `anime_equations` that stand for at least one rating."""
+    return _from_vectors(_solved(equations, settings), settings)
 
+
+def _solved(
+    equations: DataFrame, settings: FactorSettings, overall: list[float] | None = None
+) -> DataFrame:
     def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield alternating.solve_anime(
-                AnimeVectors.from_rows(pa.table(batch)), settings
-            ).to_rows()
+            sums = AnimeVectors.from_rows(pa.table(batch))
+            yield alternating.solve_anime(sums, settings, overall).to_rows()
 
-    solved = equations.where(F.col("vector")[0] > 0).mapInArrow(solve, VECTORS)
-    return _from_vectors(solved, settings)
+    return equations.where(F.col("vector")[0] > 0).mapInArrow(solve, VECTORS)
 
 
 def _iterate(
@@ -144,8 +151,13 @@ def _iterate(
 ) -> DataFrame:
     """Solve the users from the anime's vectors, and then the anime from those users."""
     contribute = partial(alternating.anime_equations, settings=settings)
-    solve = partial(alternating.solve_anime, settings=settings)
-    return matrix.per_anime(contribute, vectors, 1 + settings.n_factors, finish=solve)
+    n_sums = 1 + len(alternating.triangle(settings.n_factors)[0])
+    equations = matrix.per_anime(contribute, n_sums, vectors, 1 + settings.n_factors)
+    if not settings.confidence:
+        return _solved(equations, settings)
+    equations = materialize(equations)
+    overall = equations.where(F.isnull("anime_id")).first()
+    return _solved(equations, settings, overall and overall.vector)
 
 
 def _fit_users(matrix: RatingMatrix, vectors: DataFrame, settings: FactorSettings) -> DataFrame:

@@ -51,7 +51,8 @@ def to_stars(links: DataFrame) -> DataFrame:
     """
     node, parent, least = F.col("node"), F.col("parent"), F.col("least")
     while True:
-        lowest = links.groupBy(node.alias("parent")).agg(F.min(parent).alias("least"))
+        # Stored, because Spark splits a hot parent only in a join of two plain shuffles.
+        lowest = stash(links.groupBy(node.alias("parent")).agg(F.min(parent).alias("least")))
         raised = links.join(lowest, "parent", "left").select(
             node, F.coalesce(least, parent).alias("parent")
         )

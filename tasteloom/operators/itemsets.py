@@ -1,31 +1,21 @@
 """Sets of anime that many users rated together."""
 
 import math
-from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from functools import reduce
-from itertools import batched
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tasteloom.functions.buckets import hash_bucket
-from tasteloom.kernels.arrays import to_lists, to_matrix
-from tasteloom.kernels.blocks import Block
-from tasteloom.kernels.co_occurrence import extension_counts
-from tasteloom.operators.rating_matrix import RatingMatrix
-from tasteloom.runtime import broadcast_if_small, broadcast_limit, materialize, measure_bytes, stash
-
-SETS_PER_BATCH = 256
+from tasteloom.runtime import broadcast_if_small, materialize, stash, task_count
 
 
 def frequent_sets(pairs: DataFrame, min_users: int = 10, min_share: float = 0.005) -> DataFrame:
     """Every set of two or more anime that enough users rated, with its lift over independence.
 
-    Sets grow one anime at a time (Apriori). Each block of users counts its own holders, and only
-    those counts are shuffled. MLlib's FP-growth would gather all raters of an anime in one task.
+    Sets grow one anime at a time, from their rarest on. Each holder of a set carries the `tail` of
+    their anime that may still extend it. Holders stay where they are, and only counts are shuffled.
+    MLlib's FP-growth would gather all raters of an anime in one task.
     """
     pairs = stash(pairs)
     n_baskets = pairs.select("user_id").distinct().count()
@@ -35,18 +25,23 @@ def frequent_sets(pairs: DataFrame, min_users: int = 10, min_share: float = 0.00
     singles = materialize(audiences.where(is_frequent))
     shares = broadcast_if_small(singles.select("anime_id", share.alias("share")))
 
-    levels = [singles.select(F.array("anime_id").alias("members"), "n_users")]
-    with RatingMatrix(pairs.join(shares, "anime_id", "left_semi")) as matrix:
-        while pages := _pages(levels[-1]):
-            counts = reduce(DataFrame.union, (_count_extensions(matrix, page) for page in pages))
-            larger = counts.groupBy("members").agg(F.sum("n_users").alias("n_users"))
-            levels.append(materialize(larger.where(is_frequent)))
+    rarest_first = F.sort_array(F.collect_list(F.struct("share", "anime_id")))["anime_id"]
+    holders = stash(
+        pairs.join(shares, "anime_id")
+        .repartition(task_count(pairs.sparkSession, pairs.count()), "user_id")
+        .groupBy("user_id")
+        .agg(F.array().cast("array<bigint>").alias("prefix"), rarest_first.alias("tail"))
+        .drop("user_id")
+    )
+    levels = []
+    while not levels or not holders.isEmpty():
+        holders, level = _grow(holders, is_frequent)
+        levels.append(level)
 
     members = (
         reduce(DataFrame.union, levels)
-        .where(F.size("members") > 1)
         .select(
-            F.array_join(F.col("members").cast("array<string>"), ",").alias("anime_ids"),
+            F.array_join(F.sort_array("members").cast("array<string>"), ",").alias("anime_ids"),
             F.size("members").alias("n_anime"),
             "n_users",
             F.explode("members").alias("anime_id"),
@@ -59,20 +54,19 @@ def frequent_sets(pairs: DataFrame, min_users: int = 10, min_share: float = 0.00
     )
 
 
-def _pages(sets: DataFrame) -> list[DataFrame]:
-    """The sets in parts small enough to broadcast. Sets that could be united stay together."""
-    n_pages = math.ceil(measure_bytes(sets) / broadcast_limit(sets.sparkSession))
-    page = hash_bucket([F.slice("members", 1, F.size("members") - 1)], n_pages)
-    return [sets.where(page == number) for number in range(n_pages)]
-
-
-def _count_extensions(matrix: RatingMatrix, page: DataFrame) -> DataFrame:
-    shared = matrix.spark.sparkContext.broadcast(to_matrix(page.toArrow()["members"], np.int64))
-
-    def count(blocks: Iterable[Block], _: None) -> Iterator[pa.RecordBatch]:
-        counts = (each for block in blocks for each in extension_counts(block, shared.value))
-        for some in batched(counts, SETS_PER_BATCH):
-            unions, n_users = map(np.concatenate, zip(*some))
-            yield pa.record_batch({"members": to_lists(unions), "n_users": n_users})
-
-    return matrix.map_blocks(count, "members array<bigint>, n_users bigint")
+def _grow(holders: DataFrame, is_frequent: Column) -> tuple[DataFrame, DataFrame]:
+    """Move each anime of a tail into the prefix: the new holders, and their frequent sets."""
+    longer = holders.select("*", F.posexplode("tail").alias("index", "next")).select(
+        F.array_append("prefix", F.col("next")).alias("prefix"),
+        F.slice("tail", F.col("index") + 2, F.size("tail")).alias("tail"),
+    )
+    extended = longer.select("prefix", F.explode("tail").alias("last")).groupBy("prefix", "last")
+    frequent = stash(extended.agg(F.count("*").alias("n_users")).where(is_frequent))
+    endings = frequent.groupBy("prefix").agg(F.collect_list("last").alias("endings"))
+    remaining = (
+        longer.join(broadcast_if_small(endings.where(F.size("endings") > 1)), "prefix")
+        .select("prefix", F.array_intersect("tail", "endings").alias("tail"))
+        .where(F.size("tail") > 1)
+    )
+    members = F.array_append("prefix", F.col("last")).alias("members")
+    return stash(remaining), frequent.select(members, "n_users")

@@ -11,6 +11,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
+from pyspark import Broadcast, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,12 +21,11 @@ from tasteloom.runtime import WORD_BYTES, block_rows, broadcast_limit, stash, ta
 
 VECTORS = "anime_id bigint, vector array<double>"
 
-# A task works through this many blocks at most, one at a time, and adds up their partial sums.
-BLOCKS_PER_TASK = 8
+PARTITIONS_SETTING = "spark.tasteloom.trainingPartitions"
+STORAGE_SETTING = "spark.tasteloom.trainingStorageLevel"
 
-# The tasks that add up partial sums should each get about this many, of this many anime or more.
-SUMS_PER_PART = 10_000
-ANIME_PER_PART = 16
+# A task works through this many blocks at most, one at a time.
+BLOCKS_PER_TASK = 8
 
 Batches = Iterable[pa.RecordBatch]
 Received = AnimeVectors | None
@@ -35,7 +35,8 @@ class RatingMatrix:
     """`(user_id, anime_id, my_score)` rows as cells that hold a pair's mean score and row count.
 
     `user_keys` may put further integer or boolean columns before `user_id` to tell users apart.
-    Use the matrix in a `with` block to keep its blocks cached between passes.
+    Use the matrix in a `with` block to keep its blocks cached between passes. Its broadcasts end
+    with the block, so results must be stored by then.
 
     Every pass may be given `vectors`: `(anime_id, vector)` rows of `width` numbers, for no other
     anime than those of the matrix.
@@ -50,7 +51,9 @@ class RatingMatrix:
         self.spark, self.user_keys = rows.sparkSession, list(user_keys)
         size = rows.groupBy("anime_id").count().agg(F.count("*"), F.sum("count")).first()
         self.n_anime, n_rows = size[0], size[1] or 1
-        self.n_tasks = task_count(self.spark, n_rows // BLOCKS_PER_TASK)
+        sized_to_data = task_count(self.spark, n_rows // BLOCKS_PER_TASK)
+        self.n_tasks = int(self.spark.conf.get(PARTITIONS_SETTING, str(sized_to_data)))
+        self._shared: list[Broadcast] = []
         n_blocks = self.n_tasks * math.ceil(n_rows / self.n_tasks / block_rows(self.spark))
         self.blocks = (
             rows.groupBy(*user_keys, F.col("anime_id").cast("bigint").alias("anime_id"))
@@ -62,11 +65,14 @@ class RatingMatrix:
         )
 
     def __enter__(self) -> "RatingMatrix":
-        self.blocks.persist()
+        level = self.spark.conf.get(STORAGE_SETTING, "MEMORY_AND_DISK_DESER")
+        self.blocks.persist(getattr(StorageLevel, level))
         return self
 
     def __exit__(self, *_) -> None:
         self.blocks.unpersist()
+        for shared in self._shared:
+            shared.destroy()
 
     def per_user(
         self,
@@ -84,32 +90,25 @@ class RatingMatrix:
                 yield pa.record_batch(keys | compute(block, received))
 
         schema = "".join(f"{name} bigint, " for name in names) + columns
-        return self.map_blocks(work, schema, vectors, width)
+        return self._map_blocks(work, schema, vectors, width)
 
     def per_anime(
         self,
         contribute: Callable[[Block, Received], AnimeVectors],
+        sum_width: int,
         vectors: DataFrame | None = None,
         width: int = 0,
-        finish: Callable[[AnimeVectors], AnimeVectors] = lambda sums: sums,
     ) -> DataFrame:
-        """New vectors: add up what the blocks `contribute` to each anime, and `finish` the sums."""
-        n_sums = self.n_tasks * self.n_anime
-        n_parts = 1 + min(n_sums // SUMS_PER_PART, self.n_anime // ANIME_PER_PART)
+        """The sum of the vectors, `sum_width` long, that the blocks `contribute` to each anime."""
 
-        def send(blocks: Iterable[Block], received: Received) -> Batches:
-            if sums := AnimeVectors.add_up(contribute(block, received) for block in blocks):
-                parts = pa.array(range(n_parts), pa.int32())
-                yield pa.record_batch({"part": parts, "data": sums.to_parts(n_parts)})
-
-        def receive(batches: Batches) -> Batches:
-            if sums := AnimeVectors.add_up(map(AnimeVectors.from_part, _payloads(batches))):
-                yield finish(sums).to_rows()
+        def work(blocks: Iterable[Block], received: Received) -> Batches:
+            return (contribute(block, received).to_rows() for block in blocks)
 
-        partial_sums = self.map_blocks(send, "part int, data binary", vectors, width)
-        return partial_sums.repartitionById(n_parts, "part").mapInArrow(receive, VECTORS)
+        sums = ", ".join(f"sum(get(vector, {index}))" for index in range(sum_width))
+        terms = self._map_blocks(work, VECTORS, vectors, width)
+        return terms.groupBy("anime_id").agg(F.expr(f"array({sums}) AS vector"))
 
-    def map_blocks(
+    def _map_blocks(
         self,
         work: Callable[[Iterable[Block], Received], Batches],
         schema: str,
@@ -134,6 +133,7 @@ class RatingMatrix:
             return blocks.mapInArrow(lambda batches: run(batches, None), schema)
         if self.n_anime * (width + 1) * WORD_BYTES <= broadcast_limit(self.spark):
             shared = self.spark.sparkContext.broadcast(vectors.toArrow())
+            self._shared.append(shared)
             return blocks.mapInArrow(lambda batches: run(batches, shared.value), schema)
         routed = self._route(vectors).groupBy("block")
         return blocks.groupBy("block").cogroup(routed).applyInArrow(run_routed, schema)

@@ -26,11 +26,9 @@ def neighbours_by_ratings(pairs: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     norms = materialize(pairs.groupBy("anime_id").agg(norm.alias("norm")))
     normed = pairs.join(broadcast_if_small(norms), "anime_id")
     unit_scores = normed.withColumn("my_score", F.col("my_score") / F.col("norm"))
-    neighbours = F.arrays_zip("other_id", "n_common", F.col("product").alias("similarity"))
-    return (
-        co_ratings(unit_scores, norms, norms, keep=k)
-        .select("anime_id", F.posexplode(neighbours).alias("index", "neighbour"))
-        .select("anime_id", (F.col("index") + 1).alias("place"), "neighbour.*")
+    order = [F.round("product", 9).desc(), "other_id"]
+    return top_k(co_ratings(unit_scores, norms, norms), ["anime_id"], order, k).select(
+        "anime_id", "place", "other_id", "n_common", F.col("product").alias("similarity")
     )
 
 
@@ -43,21 +41,24 @@ def also_rated(
 ) -> DataFrame:
     """Each request's `k` anime that share the most raters with its liked titles.
 
-    Shared raters are counted once per liked anime, however many requests name it.
+    Shared raters are counted once per liked anime, and each distinct set of them is scored once.
     """
     catalog = materialize(catalog)
     liked = materialize(resolve_titles(requests, catalog).select("request_id", "anime_id"))
     liked_anime = liked.select("anime_id").distinct()
-    candidates = co_ratings(stash(pairs), presentable(catalog, blocked), liked_anime).select(
-        "anime_id", F.col("other_id").alias("terms"), F.col("n_common").alias("weights")
-    )
-    probes = (
-        liked.repartition(task_count(liked.sparkSession, liked.count()), "request_id")
-        .groupBy("request_id")
-        .agg(F.collect_list("anime_id").alias("terms"))
+    overlaps = co_ratings(stash(pairs), presentable(catalog, blocked), liked_anime)
+    candidates = (
+        overlaps.repartition("anime_id")
+        .groupBy("anime_id")
+        .agg(F.collect_list("other_id").alias("terms"), F.collect_list("n_common").alias("weights"))
     )
-    search = Search(term_weight, ["request_id"], ["anime_id"], k)
-    best = best_matches(probes, candidates, search, excluded=liked)
+    asked = liked.groupBy("request_id").agg(F.sort_array(F.collect_list("anime_id")).alias("terms"))
+    asked = materialize(asked.withColumn("taste", F.col("terms").cast("string")))
+    n_tasks = task_count(asked.sparkSession, asked.count())
+    probes = asked.select("taste", "terms").distinct().repartition(n_tasks, "taste")
+    search = Search(term_weight, ["taste"], ["anime_id"], k)
+    matches = best_matches(probes.withColumn("excluded", F.col("terms")), candidates, search)
+    best = asked.join(matches, "taste")
     return attach(best, catalog.select("anime_id", "title")).select(
         "request_id", "place", "anime_id", "title", F.col("score").cast("bigint").alias("votes")
     )

@@ -1,28 +1,32 @@
-"""Random walks from anime to their raters and on to the raters' other anime."""
+"""Random walks from anime to their raters and on to the raters' other anime.
+
+The links stay partitioned by user. A step joins the anime's masses to them, sums per user in place,
+and shuffles only one partial sum per anime and task.
+"""
 
 from dataclasses import dataclass
+from functools import reduce
+from itertools import batched
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasteloom.kernels.blocks import AnimeVectors, Block
 from tasteloom.operators.catalog import genre_members, number_genres
 from tasteloom.operators.ranking import top_k
-from tasteloom.operators.rating_matrix import RatingMatrix
-from tasteloom.runtime import broadcast_if_small, materialize
+from tasteloom.runtime import cached, join_hint, materialize, stash
+from tasteloom.schemas import PAIR
 
 
 @dataclass(frozen=True)
 class WalkSettings:
     """How long a walk is, and which share of its mass goes back to the start at each step.
 
-    The walks of `genres_at_once` genres run together, as one vector per anime.
+    The walks of `genres_at_once` genres run together, as one column each.
     """
 
     iterations: int = 10
     restart: float = 0.15
-    genres_at_once: int = 128
+    genres_at_once: int = 48
 
 
 DEFAULT_SETTINGS = WalkSettings()
@@ -32,58 +36,43 @@ def genre_walks(
     rows: DataFrame, catalog: DataFrame, k: int = 50, settings: WalkSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Each genre's `k` anime with the most mass in a walk that starts at the genre's own anime."""
-    with RatingMatrix(rows) as matrix:
-        counts = matrix.per_anime(_count_users)
-        audiences = materialize(counts.select("anime_id", F.col("vector")[0].alias("n_users")))
+    with cached(rows.select(*PAIR).distinct().repartition("user_id")) as links:
+        audiences = materialize(links.groupBy("anime_id").agg(F.count("*").alias("n_users")))
         linked = genre_members(catalog).join(audiences, "anime_id", "left_semi")
         members, n_genres = number_genres(linked)
-        genres = members.groupBy("genre", "genre_no").agg((1 / F.count("*")).alias("start_mass"))
+        genres = members.groupBy("genre", "genre_no").agg((1 / F.count("*")).alias("start"))
         genres = materialize(genres)
-        starts = members.drop("genre_no").join(genres, "genre")
-
-        masses = starts.select("anime_id", "genre_no", F.lit(0.0).alias("mass")).limit(0)
-        for first in range(0, n_genres, settings.genres_at_once):
-            width = min(settings.genres_at_once, n_genres - first)
-            walked = _walk(matrix, _start_vectors(audiences, starts, first, width), width, settings)
-            entries = walked.select("anime_id", F.posexplode("mass").alias("index", "mass"))
-            masses = masses.union(entries.select("anime_id", F.col("index") + first, "mass"))
+        starts = audiences.join(members.drop("genre_no").join(genres, "genre"), "anime_id", "left")
+        groups = batched(range(n_genres), settings.genres_at_once)
+        masses = reduce(
+            DataFrame.union,
+            (_walk(links, starts, genre_nos, settings) for genre_nos in groups),
+            starts.select("anime_id", "genre_no", F.col("start").alias("mass")).limit(0),
+        )
 
     order = [F.round("mass", 10).desc(), "anime_id"]
     best = top_k(masses.where(F.col("mass") > 0), ["genre_no"], order, k)
     return best.join(genres, "genre_no").select("genre", "place", "anime_id", "mass")
 
 
-def _start_vectors(audiences: DataFrame, starts: DataFrame, first: int, width: int) -> DataFrame:
-    """Each anime's `n_users` and its `start` masses for `width` genres from number `first` on."""
-    by_genre = F.map_from_entries(F.collect_list(F.struct("genre_no", "start_mass")))
-    sparse = starts.groupBy("anime_id").agg(by_genre.alias("by_genre"))
-    dense = F.transform(
-        F.sequence(F.lit(first), F.lit(first + width - 1)),
-        lambda genre_no: F.coalesce(F.try_element_at("by_genre", genre_no), F.lit(0.0)),
-    )
-    anime = audiences.join(sparse, "anime_id", "left")
-    return materialize(anime.select("anime_id", "n_users", dense.alias("start")))
-
+def _walk(
+    links: DataFrame, starts: DataFrame, genre_nos: tuple[int, ...], settings: WalkSettings
+) -> DataFrame:
+    """Each anime's mass in the walk of each of the genres, after the last step."""
+    columns = range(len(genre_nos))
 
-def _walk(matrix: RatingMatrix, anime: DataFrame, width: int, settings: WalkSettings) -> DataFrame:
-    """Each anime's vector of `mass` after the last step."""
-    restart = settings.restart
-    per_link = F.transform("mass", lambda mass: mass / F.col("n_users")).alias("vector")
-    restarted = F.zip_with("vector", "start", lambda got, own: (1 - restart) * got + restart * own)
-    lookup = broadcast_if_small(anime)
+    def each(template: str) -> list:
+        return [F.expr(template.format(n)).alias(f"mass{n}") for n in columns]
 
-    masses = anime.withColumn("mass", F.col("start"))
+    own_starts = (F.expr(f"max(if(genre_no = {n}, start, 0))") for n in genre_nos)
+    anime = stash(starts.groupBy("anime_id", "n_users").agg(F.array(*own_starts).alias("start")))
+    masses, hinted = anime.select("anime_id", "n_users", *each("start[{0}]")), join_hint(anime)
+    per_link, received = each("sum(mass{0} / n_users) / count(*)"), each("sum(mass{0})")
+    restarted = each(f"(1 - {settings.restart}D) * mass{{0}} + {settings.restart}D * start[{{0}}]")
     for _ in range(settings.iterations):
-        received = matrix.per_anime(_pass_through_users, masses.select("anime_id", per_link), width)
-        masses = received.join(lookup, "anime_id").withColumn("mass", restarted)
-    return materialize(masses.select("anime_id", "mass"))
-
-
-def _count_users(block: Block, _: None) -> AnimeVectors:
-    return AnimeVectors(block.anime_ids, block.by_anime.lengths[:, np.newaxis])
-
-
-def _pass_through_users(block: Block, sent: AnimeVectors) -> AnimeVectors:
-    per_link = block.by_user.gather_sums(sent.for_ids(block.anime_ids))
-    per_link /= block.by_user.lengths[:, np.newaxis]
-    return AnimeVectors(block.anime_ids, block.by_anime.gather_sums(per_link))
+        users = links.join(hinted(masses), "anime_id").groupBy("user_id").agg(*per_link)
+        sums = links.join(users.hint("shuffle_hash"), "user_id").groupBy("anime_id").agg(*received)
+        with_starts = sums.join(hinted(anime), "anime_id")
+        masses = stash(with_starts.select("anime_id", "n_users", *restarted))
+    entries = (F.expr(f"struct({genre_nos[n]} AS genre_no, mass{n} AS mass)") for n in columns)
+    return masses.select("anime_id", F.inline(F.array(*entries)))

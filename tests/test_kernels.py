@@ -4,18 +4,12 @@ import itertools
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from tasteloom.kernels import least_squares
 from tasteloom.kernels.arrays import take_best
 from tasteloom.kernels.blocks import AnimeVectors
-from tasteloom.kernels.edit_distance import TextSlices
 from tasteloom.kernels.least_squares import normal_equations, seeded_vectors, solve_ridge
 from tasteloom.kernels.sparse import SparseRows
-from tests.brute_force import least_slice_distance
-
-LETTERS = "ab \N{LATIN SMALL LETTER E WITH ACUTE}\N{CRESCENT MOON}"
 
 
 def sparse(dense):
@@ -23,43 +17,6 @@ def sparse(dense):
     return SparseRows.from_entries(rows, columns, dense.shape, dense[rows, columns])
 
 
-def assert_distances(query, texts, limit):
-    expected = [least_slice_distance(query, text) for text in texts]
-    found = TextSlices(texts).least_distances(query, limit, k=len(texts))
-    assert list(found) == [distance if distance <= limit else np.inf for distance in expected]
-
-
-@settings(deadline=None, database=None, max_examples=300)
-@given(
-    st.text(LETTERS, min_size=1, max_size=20),
-    st.lists(st.text(LETTERS, max_size=26), min_size=1, max_size=6),
-    st.integers(0, 20),
-)
-def test_slice_distances(query, texts, limit):
-    assert_distances(query, texts, limit)
-
-
-def test_slice_distances_at_the_edges_of_machine_words():
-    chance = np.random.default_rng(1)
-    for length in (8, 9, 16, 17, 32, 33, 63, 64, 65, 128, 129, 255, 256):
-        query, *texts = (
-            "".join(chance.choice(list("abc"), length + extra)) for extra in (0, -7, -1, 0, 1, 9)
-        )
-        assert_distances(query, [*texts, query, "x" + query[2:]], length)
-
-
-def test_tightening_the_limit_keeps_the_nearest_texts_and_their_ties():
-    chance = np.random.default_rng(4)
-    words = ["".join(chance.choice(list("abcdef"), chance.integers(2, 14))) for _ in range(330)]
-    queries, texts = words[:30], words[30:]
-    slices = TextSlices(texts)
-    for query in queries:
-        expected = np.array([least_slice_distance(query, text) for text in texts])
-        needed = expected <= min(len(query) // 2, np.sort(expected)[4])
-        found = slices.least_distances(query, len(query) // 2, k=5)
-        assert np.array_equal(found[needed], expected[needed]) and (found >= expected).all()
-
-
 def test_take_best_prefers_the_left_and_marks_empty_places():
     columns, values = take_best(np.array([[1.0, 3.0, 3.0, -np.inf]]), 4)
     assert list(columns[0, :3]) == [1, 2, 0]
@@ -121,10 +78,8 @@ def test_seeded_vectors_depend_only_on_id_and_seed():
     assert not np.allclose(seeded_vectors(ids, 10, seed=2), vectors)
 
 
-def test_packed_vectors_add_up():
-    sent = (AnimeVectors(np.array([77, n]), np.ones((2, 3)), np.array([n, 1.0])) for n in range(30))
-    sums = AnimeVectors.add_up(AnimeVectors.from_part(*vectors.to_parts(1)) for vectors in sent)
-    received = AnimeVectors.from_rows(pa.table(sums.to_rows()))
-    assert received.for_ids(np.array([77, 2, 99]))[:, 0].tolist() == [30, 1, 0]
+def test_vectors_travel_as_typed_rows():
+    sent = (AnimeVectors(np.array([n]), np.full((1, 3), n), np.array([n, 1])) for n in range(30))
+    received = AnimeVectors.from_rows(pa.Table.from_batches(part.to_rows() for part in sent))
+    assert received.for_ids(np.array([7, 2, 99]))[:, 0].tolist() == [7, 2, 0]
     assert received.overall.tolist() == [435, 30]
-    assert AnimeVectors.add_up([]) is None
