@@ -1,13 +1,16 @@
 """The rating model, and every list made from it, against brute force and held-out scores."""
 
 import functools
+import json
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
+from tasteloom.jobs.retrain import model_in_use
 from tasteloom.kernels.alternating import FactorSettings
 from tasteloom.operators.catalog import build_catalog
 from tasteloom.operators.evaluation import compare_settings
@@ -18,6 +21,7 @@ from tasteloom.operators.recommending import (
     REQUEST_SETTINGS,
     recommend,
     recommend_unlisted,
+    shortlisted_pairs,
 )
 from tasteloom.operators.requests import resolve_titles, training_rows
 from tasteloom.plans import models, requests, streams
@@ -175,6 +179,12 @@ def test_pools_go_to_active_trained_users_only(spark, data_dir):
     )
     for user, rows in pools.items():
         assert_best_by_dot_product(rows, users[user], anime, 50)
+    pooled = {(user, a): rating for user, rows in pools.items() for _, a, rating in rows}
+    triples = rated_triples(data_dir)
+    mean = np.mean([score for *_, score in triples])
+    errors = [(pooled[u, a] - score, mean - score) for u, a, score in triples if (u, a) in pooled]
+    of_model, of_mean = np.square(errors).mean(axis=0)
+    assert of_model < of_mean
 
 
 def test_unseen_lists_leave_out_own_and_blocked_anime(spark, data_dir):
@@ -217,6 +227,17 @@ def test_implicit_lists(spark, data_dir):
         )
 
 
+def test_implicit_lists_favour_widely_listed_anime(spark, small_dir):
+    audience = Counter(anime for _, anime in sql_rows(LISTED, small_dir))
+    rows = rows_of(models.implicit_recommendations(spark, small_dir))
+    assert np.mean([audience[row[2]] for row in rows]) > np.mean(list(audience.values()))
+
+
+def test_shortlists_hold_a_small_share_of_all_pairs(spark, site_dir):
+    model = fit_factors(rated_rows(load(spark, site_dir, "ratings")))
+    assert shortlisted_pairs(model).count() < model.users.count() * model.anime.count() / 8
+
+
 def test_shortlist_finds_nearly_all_of_the_exact_lists(spark, site_dir):
     users, anime = fitted(spark, site_dir)
     known = np.array(list(anime.values()))
@@ -296,6 +317,45 @@ def test_top_five_evaluation(spark, data_dir):
         assert (n_hits, ndcg) == pytest.approx((len(gains), sum(gains) / ideal))
 
 
+def test_hits_were_scored_higher_than_other_later_ratings(spark, site_dir):
+    evaluated = rows_of(models.evaluate_top_five(spark, site_dir))
+    lists = {row[0]: row[2].split(",") for row in evaluated}
+    scores = grouped((str(a) in lists[u], score) for _, u, a, score in sql_rows(LATER, site_dir))
+    assert np.mean(scores[True]) > np.mean(scores[False])
+
+
+def test_a_retrained_model_is_promoted_only_if_it_errs_less(spark, data_dir, tmp_path):
+    feed = f"""
+        WITH {RATED}, feed AS (
+            SELECT DISTINCT *, updated_at > max(updated_at) OVER () - INTERVAL 168 HOURS AS held_out
+            FROM rating_updates WHERE user_id IS NOT NULL AND anime_id IS NOT NULL
+        ), last AS (
+            FROM feed WHERE NOT held_out QUALIFY row_number() OVER (
+                PARTITION BY user_id, anime_id ORDER BY updated_at DESC, update_id DESC) = 1
+        ), renewed AS (
+            FROM rated ANTI JOIN last USING (user_id, anime_id)
+            UNION ALL
+            SELECT user_id, anime_id, my_score FROM last WHERE NOT removed AND my_score > 0
+        )"""
+    renewed = sql_rows(f"{feed} FROM renewed", data_dir)
+    tests = f"""{feed} SELECT update_id, user_id, anime_id, my_score FROM feed
+        ANTI JOIN rated USING (user_id, anime_id) ANTI JOIN renewed USING (user_id, anime_id)
+        WHERE held_out AND NOT removed AND my_score > 0"""
+    new = as_dicts(fit_factors(spark.createDataFrame(renewed, ["user_id", "anime_id", "my_score"])))
+    both, n_ratings = [fitted(spark, data_dir), new], Counter(row[0] for row in renewed)
+    expected = [
+        (update, u, a, score, n_ratings[u], *(float(users[u] @ anime[a]) for users, anime in both))
+        for update, u, a, score in sql_rows(tests, data_dir)
+        if all(u in users and a in anime for users, anime in both)
+    ]
+    old_error, new_error = (sum((row[n] - row[3]) ** 2 for row in expected) for n in (5, 6))
+    promoted = new_error < old_error
+    result = models.retrain_and_promote(spark, data_dir, str(tmp_path))
+    assert_rows(result, [(*row, promoted) for row in expected], tolerance=1e-4)
+    assert expected and json.loads((tmp_path / "report.json").read_text())["promoted"] == promoted
+    assert as_dicts(model_in_use(spark, str(tmp_path)))[0].keys() == both[promoted][0].keys()
+
+
 def test_request_lists_are_the_filtered_pools_of_their_pseudo_users(spark, data_dir):
     ratings, asked = load(spark, data_dir, "ratings"), load(spark, data_dir, "rec_requests")
     rows = training_rows(ratings, resolve_titles(asked, build_catalog(ratings)))
