@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tasteloom.functions.genres import genre_names
 from tasteloom.operators.catalog import genre_members, number_genres
-from tasteloom.operators.clustering import MAX_ITERATIONS, N_CLUSTERS, SEED, repeatable_layout
+from tasteloom.operators.clustering import N_CLUSTERS, SEED
 from tasteloom.operators.interactions import is_rated
+from tasteloom.operators.kmeans import MAX_ITERATIONS
 from tasteloom.operators.ranking import top_k
 from tasteloom.runtime import broadcast_if_small, lookup_table, materialize, stash
 from tasteloom.schemas import schema_of
@@ -89,7 +90,10 @@ def taste_segments(
             "user_id", "n_rated", F.lit(0).alias("segment"), F.lit(0.0).alias("distance")
         )
     features = _sparse_vector(max(n_genres, 1), "genre_nos", "shares")
-    vectors = materialize(repeatable_layout(users, ["user_id"]).withColumn("features", features))
+    # MLlib's seeded start depends on the layout, so make that depend on the ids alone.
+    n_tasks = int(users.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = users.repartition(n_tasks, "user_id").sortWithinPartitions("user_id")
+    vectors = materialize(laid_out.withColumn("features", features))
     model = KMeans(k=k, maxIter=MAX_ITERATIONS, seed=seed, predictionCol="segment").fit(vectors)
     return _with_distances(stash(model.transform(vectors).drop("features")))
 

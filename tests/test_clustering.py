@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tasteloom.operators.clustering import ClusterModel, fit_kmeans, stored_model, weighted_points
@@ -58,6 +59,28 @@ def test_a_point_that_holds_a_third_of_the_rows_gets_its_due(spark, small_dir, e
     assert distances.min(axis=1).sum() < 1.5 * brute_force.best_kmeans_cost(scaled(rows), 5)
 
 
+def test_stray_rows_do_not_take_the_centres_of_heavy_points(spark):
+    chance = np.random.default_rng(1)
+    heavy = chance.random((5, 5)) * 1000
+    strays = heavy[np.arange(40) % 5]
+    strays[np.arange(40), 2 + np.arange(40) % 3] = chance.uniform(5000, 20_000, 40)
+    rows = np.vstack([np.repeat(heavy, 20_000, axis=0), strays])
+    frame, counts = spark.createDataFrame(pa.table(list(rows.T), FEATURES)), range(2, 11)
+    models, again = (fit_kmeans(weighted_points(f), counts) for f in (frame, frame.repartition(7)))
+    points, weights = np.unique(scaled(rows), axis=0, return_counts=True)
+    for k, model, other in zip(counts, models, again):
+        centres = list(model.centres.values())
+        assert np.allclose(centres, list(other.centres.values()))
+        cost = weights @ brute_force.squared_distances(points, centres).min(axis=1)
+        assert cost < 1.3 * brute_force.best_weighted_kmeans_cost(points, weights, k)
+
+
+def test_any_number_of_centres_can_be_assigned(spark):
+    model = ClusterModel(dict.fromkeys(FEATURES, 1.0), {n: [n, 0, 0, 0, 0] for n in range(1500)})
+    row = model.assign(spark.createDataFrame([(1234.25, 0, 0, 0, 0)], FEATURES)).first()
+    assert (row.cluster, row.distance) == (1234, 0.25)
+
+
 def test_planted_blobs_are_recovered_whatever_the_layout(spark):
     blobs = [
         (n % 5, *(100.0 * (j == n % 5) + n * (j + 3) % 7 / 10 for j in range(5)))
