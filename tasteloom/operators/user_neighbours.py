@@ -1,76 +1,50 @@
-"""Users whose rated anime largely coincide.
+"""Users whose rated anime largely coincide, found by MinHash and verified exactly.
 
-Two things keep this search from comparing everyone with everyone.
-
-Signatures (after Wang et al., 2016). Order each list from its rarest anime to its most common,
-and hash anime into g groups. If two lists share n anime, then by the pigeonhole principle two of
-their first g + 1 shared anime fall in one group, and n - g - 1 more follow. So lists only need to
-meet on such pairs of fairly rare anime, of which a list has about twice its length. To agree on
-g, overlaps are classed by level: level L covers 2^L to 2^(L+1) - 1, with g = 2^(L-1).
-
-Waves. Users are dealt at random into waves that grow geometrically, and a user stops searching
-after the wave in which they reach `k` neighbours. A crowd of near copies is done after the first
-small wave. Everyone else sees every wave, so no neighbour is lost.
+Two users agree on a MinHash with a chance equal to their Jaccard similarity. Each band sorts all
+users by a few of these hashes. A bucket is a run that agrees on the first two, and the further ones
+split it, however hot it is, so that the most alike stand side by side. A user is compared with the
+next few of their bucket. That finds a crowd of copies its neighbours at once, and bounds the pairs
+by users times bands, where bands grow only with the fifth root of the users.
 """
 
 import math
+import random
 from fractions import Fraction
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasteloom.functions.buckets import hash_bucket
 from tasteloom.operators.ranking import top_k
-from tasteloom.runtime import broadcast_if_small, lookup_table, stash
+from tasteloom.runtime import stash, task_count
 
-WAVE_GROWTH = 64
-SKETCH = [f"sketch_{word}" for word in range(4)]
+N_HASHES = 64
+BUCKET_HASHES, SPLITTING_HASHES = 2, 4
+MIN_BANDS = 32
+SKETCH = [f"sketch_{word}" for word in range(2)]
 
 
 def similar_users(
-    pairs: DataFrame,
-    threshold: float = 0.4,
-    min_anime: int = 5,
-    k: int = 5,
-    growth: int = WAVE_GROWTH,
+    pairs: DataFrame, threshold: float = 0.4, min_anime: int = 5, k: int = 5
 ) -> DataFrame:
     """Up to `k` users with a Jaccard similarity of `threshold` or more, for each user.
 
-    Only users with `min_anime` distinct anime take part. The figures returned are exact. Where a
-    user has more than `k` neighbours, the ones returned need not be the nearest.
+    Only users with `min_anime` distinct anime take part. The figures returned are exact, but a few
+    neighbours may be missed, and of more than `k` those returned need not be the nearest.
     """
     ratio = Fraction(threshold).limit_denominator(1000)
-    if math.ceil(2 * min_anime * ratio / (1 + ratio)) < 2:
-        raise ValueError("threshold and min_anime must make neighbours share at least two anime")
-    lists = stash(_rarest_first(pairs, min_anime))
-    n_users = lists.count()
-    signatures = stash(_signatures(lists, ratio, min_anime))
-    ticket = F.pmod(F.xxhash64("user_id"), F.lit(max(n_users, 1)))
-
-    found, seekers, start, stop = [], signatures, 0, 2 * growth
-    while True:
-        wave = broadcast_if_small(signatures.where((ticket >= start) & (ticket < stop)))
-        neighbours = _verified(_candidates(seekers, wave, ratio), lists.drop(*SKETCH), ratio)
-        found.append(stash(_nearest(neighbours, k)))
-        so_far = reduce(DataFrame.union, found)
-        if stop >= n_users:
-            return _nearest(so_far, k)
-        satisfied = so_far.groupBy("user_id").count().where(F.col("count") >= k).select("user_id")
-        seekers = signatures.join(lookup_table(satisfied), "user_id", "left_anti")
-        start, stop = stop, stop * growth
-
-
-def _ceil_times(value: Column, factor: Fraction) -> Column:
-    return F.ceil(value.cast("bigint") * factor.numerator / factor.denominator).cast("int")
-
-
-def _needed_overlap(size: Column, other_size: Column, ratio: Fraction) -> Column:
-    return _ceil_times(size + other_size, ratio / (1 + ratio))
+    lists = stash(hashed_lists(pairs).where(F.col("size") >= min_anime))
+    found = _verified(_plausible(adjacent_users(lists, k), ratio), lists, ratio)
+    both_ways = F.array(
+        F.struct("user_id", "other_id"),
+        F.struct(F.col("other_id").alias("user_id"), F.col("user_id").alias("other_id")),
+    )
+    neighbours = found.select(F.inline(both_ways), "n_common", "similarity")
+    return top_k(neighbours, ["user_id"], [F.desc("similarity"), "other_id"], k).drop("place")
 
 
-def _rarest_first(pairs: DataFrame, min_anime: int) -> DataFrame:
-    """Each user's `anime` from rarest to most common, their number `size`, and their sketch.
+def hashed_lists(pairs: DataFrame) -> DataFrame:
+    """Each user's `anime`, their number `size`, their MinHashes and their sketch.
 
     The sketch is a bitmap of a few 64-bit words, in which every anime sets one hashed bit.
     """
@@ -80,61 +54,62 @@ def _rarest_first(pairs: DataFrame, min_anime: int) -> DataFrame:
         F.bit_or(F.when(F.floor(bit / 64) == word, mask).otherwise(0)).alias(name)
         for word, name in enumerate(SKETCH)
     )
-    audience = lookup_table(pairs.groupBy("anime_id").count())
-    ordered = F.sort_array(F.collect_list(F.struct("count", "anime_id")))["anime_id"]
-    lists = pairs.join(audience, "anime_id").groupBy("user_id").agg(ordered.alias("anime"), *sketch)
-    return lists.withColumn("size", F.size("anime")).where(F.col("size") >= min_anime)
-
-
-def _signatures(lists: DataFrame, ratio: Fraction, min_anime: int) -> DataFrame:
-    """Each user's signatures, which vouch for overlaps from `least` to `most`."""
-    size, least = F.col("size"), F.col("least")
-    smallest_overlap = _needed_overlap(
-        size, F.greatest(_ceil_times(size, ratio), F.lit(min_anime)), ratio
-    )
-    first_level, last_level = (F.length(F.bin(overlap)) - 1 for overlap in (smallest_overlap, size))
-    n_groups = F.shiftright(least, 1)
-    prefix = F.slice("anime", 1, size - F.greatest(smallest_overlap, least) + n_groups + 1)
-    user = ["user_id", "size", *SKETCH, "least"]
-    groups = (
-        lists.repartition("user_id")
-        .withColumn("level", F.explode(F.sequence(first_level, last_level)))
-        .withColumn("least", F.expr("shiftleft(1, level)"))
-        .select(*user, F.posexplode(prefix).alias("index", "anime_id"))
-        .groupBy(*user, hash_bucket(["anime_id"], n_groups))
-        .agg(F.collect_list(F.struct("index", "anime_id")).alias("members"))
-    )
-    return (
-        groups.withColumn("first", F.explode("members"))
-        .withColumn("second", F.explode("members"))
-        .where(F.col("first.index") < F.col("second.index"))
-        .select(
-            F.xxhash64(least, "first.anime_id", "second.anime_id").alias("signature"),
-            *user,
-            F.least(size - F.col("second.index") + n_groups, 2 * least - 1, size).alias("most"),
+    minima = ", ".join(f"min(hash({n}, anime_id))" for n in range(N_HASHES))
+    by_user = pairs.repartition("user_id").groupBy("user_id")
+    hashes = F.expr(f"array({minima})").alias("hashes")
+    hashed = by_user.agg(F.count("*").alias("size"), hashes, *sketch)
+    return hashed.join(by_user.agg(F.collect_list("anime_id").alias("anime")), "user_id")
+
+
+def adjacent_users(lists: DataFrame, k: int) -> DataFrame:
+    """In every band, each user (`one`) with each of the next `k` in their bucket (`other`)."""
+    n_users, chance = lists.count(), random.Random(0)
+    n_bands = max(MIN_BANDS, math.ceil(7 * n_users**0.2))
+    picked = [f"hashes[picks[{n}]]" for n in range(BUCKET_HASHES + SPLITTING_HASHES)]
+    bands = [chance.sample(range(N_HASHES), len(picked)) for _ in range(n_bands)]
+    order = [f"split_{n}" for n in range(SPLITTING_HASHES + 1)]
+    n_tasks = task_count(lists.sparkSession, n_users * n_bands)
+    # Only the few pairs that straddle two ranges of the order are not compared.
+    ranged = (
+        lists.select("*", F.posexplode(F.lit(bands)).alias("band", "picks"))
+        .selectExpr(
+            f"xxhash64(band, {', '.join(picked[:BUCKET_HASHES])})",
+            *picked[BUCKET_HASHES:],
+            "xxhash64(band, user_id)",
+            f"struct(user_id, size, {', '.join(SKETCH)})",
         )
+        .toDF("bucket", *order, "one")
+        .repartitionByRange(n_tasks, "bucket", *order)
+        .withColumn("range", F.spark_partition_id())
+        .repartitionById(n_tasks, "range")
     )
+    in_bucket = Window.partitionBy("range", "bucket").orderBy(order)
+    following = F.array(*(F.lead("one", step + 1).over(in_bucket) for step in range(k)))
+    paired = ranged.select("one", following.alias("others")).select("one", F.explode("others"))
+    return paired.toDF("one", "other").dropna()
 
 
-def _candidates(seekers: DataFrame, wave: DataFrame, ratio: Fraction) -> DataFrame:
-    """The pairs that share a signature and whose sizes and bitmaps allow the needed overlap."""
-    needed = _needed_overlap(F.col("a.size"), F.col("b.size"), ratio)
-    unshared_bits = sum(
-        F.bit_count(F.col(f"a.{word}").bitwiseXOR(F.col(f"b.{word}"))) for word in SKETCH
-    )
+def _needed_overlap(size: Column, other_size: Column, ratio: Fraction) -> Column:
+    share = ratio / (1 + ratio)
+    return F.ceil((size + other_size) * share.numerator / share.denominator)
+
+
+def _plausible(adjacent: DataFrame, ratio: Fraction) -> DataFrame:
+    """The distinct pairs whose sizes and sketches allow the needed overlap."""
+    one, other = F.col("one"), F.col("other")
+    sizes, ids = (one["size"], other["size"]), (one["user_id"], other["user_id"])
+    needed = _needed_overlap(*sizes, ratio)
+    unshared_bits = sum(F.bit_count(one[word].bitwiseXOR(other[word])) for word in SKETCH)
     return (
-        seekers.alias("a")
-        .join(wave.alias("b"), "signature")
-        .where(needed.between(F.col("a.least"), F.least("a.most", "b.most")))
-        .where(unshared_bits <= F.col("a.size") + F.col("b.size") - 2 * needed)
-        .where(F.col("a.user_id") != F.col("b.user_id"))
-        .select("a.user_id", F.col("b.user_id").alias("other_id"))
+        adjacent.where((needed <= F.least(*sizes)) & (unshared_bits <= sum(sizes) - 2 * needed))
+        .select(F.least(*ids).alias("user_id"), F.greatest(*ids).alias("other_id"))
         .distinct()
     )
 
 
 def _verified(candidates: DataFrame, lists: DataFrame, ratio: Fraction) -> DataFrame:
     size, other_size, n_common = F.col("size"), F.col("other_size"), F.col("n_common")
+    lists = lists.select("user_id", "anime", "size")
     return (
         candidates.join(lists.toDF("other_id", "other_anime", "other_size"), "other_id")
         .join(lists, "user_id")
@@ -147,7 +122,3 @@ def _verified(candidates: DataFrame, lists: DataFrame, ratio: Fraction) -> DataF
             (n_common / (size + other_size - n_common)).alias("similarity"),
         )
     )
-
-
-def _nearest(neighbours: DataFrame, k: int) -> DataFrame:
-    return top_k(neighbours, ["user_id"], [F.desc("similarity"), "other_id"], k).drop("place")

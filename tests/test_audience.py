@@ -12,7 +12,7 @@ from tasteloom.operators import graph
 from tasteloom.operators.catalog import build_catalog
 from tasteloom.operators.co_ratings import co_ratings
 from tasteloom.operators.interactions import rated_pairs, rated_rows
-from tasteloom.operators.user_neighbours import similar_users
+from tasteloom.operators.user_neighbours import adjacent_users, hashed_lists, similar_users
 from tasteloom.operators.walks import WalkSettings, genre_walks
 from tasteloom.plans import audience
 from tasteloom.plans.shared_sql import PAIRS
@@ -66,10 +66,11 @@ def expected_walks(data_dir):
         yield from ((genre, place, a, m) for place, (a, m) in enumerate(best, start=1) if m > 0)
 
 
-def assert_all_neighbours_found(result, baskets):
+def assert_nine_in_ten_found(result, baskets):
     baskets = {user: basket for user, basket in baskets.items() if len(basket) >= 5}
     found = grouped(rows_of(result))
     assert found and found.keys() <= baskets.keys()
+    n_possible = 0
     for user, mine in baskets.items():
         overlaps = (
             (other, len(mine & theirs), len(mine | theirs)) for other, theirs in baskets.items()
@@ -80,7 +81,9 @@ def assert_all_neighbours_found(result, baskets):
             if other != user and 5 * n >= 2 * total
         }
         rows = found.get(user, [])
-        assert len(neighbours.intersection(rows)) == len(rows) == min(5, len(neighbours))
+        assert len(neighbours.intersection(rows)) == len(rows) <= 5
+        n_possible += min(5, len(neighbours))
+    assert sum(map(len, found.values())) >= 0.9 * n_possible
 
 
 def test_biases(spark, data_dir):
@@ -168,8 +171,10 @@ def test_frequent_sets(spark, data_dir):
     assert_rows(audience.frequent_anime_sets(spark, data_dir), expected)
 
 
-def test_similar_users(spark, data_dir):
-    assert_all_neighbours_found(
+@pytest.mark.parametrize("tables", ["site_dir", "small_dir", "awkward_dir"])
+def test_similar_users(spark, tables, request):
+    data_dir = request.getfixturevalue(tables)
+    assert_nine_in_ten_found(
         audience.approx_similar_users(spark, data_dir), baskets_of(data_dir)
     )
 
@@ -187,7 +192,17 @@ def test_similar_users_among_a_crowd_of_copies_and_lists_of_all_sizes(spark):
     pairs = spark.createDataFrame(
         [(user, anime) for user in baskets for anime in baskets[user]], LINKS
     )
-    assert_all_neighbours_found(similar_users(pairs, growth=8), baskets)
+    assert_nine_in_ten_found(similar_users(pairs), baskets)
+
+
+def test_compared_users_grow_about_linearly_on_a_fixed_catalogue(spark):
+    def n_compared(n_users):
+        popular_first = "bigint(pow(pmod(xxhash64(id), 1000) / 1000, 3) * 100)"
+        pairs = spark.range(8 * n_users).selectExpr("id div 8", popular_first).distinct()
+        return adjacent_users(hashed_lists(pairs.toDF("user_id", "anime_id")).cache(), 5).count()
+
+    # Most of these users share the top anime, yet each meets only five others per band.
+    assert all(n_compared(n_users) < 5 * 7 * n_users**1.2 for n_users in (2000, 10_000))
 
 
 def test_co_ratings_in_stripes(spark, awkward_dir, tight_limits):
@@ -199,10 +214,9 @@ def test_co_ratings_in_stripes(spark, awkward_dir, tight_limits):
         WHERE one.anime_id <> other.anime_id AND one.anime_id > 3 AND other.anime_id < 20
         GROUP BY ALL"""
     anime = pairs.select("anime_id").distinct()
-    lists = co_ratings(
+    overlaps = co_ratings(
         pairs, anime.where("anime_id > 3"), anime.where("anime_id < 20"), anime_per_stripe=10
     )
-    overlaps = lists.selectExpr("anime_id", "inline(arrays_zip(other_id, n_common, product))")
     assert_rows(overlaps, sql_rows(expected, awkward_dir))
 
 
