@@ -1,11 +1,15 @@
 """Suggestions and corrections against edit distances in plain Python."""
 
+import random
+import re
 from collections import Counter
 
+import pytest
+
 from tasteloom.operators.matching import frequent_searches, fuzzy_match
 from tasteloom.plans import catalog, requests
 from tests.brute_force import closest_values
-from tests.helpers import assert_rows, catalog_of, genres_in, grouped, rows_of, sql_rows
+from tests.helpers import assert_rows, catalog_of, genres_in, grouped, plan_of, rows_of, sql_rows
 
 
 def expected_suggestions(data_dir, box, values, threshold):
@@ -35,11 +39,27 @@ def test_exact_slices_come_first_and_shorter_values_win_ties(spark):
     )
 
 
+@pytest.mark.parametrize("threshold, k", [(0.4, 5), (0.5, 200)])
+def test_the_filters_lose_no_match(spark, threshold, k):
+    chance, letters = random.Random(k), "ab c\n\N{LATIN SMALL LETTER E WITH ACUTE}\N{CRESCENT MOON}"
+    texts = ["".join(chance.choices(letters, k=chance.randint(0, 16))) for _ in range(200)]
+    queries, values = {text.strip() for text in texts[:80]} - {""}, set(texts[80:])
+    expected = [
+        (query, place, *match)
+        for query in queries
+        for place, match in enumerate(closest_values(query, values, threshold, k), start=1)
+    ]
+    typed = spark.createDataFrame(zip(queries), ["query"])
+    matches = fuzzy_match(typed, spark.createDataFrame(zip(values), ["value"]), threshold, k)
+    assert_rows(matches, expected)
+    assert not re.search("Arrow|Python|NestedLoop|Cartesian", plan_of(matches))
+
+
 def test_title_suggestions(spark, awkward_dir):
     assert_rows(catalog.suggest_titles(spark, awkward_dir), expected_title_suggestions(awkward_dir))
 
 
-def test_title_suggestions_from_a_sharded_vocabulary(spark, awkward_dir, tight_limits):
+def test_title_suggestions_without_broadcasts(spark, awkward_dir, tight_limits):
     assert_rows(catalog.suggest_titles(spark, awkward_dir), expected_title_suggestions(awkward_dir))
 
 
