@@ -80,6 +80,21 @@ def best_kmeans_cost(points, k):
     return min(within_cluster_cost(points, lloyd(points, start)) for start in starts)
 
 
+def best_weighted_kmeans_cost(points, weights, k):
+    """The best of ten runs of k-means++, as if each point were repeated `weights` times."""
+    chance, costs = np.random.default_rng(0), []
+    for _ in range(10):
+        centres, mass = [], weights
+        for _ in range(k):
+            centres.append(chance.choice(points, p=mass / mass.sum()))
+            mass = weights * squared_distances(points, centres).min(axis=1)
+        for _ in range(20):
+            labels = squared_distances(points, centres).argmin(axis=1)
+            centres = [np.average(points, 0, weights * (labels == n)) for n in np.unique(labels)]
+        costs.append(weights @ squared_distances(points, centres).min(axis=1))
+    return min(costs)
+
+
 def share_nearest_own_mean(points, labels):
     in_use = np.unique(labels)
     means = [points[labels == label].mean(axis=0) for label in in_use]
