@@ -3,27 +3,25 @@
 1. Documents become ordered shingle sets (`shingles`), and equal sets are merged.
 2. Similar sets must share some of their first few shingles. Sets that do are gathered in groups, by
    aggregates and joins that never list pairs. Most sets are in no group and take no further part.
-3. A large group is cut into blocks. Each pair of blocks is joined in a prefix tree (`prefix_tree`),
-   by a task that reports one row per set: its number of links and one set that it is connected to.
+3. A large group is cut into blocks. Pairs of blocks are joined in a prefix tree (`block_join`), by
+   tasks that report one row per set: its number of links and one set that it is connected to.
 4. Star contraction merges those connections into components.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tasteloom.functions.buckets import hash_bucket
-from tasteloom.llm.prefix_tree import similar_sets
+from tasteloom.llm.block_join import BLOCK_SETS, cut_into_blocks, join_blocks
 from tasteloom.llm.shingles import ShingleOrder, fingerprint, fit_order
 from tasteloom.llm.texts import map_texts, struct_of
 from tasteloom.operators.graph import to_stars
 from tasteloom.runtime import broadcast_if_small, stash
 
-# A block holds about this many sets, or fewer if they have over `TYPICAL_SHINGLES` each.
-BLOCK_SETS = 2048
-TYPICAL_SHINGLES = 500
-
 
 def link_documents(
     documents: DataFrame,
@@ -32,17 +30,22 @@ def link_documents(
     id_column: str = "doc_id",
     text_column: str = "text",
     block_sets: int = BLOCK_SETS,
+    count_links: bool = True,
 ) -> DataFrame:
-    """Each row's doc_id, n_shingles, component_id and n_links.
+    """Each row's doc_id, n_shingles, component_id and, if they are counted, n_links.
 
     Two rows link if the Jaccard similarity of their whole texts' `width`-word shingles reaches
-    `percent`. A component is named by its smallest id. Rows without words or text link with
-    nothing. Every row is a document, so repeated rows link with each other. A row with a null id
-    links like any other but names no component. An empty table gives an empty one, and other
-    columns are ignored.
+    `percent`. A component is named by its smallest id. Counting has to compare all different texts
+    of a crowd of near copies; the same components alone take about linear time (see
+    `_connections`).
+
+    Rows without words or text link with nothing. Every row is a document, so repeated rows link
+    with each other. A row with a null id links like any other but names no component. An empty
+    table gives an empty one, and other columns are ignored.
     """
-    linked = _link(documents, width, percent, id_column, text_column, block_sets)
-    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
+    texts = _texts(documents, id_column, text_column)
+    linked = _link(texts, width, percent, block_sets, count_links)
+    return linked.select("doc_id", "n_shingles", "component_id", *["n_links"] * count_links)
 
 
 def drop_near_copies(
@@ -56,9 +59,10 @@ def drop_near_copies(
 
     Of rows with the same id and text, the one whose other values hash lowest stays.
     """
-    linked = _link(documents, width, percent, id_column, text_column, BLOCK_SETS)
+    texts = _texts(documents, id_column, text_column)
     contested = stash(
-        linked.groupBy("identity")
+        _link(texts, width, percent, BLOCK_SETS, count_links=False)
+        .groupBy("identity")
         .agg(F.max("is_first").alias("stays"), F.count("*").alias("n_rows"))
         .where("not stays or n_rows > 1")
         .drop("n_rows")
@@ -68,7 +72,8 @@ def drop_near_copies(
     repeated = contested.where("stays")
     if not repeated.isEmpty():
         alike = rows.join(broadcast_if_small(repeated), "identity").groupBy("identity")
-        kept = kept.union(alike.agg(F.min_by("row", F.xxhash64("row"))).drop("identity"))
+        lowest = F.min_by("row", F.xxhash64(F.col("row").cast("string")))
+        kept = kept.union(alike.agg(lowest).drop("identity"))
     return kept.select("row.*")
 
 
@@ -78,24 +83,24 @@ def _identity(id_column: str, text_column: str) -> Column:
     return F.struct(*hashes).alias("identity")
 
 
+def _texts(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    texts = documents.select(id_column, text_column, _identity(id_column, text_column))
+    return texts.toDF("doc_id", "text", "identity")
+
+
 def _link(
-    documents: DataFrame,
-    width: int,
-    percent: int,
-    id_column: str,
-    text_column: str,
-    block_sets: int,
+    texts: DataFrame, width: int, percent: int, block_sets: int, count_links: bool
 ) -> DataFrame:
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("needs a width of at least 1 and a percentage from 1 to 100")
-    texts = documents.select(id_column, text_column, _identity(id_column, text_column))
-    texts = texts.toDF("doc_id", "text", "identity")
     order = fit_order(texts, width)
     signed = stash(_signatures(texts, order, percent))
     rows, sets = _merge_equal_sets(signed.drop("prefix"))
     copies = broadcast_if_small(rows.where("serial != set_id").select("serial"))
-    groups = _groups(signed.join(copies, "serial", "left_anti"), percent, block_sets)
-    found = stash(_join_blocks(texts, sets.join(groups, "set_id"), order, percent))
+    members = _group_members(signed.join(copies, "serial", "left_anti"), percent)
+    blocks = cut_into_blocks(members.withColumn("settled", F.lit(False)), block_sets)
+    join = partial(join_blocks, texts=texts, sets=sets, order=order, percent=percent)
+    found = stash(join(blocks)) if count_links else _connections(stash(blocks), join, block_sets)
     return rows.join(_components(sets, found), "set_id").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
@@ -106,39 +111,9 @@ def _link(
     )
 
 
-def _merge_equal_sets(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows with their `set_id`, and each set with its `first` row and number of `copies`.
-
-    A set takes the serial number of its first row. Rows without words are each a set of their own.
-    """
-    precedence = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "identity", "serial")
-    content = F.when(F.col("size") > 0, F.col("fingerprint"))
-    rows = signed.withColumn("fingerprint", content.otherwise(F.hex("serial").cast("binary")))
-    sets = stash(
-        rows.groupBy("fingerprint", "size")
-        .agg(F.min(precedence).alias("first"), F.count("*").alias("copies"))
-        .withColumn("set_id", F.col("first.serial"))
-    )
-    rows = rows.join(sets.select("fingerprint", "set_id"), "fingerprint")
-    return stash(rows.drop("fingerprint")), sets
-
-
-def _components(sets: DataFrame, found: DataFrame) -> DataFrame:
-    """For each set, the links of one of its rows, and the `first` row of its component."""
-    links = found.where("set_id != parent").select("set_id", "parent").toDF("node", "parent")
-    tallies = found.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
-    rooted = stash(
-        sets.join(to_stars(links).toDF("set_id", "parent"), "set_id", "left")
-        .join(tallies, "set_id", "left")
-        .select(
-            "set_id",
-            "first",
-            F.coalesce("parent", "set_id").alias("root"),
-            (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        )
-    )
-    firsts = stash(rooted.groupBy("root").agg(F.min("first").alias("first")))
-    return rooted.drop("first").join(firsts, "root")
+def _shingles_per_spare(percent: int) -> int:
+    """Spare shingles are about a twentieth of those that similar sets must share."""
+    return 2000 // percent
 
 
 def _signatures(texts: DataFrame, order: ShingleOrder, percent: int) -> DataFrame:
@@ -165,24 +140,35 @@ def _signatures(texts: DataFrame, order: ShingleOrder, percent: int) -> DataFram
     )
 
 
-def _shingles_per_spare(percent: int) -> int:
-    """Spare shingles are about a twentieth of those that similar sets must share."""
-    return 2000 // percent
+def _merge_equal_sets(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with their `set_id`, and each set with its `first` row and number of `copies`.
 
+    A set takes the serial number of its first row. Rows without words are each a set of their own.
+    """
+    precedence = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "identity", "serial")
+    content = F.when(F.col("size") > 0, F.col("fingerprint"))
+    rows = signed.withColumn("fingerprint", content.otherwise(F.hex("serial").cast("binary")))
+    sets = stash(
+        rows.groupBy("fingerprint", "size")
+        .agg(F.min(precedence).alias("first"), F.count("*").alias("copies"))
+        .withColumn("set_id", F.col("first.serial"))
+    )
+    rows = rows.join(sets.select("fingerprint", "set_id"), "fingerprint")
+    return stash(rows.drop("fingerprint")), sets
 
-def _groups(signed: DataFrame, percent: int, block_sets: int) -> DataFrame:
-    """The `groups` of each set that has any. Two similar sets always share one.
+
+def _group_members(signed: DataFrame, percent: int) -> DataFrame:
+    """The set_id and size of each member of each `group`. Two similar sets always share a group.
 
     With s spare shingles each, similar sets share s + 1 in their prefixes. So a set may ignore the
-    s of its shared ones that have the most holders, which rids it of chance meetings and of
-    passages.
+    s of its shared ones that have the most holders, which rids it of chance meetings and passages.
 
     The holders of the other shingles follow the least of them, and then the least set that this one
     follows. Near copies so meet in one group, not in one for each shingle. No list gathered here is
     longer than the set's prefix.
     """
     held = signed.select("serial", "size", F.explode("prefix")).toDF("set_id", "size", "shingle")
-    shared = (
+    shared = stash(
         held.groupBy("shingle")
         .agg(F.count("*").alias("n_holders"), F.min("set_id").alias("leader"))
         .where("n_holders > 1")
@@ -192,88 +178,57 @@ def _groups(signed: DataFrame, percent: int, block_sets: int) -> DataFrame:
     rarest_first = F.sort_array(F.collect_list(F.struct("n_holders", "leader")))["leader"]
     leaders = F.array_distinct(F.slice(rarest_first, 1, F.greatest(n_kept, F.lit(0))))
     follows = stash(
-        held.join(stash(shared).hint("shuffle_hash"), "shingle")
+        held.join(shared, "shingle")
         .groupBy("set_id", "size")
         .agg(leaders.alias("leaders"))
         .where(F.size("leaders") > 0)
     )
     tops = follows.select("set_id", F.array_min("leaders")).toDF("leader", "top")
-    members = stash(
+    return stash(
         follows.withColumn("leader", F.explode("leaders"))
         .join(tops, "leader", "left")
         .select("set_id", "size", F.coalesce("top", "leader").alias("group"))
         .distinct()
     )
-    load = F.sum(F.greatest(F.col("size") / TYPICAL_SHINGLES, F.lit(1)))
-    n_blocks = F.least(F.ceil(load / block_sets), F.count("*")).cast("int").alias("n_blocks")
-    return (
-        members.join(stash(members.groupBy("group").agg(n_blocks)), "group")
-        .groupBy("set_id")
-        .agg(F.collect_list(F.struct("group", "n_blocks")).alias("groups"))
-    )
 
 
-def _join_blocks(
-    texts: DataFrame, candidates: DataFrame, order: ShingleOrder, percent: int
+def _connections(
+    blocks: DataFrame, join: Callable[[DataFrame], DataFrame], block_sets: int
 ) -> DataFrame:
-    """Shingle the candidates again, which is cheaper than storing all sets, and join them."""
-
-    def join_tile(tile: pa.Table) -> pa.Table:
-        return _join_tile(tile, percent)
-
-    wanted = stash(candidates.select("set_id", "copies", "groups", "first.identity"))
-    shingles = map_texts("text", "array<long>", lambda part: pa.array(order.sets(part)))
-    block = hash_bucket(["set_id"], F.col("n_blocks"))
-    return (
-        texts.join(broadcast_if_small(wanted), "identity")
-        .dropDuplicates(["set_id"])
-        .select("set_id", "copies", "groups", shingles.alias("shingles"))
-        .select("*", F.inline("groups"))
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .select(
-            "group",
-            F.least(block, "other_block").alias("lower_block"),
-            F.greatest(block, "other_block").alias("upper_block"),
-            block.alias("block"),
-            "set_id",
-            "copies",
-            F.filter("groups.group", lambda other: other < F.col("group")).alias("earlier_groups"),
-            "shingles",
-        )
-        .groupBy("group", "lower_block", "upper_block")
-        .applyInArrow(join_tile, "set_id long, parent long, n_links long")
+    """Enough links for the exact components, without comparing all of a crowd with each other.
+
+    First each block meets only its neighbours. That settles nearly all of a crowd in one component,
+    inside which further links would add nothing. Only the other sets then meet every block.
+    """
+    neighbours = {
+        "first_met": F.greatest("first_met", F.col("block") - 1),
+        "last_met": F.least("last_met", F.col("block") + 1),
+    }
+    found = stash(join(blocks.withColumns(neighbours)))
+    crowded = blocks.where(F.col("last_met") > 1)
+    if crowded.isEmpty():
+        return found
+    crowded = stash(_with_roots(crowded, found))
+    sizes = crowded.groupBy("group", "root").count()
+    mains = stash(sizes.groupBy("group").agg(F.max_by("root", "count").alias("main")))
+    marked = crowded.join(mains, "group").select(
+        "set_id", "size", "group", (F.col("root") == F.col("main")).alias("settled")
     )
+    return found.union(stash(join(cut_into_blocks(stash(marked), block_sets))))
+
 
+def _with_roots(sets: DataFrame, found: DataFrame) -> DataFrame:
+    """Add the least set_id that the `found` connections lead to."""
+    links = found.where("set_id != parent").select("set_id", "parent").toDF("node", "parent")
+    rooted = sets.join(to_stars(links).toDF("set_id", "root"), "set_id", "left")
+    return rooted.withColumn("root", F.coalesce("root", "set_id"))
 
-def _join_tile(tile: pa.Table, percent: int) -> pa.Table:
-    """For each set that links in a pair of blocks, the least set it is connected to, and its links.
 
-    Two sets may meet in several groups. Their link is counted only in the first.
-    """
-    tile = tile.sort_by("set_id")
-    set_ids, copies, block = (tile[name].to_numpy() for name in ("set_id", "copies", "block"))
-    stored, walking = (block == tile[side].to_numpy() for side in ("lower_block", "upper_block"))
-    places: dict[int, int] = {}
-    earlier = np.array(
-        [
-            sum(1 << places.setdefault(group, len(places)) for group in groups)
-            for groups in tile["earlier_groups"].to_pylist()
-        ],
-        object,
-    )
-    shingles = tile["shingles"].combine_chunks()
-    bounds = shingles.offsets.to_numpy().astype(np.int64)
-    roots, n_links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
-    for own, partners in similar_sets(shingles.values.to_numpy(), bounds, stored, walking, percent):
-        if walking[own]:
-            partners = partners[partners < own]
-        if earlier[own]:
-            partners = partners[earlier[partners] & earlier[own] == 0]
-        n_links[own] += copies[partners].sum()
-        n_links[partners] += copies[own]
-        joined = np.zeros(len(tile), bool)
-        joined[roots[partners]] = joined[roots[own]] = True
-        roots[joined[roots]] = joined.argmax()
-    linked = n_links > 0
-    columns = {"set_id": set_ids, "parent": set_ids[roots], "n_links": n_links}
-    return pa.table({name: values[linked] for name, values in columns.items()})
+def _components(sets: DataFrame, found: DataFrame) -> DataFrame:
+    """For each set, the links of one of its rows, and the `first` row of its component."""
+    tallies = found.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
+    n_links = (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+    rooted = _with_roots(sets, found).join(tallies, "set_id", "left")
+    rooted = stash(rooted.select("set_id", "first", "root", n_links))
+    firsts = stash(rooted.groupBy("root").agg(F.min("first").alias("first")))
+    return rooted.drop("first").join(firsts, "root")
