@@ -125,7 +125,8 @@ def plan_mix(
         sum_before(keyed.drop("row"), ["origin"], ["key", "serial"], "size", "before")
         .join(broadcast_if_small(sources), "origin")
         .where(F.col("before") + F.col("size") / 2 < rest)
-        .groupBy("origin")
+        # Not by the join's key, which would keep Spark from splitting a hot source in that join.
+        .groupBy(F.struct("source").alias("origin"))
         .agg(F.max(place).alias("last_drawn"))
     )
     copies = F.col("epochs") + F.when(place <= F.col("last_drawn"), 1).otherwise(0)

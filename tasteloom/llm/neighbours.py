@@ -176,6 +176,8 @@ def _search(
     rows: pa.Table, queries: pa.Table, projection: np.ndarray, k: int, stretch: float
 ) -> pa.Table:
     """Search one shard. In step s, every unfinished query opens its s-th nearest leaf."""
+    if not (len(rows) and len(queries)):
+        return pa.table({})
     rows = rows.sort_by("vec_id")
     ids, vectors = rows["vec_id"].to_numpy(), to_matrix(rows["vector"])
     query_ids, targets = queries["query_id"].to_numpy(), to_matrix(queries["vector"])

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tasteloom.llm.files import attempt_file_name, create_file, full_uri, open_file
 from tasteloom.llm.texts import bounds_of, slices, to_python
+from tasteloom.operators.cleaning import column_named
 from tasteloom.operators.ranking import sum_before
 from tasteloom.runtime import lookup_table
 
@@ -93,8 +94,7 @@ def write_records(
                 names = ["doc_id", "file", "offset", "length", "start_in_file", "n_tokens"]
                 yield pa.record_batch([batch["doc_id"], *map(pa.array, zip(*entries))], names)
 
-    values = [rows[f"`{name.replace('`', '``')}`"] for name in rows.columns]
-    order = [F.asc_nulls_last(id_column), F.xxhash64(*values)]
+    order = [F.asc_nulls_last(id_column), F.xxhash64(*map(column_named, rows.columns))]
     (
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
