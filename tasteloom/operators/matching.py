@@ -2,94 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasteloom.functions.genres import BLOCKED_GENRES
-from tasteloom.functions.text import is_listed, opening, openings, search_text
-from tasteloom.operators.ranking import top_k
+from tasteloom.functions.text import is_listed, search_text
+from tasteloom.operators.fuzzy import fuzzy_match
 from tasteloom.operators.requests import liked_titles
 from tasteloom.operators.vocabulary import genre_vocabulary, title_vocabulary
-from tasteloom.runtime import broadcast_if_small, lookup_table, materialize, task_count
+from tasteloom.runtime import broadcast_if_small, materialize
 
 # The most edits per typed character that each search box forgives.
 TITLE_THRESHOLD = 0.5
 GENRE_THRESHOLD = 0.4
 
 
-def fuzzy_match(queries: DataFrame, values: DataFrame, threshold: float, k: int = 5) -> DataFrame:
-    """The `k` closest values for each distinct lower-case `query`: `(query, place, value, score)`.
-
-    The score is the least edit distance to any query-length slice of the lower-cased value, over
-    the query's length. Ties go to the shorter value, then to the smaller. A text that many
-    visitors typed is searched for once.
-    """
-    probes = materialize(queries.select("query").dropna().distinct())
-    value_no = F.monotonically_increasing_id().alias("value_no")
-    candidates = materialize(values.select(value_no, "value", F.lower("value").alias("text")))
-
-    def best(matches: DataFrame) -> DataFrame:
-        ranked = top_k(matches, ["query"], ["score", F.length("value"), "value"], k)
-        return ranked.select("query", "place", "value", "score")
-
-    # Most texts are the start of many values, and need no edit distance at all.
-    contained = materialize(best(_containing(probes, candidates)))
-    settled = contained.where(F.col("place") == k).select("query")
-    tolerant = _within_edits(probes.join(settled, "query", "left_anti"), candidates, threshold)
-    return best(tolerant).union(contained.join(settled, "query", "left_semi"))
-
-
-def _containing(probes: DataFrame, candidates: DataFrame) -> DataFrame:
-    index = lookup_table(candidates.select("value_no", F.explode(openings("text")).alias("run")))
-    return (
-        probes.join(index, opening("query") == F.col("run"))
-        .join(broadcast_if_small(candidates), "value_no")
-        .where(F.col("text").contains(F.col("query")))
-        .select("query", "value", F.lit(0.0).alias("score"))
-    )
-
-
-def _letters(text: str) -> Column:
-    """A number for each character and its turn, so that two texts share one per common letter."""
-    in_order = F.array_join(F.sort_array(F.split(text, "")), "")
-    runs = F.regexp_extract_all(in_order, F.lit(r"(?s)(.)\1*+"), 0)
-
-    def turns(run: Column) -> Column:
-        first = F.shiftleft(F.ascii(run).cast("bigint"), 32)
-        return F.sequence(first + 1, first + F.length(run))
-
-    return F.flatten(F.transform(runs, turns))
-
-
-def _within_edits(probes: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
-    """All matches up to the threshold. Two filters, which lose none, come before the slices.
-
-    Every letter of the query that the text lacks costs an edit. And the whole text is no further
-    from the query than its best slice, plus the characters outside that slice.
-    """
-    probes = materialize(probes.withColumn("query_no", F.monotonically_increasing_id()))
-    n_tasks = task_count(probes.sparkSession, probes.count() * candidates.count())
-    probes = probes.repartition(n_tasks, "query_no").withColumn("size", F.length("query"))
-    query, text, size = F.col("query"), F.col("text"), F.col("size")
-    index = lookup_table(candidates.select("value_no", F.explode(_letters("text")).alias("letter")))
-    outside = F.greatest(F.length(text) - size, F.lit(0))
-    return (
-        probes.select("query_no", "size", F.explode(_letters("query")).alias("letter"))
-        .join(index, "letter")
-        .groupBy("query_no", "size", "value_no")
-        .count()
-        .where((size - F.col("count")) / size <= threshold)
-        .join(probes.drop("size").hint("shuffle_hash"), "query_no")
-        .join(broadcast_if_small(candidates), "value_no")
-        .where((F.levenshtein(query, text) - outside) / size <= threshold)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), outside + 1)))
-        .withColumn("score", F.levenshtein(query, text.substr(F.col("start"), size)) / size)
-        .groupBy("query_no", "query", "value")
-        .agg(F.min("score").alias("score"))
-        .where(F.col("score") <= threshold)
-    )
-
-
 def exclude_selected(suggestions: DataFrame) -> DataFrame:
     """Hide the values that the visitor has already chosen. Their places stay empty."""
     return suggestions.where(~is_listed(F.col("value"), "selected"))

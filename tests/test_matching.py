@@ -6,7 +6,8 @@ from collections import Counter
 
 import pytest
 
-from tasteloom.operators.matching import frequent_searches, fuzzy_match
+from tasteloom.operators.fuzzy import fuzzy_match
+from tasteloom.operators.matching import frequent_searches
 from tasteloom.plans import catalog, requests
 from tests.brute_force import closest_values
 from tests.helpers import assert_rows, catalog_of, genres_in, grouped, plan_of, rows_of, sql_rows
