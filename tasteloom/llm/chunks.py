@@ -5,11 +5,11 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tasteloom.llm.texts import buffers, strings, to_python
 
-MEMO_ENTRIES = 600_000
-MEMO_CHUNK_LENGTH = 32
+MEMO_BYTES = 40 << 20
 
 
 def word_end_cuts(special_strings: Iterable[str]) -> np.ndarray:
@@ -40,12 +40,13 @@ class ChunkMemo:
     """Maps texts to lists of integers by joining the remembered results of their chunks.
 
     `cuts[a, b]` says whether a text may be cut between bytes a and b. `compute` gives the result
-    of each new chunk as 32-bit integers in bytes. Forgetting a chunk only costs time.
+    of each new chunk as 32-bit integers in bytes. The memo is an Arrow table, a fifth the size of a
+    dictionary, and forgetting a chunk only costs time.
     """
 
     def __init__(self, cuts: np.ndarray, compute: Callable[[list[str]], Iterable[bytes]]):
         self.cuts, self.compute = cuts.ravel(), compute
-        self.known: dict[str, bytes] = {}
+        self.known = self._computed(pa.array([], pa.large_string()))
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         text_bounds, data = buffers(texts)
@@ -54,20 +55,23 @@ class ChunkMemo:
         is_bound[text_bounds] = True
         chunk_bounds = np.flatnonzero(is_bound)
         chunks = strings(chunk_bounds, data).dictionary_encode()
-        results = pa.array(self._results(to_python(chunks.dictionary)), pa.large_binary())
-        bounds, joined = buffers(results.take(chunks.indices))
+        bounds, joined = buffers(self._results(chunks.dictionary).take(chunks.indices))
         bounds = bounds[np.searchsorted(chunk_bounds, text_bounds)] // 4
         return pa.ListArray.from_arrays(bounds.astype(np.int32), joined.view(np.int32))
 
-    def _results(self, chunks: list[str]) -> list[bytes]:
-        results = list(map(self.known.get, chunks))
-        missing = [place for place, result in enumerate(results) if result is None]
-        if len(self.known) + len(missing) > MEMO_ENTRIES:
+    def _results(self, chunks: pa.Array) -> pa.Array:
+        places = pc.index_in(self.known["chunk"], chunks)
+        remembered, found = self.known["result"].filter(places.is_valid()), places.drop_null()
+        missing = np.delete(np.arange(len(chunks)), found.to_numpy())
+        new = self._computed(chunks.take(missing))
+        if self.known.nbytes + new.nbytes > MEMO_BYTES:
             # Frequent words were met early, so the newer half is the one to forget.
-            for _ in range(len(self.known) // 2):
-                self.known.popitem()
-        for place, result in zip(missing, self.compute([chunks[place] for place in missing])):
-            results[place] = result
-            if len(chunks[place]) <= MEMO_CHUNK_LENGTH:
-                self.known[chunks[place]] = result
-        return results
+            self.known = self.known[: len(self.known) // 2]
+        if len(new):
+            self.known = pa.concat_tables([self.known, new])
+        results = pa.concat_arrays([*remembered.chunks, *new["result"].chunks])
+        return results.take(np.argsort(np.concatenate([found.to_numpy(), missing])))
+
+    def _computed(self, chunks: pa.Array) -> pa.Table:
+        results = pa.array(self.compute(to_python(chunks)), pa.large_binary())
+        return pa.table({"chunk": chunks, "result": results})

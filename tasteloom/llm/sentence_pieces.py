@@ -42,7 +42,9 @@ class PieceModel:
         self.ids = {model.id_to_piece(i): array("i", [i]).tobytes() for i in plain}
         self.scores = {model.id_to_piece(i): model.get_score(i) for i in plain}
         self.unknown_score = min(self.scores.values()) - UNKNOWN_PENALTY
-        self.prefixes = {piece[: end + 1] for piece in self.ids for end in range(len(piece))}
+        # Each maps to itself, so that remembered pairs of pieces share their strings.
+        prefixes = {piece[: end + 1] for piece in self.ids for end in range(len(piece))}
+        self.prefixes = dict(zip(prefixes, prefixes))
         self.byte_ids = [i for i in range(len(model)) if model.is_byte(i)]
         self.surfaces = pa.array(map(self._surface, range(len(model))), pa.binary())
         self.adds_space = model.normalize("a").startswith(SPACE_MARK)
@@ -66,11 +68,11 @@ class PieceModel:
 
     def stream(self, characters: Iterable[str]) -> Iterator[str]:
         """The pieces of a normalised text, each as soon as no later character can change it."""
-        prefixes, best_step = self.prefixes, self.best_step
+        as_prefix, best_step = self.prefixes.get, self.best_step
         settled = newest = [0, "", None, 0.0]
         window: Window = []
         for position, character in enumerate(characters, 1):
-            window = [(at, grown) for at, text in window if (grown := text + character) in prefixes]
+            window = [(at, grown) for at, text in window if (grown := as_prefix(text + character))]
             window.append((newest, character))
             newest = best_step(window, position)
             meeting = window[0][0]

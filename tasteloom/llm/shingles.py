@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tasteloom.kernels.arrays import scrambled
-from tasteloom.llm.texts import bounds_of, buffers, slices, split_words, to_python, whole_text
+from tasteloom.llm.texts import (
+    ask_for_small_batches,
+    bounds_of,
+    buffers,
+    slices,
+    split_words,
+    to_python,
+    whole_text,
+)
 from tasteloom.runtime import stash
 
 HASH_BITS, LEVEL_SHIFT = 54, 60
@@ -102,6 +110,7 @@ def fit_order(texts: DataFrame, width: int, max_common: int = 1_000_000) -> Shin
                 sets, n_held = {}, 0
         yield recurring(sets)
 
+    ask_for_small_batches()
     counted = stash(
         texts.select(whole_text("text").alias("text"))
         .mapInArrow(count, "shingle long, n long")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 SLICE_BYTES = 2 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 MAX_TOKENIZER_BYTES = 64 << 20
 
 
@@ -31,9 +32,21 @@ def map_texts(text: Column | str, result: str, compute: Callable[[pa.Array], pa.
         for batch in batches:
             yield from map(compute, slices(batch, buffers(batch)[0]))
 
+    ask_for_small_batches()
     return over_slices(whole_text(text))
 
 
+def ask_for_small_batches() -> None:
+    """Have Spark send a slice at a time, unless the session sets its own size.
+
+    With batches of the default size, the JVM and Python each hold several copies of tens of
+    megabytes.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, SLICE_BYTES)
+
+
 def slices(rows: pa.Array | pa.RecordBatch, byte_bounds: np.ndarray) -> Iterator:
     """Runs of whole rows of about `SLICE_BYTES`, which bound the arrays derived from them."""
     _, firsts = np.unique(byte_bounds[:-1] // SLICE_BYTES, return_index=True)

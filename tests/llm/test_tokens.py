@@ -154,13 +154,13 @@ def test_budgets_are_answered_from_the_table(spark):
 
 
 def test_memo_forgets_without_changing_results(monkeypatch):
-    monkeypatch.setattr(chunks, "MEMO_ENTRIES", 50)
+    monkeypatch.setattr(chunks, "MEMO_BYTES", 2000)
     cuts = chunks.word_end_cuts([])
     memo = chunks.ChunkMemo(cuts, lambda new: [chunk.encode("utf-32-le") for chunk in new])
     for seed in range(20):
         texts = [prose(seed, 15), "", "é " + prose(seed + 1, 5)]
         assert memo(pa.array(texts)).to_pylist() == [list(map(ord, text)) for text in texts]
-        assert len(memo.known) < 70
+        assert memo.known.nbytes < 3000
 
 
 def test_tokenizer_that_looks_across_words_is_refused():
