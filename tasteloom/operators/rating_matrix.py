@@ -10,12 +10,14 @@ beforehand, so even the busiest user has at most one cell per anime.
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasteloom.functions.buckets import hash_bucket
+from tasteloom.kernels.arrays import to_matrix
 from tasteloom.kernels.blocks import AnimeVectors, Block
 from tasteloom.runtime import WORD_BYTES, block_rows, broadcast_limit, stash, task_count
 
@@ -100,12 +102,16 @@ class RatingMatrix:
         width: int = 0,
     ) -> DataFrame:
         """The sum of the vectors, `sum_width` long, that the blocks `contribute` to each anime."""
+        names = [f"term_{index}" for index in range(sum_width)]
 
         def work(blocks: Iterable[Block], received: Received) -> Batches:
-            return (contribute(block, received).to_rows() for block in blocks)
+            for rows in (contribute(block, received).to_rows() for block in blocks):
+                columns = np.ascontiguousarray(to_matrix(rows["vector"]).T)
+                yield pa.record_batch([rows["anime_id"], *columns], ["anime_id", *names])
 
-        sums = ", ".join(f"sum(get(vector, {index}))" for index in range(sum_width))
-        terms = self._map_blocks(work, VECTORS, vectors, width)
+        schema = ", ".join(["anime_id bigint", *(f"{name} double" for name in names)])
+        sums = ", ".join(f"sum({name})" for name in names)
+        terms = self._map_blocks(work, schema, vectors, width)
         return terms.groupBy("anime_id").agg(F.expr(f"array({sums}) AS vector"))
 
     def _map_blocks(

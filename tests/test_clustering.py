@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tasteloom.operators.clustering import ClusterModel, fit_kmeans, stored_model, weighted_points
+from tasteloom.operators.features import assemble_features
 from tasteloom.plans import audience, clusters
 from tasteloom.plans.shared_sql import FILLED
 from tasteloom.schemas import FEATURES, STORED_CLUSTERS
@@ -75,6 +76,11 @@ def test_stray_rows_do_not_take_the_centres_of_heavy_points(spark):
         assert cost < 1.3 * brute_force.best_weighted_kmeans_cost(points, weights, k)
 
 
+def test_features_can_be_handed_to_mllib(spark):
+    row = assemble_features(spark.createDataFrame([(1, 2.5, 3, 4, 5)], FEATURES), FEATURES).first()
+    assert row.features.toArray().tolist() == [1, 2.5, 3, 4, 5]
+
+
 def test_any_number_of_centres_can_be_assigned(spark):
     model = ClusterModel(dict.fromkeys(FEATURES, 1.0), {n: [n, 0, 0, 0, 0] for n in range(1500)})
     row = model.assign(spark.createDataFrame([(1234.25, 0, 0, 0, 0)], FEATURES)).first()

@@ -303,7 +303,7 @@ def test_an_empty_new_list_replaces_the_old_one_also_on_a_second_run(spark, awkw
 def test_a_second_run_of_a_stream_finds_nothing_new(awkward_dir, tmp_path):
     for _ in range(2):
         run("stream", "stream_feature_statistics", data_dir=awkward_dir, folder=tmp_path)
-    assert len(list((tmp_path / "statistics" / "versions").iterdir())) == 1
+    assert len(list(tmp_path.glob("statistics/versions/[0-9]*"))) == 1
 
 
 def test_a_named_query_can_be_stored_and_inspected(awkward_dir, tmp_path, capsys):
