@@ -9,7 +9,7 @@ import math
 from collections.abc import Callable, Sequence
 from functools import lru_cache
 
-REMEMBERED_PAIRS = 1 << 19
+REMEMBERED_PAIRS = 1 << 18
 
 
 def neighbour_test(

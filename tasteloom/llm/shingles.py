@@ -6,7 +6,7 @@ rarer, and 54 hash its words. Any fixed order gives the same links; a good one g
 """
 
 from collections.abc import Iterator
-from itertools import accumulate, chain, pairwise
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,9 +21,8 @@ from tasteloom.kernels.arrays import scrambled
 from tasteloom.llm.texts import (
     ask_for_small_batches,
     bounds_of,
-    buffers,
-    slices,
     split_words,
+    text_slices,
     to_python,
     whole_text,
 )
@@ -101,7 +100,7 @@ def fit_order(texts: DataFrame, width: int, max_common: int = 1_000_000) -> Shin
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets, n_held = {}, 0
-        for part in chain.from_iterable(slices(b["text"], buffers(b["text"])[0]) for b in batches):
+        for part in text_slices(batch["text"] for batch in batches):
             for shingles in shingle_sets(part, width):
                 sets[fingerprint(shingles)] = shingles
                 n_held += len(shingles)

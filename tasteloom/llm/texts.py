@@ -1,7 +1,8 @@
 """Working on a column of texts inside a task, a bounded slice of Arrow bytes at a time."""
 
+import gc
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
 from typing import Any, NamedTuple
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 MAX_TOKENIZER_BYTES = 64 << 20
 
@@ -29,8 +30,7 @@ def map_texts(text: Column | str, result: str, compute: Callable[[pa.Array], pa.
 
     @F.arrow_udf(result)
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield from map(compute, slices(batch, buffers(batch)[0]))
+        return map(compute, text_slices(batches))
 
     ask_for_small_batches()
     return over_slices(whole_text(text))
@@ -47,6 +47,14 @@ def ask_for_small_batches() -> None:
         settings.set(BATCH_SETTING, SLICE_BYTES)
 
 
+def text_slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    """A task's texts in `slices`. Workers outlive tasks, so hand back what earlier ones left."""
+    gc.collect()
+    for batch in batches:
+        pa.default_memory_pool().release_unused()
+        yield from slices(batch, buffers(batch)[0])
+
+
 def slices(rows: pa.Array | pa.RecordBatch, byte_bounds: np.ndarray) -> Iterator:
     """Runs of whole rows of about `SLICE_BYTES`, which bound the arrays derived from them."""
     _, firsts = np.unique(byte_bounds[:-1] // SLICE_BYTES, return_index=True)
