@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tasteloom.kernels.alternating import FactorSettings
-from tasteloom.operators.factorization import FactorModel, fit_factors, fit_matrix
-from tasteloom.operators.interactions import is_rated, sample_rows
+from tasteloom.operators.factorization import FactorModel, dot, fit_matrix, fit_samples
+from tasteloom.operators.interactions import is_rated
 from tasteloom.operators.profiling import aggregate_to_rows
 from tasteloom.operators.rating_matrix import RatingMatrix
 from tasteloom.operators.recommending import RECOMMENDED, recommend
@@ -61,7 +61,7 @@ def compare_settings(
     """The errors of every combination of settings, marking the one that does best on `tests`.
 
     Repeats of a pair are first merged into their count, mean and variance, so the busiest user has
-    one row per anime. All models are then scored in one pass, which shuffles those rows only once.
+    one row per anime. Those rows meet the factors of all models in one join per side.
     """
 
     def error(prediction: Column, counted: Column) -> Column:
@@ -70,17 +70,20 @@ def compare_settings(
         return F.sqrt(F.sum(weight * squared) / F.sum(weight))
 
     models = _fit_grid(training, factor_counts, iteration_counts, penalty_percents)
+    of_anime = _side_by_side([model.anime for model in models.values()], "anime")
     scores = training.select(*PAIR, "my_score", F.lit(False).alias("is_test"))
     scores = (
         scores.union(tests.select(*PAIR, "my_score", F.lit(True)))
         .groupBy(*PAIR, "is_test")
         .agg(F.count("*"), F.avg("my_score"), F.var_pop("my_score"))
         .toDF(*PAIR, "is_test", "n", "mean", "variance")
+        .join(_side_by_side([model.users for model in models.values()], "user"), "user_id")
+        .join(lookup_table(of_anime), "anime_id")
     )
     is_test, baseline, rows = F.col("is_test"), mean_score(training), []
-    for (n_factors, iterations, percent), model in models.items():
-        name = f"predicted_{len(rows)}"
-        scores = model.predict(scores).withColumnRenamed("predicted", name)
+    for index, (n_factors, iterations, percent) in enumerate(models):
+        name, sides = f"predicted_{index}", (F.col(f"of_user_{index}"), F.col(f"of_anime_{index}"))
+        scores = scores.withColumn(name, dot(*sides, n_factors).cast("float"))
         rows.append(
             {
                 "n_factors": n_factors,
@@ -98,6 +101,16 @@ def compare_settings(
     return report.withColumn("is_best", is_best)
 
 
+def _side_by_side(tables: Sequence[DataFrame], side: str) -> DataFrame:
+    """One row per user or anime, with its factors in the n-th table as `of_<side>_<n>`."""
+    key = f"{side}_id"
+    named = (
+        table.select(key, F.col("factors").alias(f"of_{side}_{index}"))
+        for index, table in enumerate(tables)
+    )
+    return reduce(partial(DataFrame.join, on=key), named)
+
+
 def _fit_grid(
     training: DataFrame,
     factor_counts: Sequence[int],
@@ -124,16 +137,15 @@ def compare_samples(training: DataFrame, tests: DataFrame, percents: Sequence[in
     tests = materialize(tests)
     n_tests = tests.count()
 
-    def trial(percent: int) -> DataFrame:
-        predictions = fit_factors(sample_rows(training, percent / 100)).predict(tests)
-        return predictions.agg(
+    def trial(percent: int, model: FactorModel) -> DataFrame:
+        return model.predict(tests).agg(
             F.lit(percent).alias("sample_percent"),
             F.count("*").alias("n_predicted"),
             F.try_divide(F.count("*"), F.lit(n_tests)).alias("coverage"),
             _rmse(F.col("predicted")).alias("test_rmse"),
         )
 
-    trials = (partial(trial, percent) for percent in percents)
+    trials = (partial(trial, *fitted) for fitted in fit_samples(training, percents).items())
     return reduce(DataFrame.union, concurrently(training.sparkSession, *trials))
 
 

@@ -18,8 +18,9 @@ from tasteloom.kernels import alternating
 from tasteloom.kernels.alternating import FactorSettings
 from tasteloom.kernels.arrays import to_lists
 from tasteloom.kernels.blocks import AnimeVectors, Block
+from tasteloom.operators.interactions import nested_samples
 from tasteloom.operators.rating_matrix import VECTORS, RatingMatrix
-from tasteloom.runtime import lookup_table, materialize
+from tasteloom.runtime import broadcast_if_small, lookup_table, materialize
 from tasteloom.schemas import BIGINT, FLOAT, TEXT, schema_of
 
 FACTORS = ArrayType(FLOAT)
@@ -95,6 +96,32 @@ def fit_factors(
         return fit_matrix(matrix, settings)
 
 
+def fit_samples(rows: DataFrame, percents: Sequence[int]) -> dict[int, FactorModel]:
+    """The default model of each percentage's `sample_rows`, all in the passes of a single fit.
+
+    Every sample gets its own copy of each user and anime, so that none affects another.
+    """
+    copies = materialize(
+        rows.select("anime_id")
+        .distinct()
+        .withColumn("sample_percent", F.explode(F.lit(sorted({*percents}))))
+        .withColumn("copy_id", F.monotonically_increasing_id())
+    )
+    sampled = nested_samples(rows, percents)
+    sampled = sampled.join(broadcast_if_small(copies), ["sample_percent", "anime_id"])
+    joint = fit_factors(
+        sampled.withColumn("anime_id", F.col("copy_id")), user_keys=["sample_percent", "user_id"]
+    )
+    anime = copies.join(joint.anime.withColumnRenamed("anime_id", "copy_id"), "copy_id")
+    sides = joint.users, materialize(anime.drop("copy_id"))
+
+    def model_of(percent: int) -> FactorModel:
+        is_own = F.col("sample_percent") == percent
+        return FactorModel(*(side.where(is_own).drop("sample_percent") for side in sides))
+
+    return {percent: model_of(percent) for percent in percents}
+
+
 def fit_matrix(
     matrix: RatingMatrix,
     settings: FactorSettings = DEFAULT_SETTINGS,

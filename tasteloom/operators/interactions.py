@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tasteloom.schemas import PAIR
 
 SAMPLE_SEED = 42
+N_DRAWS = 16**4
 
 
 def has_ids() -> Column:
@@ -44,12 +45,30 @@ def sample_rows(
     Unlike `DataFrame.sample`, the choice survives repartitioning and task retries, and a larger
     sample contains every smaller one.
     """
+    cut = _sample_cut(fraction)
+    return frame if cut == N_DRAWS else frame.where(_sample_draw(keys, seed) < cut)
+
+
+def nested_samples(frame: DataFrame, percents: Sequence[int]) -> DataFrame:
+    """The `sample_rows` of each distinct `sample_percent`, from one pass and one hash per row."""
+    cuts = (F.struct(F.lit(percent), F.lit(_sample_cut(percent / 100))) for percent in {*percents})
+    return (
+        frame.withColumn("_draw", _sample_draw(PAIR, SAMPLE_SEED))
+        .select("*", F.inline(F.array(*cuts)).alias("sample_percent", "_cut"))
+        .where("_draw < _cut")
+        .drop("_draw", "_cut")
+    )
+
+
+def _sample_draw(keys: Sequence[str], seed: int) -> Column:
+    digits = F.substring(F.md5(F.concat_ws(":", F.lit(seed), *keys)), 1, 4)
+    return F.conv(digits, 16, 10).cast("int")
+
+
+def _sample_cut(fraction: float) -> int:
     if not 0 <= fraction <= 1:
         raise ValueError(f"the sample fraction must lie between 0 and 1, not {fraction}")
-    cut = round(fraction * 16**4)
-    if cut == 16**4:
-        return frame
-    return frame.where(F.md5(F.concat_ws(":", F.lit(seed), *keys)) < f"{cut:04x}")
+    return round(fraction * N_DRAWS)
 
 
 def deciding_updates(updates: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ from tasteloom.jobs.retrain import model_in_use
 from tasteloom.kernels.alternating import FactorSettings
 from tasteloom.operators.catalog import build_catalog
 from tasteloom.operators.evaluation import compare_settings
-from tasteloom.operators.factorization import fit_factors
-from tasteloom.operators.interactions import has_ids, rated_rows
+from tasteloom.operators.factorization import fit_factors, fit_samples
+from tasteloom.operators.interactions import has_ids, rated_rows, sample_rows
 from tasteloom.operators.recommending import (
     IMPLICIT_SETTINGS,
     REQUEST_SETTINGS,
@@ -399,3 +399,15 @@ def test_folded_in_requests_get_their_best_eligible_anime(spark, data_dir):
             }
             assert_best_by_dot_product(lists.pop(request_id), vector, eligible, 5)
     assert not lists
+
+
+def test_samples_fitted_together_get_the_factors_that_each_gets_alone(spark, awkward_dir):
+    def numbers(model):
+        return model.to_table().select("side", "entity_id", "n_ratings", F.posexplode("factors"))
+
+    rows = rated_rows(load(spark, awkward_dir, "ratings"))
+    together = fit_samples(rows, [0, 40, 40, 100])
+    assert together[0].to_table().isEmpty()
+    for percent in (40, 100):
+        alone = fit_factors(sample_rows(rows, percent / 100))
+        assert_rows(numbers(together[percent]), rows_of(numbers(alone)), tolerance=1e-4)
