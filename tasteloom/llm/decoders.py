@@ -14,6 +14,7 @@ from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
+from urllib.parse import unquote_plus
 
 import zstandard
 
@@ -28,12 +29,15 @@ class Decoded(NamedTuple):
     locate: Callable[[int, int], Span]
 
 
-PERCENT_ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}")
-# Backslash escapes, HTML references, full-width forms and invisible characters.
+# A plus may be part of a secret, so it stands for a space only beside an escaped `:` or `=`.
+PERCENT_ESCAPE = re.compile(r"%3[ADad]\+*|%[0-9A-Fa-f]{2}|\+(?<!\+\+)\+*+(?=%3[ADad])")
+# Backslash escapes, HTML references, and full-width forms and invisible characters, also as UTF-8.
+# NUL counts as invisible, which uncovers UTF-16.
 UNICODE_ESCAPE = re.compile(
     r"""\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2}|U000[0-9A-Fa-f]{5}|["'/])"""
     r"|&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[a-z]{2,8});"
-    r"|[\uff01-\uff5e\u00ad\u200b-\u200d\u2060\ufeff]"
+    r"|[\uff01-\uff5e\x00\u00ad\u200b-\u200d\u2060\ufeff]"
+    r"|\xef(?:[\xbc\xbd][\x80-\xbf]|\xbb\xbf)|\xc2\xad|\xe2(?:\x80[\x8b-\x8d]|\x81\xa0)"
 )
 # The shortest secret takes 12 bytes. A run may go on over lines of 60 characters or more.
 BASE64_RUN = re.compile(
@@ -41,31 +45,36 @@ BASE64_RUN = re.compile(
 )
 LINE_BREAK = re.compile(r"\r?\n")
 URL_SAFE_TO_STANDARD = str.maketrans("-_", "+/")
-# The first bytes of each compressed format, and what unpacks it.
+# The first bytes of each compressed format, and what unpacks it. One zlib header reads `x^`, which
+# is common in prose, so that one counts only at the start of a layer.
 COMPRESSED = {
-    "gzip": ("\x1f\x8b\x08", partial(zlib.decompressobj, 31)),
-    "zlib": (("\x78\x01", "\x78\x5e", "\x78\x9c", "\x78\xda"), zlib.decompressobj),
-    "bzip2": ("BZh", bz2.BZ2Decompressor),
-    "xz": ("\xfd7zXZ\x00", lzma.LZMADecompressor),
-    "zstd": ("\x28\xb5\x2f\xfd", lambda: _ZstdUnpacker()),
+    "gzip": (re.compile(r"\x1f\x8b\x08"), partial(zlib.decompressobj, 31)),
+    "zlib": (re.compile(r"\x78(?:[\x01\x9c\xda]|(?<=\A.)\x5e)"), zlib.decompressobj),
+    "bzip2": (re.compile("BZh"), bz2.BZ2Decompressor),
+    "xz": (re.compile(r"\xfd7zXZ\x00"), lzma.LZMADecompressor),
+    "zstd": (re.compile(r"\x28\xb5\x2f\xfd"), lambda: _ZstdUnpacker()),
 }
 UNPACKING_ERRORS = (zlib.error, OSError, EOFError, lzma.LZMAError, zstandard.ZstdError)
+# Streams are fed in parts of this size, of which zstd can make about 8 MiB at most.
+FEED_BYTES = 256
 
 
 class _ZstdUnpacker:
-    unused_data = b""
+    def __init__(self):
+        self._frame = zstandard.ZstdDecompressor().decompressobj()
 
-    def decompress(self, data: bytes, max_length: int) -> bytes:
-        unpacked = bytearray()
-        with zstandard.ZstdDecompressor().stream_reader(data, read_across_frames=True) as reader:
-            while len(unpacked) < max_length and (part := reader.read(1 << 16)):
-                unpacked += part
-        return bytes(unpacked)
+    def __getattr__(self, name: str):
+        return getattr(self._frame, name)
+
+    def decompress(self, data: bytes, _max_length: int) -> bytes:
+        return self._frame.decompress(data)
 
 
 def decodings(text: str, max_length: int) -> Iterator[Decoded]:
     """Every way to unwrap a part of `text` once. Unpacking stops at about `max_length` bytes."""
-    yield from _unescaped_lines("url", PERCENT_ESCAPE, lambda code: chr(int(code[1:], 16)), text)
+    if "%" in text:
+        unquote = partial(unquote_plus, encoding="latin-1")
+        yield from _unescaped_lines("url", PERCENT_ESCAPE, unquote, text)
     yield from _unescaped_lines("unicode", UNICODE_ESCAPE, _unicode_character, text)
     yield from _base64_runs(text)
     yield from _unpacked(text, max_length)
@@ -76,17 +85,27 @@ def _unicode_character(escape: str) -> str:
         return escape[1] if len(escape) == 2 else chr(int(escape[2:], 16))
     if escape[0] == "&":
         return html.unescape(escape)
-    return "" if unicodedata.category(escape) == "Cf" else unicodedata.normalize("NFKC", escape)
+    character = escape if len(escape) == 1 else escape.encode("latin-1").decode()
+    return unicodedata.normalize("NFKC", character) if character.isprintable() else ""
 
 
 def _unescaped_lines(
     encoding: str, pattern: re.Pattern, replace: Callable[[str], str], text: str
 ) -> Iterator[Decoded]:
-    """Each line with an escape, decoded whole, since a secret may be only partly escaped."""
+    """Each run of lines with escapes, decoded whole.
+
+    A secret may be only partly escaped, and its base64 may go on in the next line.
+    """
+
+    def line_end(position: int) -> int:
+        found = text.find("\n", position)
+        return len(text) if found < 0 else found
+
     end = 0
     while escape := pattern.search(text, end):
-        start, end = text.rfind("\n", 0, escape.start()) + 1, text.find("\n", escape.end())
-        end = len(text) if end < 0 else end
+        start, end = text.rfind("\n", 0, escape.start()) + 1, line_end(escape.end())
+        while pattern.search(text, end, following := line_end(end + 1)):
+            end = following
         yield Decoded(encoding, *_replaced(pattern, replace, text, start, end))
 
 
@@ -128,15 +147,34 @@ def _base64_runs(text: str) -> Iterator[Decoded]:
 
 
 def _unpacked(text: str, max_length: int) -> Iterator[Decoded]:
-    """The content of a text that is a compressed stream. Its spans map to the whole stream."""
+    """The content of each compressed stream in a text. Its spans map to the whole stream."""
     for encoding, (magic, unpacker) in COMPRESSED.items():
-        if text.startswith(magic):
-            rest, content = text.encode("latin-1", "replace"), bytearray()
-            while rest and len(content) < max_length:
-                member = unpacker()
-                try:
-                    content += member.decompress(rest, max_length - len(content))
-                except UNPACKING_ERRORS:
-                    break
-                rest = member.unused_data
-            yield Decoded(encoding, content.decode("latin-1"), lambda *_: (0, len(text)))
+        end = 0
+        while found := magic.search(text, end):
+            content, end = bytearray(), found.start()
+            while magic.match(text, end) and len(content) < max_length:
+                member, end = _member(unpacker, text, end, max_length - len(content))
+                content += member
+            span = found.start(), end
+            yield Decoded(encoding, content.decode("latin-1"), lambda *_, span=span: span)
+
+
+def _member(
+    new_unpacker: Callable, text: str, start: int, max_length: int, step: int = FEED_BYTES
+) -> tuple[bytearray, int]:
+    """What the member of a stream at `start` holds, and where it ends.
+
+    A damaged one is fed again byte by byte, to keep all that precedes the damage. The end of one
+    that reaches `max_length` is unknown, so it takes the rest of the text.
+    """
+    unpacker, content, end = new_unpacker(), bytearray(), start
+    while end < len(text) and not unpacker.eof:
+        fed = text[end : end + step].encode("latin-1", "replace")
+        end += len(fed)
+        try:
+            content += unpacker.decompress(fed, max_length - len(content))
+        except UNPACKING_ERRORS:
+            return _member(new_unpacker, text, start, max_length, 1) if step > 1 else (content, end)
+        if len(content) >= max_length:
+            return content, len(text)
+    return content, end - len(unpacker.unused_data)
