@@ -1,12 +1,13 @@
 """The values closest to each typed text, by Spark's edit distance after lossless filters."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tasteloom.operators.ranking import top_k
-from tasteloom.runtime import join_hint, materialize, task_count
+from tasteloom.runtime import concurrently, join_hint, materialize, task_count
 
 ANCHOR_LENGTH = 3
 SLICES_PER_WINDOW = 8
@@ -24,13 +25,17 @@ def fuzzy_match(queries: DataFrame, values: DataFrame, threshold: float, k: int
     if not 0 <= threshold < 1:
         raise ValueError(f"the threshold must be at least 0 and below 1, not {threshold}")
     number, spark = F.monotonically_increasing_id(), queries.sparkSession
-    candidates = materialize(values.select(number, "value", F.lower("value")))
-    candidates = candidates.toDF("value_no", "value", "text")
+    candidates = values.select(number, "value", F.lower("value")).toDF("value_no", "value", "text")
     distinct = queries.select("query").dropna().distinct()
-    probes = materialize(distinct.withColumns({"query_no": number, "size": F.length("query")}))
-    layout = task_count(spark, probes.count() * candidates.count()), "query_no"
-    # The largest of the tables that are made of the candidates.
-    hinted = join_hint(_anchors(candidates))
+    probes = distinct.withColumns({"query_no": number, "size": F.length("query")})
+    candidates, probes = concurrently(
+        spark, partial(materialize, candidates), partial(materialize, probes)
+    )
+    # The anchors are the largest of the tables that are made of the candidates.
+    hinted, n_candidates, n_probes = concurrently(
+        spark, partial(join_hint, _anchors(candidates)), candidates.count, probes.count
+    )
+    layout = task_count(spark, n_probes * n_candidates), "query_no"
     budgeted = _with_budgets(probes.repartition(*layout), candidates, hinted, threshold, k)
     matches = _within_budget(materialize(budgeted).repartition(*layout), candidates, hinted)
     best = top_k(matches, ["query_no"], ["edits", F.length("value"), "value"], k)
