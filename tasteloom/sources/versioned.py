@@ -54,8 +54,8 @@ class VersionedTable:
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The stored rows that agree with a row of `wanted` in the first key and any other it has.
 
-        Only the buckets of those keys are read, and other rows are dropped before layers are
-        merged.
+        Only the buckets of those keys are listed and read, and other rows are dropped before layers
+        are merged.
         """
         layers = self._layers(before)
         if not layers:
@@ -68,10 +68,8 @@ class VersionedTable:
             return chosen.agg(F.collect_set(hash_bucket(self.keys[:1], n_buckets))).first()[0]
 
         def scan(layer: Layer) -> DataFrame:
-            rows = self._scan(layer)
-            if layer.n_buckets > 1:
-                rows = rows.where(F.col(BUCKET).isin(touched(layer.n_buckets)))
-            return rows.join(chosen, keys, "left_semi")
+            buckets = touched(layer.n_buckets) if layer.n_buckets > 1 else None
+            return self._scan(layer, buckets).join(chosen, keys, "left_semi")
 
         return self._merge(layers, scan)
 
@@ -163,6 +161,10 @@ class VersionedTable:
         listed = read_text(self.spark, self._listing(last)) or "[]"
         return [Layer(*entry) for entry in json.loads(listed)]
 
-    def _scan(self, layer: Layer) -> DataFrame:
+    def _scan(self, layer: Layer, buckets: Sequence[int] | None = None) -> DataFrame:
         reader = self.spark.read.schema(StructType([*self.schema, CLEARED]))
-        return reader.parquet(f"{self.path}/{layer.name}")
+        folder = f"{self.path}/{layer.name}"
+        if buckets is None:
+            return reader.parquet(folder)
+        filled = {f"{BUCKET}={bucket}" for bucket in buckets} & {*names_in(self.spark, folder)}
+        return reader.parquet(*(f"{folder}/{name}" for name in sorted(filled)))

@@ -259,3 +259,12 @@ def test_small_batches_read_and_write_a_small_part_of_a_large_table(spark, tmp_p
         file.write_bytes(b"garbled")
     assert len(others) == 19
     assert_rows(table.lookup(rows(500, 501, ""), before=19), [(500, "old")])
+
+
+def test_a_lookup_lists_only_the_files_of_its_buckets(spark, tmp_path, tight_limits):
+    rows = spark.range(300).select((F.col("id") % 4).alias("id"))
+    table = VersionedTable(spark, str(tmp_path), rows.schema, ["id"])
+    table.replace(rows, 0)
+    assert {*table.lookup(spark.range(1)).inputFiles()} < {*table.read().inputFiles()}
+    assert table.lookup(spark.range(3, 100)).count() == 75
+    assert table.lookup(spark.range(0)).count() == 0
