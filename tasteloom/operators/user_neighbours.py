@@ -1,10 +1,16 @@
-"""Users whose rated anime largely coincide, found by MinHash and verified exactly.
+"""Users whose rated anime largely coincide, found in two passes and verified exactly.
 
 Two users agree on a MinHash with a chance equal to their Jaccard similarity. Each band sorts all
 users by a few of these hashes. A bucket is a run that agrees on the first two, and the further ones
 split it, however hot it is, so that the most alike stand side by side. A user is compared with the
 next few of their bucket. That finds a crowd of copies its neighbours at once, and bounds the pairs
 by users times bands, where bands grow only with the fifth root of the users.
+
+Users who are then still short of neighbours search everyone by signatures, which miss no pair
+(after Wang et al., 2016). Order each list from its rarest anime to its most common, and deal anime
+into g groups. If two lists share n anime, then two of their first g + 1 shared anime fall in one
+group, and n - g - 1 more follow. So lists only need to meet on such pairs of fairly rare anime. To
+agree on g, overlaps are classed by level: level L covers 2^L to 2^(L+1) - 1, with g = 2^(L-1).
 """
 
 import math
@@ -15,8 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasteloom.functions.buckets import hash_bucket
-from tasteloom.operators.ranking import top_k
-from tasteloom.runtime import stash, task_count
+from tasteloom.operators.ranking import number_rows, top_k
+from tasteloom.runtime import block_rows, lookup_table, stash, task_count
 
 N_HASHES = 64
 BUCKET_HASHES, SPLITTING_HASHES = 2, 4
@@ -29,18 +35,27 @@ def similar_users(
 ) -> DataFrame:
     """Up to `k` users with a Jaccard similarity of `threshold` or more, for each user.
 
-    Only users with `min_anime` distinct anime take part. The figures returned are exact, but a few
-    neighbours may be missed, and of more than `k` those returned need not be the nearest.
+    Only users with `min_anime` distinct anime take part. The figures returned are exact, and a user
+    with `k` neighbours or fewer gets them all. Of more than `k`, those returned need not be the
+    nearest.
     """
     ratio = Fraction(threshold).limit_denominator(1000)
+    if not 0 < ratio <= 1:
+        raise ValueError("threshold must lie between 0.001 and 1")
     lists = stash(hashed_lists(pairs).where(F.col("size") >= min_anime))
-    found = _verified(_plausible(adjacent_users(lists, k), ratio), lists, ratio)
-    both_ways = F.array(
-        F.struct("user_id", "other_id"),
-        F.struct(F.col("other_id").alias("user_id"), F.col("user_id").alias("other_id")),
+
+    def neighbours_among(partners: DataFrame) -> DataFrame:
+        return _both_ways(_verified(_plausible(partners, ratio), lists, ratio))
+
+    first = stash(_nearest(neighbours_among(adjacent_users(lists, k)), k))
+    seeking = (
+        _rarest_first(lists)
+        .join(first.groupBy("user_id").count(), "user_id", "left")
+        .withColumn("short", F.coalesce("count", F.lit(0)) < k)
     )
-    neighbours = found.select(F.inline(both_ways), "n_common", "similarity")
-    return top_k(neighbours, ["user_id"], [F.desc("similarity"), "other_id"], k).drop("place")
+    signatures = stash(_signatures(seeking, ratio, min_anime))
+    rest = neighbours_among(_signature_partners(signatures, ratio))
+    return _nearest(first.union(rest).distinct(), k)
 
 
 def hashed_lists(pairs: DataFrame) -> DataFrame:
@@ -89,6 +104,99 @@ def adjacent_users(lists: DataFrame, k: int) -> DataFrame:
     return paired.toDF("one", "other").dropna()
 
 
+def _rarest_first(lists: DataFrame) -> DataFrame:
+    """Each user's anime as their sorted `ranks` by audience, where the rarest anime has rank 1."""
+    entries = lists.select("user_id", "size", *SKETCH, F.explode("anime").alias("anime_id"))
+    ranked = number_rows(entries.groupBy("anime_id").count(), ["count", "anime_id"], "rank")
+    n_entries = lists.agg(F.sum("size")).first()[0] or 0
+    return (
+        entries.join(lookup_table(ranked.drop("count")), "anime_id")
+        .repartition(task_count(lists.sparkSession, n_entries), "user_id")
+        .groupBy("user_id", "size", *SKETCH)
+        .agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
+    )
+
+
+def _signatures(lists: DataFrame, ratio: Fraction, min_anime: int) -> DataFrame:
+    """Each user's signatures, which vouch for overlaps from `least` to `most`.
+
+    Anime are dealt into groups in turn by rank, which keeps the hottest apart. For an overlap of
+    one, each anime is a signature by itself.
+    """
+    size, least = F.col("size"), F.col("least")
+    smallest_size = F.greatest(F.ceil(size * ratio.numerator / ratio.denominator), F.lit(min_anime))
+    smallest_overlap = _needed_overlap(size, smallest_size, ratio)
+    first_level, last_level = (F.length(F.bin(overlap)) - 1 for overlap in (smallest_overlap, size))
+    n_groups = F.shiftright(least, 1)
+    prefix = F.slice("ranks", 1, size - F.greatest(smallest_overlap, least) + n_groups + 1)
+    group = F.when(least > 1, F.col("rank") % n_groups).otherwise(F.col("rank"))
+    user = ["user_id", "size", *SKETCH, "short", "least"]
+    return (
+        lists.withColumn("level", F.explode(F.sequence(first_level, last_level)))
+        .withColumn("least", F.expr("shiftleft(1, level)"))
+        .select(*user, F.posexplode(prefix).alias("index", "rank"))
+        .groupBy(*user, group)
+        .agg(F.collect_list(F.struct("index", "rank")).alias("members"))
+        .withColumn("first", F.explode("members"))
+        .withColumn("second", F.explode("members"))
+        .where("first.index < second.index OR least = 1")
+        .select(
+            F.xxhash64(least, "first.rank", "second.rank").alias("signature"),
+            *user,
+            F.least(size - F.col("second.index") + n_groups, 2 * least - 1, size).alias("most"),
+        )
+    )
+
+
+def _signature_partners(signatures: DataFrame, ratio: Fraction) -> DataFrame:
+    """Each user short of neighbours (`one`) with everyone (`other`) who shares a fitting signature.
+
+    Both sides of a crowded signature are salted into blocks, and every two blocks meet under a key
+    of their own. Users travel in lists of one size, so sizes that cannot fit are ruled out at once.
+    """
+    per_block = math.isqrt(block_rows(signatures.sparkSession))
+    n_blocks = signatures.groupBy("signature").agg(
+        F.ceil(F.count_if("short") / per_block).alias("n_one"),
+        F.ceil(F.count("*") / per_block).alias("n_other"),
+    )
+    sized = (
+        signatures.join(lookup_table(n_blocks.where("n_other > 1")), "signature", "left")
+        .fillna(1, ["n_one", "n_other"])
+        .where("n_one > 0")
+    )
+
+    def blocks(rows: DataFrame, own: str, opposite: str) -> DataFrame:
+        salt = hash_bucket(["user_id"], F.col(f"n_{own}")).alias(f"{own}_block")
+        return (
+            rows.groupBy("signature", "least", "most", "size", "short", f"n_{opposite}", salt)
+            .agg(F.collect_list(F.struct("user_id", "size", *SKETCH)).alias(f"{own}_users"))
+            .withColumn(f"{opposite}_block", F.explode(F.expr(f"sequence(0, n_{opposite} - 1)")))
+        )
+
+    seekers, everyone = blocks(sized.where("short"), "one", "other"), blocks(sized, "other", "one")
+    needed = _needed_overlap(F.col("a.size"), F.col("b.size"), ratio)
+    return (
+        seekers.alias("a")
+        .join(everyone.alias("b"), ["signature", "one_block", "other_block"])
+        .where(needed.between(F.col("a.least"), F.least("a.most", "b.most")))
+        .select(F.explode("one_users").alias("one"), "other_users", "b.short")
+        .select("one", F.explode("other_users").alias("other"), "short")
+        .where("one.user_id < other.user_id OR NOT short")
+    )
+
+
+def _both_ways(found: DataFrame) -> DataFrame:
+    directions = F.array(
+        F.struct("user_id", "other_id"),
+        F.struct(F.col("other_id").alias("user_id"), F.col("user_id").alias("other_id")),
+    )
+    return found.select(F.inline(directions), "n_common", "similarity")
+
+
+def _nearest(neighbours: DataFrame, k: int) -> DataFrame:
+    return top_k(neighbours, ["user_id"], [F.desc("similarity"), "other_id"], k).drop("place")
+
+
 def _needed_overlap(size: Column, other_size: Column, ratio: Fraction) -> Column:
     share = ratio / (1 + ratio)
     return F.ceil((size + other_size) * share.numerator / share.denominator)

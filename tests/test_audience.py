@@ -16,6 +16,7 @@ from tasteloom.operators.user_neighbours import adjacent_users, hashed_lists, si
 from tasteloom.operators.walks import WalkSettings, genre_walks
 from tasteloom.plans import audience
 from tasteloom.plans.shared_sql import PAIRS
+from tasteloom.runtime import BLOCK_SETTING
 from tasteloom.sources.tables import load
 from tests.helpers import (
     assert_rows,
@@ -25,6 +26,7 @@ from tests.helpers import (
     grouped,
     rated_triples,
     rows_of,
+    settings,
     sql_rows,
 )
 
@@ -83,7 +85,9 @@ def assert_nine_in_ten_found(result, baskets):
         rows = found.get(user, [])
         assert len(neighbours.intersection(rows)) == len(rows) <= 5
         n_possible += min(5, len(neighbours))
-    assert sum(map(len, found.values())) >= 0.9 * n_possible
+    n_found = sum(map(len, found.values()))
+    assert n_found >= 0.9 * n_possible
+    return n_found, n_possible
 
 
 def test_biases(spark, data_dir):
@@ -195,6 +199,30 @@ def test_similar_users_among_a_crowd_of_copies_and_lists_of_all_sizes(spark):
     assert_nine_in_ten_found(similar_users(pairs), baskets)
 
 
+def links_of(spark, baskets):
+    links = [(user, anime) for user in baskets for anime in baskets[user]]
+    return spark.createDataFrame(links, LINKS)
+
+
+def test_no_neighbour_is_missed_when_everyone_shares_hot_anime(spark):
+    chance = random.Random(5)
+    baskets = {user: {*range(9), *chance.sample(range(9, 700), 11)} for user in range(1500)}
+    n_found, n_possible = assert_nine_in_ten_found(similar_users(links_of(spark, baskets)), baskets)
+    assert n_found == n_possible
+
+
+def test_salted_signatures_find_every_pair_down_to_one_shared_anime(spark):
+    chance = random.Random(6)
+    baskets = {user: set(chance.sample(range(40), chance.randint(1, 25))) for user in range(60)}
+    expected = [
+        (user, other, len(mine & theirs), len(mine & theirs) / len(mine | theirs))
+        for (user, mine), (other, theirs) in itertools.permutations(baskets.items(), 2)
+        if 5 * len(mine & theirs) >= len(mine | theirs)
+    ]
+    with settings(spark, {BLOCK_SETTING: 60}):
+        assert_rows(similar_users(links_of(spark, baskets), 0.2, min_anime=1, k=60), expected)
+
+
 def test_compared_users_grow_about_linearly_on_a_fixed_catalogue(spark):
     def n_compared(n_users):
         popular_first = "bigint(pow(pmod(xxhash64(id), 1000) / 1000, 3) * 100)"
