@@ -13,6 +13,7 @@ import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 from urllib.parse import unquote_plus
 
@@ -32,24 +33,26 @@ class Decoded(NamedTuple):
 # A plus may be part of a secret, so it stands for a space only beside an escaped `:` or `=`.
 PERCENT_ESCAPE = re.compile(r"%3[ADad]\+*|%[0-9A-Fa-f]{2}|\+(?<!\+\+)\+*+(?=%3[ADad])")
 # Backslash escapes, HTML references, and full-width forms and invisible characters, also as UTF-8.
-# NUL counts as invisible, which uncovers UTF-16.
+# NUL counts as invisible, which uncovers UTF-16. A backslash before `token` is not read as a tab.
 UNICODE_ESCAPE = re.compile(
-    r"""\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2}|U000[0-9A-Fa-f]{5}|["'/])"""
+    r"""\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2}|U000[0-9A-Fa-f]{5}|["'/\\nr]|t(?!(?i:oken)))"""
     r"|&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[a-z]{2,8});"
     r"|[\uff01-\uff5e\x00\u00ad\u200b-\u200d\u2060\ufeff]"
     r"|\xef(?:[\xbc\xbd][\x80-\xbf]|\xbb\xbf)|\xc2\xad|\xe2(?:\x80[\x8b-\x8d]|\x81\xa0)"
 )
-# The shortest secret takes 12 bytes. A run may go on over lines of 60 characters or more.
-BASE64_RUN = re.compile(
-    r"(?<![\w+/-])(?:[\w+/-]{60,}+\r?\n)*+(?:[\w+/-]{16,}|(?<=[\w+/\r-]{60}\n)[\w+/-]*)", re.ASCII
-)
-LINE_BREAK = re.compile(r"\r?\n")
+SPACE_ESCAPES = {"n": "\n", "r": "\r", "t": "\t"}
+# The shortest secret takes 12 bytes.
+MIN_DIGITS = 16
+LINE_BREAK = re.compile(r"[ \t]*+[\r\n][ \t\r\n]*+")
+BASE64_LINE = re.compile(rf"(?<![\w+/-])[\w+/-]{{{MIN_DIGITS},}}", re.ASCII)
+BASE64_LINES = re.compile(rf"(?<![\w+/-])[\w+/-]++(?:{LINE_BREAK.pattern}[\w+/-]++)++", re.ASCII)
 URL_SAFE_TO_STANDARD = str.maketrans("-_", "+/")
 # The first bytes of each compressed format, and what unpacks it. One zlib header reads `x^`, which
-# is common in prose, so that one counts only at the start of a layer.
+# is common in prose, so that one counts only at the start of a layer or before control characters.
+ZLIB_HEADER = r"x(?:[\x01\x9c\xda]|(?<=\A.)\x5e|\x5e(?=.{0,127}?[\0-\x08\x0e-\x1f\x7f-\x9f]))"
 COMPRESSED = {
     "gzip": (re.compile(r"\x1f\x8b\x08"), partial(zlib.decompressobj, 31)),
-    "zlib": (re.compile(r"\x78(?:[\x01\x9c\xda]|(?<=\A.)\x5e)"), zlib.decompressobj),
+    "zlib": (re.compile(ZLIB_HEADER, re.DOTALL), zlib.decompressobj),
     "bzip2": (re.compile("BZh"), bz2.BZ2Decompressor),
     "xz": (re.compile(r"\xfd7zXZ\x00"), lzma.LZMADecompressor),
     "zstd": (re.compile(r"\x28\xb5\x2f\xfd"), lambda: _ZstdUnpacker()),
@@ -82,7 +85,8 @@ def decodings(text: str, max_length: int) -> Iterator[Decoded]:
 
 def _unicode_character(escape: str) -> str:
     if escape[0] == "\\":
-        return escape[1] if len(escape) == 2 else chr(int(escape[2:], 16))
+        letter, code = escape[1], escape[2:]
+        return chr(int(code, 16)) if code else SPACE_ESCAPES.get(letter, letter)
     if escape[0] == "&":
         return html.unescape(escape)
     character = escape if len(escape) == 1 else escape.encode("latin-1").decode()
@@ -132,13 +136,19 @@ def _replaced(
 
 
 def _base64_runs(text: str) -> Iterator[Decoded]:
-    """Each run at all four alignments, since a path or a name may be glued to its front."""
+    """Each run at all four alignments, since a path or a name may be glued to its front.
+
+    Lines of any width and indentation are read joined, as one wrapped value, and also each alone,
+    as a list of values.
+    """
 
     def locate(in_text: Callable, skipped: int, first: int, stop: int) -> Span:
         return in_text(skipped + first * 4 // 3, skipped + (stop * 4 + 2) // 3)
 
-    for run in BASE64_RUN.finditer(text):
+    for run in chain(BASE64_LINES.finditer(text), BASE64_LINE.finditer(text)):
         digits, in_text = _replaced(LINE_BREAK, lambda _: "", text, *run.span())
+        if len(digits) < MIN_DIGITS:
+            continue
         digits = digits.translate(URL_SAFE_TO_STANDARD)
         for skipped in range(4):
             aligned = digits[skipped : len(digits) - ((len(digits) - skipped) % 4 == 1)]

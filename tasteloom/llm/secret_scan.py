@@ -7,7 +7,7 @@ through all layers above it, to code points of the original text.
 
 import re
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -97,7 +97,18 @@ def find_secrets(text: str) -> list[Finding]:
                 allowance -= len(decoded.text)
                 worklist.append(inner)
     shallowest = {finding[:3]: finding for finding in reversed(found)}.values()
-    return sorted(shallowest, key=lambda f: (f.start, bool(f.layers), KINDS.index(f.kind), f.end))
+    secrets = _without_pieces(shallowest)
+    return sorted(secrets, key=lambda f: (f.start, bool(f.layers), KINDS.index(f.kind), f.end))
+
+
+def _without_pieces(findings: Iterable[Finding]) -> Iterator[Finding]:
+    """Leave out the piece of a secret that one line of wrapped base64 shows by itself."""
+    reach: dict[tuple[str, int], int] = {}
+    for finding in sorted(findings, key=lambda f: (f.start, -f.end)):
+        depth = finding.layers.count("base64")
+        if not depth or finding.end > reach.get((finding.kind, depth), 0):
+            reach[finding.kind, depth] = finding.end
+            yield finding
 
 
 def redact(text: str, placeholder: str = PLACEHOLDER) -> str:
