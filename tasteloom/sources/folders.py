@@ -49,12 +49,13 @@ def keep_apart(spark: SparkSession, inputs: Sequence[str], outputs: Sequence[str
 
 
 @contextmanager
-def replacing(frame: DataFrame, path: str) -> Iterator[DataFrameWriter]:
+def replacing(frame: DataFrame, path: str, names: Sequence[str] = ()) -> Iterator[DataFrameWriter]:
     """A writer that may overwrite `path`, which must hold no data or an output of the same columns.
 
-    A mistyped path can so wipe neither someone else's files nor the output of another job.
+    A mistyped path can so wipe neither someone else's files nor the output of another job. `names`
+    are the output's columns where `frame` holds them already encoded as text.
     """
-    spark, columns = frame.sparkSession, json.dumps(frame.columns)
+    spark, columns = frame.sparkSession, json.dumps(names or frame.columns)
     file_system, _ = locate(spark, path)
 
     def count(pattern: str) -> int:

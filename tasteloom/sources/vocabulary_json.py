@@ -1,28 +1,57 @@
 """The JSON document behind the search boxes: `{"genre": [...], "title": [...]}`.
 
-A page loads it whole, so it is always one record, which one task writes. A vocabulary too large for
-a page belongs in a table of `(kind, value, ordinal)` rows instead.
+A page loads it whole, so it is always one record. Many tasks encode its fragments, and one streams
+them into the file. Reading it back takes one task that holds it whole, so a vocabulary too large
+for a page belongs in a table of `(kind, value, ordinal)` rows instead.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasteloom.schemas import TEXTS, schema_of
-from tasteloom.sources.folders import replacing
+from tasteloom.sources.folders import locate, names_in, replacing
 
 KINDS = ("genre", "title")
 DOCUMENT = schema_of(genre=TEXTS, title=TEXTS)
+ORDINALS_PER_FRAGMENT = 1000
 
 
 def write_vocabulary_json(vocabulary: DataFrame, path: str) -> None:
     """Replace the folder at `path` with the document for `(kind, value, ordinal)` rows."""
-    entry = F.struct("ordinal", "value")
-    lists = [
-        F.sort_array(F.collect_list(F.when(F.col("kind") == kind, entry)))["value"].alias(kind)
-        for kind in KINDS
-    ]
-    with replacing(vocabulary.agg(*lists), path) as writer:
-        writer.json(path)
+    # The sort spills to disk, and the spaces between fragments mean nothing in JSON.
+    ordered = _fragments(vocabulary).repartition(1).sortWithinPartitions("section", "range")
+    with replacing(ordered.select("text"), path, KINDS) as writer:
+        writer.text(path, lineSep=" ")
+    _name_as_json(vocabulary.sparkSession, path)
+
+
+def _name_as_json(spark: SparkSession, folder: str) -> None:
+    """Give the file that the text writer has just made the ending of a JSON document."""
+    (name,) = (name for name in names_in(spark, folder) if name.startswith("part-"))
+    file_system, written = locate(spark, f"{folder}/{name}")
+    _, document = locate(spark, f"{folder}/{name.replace('.txt', '.json')}")
+    if not file_system.rename(written, document):
+        raise OSError(f"{folder}/{name} could not be renamed")
+
+
+def _fragments(vocabulary: DataFrame) -> DataFrame:
+    """The document's `text` by `section` and `range`: lists in odd sections, brackets in even."""
+    ranged = vocabulary.where(F.col("kind").isin(*KINDS)).select(
+        (2 * F.array_position(F.lit(list(KINDS)), F.col("kind")) - 1).alias("section"),
+        F.floor(F.col("ordinal") / ORDINALS_PER_FRAGMENT).alias("range"),
+        F.struct("ordinal", "value").alias("entry"),
+    )
+    starts = ranged.groupBy("section").agg(F.min("range").alias("start"))
+    comma = F.when(F.col("range") > F.col("start"), ",").otherwise("")
+    values = (
+        ranged.groupBy("section", "range")
+        .agg(F.to_json(F.sort_array(F.collect_list("entry"))["value"]).alias("list"))
+        .join(F.broadcast(starts), "section")
+        .select("section", "range", F.concat(comma, F.expr("substr(list, 2, length(list) - 2)")))
+    )
+    marks = [f'{{"{KINDS[0]}":[', *(f'],"{kind}":[' for kind in KINDS[1:]), "]}"]
+    brackets = vocabulary.sparkSession.range(0, 1, 1, 1).select(F.posexplode(F.lit(marks)))
+    return values.union(brackets.selectExpr("2 * pos", "0", "col")).toDF("section", "range", "text")
 
 
 def read_vocabulary_json(spark: SparkSession, path: str, indented: bool = False) -> DataFrame:

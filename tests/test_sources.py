@@ -13,7 +13,7 @@ from tasteloom.operators.vocabulary import numbered_vocabulary
 from tasteloom.runtime import BLOCK_SETTING
 from tasteloom.schemas import BIGINT, DOUBLE, TEXT, schema_of
 from tasteloom.sources.csv_files import read_csv, read_csv_columns, read_lines, write_csv
-from tasteloom.sources.folders import fingerprint
+from tasteloom.sources.folders import fingerprint, replacing
 from tasteloom.sources.tables import load, read_table, replace_rows, replace_table
 from tasteloom.sources.versioned import VersionedTable
 from tasteloom.sources.vocabulary_json import read_vocabulary_json, write_vocabulary_json
@@ -211,6 +211,27 @@ def test_the_vocabulary_is_one_plain_document(spark, awkward_dir, tmp_path):
     assert_rows(read_vocabulary_json(spark, str(folder)), rows)
 
 
+@pytest.mark.parametrize("n_titles", [0, 20_000])
+def test_the_vocabulary_is_written_in_short_rows(spark, tmp_path, monkeypatch, n_titles):
+    lengths = []
+
+    def measuring(frame, *arguments):
+        lengths.append(frame.agg(F.max(F.length(F.to_json(F.struct("*"))))).first()[0])
+        return replacing(frame, *arguments)
+
+    folder = tmp_path / "vocabulary"
+    with replacing(spark.sql("SELECT array('a') genre, array('b') title"), str(folder)) as earlier:
+        earlier.json(str(folder))
+    titles = [f'["{n}",\n😀]' for n in range(n_titles)]
+    rows = [("title", title, n + 1) for n, title in enumerate(titles)]
+    values = spark.createDataFrame(rows[::-1], "kind string, value string, ordinal int")
+    monkeypatch.setattr("tasteloom.sources.vocabulary_json.replacing", measuring)
+    write_vocabulary_json(values, str(folder))
+    (document,) = folder.glob("*.json")
+    assert json.loads(document.read_text()) == {"genre": [], "title": titles}
+    assert max(lengths) < 50_000
+
+
 def test_a_missing_vocabulary_list_is_empty(spark, tmp_path):
     (tmp_path / "values.json").write_text(json.dumps({"genre": ["Noir", ""]}, indent=2))
     values = read_vocabulary_json(spark, str(tmp_path / "values.json"), indented=True)
