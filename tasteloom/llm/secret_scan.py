@@ -64,19 +64,21 @@ class _Layer(NamedTuple):
             layer = layer.parent
         return Finding(kind, *span, ">".join(reversed(encodings)))
 
-    def findings(self) -> Iterator[Finding]:
+    def findings(self, whole_matches: bool) -> Iterator[Finding]:
         for kind, pattern, group, min_length in RULES:
             for match in pattern.finditer(self.decoded.text):
                 if len(match[group]) >= min_length:
-                    yield self.finding(kind, match.span(group))
+                    yield self.finding(kind, match.span(0 if whole_matches else group))
 
 
-def find_secrets(text: str) -> list[Finding]:
+def find_secrets(text: str, whole_matches: bool = False) -> list[Finding]:
     """All secrets of a text by start, then kind. Each is named once, by its shallowest layer.
 
     A layer whose content was already met at the same place is a cycle, or the same encodings undone
     in another order, and is skipped. Layers may add up to `MAX_EXPANSION` times the text, and
     `MIN_ALLOWANCE` characters at least. A span that unpacks to more is reported as opaque.
+
+    The span of an assignment is its value or, with `whole_matches`, begins at its name.
     """
     worklist = deque([_Layer(Decoded("", text, lambda *span: span), None)])
     met = {(text, 0, len(text))}
@@ -84,7 +86,7 @@ def find_secrets(text: str) -> list[Finding]:
     found: list[Finding] = []
     while worklist:
         layer = worklist.popleft()
-        found += layer.findings()
+        found += layer.findings(whole_matches)
         for decoded in decodings(layer.decoded.text, allowance + 1):
             if not decoded.text:
                 continue
@@ -122,20 +124,23 @@ def redact(text: str, placeholder: str = PLACEHOLDER) -> str:
 
 
 def scan_documents(
-    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text"
+    documents: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Each row's `doc_id` and `spans`, the fields of `Finding` for every secret in its whole text.
 
-    Positions are code points, the end exclusive. The span of an assignment is its value. `layers`
-    is empty for a secret in plain sight. Null and empty texts have no spans. Rows are independent,
-    so null and repeated ids pass through, and an empty table gives an empty one. Other columns are
-    ignored.
+    Positions are code points, the end exclusive. The span of an assignment is its value or, with
+    `whole_matches`, begins at its name. `layers` is empty for a secret in plain sight. Null and
+    empty texts have no spans. Rows are independent, so null and repeated ids pass through, and an
+    empty table gives an empty one. Other columns are ignored.
     """
     fields = zip(Finding._fields, (pa.string(), pa.int64(), pa.int64(), pa.string()))
     span_list = pa.list_(pa.struct(list(fields)))
 
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array(map(find_secrets, to_python(texts)), span_list)
+        return pa.array((find_secrets(text, whole_matches) for text in to_python(texts)), span_list)
 
     spans = map_texts(text_column, SPANS, scan)
     return documents.select(F.col(id_column).alias("doc_id"), spans.alias("spans"))
