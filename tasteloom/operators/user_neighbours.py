@@ -4,29 +4,34 @@ Two users agree on a MinHash with a chance equal to their Jaccard similarity. Ea
 users by a few of these hashes. A bucket is a run that agrees on the first two, and the further ones
 split it, however hot it is, so that the most alike stand side by side. A user is compared with the
 next few of their bucket. That finds a crowd of copies its neighbours at once, and bounds the pairs
-by users times bands, where bands grow only with the fifth root of the users.
+by users times bands. A few bands do for that, since the second pass finds whatever they miss.
 
 Users who are then still short of neighbours search everyone by signatures, which miss no pair
 (after Wang et al., 2016). Order each list from its rarest anime to its most common, and deal anime
 into g groups. If two lists share n anime, then two of their first g + 1 shared anime fall in one
 group, and n - g - 1 more follow. So lists only need to meet on such pairs of fairly rare anime. To
 agree on g, overlaps are classed by level: level L covers 2^L to 2^(L+1) - 1, with g = 2^(L-1).
+
+On a fixed catalogue the pairs that share a signature grow with the square of the users. So Spark
+shuffles lists, to the shards of their signatures, and pairs exist only inside tasks.
 """
 
-import math
-import random
 from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tasteloom.functions.buckets import hash_bucket
+from tasteloom.functions.buckets import every_bucket, hash_bucket
+from tasteloom.kernels.signatures import Tile
 from tasteloom.operators.ranking import number_rows, top_k
 from tasteloom.runtime import block_rows, lookup_table, stash, task_count
+from tasteloom.schemas import DOUBLE, INT, schema_of
 
-N_HASHES = 64
-BUCKET_HASHES, SPLITTING_HASHES = 2, 4
-MIN_BANDS = 32
+N_BANDS, BUCKET_HASHES, SPLITTING_HASHES = 4, 2, 4
+BAND_HASHES = BUCKET_HASHES + SPLITTING_HASHES
+# An entry of a list is one small number, so this many of them count as a row of a block.
+ENTRIES_PER_ROW = 4
 SKETCH = [f"sketch_{word}" for word in range(2)]
 
 
@@ -43,18 +48,14 @@ def similar_users(
     if not 0 < ratio <= 1:
         raise ValueError("threshold must lie between 0.001 and 1")
     lists = stash(hashed_lists(pairs).where(F.col("size") >= min_anime))
-
-    def neighbours_among(partners: DataFrame) -> DataFrame:
-        return _both_ways(_verified(_plausible(partners, ratio), lists, ratio))
-
-    first = stash(_nearest(neighbours_among(adjacent_users(lists, k)), k))
+    adjacent = _verified(_plausible(adjacent_users(lists, k), ratio), lists, ratio)
+    first = stash(_nearest(_both_ways(adjacent), k))
     seeking = (
         _rarest_first(lists)
         .join(first.groupBy("user_id").count(), "user_id", "left")
         .withColumn("short", F.coalesce("count", F.lit(0)) < k)
     )
-    signatures = stash(_signatures(seeking, ratio, min_anime))
-    rest = neighbours_among(_signature_partners(signatures, ratio))
+    rest = _signature_neighbours(stash(_with_leading(seeking, ratio, min_anime)), ratio, k)
     return _nearest(first.union(rest).distinct(), k)
 
 
@@ -69,7 +70,7 @@ def hashed_lists(pairs: DataFrame) -> DataFrame:
         F.bit_or(F.when(F.floor(bit / 64) == word, mask).otherwise(0)).alias(name)
         for word, name in enumerate(SKETCH)
     )
-    minima = ", ".join(f"min(hash({n}, anime_id))" for n in range(N_HASHES))
+    minima = ", ".join(f"min(hash({n}, anime_id))" for n in range(N_BANDS * BAND_HASHES))
     by_user = pairs.repartition("user_id").groupBy("user_id")
     hashes = F.expr(f"array({minima})").alias("hashes")
     hashed = by_user.agg(F.count("*").alias("size"), hashes, *sketch)
@@ -78,15 +79,12 @@ def hashed_lists(pairs: DataFrame) -> DataFrame:
 
 def adjacent_users(lists: DataFrame, k: int) -> DataFrame:
     """In every band, each user (`one`) with each of the next `k` in their bucket (`other`)."""
-    n_users, chance = lists.count(), random.Random(0)
-    n_bands = max(MIN_BANDS, math.ceil(7 * n_users**0.2))
-    picked = [f"hashes[picks[{n}]]" for n in range(BUCKET_HASHES + SPLITTING_HASHES)]
-    bands = [chance.sample(range(N_HASHES), len(picked)) for _ in range(n_bands)]
+    picked = [f"hashes[band * {BAND_HASHES} + {n}]" for n in range(BAND_HASHES)]
     order = [f"split_{n}" for n in range(SPLITTING_HASHES + 1)]
-    n_tasks = task_count(lists.sparkSession, n_users * n_bands)
+    n_tasks = task_count(lists.sparkSession, lists.count() * N_BANDS)
     # Only the few pairs that straddle two ranges of the order are not compared.
     ranged = (
-        lists.select("*", F.posexplode(F.lit(bands)).alias("band", "picks"))
+        lists.withColumn("band", F.explode(every_bucket(N_BANDS)))
         .selectExpr(
             f"xxhash64(band, {', '.join(picked[:BUCKET_HASHES])})",
             *picked[BUCKET_HASHES:],
@@ -106,82 +104,70 @@ def adjacent_users(lists: DataFrame, k: int) -> DataFrame:
 
 def _rarest_first(lists: DataFrame) -> DataFrame:
     """Each user's anime as their sorted `ranks` by audience, where the rarest anime has rank 1."""
-    entries = lists.select("user_id", "size", *SKETCH, F.explode("anime").alias("anime_id"))
+    entries = lists.select("user_id", "size", F.explode("anime").alias("anime_id"))
     ranked = number_rows(entries.groupBy("anime_id").count(), ["count", "anime_id"], "rank")
     n_entries = lists.agg(F.sum("size")).first()[0] or 0
     return (
         entries.join(lookup_table(ranked.drop("count")), "anime_id")
         .repartition(task_count(lists.sparkSession, n_entries), "user_id")
-        .groupBy("user_id", "size", *SKETCH)
+        .groupBy("user_id", "size")
         .agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
     )
 
 
-def _signatures(lists: DataFrame, ratio: Fraction, min_anime: int) -> DataFrame:
-    """Each user's signatures, which vouch for overlaps from `least` to `most`.
+def _with_leading(lists: DataFrame, ratio: Fraction, min_anime: int) -> DataFrame:
+    """Add each user's `smallest_overlap`, and how many of their ranks may begin a signature."""
+    size, smallest = F.col("size"), F.col("smallest_overlap")
+
+    def n_leading(level: Column) -> Column:
+        least = F.call_function("shiftleft", F.lit(1), level)
+        return size - F.greatest(smallest, least) + F.shiftright(least + 1, 1)
 
-    Anime are dealt into groups in turn by rank, which keeps the hottest apart. For an overlap of
-    one, each anime is a signature by itself.
-    """
-    size, least = F.col("size"), F.col("least")
     smallest_size = F.greatest(F.ceil(size * ratio.numerator / ratio.denominator), F.lit(min_anime))
-    smallest_overlap = _needed_overlap(size, smallest_size, ratio)
-    first_level, last_level = (F.length(F.bin(overlap)) - 1 for overlap in (smallest_overlap, size))
-    n_groups = F.shiftright(least, 1)
-    prefix = F.slice("ranks", 1, size - F.greatest(smallest_overlap, least) + n_groups + 1)
-    group = F.when(least > 1, F.col("rank") % n_groups).otherwise(F.col("rank"))
-    user = ["user_id", "size", *SKETCH, "short", "least"]
-    return (
-        lists.withColumn("level", F.explode(F.sequence(first_level, last_level)))
-        .withColumn("least", F.expr("shiftleft(1, level)"))
-        .select(*user, F.posexplode(prefix).alias("index", "rank"))
-        .groupBy(*user, group)
-        .agg(F.collect_list(F.struct("index", "rank")).alias("members"))
-        .withColumn("first", F.explode("members"))
-        .withColumn("second", F.explode("members"))
-        .where("first.index < second.index OR least = 1")
-        .select(
-            F.xxhash64(least, "first.rank", "second.rank").alias("signature"),
-            *user,
-            F.least(size - F.col("second.index") + n_groups, 2 * least - 1, size).alias("most"),
-        )
-    )
+    levels = F.sequence(*(F.length(F.bin(overlap)) - 1 for overlap in (smallest, size)))
+    lists = lists.withColumn("smallest_overlap", _needed_overlap(size, smallest_size, ratio))
+    return lists.withColumn("n_leading", F.array_max(F.transform(levels, n_leading)))
 
 
-def _signature_partners(signatures: DataFrame, ratio: Fraction) -> DataFrame:
-    """Each user short of neighbours (`one`) with everyone (`other`) who shares a fitting signature.
+def _signature_neighbours(lists: DataFrame, ratio: Fraction, k: int) -> DataFrame:
+    """For each user short of neighbours, up to `k` from every tile that the user is sent to.
 
-    Both sides of a crowded signature are salted into blocks, and every two blocks meet under a key
-    of their own. Users travel in lists of one size, so sizes that cannot fit are ruled out at once.
+    A signature belongs to the shard of its first anime. The users of a crowded shard are salted
+    into blocks, and every two blocks form a tile, so that no task outgrows its memory.
     """
-    per_block = math.isqrt(block_rows(signatures.sparkSession))
-    n_blocks = signatures.groupBy("signature").agg(
-        F.ceil(F.count_if("short") / per_block).alias("n_one"),
-        F.ceil(F.count("*") / per_block).alias("n_other"),
-    )
-    sized = (
-        signatures.join(lookup_table(n_blocks.where("n_other > 1")), "signature", "left")
-        .fillna(1, ["n_one", "n_other"])
-        .where("n_one > 0")
-    )
-
-    def blocks(rows: DataFrame, own: str, opposite: str) -> DataFrame:
-        salt = hash_bucket(["user_id"], F.col(f"n_{own}")).alias(f"{own}_block")
-        return (
-            rows.groupBy("signature", "least", "most", "size", "short", f"n_{opposite}", salt)
-            .agg(F.collect_list(F.struct("user_id", "size", *SKETCH)).alias(f"{own}_users"))
-            .withColumn(f"{opposite}_block", F.explode(F.expr(f"sequence(0, n_{opposite} - 1)")))
-        )
-
-    seekers, everyone = blocks(sized.where("short"), "one", "other"), blocks(sized, "other", "one")
-    needed = _needed_overlap(F.col("a.size"), F.col("b.size"), ratio)
+    spark = lists.sparkSession
+    n_entries, top_rank = lists.selectExpr("sum(size * n_leading)", "max(array_max(ranks))").first()
+    n_shards = task_count(spark, (n_entries or 0) // ENTRIES_PER_ROW)
+
+    def search(key: tuple, users: pa.Table) -> pa.Table:
+        return Tile(users, ratio, k).neighbours(key[0].as_py(), n_shards)
+
+    shards = F.transform(F.slice("ranks", 1, F.col("n_leading")), lambda rank: rank % n_shards)
+    sent = lists.withColumn("shard", F.explode(F.array_distinct(shards)))
+    # Two blocks would make a single tile, which is no smaller than the shard.
+    n_blocks = F.ceil(F.sum("size") / (ENTRIES_PER_ROW * block_rows(spark))).cast("int")
+    crowded = sent.groupBy("shard").agg(n_blocks.alias("n_blocks")).where("n_blocks > 2")
+    id_type = lists.schema["user_id"].dataType
     return (
-        seekers.alias("a")
-        .join(everyone.alias("b"), ["signature", "one_block", "other_block"])
-        .where(needed.between(F.col("a.least"), F.least("a.most", "b.most")))
-        .select(F.explode("one_users").alias("one"), "other_users", "b.short")
-        .select("one", F.explode("other_users").alias("other"), "short")
-        .where("one.user_id < other.user_id OR NOT short")
+        sent.join(lookup_table(crowded), "shard", "left")
+        .fillna(1, ["n_blocks"])
+        .withColumn("block", hash_bucket(["user_id"], F.col("n_blocks")))
+        .withColumn("partner", F.explode(F.expr("sequence(0, n_blocks - 1)")))
+        .where("block != partner OR n_blocks = 1")
+        .select(
+            "shard",
+            F.least("block", "partner").alias("lower"),
+            F.greatest("block", "partner").alias("upper"),
+            "user_id",
+            "smallest_overlap",
+            "short",
+            F.col("ranks").cast("array<smallint>" if (top_rank or 0) < 2**15 else "array<int>"),
+        )
+        .repartition(n_shards, "shard", "lower", "upper")
+        .groupBy("shard", "lower", "upper")
+        .applyInArrow(
+            search, schema_of(user_id=id_type, other_id=id_type, n_common=INT, similarity=DOUBLE)
+        )
     )
 
 

@@ -29,6 +29,22 @@ def settings(spark, values):
                 spark.conf.unset(name)
 
 
+def stages_of(spark, action) -> list:
+    """Spark's records of the stages that `action` runs."""
+    context = spark.sparkContext._jsc.sc()
+    tracker = spark.sparkContext.statusTracker()
+
+    def jobs():
+        context.listenerBus().waitUntilEmpty()
+        return set(tracker.getJobIdsForGroup())
+
+    earlier = jobs()
+    action()
+    stages = {stage for job in jobs() - earlier for stage in tracker.getJobInfo(job).stageIds}
+    known = filter(tracker.getStageInfo, stages)
+    return [context.statusStore().lastStageAttempt(stage) for stage in known]
+
+
 def plan_of(frame: DataFrame, mode="simple") -> str:
     with redirect_stdout(io.StringIO()) as printed:
         frame.explain(mode)

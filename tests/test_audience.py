@@ -28,6 +28,7 @@ from tests.helpers import (
     rows_of,
     settings,
     sql_rows,
+    stages_of,
 )
 
 LINKS = "user_id bigint, anime_id bigint"
@@ -223,6 +224,15 @@ def test_salted_signatures_find_every_pair_down_to_one_shared_anime(spark):
         assert_rows(similar_users(links_of(spark, baskets), 0.2, min_anime=1, k=60), expected)
 
 
+def test_long_lists_that_only_share_signatures_are_not_shuffled_as_pairs(spark):
+    chance = random.Random(7)
+    baskets = {user: set(chance.sample(range(1200), 120)) for user in range(1000)}
+    baskets[-1] = set(sorted(baskets[0])[:48])
+    pairs, expected = links_of(spark, baskets), [(-1, 0, 48, 0.4), (0, -1, 48, 0.4)]
+    stages = stages_of(spark, lambda: assert_rows(similar_users(pairs), expected))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 4 * pairs.count()
+
+
 def test_compared_users_grow_about_linearly_on_a_fixed_catalogue(spark):
     def n_compared(n_users):
         popular_first = "bigint(pow(pmod(xxhash64(id), 1000) / 1000, 3) * 100)"
