@@ -12,10 +12,14 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from tasteloom.kernels.arrays import narrowed
 from tasteloom.kernels.blocks import AnimeVectors, Block
 from tasteloom.kernels.least_squares import normal_equations, seeded_vectors, solve_ridge
 from tasteloom.kernels.sparse import SparseRows
 
+# A user's equations take far more room than their ratings, so only this many are held.
+USERS_AT_ONCE = 4096
+
 
 @dataclass(frozen=True)
 class FactorSettings:
@@ -40,8 +44,14 @@ def solve_users(block: Block, anime: AnimeVectors | None, settings: FactorSettin
     """The best factors of the block's users; their seeded start while no anime has factors yet."""
     if anime is None:
         return _start(block, settings)
-    equations = normal_equations(block.by_user, anime.for_ids(block.anime_ids)[:, 1:])
-    return _solve(equations, rating_counts(block.by_user), anime.overall, settings)
+    factors = anime.for_ids(block.anime_ids)[:, 1:]
+    users = np.empty((len(block.user_keys), settings.n_factors))
+    by_length = np.argsort(narrowed(block.by_user.lengths), kind="stable")
+    for some in np.split(by_length, range(USERS_AT_ONCE, len(users), USERS_AT_ONCE)):
+        rows = block.by_user.take(some)
+        equations = normal_equations(rows, factors)
+        users[some] = _solve(equations, rating_counts(rows), anime.overall, settings)
+    return users
 
 
 def anime_equations(

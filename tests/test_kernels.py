@@ -1,13 +1,15 @@
 """The in-task arithmetic against slow and obvious versions of it."""
 
 import itertools
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 
 from tasteloom.kernels import least_squares
+from tasteloom.kernels.alternating import FactorSettings, solve_users
 from tasteloom.kernels.arrays import take_best
-from tasteloom.kernels.blocks import AnimeVectors
+from tasteloom.kernels.blocks import AnimeVectors, Block
 from tasteloom.kernels.least_squares import normal_equations, seeded_vectors, solve_ridge
 from tasteloom.kernels.sparse import SparseRows
 
@@ -83,3 +85,23 @@ def test_vectors_travel_as_typed_rows():
     received = AnimeVectors.from_rows(pa.Table.from_batches(part.to_rows() for part in sent))
     assert received.for_ids(np.array([7, 2, 99]))[:, 0].tolist() == [7, 2, 0]
     assert received.overall.tolist() == [435, 30]
+
+
+def with_peak_bytes(compute):
+    tracemalloc.start()
+    try:
+        return compute(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_users_are_solved_without_holding_all_their_equations():
+    chance, users = np.random.default_rng(4), np.arange(150_000) * 2 // 3
+    cells = {"user_id": users, "anime_id": np.arange(len(users)) % 50, "my_score": 1.0 + users % 9}
+    block = Block.from_cells(pa.table(cells), ["user_id"])
+    anime = AnimeVectors(block.anime_ids, chance.random((50, 11)))
+    solved, peak = with_peak_bytes(lambda: solve_users(block, anime, FactorSettings()))
+    equations = normal_equations(block.by_user, anime.vectors[:, 1:])
+    at_once = solve_ridge(equations, 0.1 * block.by_user.lengths, nonnegative=True)
+    np.testing.assert_allclose(solved, at_once, atol=1e-12)
+    assert peak < equations.nbytes / 2
