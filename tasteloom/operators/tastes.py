@@ -11,7 +11,7 @@ from tasteloom.operators.clustering import N_CLUSTERS, SEED
 from tasteloom.operators.interactions import is_rated
 from tasteloom.operators.kmeans import MAX_ITERATIONS
 from tasteloom.operators.ranking import top_k
-from tasteloom.runtime import broadcast_if_small, lookup_table, materialize, stash
+from tasteloom.runtime import broadcast_if_small, lookup_table, materialize, stash, task_count
 from tasteloom.schemas import schema_of
 
 # Audience sketches have 2^14 buckets, for a standard error of under one percent.
@@ -39,11 +39,24 @@ def genre_audiences(ratings: DataFrame) -> DataFrame:
     )
 
 
+def _by_user(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """`pairs` dealt by user, so that a task has about a block of rows once genres are joined.
+
+    Left to itself, Spark would size the tasks by the compressed pairs, before the join multiplies
+    them.
+    """
+    pairs = stash(pairs)
+    audiences = pairs.groupBy("anime_id").count().join(members, "anime_id", "left")
+    n_rows = audiences.agg(F.sum("count")).first()[0] or 0
+    return pairs.repartition(task_count(pairs.sparkSession, n_rows), "user_id")
+
+
 def favourite_genres(pairs: DataFrame, catalog: DataFrame, k: int = 3) -> DataFrame:
     """Each user's `k` genres with the highest sum of scores, then the highest mean."""
+    members = lookup_table(genre_members(catalog))
     totals = (
-        pairs.repartition("user_id")
-        .join(lookup_table(genre_members(catalog)), "anime_id")
+        _by_user(pairs, members)
+        .join(members, "anime_id")
         .groupBy("user_id", "genre")
         .agg(F.count("*").alias("n_rated"), F.sum("my_score").alias("total"))
     )

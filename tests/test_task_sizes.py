@@ -1,8 +1,9 @@
 """What a task reads or holds follows the size of a block, however large the table is."""
 
+from tasteloom.operators import tastes
 from tasteloom.plans import preparation
 from tasteloom.runtime import BLOCK_SETTING
-from tests.helpers import settings
+from tests.helpers import assert_rows, settings
 
 
 def test_no_processed_file_holds_more_than_a_block(spark, small_dir, tmp_path):
@@ -11,3 +12,16 @@ def test_no_processed_file_holds_more_than_a_block(spark, small_dir, tmp_path):
     written = spark.read.csv(f"{tmp_path}/processed.csv", header=True, escape='"', multiLine=True)
     sizes = dict(written.groupBy("_metadata.file_name").count().collect()).values()
     assert max(sizes) <= 300 and sum(sizes) == n_rows
+
+
+def two_anime_each(spark, n_users):
+    pairs = spark.range(2 * n_users)
+    return pairs.selectExpr("id div 2 AS user_id", "id % 2 AS anime_id", "5 AS my_score")
+
+
+def test_favourite_genres_take_a_task_per_block_of_joined_rows(spark):
+    catalog = spark.range(2).selectExpr("id AS anime_id", "'A, B, C, D' AS genre")
+    with settings(spark, {BLOCK_SETTING: 50}):
+        favourites = tastes.favourite_genres(two_anime_each(spark, 100), catalog, k=1)
+    assert favourites.rdd.getNumPartitions() == 100 * 2 * 4 / 50
+    assert_rows(favourites, [(user, 1, "A", 2, 5.0) for user in range(100)])
