@@ -1,12 +1,11 @@
 """Products of the sparse matrices that a task holds."""
 
 from collections.abc import Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from tasteloom.kernels.arrays import concatenated_ranges, narrowed
+from tasteloom.kernels.arrays import concatenated_ranges, narrowed, runs
 
 # Work is cut into pieces of about this many numbers, which fit a processor's cache.
 CHUNK_CELLS = 1 << 16
@@ -60,6 +59,19 @@ class SparseRows(NamedTuple):
         kept = (part[entries] for part in (self.columns, self.values, self.repeats))
         return SparseRows(np.append(0, lengths.cumsum()), *kept, self.n_columns)
 
+    def transposed(self, columns: np.ndarray) -> "SparseRows":
+        """The matrix whose rows are just these columns, given in rising order."""
+        wanted = np.zeros(self.n_columns, dtype=bool)
+        wanted[columns] = True
+        entries = np.flatnonzero(wanted[self.columns])
+        return SparseRows.from_entries(
+            np.searchsorted(columns, self.columns[entries]),
+            np.searchsorted(self.offsets, entries, side="right") - 1,
+            (len(columns), len(self.offsets) - 1),
+            self.values[entries],
+            self.repeats[entries],
+        )
+
     def rows_by_length(self, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Batches of equally long rows with the matrix of their entry numbers.
 
@@ -88,15 +100,19 @@ class SparseRows(NamedTuple):
         """The product with `right`, a few dense rows at a time, and each cell's count of terms."""
         width, lengths = int(right.n_columns), self.lengths
         fanout = right.lengths[self.columns]
-        terms_before = np.append(0, fanout.cumsum())[self.offsets[:-1]]
-        chunk = (terms_before + np.arange(len(lengths)) * width) // CHUNK_CELLS
-        for first, stop in pairwise([0, *(np.flatnonzero(np.diff(chunk)) + 1), len(lengths)]):
-            mine = slice(self.offsets[first], self.offsets[stop])
-            theirs = concatenated_ranges(right.offsets[self.columns[mine]], fanout[mine])
-            row_starts = np.repeat(np.arange(stop - first) * width, lengths[first:stop])
-            cells = np.repeat(row_starts, fanout[mine]) + right.columns.take(theirs)
-            terms = np.repeat(self.values[mine].astype(np.float64), fanout[mine])
-            terms *= right.values.take(theirs)
-            size = (stop - first) * width
-            sums, counts = np.bincount(cells, terms, size), np.bincount(cells, minlength=size)
+        n_terms = np.diff(np.append(0, fanout.cumsum())[self.offsets])
+        for rows in runs(n_terms + width, CHUNK_CELLS):
+            mine = slice(self.offsets[rows.start], self.offsets[rows.stop])
+            size = (rows.stop - rows.start) * width
+            row_starts = np.repeat(np.arange(0, size, width), lengths[rows])
+            sums, counts = np.zeros(size), np.zeros(size, dtype=np.intp)
+            # A single row may meet nearly all of `right`, so its terms are cut up too.
+            for some in runs(fanout[mine], 2 * CHUNK_CELLS):
+                copies = fanout[mine][some]
+                theirs = concatenated_ranges(right.offsets[self.columns[mine][some]], copies)
+                cells = np.repeat(row_starts[some], copies) + right.columns.take(theirs)
+                terms = np.repeat(self.values[mine][some].astype(np.float64), copies)
+                terms *= right.values.take(theirs)
+                sums += np.bincount(cells, terms, size)
+                counts += np.bincount(cells, minlength=size)
             yield sums.reshape(-1, width), counts.reshape(-1, width)

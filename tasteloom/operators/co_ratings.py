@@ -7,6 +7,7 @@ groups.
 
 import math
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasteloom.functions.buckets import every_bucket, hash_bucket
-from tasteloom.kernels.blocks import Block
+from tasteloom.kernels.arrays import narrowed
+from tasteloom.kernels.sparse import SparseRows
 from tasteloom.runtime import lookup_table, task_count
 from tasteloom.schemas import PAIR
 
@@ -24,6 +26,9 @@ BLOCKS_PER_GROUP = 8
 # Stripes split the work of a user who rated much of a large catalogue.
 ANIME_PER_STRIPE = 8192
 
+# A task lists the raters of its stripe in this many turns, so as not to hold its ratings twice.
+TURNS = 16
+
 OVERLAPS = "anime_id bigint, other_id bigint, n_common bigint, product double"
 
 
@@ -43,26 +48,50 @@ def co_ratings(
         .where(is_own | F.col("is_other"))
         .select(tile.alias("tile"), *PAIR, "my_score", is_own.alias("is_own"), "is_other")
         .repartitionById(n_groups * n_stripes, "tile")
-        .groupBy("tile")
-        .applyInArrow(_multiply_tile, OVERLAPS)
+        .sortWithinPartitions("user_id")
+        .mapInArrow(_multiply_tile, OVERLAPS)
         .repartition("anime_id", "other_id")
         .groupBy("anime_id", "other_id")
         .agg(F.sum("n_common").alias("n_common"), F.sum("product").alias("product"))
     )
 
 
-def _multiply_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    cells = pa.Table.from_batches(batches)
-    block = Block.from_cells(cells, ["user_id"])
-    is_own, is_other = (
-        np.isin(block.anime_ids, cells["anime_id"].filter(cells[role]).unique())
-        for role in ("is_own", "is_other")
+def _read_tile(batches: Iterator[pa.RecordBatch]) -> tuple[SparseRows, np.ndarray, np.ndarray]:
+    """A tile's scores by user, its anime, and which of them are own and which are others.
+
+    Rows come ordered by user. Each batch is packed on arrival, to about a dozen bytes a rating.
+    """
+    anime, roles, places, scores, begins, last_user = [], [], [], [], [], None
+    for batch in filter(len, batches):
+        ids, firsts, inverse, _ = np.unique_all(batch["anime_id"].to_numpy())
+        flags = (batch[role].take(firsts).fill_null(False) for role in ("is_own", "is_other"))
+        users = batch["user_id"].to_numpy(zero_copy_only=False)
+        anime.append(ids)
+        roles.append(np.stack([flag.to_numpy(zero_copy_only=False) for flag in flags]))
+        places.append(narrowed(inverse))
+        scores.append(batch["my_score"].to_numpy(zero_copy_only=False, writable=True))
+        begins.append(np.append(users[0] != last_user, users[1:] != users[:-1]))
+        last_user = users[-1]
+    anime_ids, firsts = np.unique(np.concatenate(anime), return_index=True)
+    columns = np.concatenate(
+        [narrowed(np.searchsorted(anime_ids, ids))[place] for ids, place in zip(anime, places)]
     )
-    waiting = np.flatnonzero(is_own)
-    for products, counts in block.by_anime.take(waiting).times(block.by_user):
-        own, waiting = np.split(waiting, [len(counts)])
-        counts[np.arange(len(own)), own] = 0
-        cell = rows, others = np.nonzero((counts > 0) & is_other)
-        if len(rows):
-            ids = {"anime_id": block.anime_ids[own[rows]], "other_id": block.anime_ids[others]}
-            yield pa.record_batch(ids | {"n_common": counts[cell], "product": products[cell]})
+    offsets = np.flatnonzero(np.concatenate([*begins, [True]]))
+    once = np.broadcast_to(np.uint8(1), len(columns))
+    by_user = SparseRows(offsets, columns, np.concatenate(scores), once, len(anime_ids))
+    return by_user, anime_ids, np.hstack(roles)[:, firsts]
+
+
+def _multiply_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if (first := next(batches, None)) is None:
+        return
+    by_user, anime_ids, (is_own, is_other) = _read_tile(chain([first], batches))
+    stripe = np.flatnonzero(is_own)
+    for waiting in filter(len, (stripe[turn::TURNS] for turn in range(TURNS))):
+        for products, counts in by_user.transposed(waiting).times(by_user):
+            own, waiting = np.split(waiting, [len(counts)])
+            counts[np.arange(len(own)), own] = 0
+            cell = rows, others = np.nonzero((counts > 0) & is_other)
+            if len(rows):
+                ids = {"anime_id": anime_ids[own[rows]], "other_id": anime_ids[others]}
+                yield pa.record_batch(ids | {"n_common": counts[cell], "product": products[cell]})

@@ -13,7 +13,7 @@ from tasteloom.operators.co_ratings import co_ratings
 from tasteloom.operators.evaluation import compare_settings
 from tasteloom.operators.factorization import fit_factors
 from tasteloom.operators.itemsets import frequent_sets
-from tests.helpers import assert_rows, grouped, plan_of
+from tests.helpers import assert_rows, grouped, plan_of, rows_of, settings
 
 TRIPLES = "user_id bigint, anime_id bigint, my_score int"
 N_USERS, HOT = 300, 0
@@ -73,3 +73,10 @@ def test_tuning_scores_each_model_on_every_repeat_of_a_hot_user(spark, pairs):
         model = fit_factors(training, FactorSettings(row.n_factors, iterations=1))
         row_by_row = [model.predict(rows).agg(error).first()[0] for rows in (training, tests)]
         assert [row.train_rmse, row.test_rmse] == pytest.approx(row_by_row, rel=1e-5)
+
+
+def test_co_ratings_of_users_who_straddle_batches(spark, pairs):
+    catalog = spark.range(12).toDF("anime_id")
+    whole = rows_of(co_ratings(pairs, catalog, catalog))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
+        assert_rows(co_ratings(pairs, catalog, catalog), whole)

@@ -105,3 +105,10 @@ def test_users_are_solved_without_holding_all_their_equations():
     at_once = solve_ridge(equations, 0.1 * block.by_user.lengths, nonnegative=True)
     np.testing.assert_allclose(solved, at_once, atol=1e-12)
     assert peak < equations.nbytes / 2
+
+
+def test_product_of_a_row_that_meets_everything_takes_little_memory():
+    left, right = sparse(np.ones((1, 20_000))), sparse(np.full((20_000, 100), 2.0))
+    [(sums, counts)], peak = with_peak_bytes(lambda: list(left.times(right)))
+    assert sums.tolist() == [[40_000] * 100] and counts.tolist() == [[20_000] * 100]
+    assert peak < right.values.nbytes
