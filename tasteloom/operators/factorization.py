@@ -81,9 +81,7 @@ def _training_matrix(
     rows: DataFrame, settings: FactorSettings, user_keys: Sequence[str]
 ) -> RatingMatrix:
     """The training matrix. An implicit model sees each pair once, with a score of 1."""
-    if settings.confidence:
-        rows = rows.select(*user_keys, "anime_id").distinct().withColumn("my_score", F.lit(1))
-    return RatingMatrix(rows, user_keys)
+    return RatingMatrix(rows, user_keys, scored=not settings.confidence)
 
 
 def fit_factors(

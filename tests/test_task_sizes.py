@@ -1,9 +1,11 @@
 """What a task reads or holds follows the size of a block, however large the table is."""
 
+from tasteloom.kernels.blocks import Block
 from tasteloom.operators import tastes
+from tasteloom.operators.rating_matrix import RatingMatrix
 from tasteloom.plans import preparation
 from tasteloom.runtime import BLOCK_SETTING
-from tests.helpers import assert_rows, settings
+from tests.helpers import assert_rows, plan_of, settings
 
 
 def test_no_processed_file_holds_more_than_a_block(spark, small_dir, tmp_path):
@@ -25,3 +27,11 @@ def test_favourite_genres_take_a_task_per_block_of_joined_rows(spark):
         favourites = tastes.favourite_genres(two_anime_each(spark, 100), catalog, k=1)
     assert favourites.rdd.getNumPartitions() == 100 * 2 * 4 / 50
     assert_rows(favourites, [(user, 1, "A", 2, 5.0) for user in range(100)])
+
+
+def test_listed_pairs_are_merged_by_a_single_aggregation(spark):
+    listed = two_anime_each(spark, 10).drop("my_score")
+    blocks = RatingMatrix(listed.union(listed), scored=False).blocks
+    assert plan_of(blocks).count("HashAggregate") == 2
+    cells = [Block.from_bytes(row.data).by_user for row in blocks.collect()]
+    assert [cell for rows in cells for cell in zip(rows.values, rows.repeats)] == [(1, 1)] * 20
