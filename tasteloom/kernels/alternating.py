@@ -96,6 +96,20 @@ def rating_counts(rows: SparseRows) -> np.ndarray:
     return rows.add_per_row(rows.repeats)
 
 
+def explained_squares(rows: SparseRows, users: np.ndarray, anime: np.ndarray) -> np.ndarray:
+    """Per user, the sum of squared scores less that of the squared errors of these factors.
+
+    For a score s predicted as p that is p(2s - p), so a pair's mean score stands for its repeats.
+    """
+    lengths, columns = rows.lengths, rows.columns.astype(np.intp)
+    products = (
+        np.repeat(of_user, lengths) * of_anime.take(columns)
+        for of_user, of_anime in zip(users.T.astype(np.float64), anime.T)
+    )
+    predicted = sum(products).astype(np.float32)
+    return rows.add_per_row(predicted * (2 * rows.values - predicted) * rows.repeats)
+
+
 def _start(block: Block, settings: FactorSettings) -> np.ndarray:
     """Seeded vectors as long as the root of each user's mean score.
 

@@ -10,7 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tasteloom.kernels.alternating import FactorSettings
-from tasteloom.operators.factorization import FactorModel, dot, fit_matrix, fit_samples
+from tasteloom.operators.factorization import (
+    AnimeFit,
+    FactorModel,
+    dot,
+    fit_anime,
+    fit_samples,
+    users_of_fits,
+)
 from tasteloom.operators.interactions import is_rated
 from tasteloom.operators.profiling import aggregate_to_rows
 from tasteloom.operators.rating_matrix import RatingMatrix
@@ -60,28 +67,29 @@ def compare_settings(
 ) -> DataFrame:
     """The errors of every combination of settings, marking the one that does best on `tests`.
 
-    Repeats of a pair are first merged into their count, mean and variance, so the busiest user has
-    one row per anime. Those rows meet the factors of all models in one join per side.
+    Training errors are summed in the blocks of the matrix, by the pass that solves the users of
+    all models. Only the tests are joined to factors, with repeats of a pair merged into their
+    count, mean and variance, so that the busiest user has one row per anime.
     """
 
-    def error(prediction: Column, counted: Column) -> Column:
-        weight = F.when(counted, F.col("n"))
+    def error(prediction: Column) -> Column:
         squared = F.pow(prediction - F.col("mean"), 2) + F.col("variance")
-        return F.sqrt(F.sum(weight * squared) / F.sum(weight))
+        return F.sqrt(F.sum(F.col("n") * squared) / F.sum("n"))
 
-    models = _fit_grid(training, factor_counts, iteration_counts, penalty_percents)
-    of_anime = _side_by_side([model.anime for model in models.values()], "anime")
-    scores = training.select(*PAIR, "my_score", F.lit(False).alias("is_test"))
+    with RatingMatrix(training) as matrix:
+        fits = _fit_grid(matrix, factor_counts, iteration_counts, penalty_percents)
+        users = materialize(users_of_fits(matrix, list(fits.values())))
+    of_anime = _side_by_side([fit.anime for fit in fits.values()], "anime")
     scores = (
-        scores.union(tests.select(*PAIR, "my_score", F.lit(True)))
-        .groupBy(*PAIR, "is_test")
+        tests.groupBy(*PAIR)
         .agg(F.count("*"), F.avg("my_score"), F.var_pop("my_score"))
-        .toDF(*PAIR, "is_test", "n", "mean", "variance")
-        .join(_side_by_side([model.users for model in models.values()], "user"), "user_id")
+        .toDF(*PAIR, "n", "mean", "variance")
+        .join(users, "user_id")
         .join(lookup_table(of_anime), "anime_id")
     )
-    is_test, baseline, rows = F.col("is_test"), mean_score(training), []
-    for index, (n_factors, iterations, percent) in enumerate(models):
+    train_errors = _training_errors(training, users, len(fits))
+    baseline, rows = mean_score(training), []
+    for index, (n_factors, iterations, percent) in enumerate(fits):
         name, sides = f"predicted_{index}", (F.col(f"of_user_{index}"), F.col(f"of_anime_{index}"))
         scores = scores.withColumn(name, dot(*sides, n_factors).cast("float"))
         rows.append(
@@ -89,10 +97,10 @@ def compare_settings(
                 "n_factors": n_factors,
                 "n_rounds": iterations,
                 "penalty_percent": percent,
-                "n_test": F.coalesce(F.sum(F.when(is_test, F.col("n"))), F.lit(0)),
-                "train_rmse": error(F.col(name), ~is_test),
-                "test_rmse": error(F.col(name), is_test),
-                "baseline_rmse": error(baseline, is_test),
+                "n_test": F.coalesce(F.sum("n"), F.lit(0)),
+                "train_rmse": train_errors[index],
+                "test_rmse": error(F.col(name)),
+                "baseline_rmse": error(baseline),
             }
         )
     report = materialize(aggregate_to_rows(scores, rows))
@@ -101,6 +109,14 @@ def compare_settings(
     return report.withColumn("is_best", is_best)
 
 
+def _training_errors(training: DataFrame, users: DataFrame, n_fits: int) -> list[Column]:
+    """Each fit's root mean square error on `training`, given the `users_of_fits`."""
+    n_rows, squares = training.agg(F.count("*"), F.sum(F.pow("my_score", 2))).first()
+    explained = users.agg(*(F.sum(f"explained_{index}") for index in range(n_fits))).first()
+    errors = (math.sqrt(max(squares - part, 0) / n_rows) if n_rows else None for part in explained)
+    return [F.lit(error).cast("double") for error in errors]
+
+
 def _side_by_side(tables: Sequence[DataFrame], side: str) -> DataFrame:
     """One row per user or anime, with its factors in the n-th table as `of_<side>_<n>`."""
     key = f"{side}_id"
@@ -112,24 +128,23 @@ def _side_by_side(tables: Sequence[DataFrame], side: str) -> DataFrame:
 
 
 def _fit_grid(
-    training: DataFrame,
+    matrix: RatingMatrix,
     factor_counts: Sequence[int],
     iteration_counts: Sequence[int],
     penalty_percents: Sequence[int],
-) -> dict[tuple[int, int, int], FactorModel]:
+) -> dict[tuple[int, int, int], AnimeFit]:
     """Fit all combinations on one cached matrix. A longer fit goes on from the shorter one."""
 
     def fit_series(n_factors: int, percent: int) -> dict:
-        series, model, done = {}, None, 0
+        series, fit, done = {}, None, 0
         for iterations in sorted(iteration_counts):
             settings = FactorSettings(n_factors, iterations - done, percent / 100)
-            model, done = fit_matrix(matrix, settings, start=model), iterations
-            series[n_factors, iterations, percent] = model
+            fit, done = fit_anime(matrix, settings, start=fit and fit.anime), iterations
+            series[n_factors, iterations, percent] = fit
         return series
 
     fits = [partial(fit_series, *choice) for choice in product(factor_counts, penalty_percents)]
-    with RatingMatrix(training) as matrix:
-        return reduce(or_, concurrently(training.sparkSession, *fits))
+    return reduce(or_, concurrently(matrix.spark, *fits))
 
 
 def compare_samples(training: DataFrame, tests: DataFrame, percents: Sequence[int]) -> DataFrame:

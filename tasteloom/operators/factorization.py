@@ -6,7 +6,7 @@ takes only 32-bit ids and gathers all ratings of an anime in one task.
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +72,19 @@ class FactorModel:
         )
 
 
+@dataclass(frozen=True)
+class AnimeFit:
+    """The anime's `vectors` at the end of a fit, from which its users can be solved."""
+
+    vectors: DataFrame
+    settings: FactorSettings
+
+    @property
+    def anime(self) -> DataFrame:
+        """The anime as a `FactorModel` holds them."""
+        return _from_vectors(self.vectors, self.settings)
+
+
 def dot(left: Column, right: Column, size: int) -> Column:
     """The dot product of two arrays, spelled out so that it compiles to straight-line code."""
     return sum(left[index].cast("double") * right[index] for index in range(size))
@@ -126,12 +139,43 @@ def fit_matrix(
     start: FactorModel | None = None,
 ) -> FactorModel:
     """Run the set iterations, going on from `start`, an explicit fit of this matrix, if given."""
-    vectors = None if start is None else _to_vectors(start.anime)
+    fit = fit_anime(matrix, settings, start and start.anime)
+    return FactorModel(materialize(_fit_users(matrix, fit.vectors, settings)), fit.anime)
+
+
+def fit_anime(
+    matrix: RatingMatrix, settings: FactorSettings, start: DataFrame | None = None
+) -> AnimeFit:
+    """The iterations of `fit_matrix`, going on from the anime in `start`, if given."""
+    vectors = None if start is None else _to_vectors(start)
     for _ in range(settings.iterations):
         vectors = _iterate(matrix, vectors, settings)
-    vectors = materialize(vectors)
-    users = materialize(_fit_users(matrix, vectors, settings))
-    return FactorModel(users, _from_vectors(vectors, settings))
+    return AnimeFit(materialize(vectors), settings)
+
+
+def users_of_fits(matrix: RatingMatrix, fits: Sequence[AnimeFit]) -> DataFrame:
+    """Every user's factors in the n-th explicit fit as `of_user_<n>`, all from one pass.
+
+    `explained_<n>` is the sum of the user's squared scores less that of the fit's squared errors.
+    """
+    all_settings = [fit.settings for fit in fits]
+    ends = np.cumsum([1 + settings.n_factors for settings in all_settings])
+
+    def solve(block: Block, joint: AnimeVectors | None) -> dict:
+        columns, parts = {}, np.hsplit(joint.for_ids(block.anime_ids), ends[:-1])
+        for n, (vectors, settings) in enumerate(zip(parts, all_settings)):
+            users = alternating.solve_users(block, AnimeVectors(block.anime_ids, vectors), settings)
+            users, anime = users.astype(np.float32), vectors[:, 1:].astype(np.float32)
+            columns[f"of_user_{n}"] = to_lists(users)
+            columns[f"explained_{n}"] = alternating.explained_squares(block.by_user, users, anime)
+        return columns
+
+    names = [f"vector_{n}" for n in range(len(fits))]
+    named = (fit.vectors.toDF("anime_id", name) for fit, name in zip(fits, names))
+    joined = reduce(partial(DataFrame.join, on="anime_id"), named)
+    joined = joined.select("anime_id", F.concat(*names).alias("vector"))
+    schema = ", ".join(f"of_user_{n} array<float>, explained_{n} double" for n in range(len(fits)))
+    return matrix.per_user(solve, schema, joined, int(ends[-1]))
 
 
 def fold_in_users(

@@ -2,10 +2,11 @@
 
 from tasteloom.kernels.blocks import Block
 from tasteloom.operators import tastes
+from tasteloom.operators.evaluation import compare_settings
 from tasteloom.operators.rating_matrix import RatingMatrix
 from tasteloom.plans import preparation
 from tasteloom.runtime import BLOCK_SETTING
-from tests.helpers import assert_rows, plan_of, settings
+from tests.helpers import assert_rows, plan_of, settings, stages_of
 
 
 def test_no_processed_file_holds_more_than_a_block(spark, small_dir, tmp_path):
@@ -35,3 +36,12 @@ def test_listed_pairs_are_merged_by_a_single_aggregation(spark):
     assert plan_of(blocks).count("HashAggregate") == 2
     cells = [Block.from_bytes(row.data).by_user for row in blocks.collect()]
     assert [cell for rows in cells for cell in zip(rows.values, rows.repeats)] == [(1, 1)] * 20
+
+
+def test_tuning_shuffles_the_ratings_only_to_build_the_matrix(spark):
+    training = spark.range(20_000).selectExpr(
+        "id div 100 AS user_id", "id % 100 AS anime_id", "int(1 + id % 7) AS my_score"
+    )
+    tests = training.where("user_id = 3")
+    stages = stages_of(spark, lambda: compare_settings(training, tests, [2], [1], [10]).collect())
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 2.5 * training.count()
