@@ -45,3 +45,11 @@ def test_tuning_shuffles_the_ratings_only_to_build_the_matrix(spark):
     tests = training.where("user_id = 3")
     stages = stages_of(spark, lambda: compare_settings(training, tests, [2], [1], [10]).collect())
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 2.5 * training.count()
+
+
+def test_genre_shares_take_a_task_per_block_of_joined_rows(spark):
+    members = spark.range(3).selectExpr("0L AS anime_id", "int(id) AS genre_no")
+    with settings(spark, {BLOCK_SETTING: 50}):
+        shares = tastes.genre_shares(two_anime_each(spark, 100), members)
+    assert shares.rdd.getNumPartitions() == 100 * (3 + 1) / 50
+    assert sorted(shares.collect()) == [(user, 2, [0, 1, 2], [0.5] * 3) for user in range(100)]
