@@ -1,6 +1,8 @@
 """Token ids by the `tokenizers` package, for byte-level BPE files."""
 
 import json
+import re
+from array import array
 from collections.abc import Iterator
 from itertools import batched
 
@@ -8,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tasteloom.llm.chunks import ChunkMemo, word_end_cuts
 from tasteloom.llm.texts import map_texts, per_worker
@@ -15,6 +18,11 @@ from tasteloom.llm.texts import map_texts, per_worker
 CHUNKS_PER_CALL = 2048
 # A text with every kind of place at which `word_end_cuts` cuts.
 PROBE = "It's  one, (two)\tthree.\n\n Café 42 x! \"Done\"? a# b$ c% d& e* f; g:\r\n"
+# What the byte-level pre-tokenizer always leaves in one piece.
+PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]*")
+# A byte-level vocabulary spells the invisible bytes as the characters from U+0100 on.
+INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_CHARACTERS = [0x100 + INVISIBLE.index(b) if b in INVISIBLE else b for b in range(256)]
 
 
 def load_tokenizer(content: bytes) -> tuple[Tokenizer, dict]:
@@ -40,6 +48,16 @@ def special_strings(tokenizer: Tokenizer) -> list[str]:
     return sorted((token.content for token in tokens), key=len, reverse=True)
 
 
+def _keeps_plain_words(tokenizer: Tokenizer) -> bool:
+    """Whether every `PLAIN_WORD` reaches the tokenizer's model as just its bytes."""
+    return (
+        tokenizer.normalizer is None
+        and isinstance(tokenizer.pre_tokenizer, ByteLevel)
+        and not tokenizer.pre_tokenizer.add_prefix_space
+        and not any(map(PLAIN_WORD.fullmatch, special_strings(tokenizer)))
+    )
+
+
 def _memo(tokenizer: Tokenizer) -> ChunkMemo:
     def encode(chunks: list[str]) -> Iterator[bytes]:
         for some in batched(chunks, CHUNKS_PER_CALL):
@@ -48,7 +66,19 @@ def _memo(tokenizer: Tokenizer) -> ChunkMemo:
             bounds = (4 * np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))).tolist()
             yield from (packed[start:end] for start, end in zip(bounds, bounds[1:]))
 
-    return ChunkMemo(word_end_cuts(special_strings(tokenizer)), encode)
+    def encode_words(chunks: list[str]) -> Iterator[bytes]:
+        # Splitting and aligning a word costs the tokenizer more than its model's merges do.
+        tokenize, plain = tokenizer.model.tokenize, [bool(PLAIN_WORD.fullmatch(c)) for c in chunks]
+        others = encode([chunk for chunk, is_plain in zip(chunks, plain) if not is_plain])
+        for chunk, is_plain in zip(chunks, plain):
+            if is_plain:
+                tokens = tokenize(chunk.encode().decode("latin-1").translate(BYTE_CHARACTERS))
+                yield array("i", [token.id for token in tokens]).tobytes()
+            else:
+                yield next(others)
+
+    cuts = word_end_cuts(special_strings(tokenizer))
+    return ChunkMemo(cuts, encode_words if _keeps_plain_words(tokenizer) else encode)
 
 
 def packed_token_ids(text: Column | str, tokenizer_path: str) -> Column:

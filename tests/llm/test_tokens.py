@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tasteloom.llm import chunks, queries, token_counts, token_records
+from tasteloom.llm import chunks, queries, token_counts, token_ids, token_records
 from tasteloom.llm.sentence_pieces import PieceModel, decoded_text, encode_documents
 from tasteloom.llm.texts import tokenizer_file
 from tasteloom.llm.token_ids import load_tokenizer, packed_token_ids
@@ -163,6 +163,16 @@ def test_memo_forgets_without_changing_results(monkeypatch):
         assert memo.known.nbytes < 3000
 
 
+@pytest.mark.parametrize("added", [[], ["tea"]])
+def test_plain_words_go_straight_to_the_model_with_the_same_ids(added):
+    tokenizer = Tokenizer.from_file(tokenizer_file(queries.RECORD_TOKENIZER))
+    tokenizer.add_tokens(added)
+    assert token_ids._keeps_plain_words(tokenizer) == (not added)
+    texts = [f"{c}a steam{c}, it's {c} x{c}y<|endoftext|>z" for c in map(chr, range(0x180))]
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert token_ids._memo(tokenizer)(pa.array(texts)).to_pylist() == expected
+
+
 def test_tokenizer_that_looks_across_words_is_refused():
     tokenizer = Tokenizer.from_file(tokenizer_file(queries.RECORD_TOKENIZER))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
