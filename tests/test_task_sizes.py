@@ -1,11 +1,15 @@
 """What a task reads or holds follows the size of a block, however large the table is."""
 
+from pyspark.sql import functions as F
+
+from tasteloom.jobs.prepare import prepare
 from tasteloom.kernels.blocks import Block
 from tasteloom.operators import tastes
 from tasteloom.operators.evaluation import compare_settings
 from tasteloom.operators.rating_matrix import RatingMatrix
 from tasteloom.plans import preparation
-from tasteloom.runtime import BLOCK_SETTING
+from tasteloom.runtime import BLOCK_SETTING, CSV_FILE_SETTING
+from tasteloom.schemas import RATINGS
 from tests.helpers import assert_rows, plan_of, settings, stages_of
 
 
@@ -17,6 +21,17 @@ def test_no_processed_file_holds_more_than_a_block(spark, small_dir, tmp_path):
     assert max(sizes) <= 300 and sum(sizes) == n_rows
 
 
+def test_long_titles_make_more_processed_files_not_larger_ones(spark, tmp_path):
+    source, processed = str(tmp_path / "ratings"), tmp_path / "processed.csv"
+    values = {field.name: F.col("id").cast(field.dataType) for field in RATINGS}
+    values |= {"title": F.lit("t" * 2000), "site.note": F.lit("n")}
+    spark.range(600, numPartitions=1).withColumns(values).drop("id").write.parquet(source)
+    with settings(spark, {CSV_FILE_SETTING: 50_000}):
+        prepare(spark, source, str(processed), str(tmp_path / "report.json"))
+    assert 45_000 < max(file.stat().st_size for file in processed.glob("part-*")) < 60_000
+    assert spark.read.csv(str(processed), header=True).count() == 600
+
+
 def two_anime_each(spark, n_users):
     pairs = spark.range(2 * n_users)
     return pairs.selectExpr("id div 2 AS user_id", "id % 2 AS anime_id", "5 AS my_score")
