@@ -8,6 +8,7 @@ An anime's vector is its number of ratings followed by its factors or, on the wa
 solved, by the upper triangle of its normal equations.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,8 +18,8 @@ from tasteloom.kernels.blocks import AnimeVectors, Block
 from tasteloom.kernels.least_squares import normal_equations, seeded_vectors, solve_ridge
 from tasteloom.kernels.sparse import SparseRows
 
-# A user's equations take far more room than their ratings, so only this many are held.
-USERS_AT_ONCE = 4096
+# Equations take far more room than ratings, so those of only this many users or anime are held.
+EQUATIONS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -46,9 +47,7 @@ def solve_users(block: Block, anime: AnimeVectors | None, settings: FactorSettin
         return _start(block, settings)
     factors = anime.for_ids(block.anime_ids)[:, 1:]
     users = np.empty((len(block.user_keys), settings.n_factors))
-    by_length = np.argsort(narrowed(block.by_user.lengths), kind="stable")
-    for some in np.split(by_length, range(USERS_AT_ONCE, len(users), USERS_AT_ONCE)):
-        rows = block.by_user.take(some)
+    for some, rows in _portions(block.by_user):
         equations = normal_equations(rows, factors)
         users[some] = _solve(equations, rating_counts(rows), anime.overall, settings)
     return users
@@ -56,16 +55,26 @@ def solve_users(block: Block, anime: AnimeVectors | None, settings: FactorSettin
 
 def anime_equations(
     block: Block, anime: AnimeVectors | None, settings: FactorSettings
-) -> AnimeVectors:
-    """Solve the block's users, and return what they contribute to each anime's problem."""
+) -> Iterator[AnimeVectors]:
+    """Solve the block's users, and yield in portions what they add to each anime's problem."""
     users = solve_users(block, anime, settings)
     rows, columns = triangle(settings.n_factors)
-    triangles = normal_equations(block.by_anime, users)[:, rows, columns]
-    vectors = np.column_stack([rating_counts(block.by_anime), triangles])
-    if not settings.confidence:
-        return AnimeVectors(block.anime_ids, vectors)
-    unlisted = np.pad(users.T @ users, [(0, 0), (0, 1)])[rows, columns]
-    return AnimeVectors(block.anime_ids, vectors, np.append(0, unlisted))
+    overall = None
+    if settings.confidence:
+        overall = np.append(0, np.pad(users.T @ users, [(0, 0), (0, 1)])[rows, columns])
+    for some, ratings in _portions(block.by_anime):
+        triangles = normal_equations(ratings, users)[:, rows, columns]
+        vectors = np.column_stack([rating_counts(ratings), triangles])
+        yield AnimeVectors(block.anime_ids[some], vectors, overall)
+        # Portions are added up, so only the first may carry the overall vector.
+        overall = None
+
+
+def _portions(rows: SparseRows) -> Iterator[tuple[np.ndarray, SparseRows]]:
+    """The numbers and entries of a few rows of like length at a time."""
+    by_length = np.argsort(narrowed(rows.lengths), kind="stable")
+    for some in np.split(by_length, range(EQUATIONS_AT_ONCE, len(by_length), EQUATIONS_AT_ONCE)):
+        yield some, rows.take(some)
 
 
 def solve_anime(

@@ -5,9 +5,10 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tasteloom.kernels import least_squares
-from tasteloom.kernels.alternating import FactorSettings, solve_users
+from tasteloom.kernels.alternating import FactorSettings, anime_equations, solve_users, triangle
 from tasteloom.kernels.arrays import take_best
 from tasteloom.kernels.blocks import AnimeVectors, Block
 from tasteloom.kernels.least_squares import normal_equations, seeded_vectors, solve_ridge
@@ -107,6 +108,29 @@ def test_users_are_solved_without_holding_all_their_equations():
     assert peak < equations.nbytes / 2
 
 
+@pytest.mark.parametrize("confidence", [None, 5.0])
+def test_a_large_catalogue_is_trained_without_holding_all_its_equations(confidence):
+    anime, settings = np.arange(90_000) * 2 // 3, FactorSettings(confidence=confidence)
+    cells = {"user_id": np.arange(len(anime)) % 50, "anime_id": anime, "my_score": 1.0 + anime % 9}
+    block = Block.from_cells(pa.table(cells), ["user_id"])
+    users, (rows, columns) = solve_users(block, None, settings), triangle(settings.n_factors)
+    equations = normal_equations(block.by_anime, users)
+    portions, peak = with_peak_bytes(lambda: anime_equations(block, None, settings))
+    assert peak < equations.nbytes / 2
+    n_sent, peak = with_peak_bytes(lambda: sum(len(part.ids) for part in portions))
+    assert n_sent == 60_000 and peak < equations.nbytes / 2
+
+    sent = (part.to_rows() for part in anime_equations(block, None, settings))
+    received = AnimeVectors.from_rows(pa.Table.from_batches(sent))
+    at_once = np.column_stack([block.by_anime.lengths, equations[:, rows, columns]])
+    np.testing.assert_allclose(received.for_ids(block.anime_ids), at_once, atol=1e-12)
+    if confidence:
+        gram = np.pad(users.T @ users, [(0, 0), (0, 1)])
+        np.testing.assert_allclose(received.overall, [0, *gram[rows, columns]])
+    else:
+        assert received.overall is None
+
+
 def test_product_of_a_row_that_meets_everything_takes_little_memory():
     left, right = sparse(np.ones((1, 20_000))), sparse(np.full((20_000, 100), 2.0))
     [(sums, counts)], peak = with_peak_bytes(lambda: list(left.times(right)))
