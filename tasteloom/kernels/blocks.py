@@ -82,6 +82,9 @@ class AnimeVectors:
 
     def for_ids(self, ids: np.ndarray) -> np.ndarray:
         """The vectors of the given anime, in that order; zeros for an unknown one."""
-        return np.pad(self.vectors, [(0, 1), (0, 0)])[
-            positions_in(pa.array(ids), pa.array(self.ids))
-        ]
+        if not len(self.ids):
+            return np.zeros((len(ids), self.vectors.shape[1]))
+        positions = positions_in(pa.array(ids), pa.array(self.ids))
+        chosen = self.vectors[positions]
+        chosen[positions < 0] = 0
+        return chosen

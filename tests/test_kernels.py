@@ -96,6 +96,15 @@ def with_peak_bytes(compute):
         tracemalloc.stop()
 
 
+def test_a_block_takes_its_vectors_without_copying_all_others():
+    ids = np.arange(100_000)
+    anime = AnimeVectors(ids, np.outer(ids, np.ones(11)))
+    assert AnimeVectors(ids[:0], anime.vectors[:0]).for_ids(ids[:1]).tolist() == [[0] * 11]
+    chosen, peak = with_peak_bytes(lambda: anime.for_ids(np.array([9, -4, 99_999])))
+    assert chosen.tolist() == [[9] * 11, [0] * 11, [99_999] * 11]
+    assert peak < anime.vectors.nbytes / 2
+
+
 def test_users_are_solved_without_holding_all_their_equations():
     chance, users = np.random.default_rng(4), np.arange(150_000) * 2 // 3
     cells = {"user_id": users, "anime_id": np.arange(len(users)) % 50, "my_score": 1.0 + users % 9}
