@@ -3,9 +3,10 @@
 from pyspark.sql import functions as F
 
 from tasteloom.jobs.prepare import prepare
+from tasteloom.kernels import alternating
 from tasteloom.kernels.blocks import Block
 from tasteloom.operators import tastes
-from tasteloom.operators.evaluation import compare_settings
+from tasteloom.operators.evaluation import compare_samples, compare_settings
 from tasteloom.operators.rating_matrix import RatingMatrix
 from tasteloom.plans import preparation
 from tasteloom.runtime import BLOCK_SETTING, CSV_FILE_SETTING
@@ -68,3 +69,18 @@ def test_genre_shares_take_a_task_per_block_of_joined_rows(spark):
         shares = tastes.genre_shares(two_anime_each(spark, 100), members)
     assert shares.rdd.getNumPartitions() == 100 * (3 + 1) / 50
     assert sorted(shares.collect()) == [(user, 2, [0, 1, 2], [0.5] * 3) for user in range(100)]
+
+
+def test_samples_do_not_multiply_the_equations_that_a_task_holds(spark, monkeypatch):
+    build = alternating.normal_equations
+
+    def bounded(ratings, vectors):
+        if len(ratings.lengths) > 4096:
+            raise MemoryError(f"{len(ratings.lengths)} equations at once")
+        return build(ratings, vectors)
+
+    monkeypatch.setattr(alternating, "normal_equations", bounded)
+    rows = spark.range(4000).selectExpr("1L AS user_id", "id AS anime_id", "5 AS my_score")
+    half, whole = sorted(compare_samples(rows, rows, [50, 100]).collect())
+    assert 1800 < half.n_predicted < 2200 and whole.n_predicted == 4000
+    assert max(half.test_rmse, whole.test_rmse) < 0.2
