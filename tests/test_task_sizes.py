@@ -1,15 +1,19 @@
 """What a task reads or holds follows the size of a block, however large the table is."""
 
+import tracemalloc
+
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tasteloom.jobs.prepare import prepare
 from tasteloom.kernels import alternating
-from tasteloom.kernels.blocks import Block
+from tasteloom.kernels.blocks import AnimeVectors, Block
 from tasteloom.operators import tastes
 from tasteloom.operators.evaluation import compare_samples, compare_settings
 from tasteloom.operators.rating_matrix import RatingMatrix
 from tasteloom.plans import preparation
-from tasteloom.runtime import BLOCK_SETTING, CSV_FILE_SETTING
+from tasteloom.runtime import BLOCK_SETTING, BROADCAST_SETTING, CSV_FILE_SETTING
 from tasteloom.schemas import RATINGS
 from tests.helpers import assert_rows, plan_of, settings, stages_of
 
@@ -84,3 +88,25 @@ def test_samples_do_not_multiply_the_equations_that_a_task_holds(spark, monkeypa
     half, whole = sorted(compare_samples(rows, rows, [50, 100]).collect())
     assert 1800 < half.n_predicted < 2200 and whole.n_predicted == 4000
     assert max(half.test_rmse, whole.test_rmse) < 0.2
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_portions_leave_a_task_as_they_are_made(spark, broadcast_bytes):
+    n_anime, n_portions, width = 2000, 100, 10
+
+    def contribute(block, received):
+        portion = AnimeVectors(block.anime_ids, np.tile(received.for_ids(block.anime_ids), width))
+        tracemalloc.start()
+        try:
+            yield from [portion] * n_portions
+            n_held = tracemalloc.get_traced_memory()[1] // portion.vectors.nbytes
+        finally:
+            tracemalloc.stop()
+        if n_held > 10:
+            raise MemoryError(f"{n_held} portions at once")
+
+    rows = spark.range(n_anime).selectExpr("1L AS user_id", "id AS anime_id", "5 AS my_score")
+    vectors = rows.selectExpr("anime_id", "array(double(anime_id)) AS vector")
+    with settings(spark, {BROADCAST_SETTING: broadcast_bytes}), RatingMatrix(rows) as matrix:
+        sums = matrix.per_anime(contribute, width, vectors, 1).collect()
+    assert sorted(sums) == [(anime, [anime * n_portions] * width) for anime in range(n_anime)]
