@@ -2,7 +2,8 @@
 
 This is a block matrix product. A task multiplies one stripe of the anime by the others over one
 group of users, summing in memory, so a user's pairs of anime never become rows. Spark adds up the
-groups.
+groups. The product is symmetric, so a pair that is wanted in both orders is shuffled and added up
+in only one, and mirrored afterwards.
 """
 
 import math
@@ -29,42 +30,62 @@ ANIME_PER_STRIPE = 8192
 # A task lists the raters of its stripe in this many turns, so as not to hold its ratings twice.
 TURNS = 16
 
-OVERLAPS = "anime_id bigint, other_id bigint, n_common bigint, product double"
+# An anime's pairs compress well side by side, so they are shuffled in ranges of this many other
+# ids. However hot the anime, a key holds no more rows than this from each group.
+IDS_PER_RANGE = 8192
+
+# Whether an anime is in a tile's stripe, among the others, and both in any stripe and among them.
+ROLES = ("is_own", "is_other", "is_both")
+
+OVERLAPS = "anime_id bigint, other_id bigint, is_mutual boolean, n_common bigint, product double"
 
 
 def co_ratings(
     pairs: DataFrame, anime: DataFrame, others: DataFrame, anime_per_stripe: int = ANIME_PER_STRIPE
 ) -> DataFrame:
     """For each of `anime` and each of `others`, their common raters and summed score products."""
-    n_groups = task_count(pairs.sparkSession, pairs.count() // BLOCKS_PER_GROUP)
+    spark = pairs.sparkSession
+    n_groups = task_count(spark, pairs.count() // BLOCKS_PER_GROUP)
     n_stripes = max(1, math.ceil(anime.count() / anime_per_stripe))
+    # Left to itself Spark merges partitions by compressed size, which says little about their rows.
+    n_adders = max(n_groups * n_stripes, int(spark.conf.get("spark.sql.shuffle.partitions")))
     as_own = anime.select("anime_id", hash_bucket(["anime_id"], n_stripes).alias("own_stripe"))
     as_other = others.select("anime_id", F.lit(True).alias("is_other"))
     is_own = F.col("own_stripe") == F.col("stripe")
     tile = hash_bucket(["user_id"], n_groups) * n_stripes + F.col("stripe")
-    return (
+    id_range = F.floor(F.col("other_id") / IDS_PER_RANGE)
+    sums = (
         pairs.join(lookup_table(as_own.join(as_other, "anime_id", "full")), "anime_id")
         .withColumn("stripe", F.explode(every_bucket(n_stripes)))
         .where(is_own | F.col("is_other"))
         .select(tile.alias("tile"), *PAIR, "my_score", is_own.alias("is_own"), "is_other")
         .repartitionById(n_groups * n_stripes, "tile")
         .sortWithinPartitions("user_id")
+        .withColumn("is_both", F.col("is_own").isNotNull() & F.col("is_other"))
         .mapInArrow(_multiply_tile, OVERLAPS)
-        .repartition("anime_id", "other_id")
-        .groupBy("anime_id", "other_id")
+        .repartition(n_adders, "anime_id", id_range)
+        .groupBy("anime_id", id_range, "other_id", "is_mutual")
         .agg(F.sum("n_common").alias("n_common"), F.sum("product").alias("product"))
     )
+    return _with_mirror_images(sums)
+
+
+def _with_mirror_images(sums: DataFrame) -> DataFrame:
+    """Every pair, and the mutual ones in the opposite order too."""
+    forward, backward = ("anime_id", "other_id", F.lit(True)), ("other_id", "anime_id", "is_mutual")
+    orders = F.stack(F.lit(2), *forward, *backward).alias("anime_id", "other_id", "is_wanted")
+    return sums.select(orders, "n_common", "product").where("is_wanted").drop("is_wanted")
 
 
 def _read_tile(batches: Iterator[pa.RecordBatch]) -> tuple[SparseRows, np.ndarray, np.ndarray]:
-    """A tile's scores by user, its anime, and which of them are own and which are others.
+    """A tile's scores by user, its anime, and which of the `ROLES` each of them has.
 
     Rows come ordered by user. Each batch is packed on arrival, to about a dozen bytes a rating.
     """
     anime, roles, places, scores, begins, last_user = [], [], [], [], [], None
     for batch in filter(len, batches):
         ids, firsts, inverse, _ = np.unique_all(batch["anime_id"].to_numpy())
-        flags = (batch[role].take(firsts).fill_null(False) for role in ("is_own", "is_other"))
+        flags = (batch[role].take(firsts).fill_null(False) for role in ROLES)
         users = batch["user_id"].to_numpy(zero_copy_only=False)
         anime.append(ids)
         roles.append(np.stack([flag.to_numpy(zero_copy_only=False) for flag in flags]))
@@ -85,13 +106,16 @@ def _read_tile(batches: Iterator[pa.RecordBatch]) -> tuple[SparseRows, np.ndarra
 def _multiply_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if (first := next(batches, None)) is None:
         return
-    by_user, anime_ids, (is_own, is_other) = _read_tile(chain([first], batches))
+    by_user, anime_ids, (is_own, is_other, is_both) = _read_tile(chain([first], batches))
     stripe = np.flatnonzero(is_own)
     for waiting in filter(len, (stripe[turn::TURNS] for turn in range(TURNS))):
         for products, counts in by_user.transposed(waiting).times(by_user):
             own, waiting = np.split(waiting, [len(counts)])
             counts[np.arange(len(own)), own] = 0
-            cell = rows, others = np.nonzero((counts > 0) & is_other)
+            is_mutual = is_both[own, None] & is_both
+            is_mirror_image = is_mutual & (anime_ids[own, None] > anime_ids)
+            cell = rows, others = np.nonzero((counts > 0) & is_other & ~is_mirror_image)
             if len(rows):
                 ids = {"anime_id": anime_ids[own[rows]], "other_id": anime_ids[others]}
-                yield pa.record_batch(ids | {"n_common": counts[cell], "product": products[cell]})
+                sums = {"n_common": counts[cell], "product": products[cell]}
+                yield pa.record_batch(ids | {"is_mutual": is_mutual[cell]} | sums)
