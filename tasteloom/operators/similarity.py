similar_anime_by_ratings: divide by the norms after adding up

Symptom: The query wrote and read 615 MB of shuffle for 0.05 GB of input.
Evidence: 517 MB of it were partial sums per pair of anime. Scores were divided by their norms first, so each sum was a fraction that hardly compressed.
Fix: The products of the plain scores are added up, which is exact, and the norms divide the finished sums. The norms are still broadcast only while their measured size allows. A similarity can differ in its last binary digits, and no longer depends on how the users are split.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 615 -> 439 s, shuffle 3.72 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.41 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 1877 -> 1526 s, shuffle 18.91 -> 9.02 GB, spill 0.00 -> 0.00 GB, read 2.77 -> 2.45 GB, longest task 27 -> 21 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 412 -> 461 s, shuffle 2.79 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.35 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -20,15 +20,24 @@ NEIGHBOURS = 5
 
 
 def neighbours_by_ratings(pairs: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
-    """Each anime's `k` nearest others by the cosine of their users' scores."""
+    """Each anime's `k` nearest others by the cosine of their users' scores.
+
+    The norms divide only the finished sums. Partial sums are thus whole numbers, which add up
+    exactly and compress far better in the shuffle than fractions do.
+    """
     pairs = stash(pairs)
     norm = F.sqrt(F.sum(F.pow("my_score", 2)))
-    norms = materialize(pairs.groupBy("anime_id").agg(norm.alias("norm")))
-    normed = pairs.join(broadcast_if_small(norms), "anime_id")
-    unit_scores = normed.withColumn("my_score", F.col("my_score") / F.col("norm"))
-    order = [F.round("product", 9).desc(), "other_id"]
-    return top_k(co_ratings(unit_scores, norms, norms), ["anime_id"], order, k).select(
-        "anime_id", "place", "other_id", "n_common", F.col("product").alias("similarity")
+    anime = materialize(pairs.groupBy("anime_id").agg(norm.alias("norm")))
+    norms = broadcast_if_small(anime)
+    cosines = (
+        co_ratings(pairs, anime, anime)
+        .join(norms.toDF("other_id", "other_norm"), "other_id")
+        .join(norms, "anime_id")
+        .withColumn("similarity", F.col("product") / (F.col("norm") * F.col("other_norm")))
+    )
+    order = [F.round("similarity", 9).desc(), "other_id"]
+    return top_k(cosines, ["anime_id"], order, k).select(
+        "anime_id", "place", "other_id", "n_common", "similarity"
     )
 
 

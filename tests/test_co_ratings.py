@@ -7,9 +7,9 @@ import pytest
 
 from tasteloom.operators.co_ratings import co_ratings
 from tasteloom.operators.interactions import rated_pairs
-from tasteloom.operators.similarity import also_rated
+from tasteloom.operators.similarity import also_rated, neighbours_by_ratings
 from tasteloom.runtime import BLOCK_SETTING, BROADCAST_SETTING
-from tests.helpers import assert_rows, grouped, settings, stages_of
+from tests.helpers import assert_rows, grouped, plan_of, settings, stages_of
 
 TRIPLES = "user_id bigint, anime_id bigint, my_score int"
 ANIME = (-7, 0, 1, 2, 3, 40_000, 2**40, 2**63 - 1)
@@ -95,3 +95,18 @@ def test_votes_of_odd_requests(spark, pairs, broadcast_bytes):
     requests = spark.createDataFrame(lists, "request_id bigint, anime array<string>")
     with settings(spark, {BROADCAST_SETTING: broadcast_bytes}):
         assert_rows(also_rated(requests, pairs, catalog), expected)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_cosines_come_from_sums_of_whole_numbers(spark, pairs, broadcast_bytes):
+    scores, expected = scores_by_anime(), []
+    norms = {anime: math.sqrt(sum(s * s for s in scores[anime].values())) for anime in ANIME}
+    for anime, other in permutations(ANIME, 2):
+        common = scores[anime].keys() & scores[other].keys()
+        product = sum(scores[anime][user] * scores[other][user] for user in common)
+        expected.append((anime, other, len(common), product / (norms[anime] * norms[other])))
+    limits = {BROADCAST_SETTING: broadcast_bytes, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, limits):
+        neighbours = neighbours_by_ratings(pairs, k=len(ANIME))
+        assert ("Broadcast" in plan_of(neighbours)) == (broadcast_bytes > 0)
+        assert_rows(neighbours.drop("place"), expected, tolerance=0)
