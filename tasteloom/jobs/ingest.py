@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasteloom.operators.cleaning import column_named, infer_types
-from tasteloom.operators.profiling import summarise_columns
+from tasteloom.operators.profiling import aggregate_while_writing, summarise_columns
 from tasteloom.operators.raw_lines import rejected_lines, typed_records, unique_texts
 from tasteloom.runtime import concurrently, materialize
 from tasteloom.sources.csv_files import read_export, read_lines, write_csv
@@ -31,8 +31,10 @@ def import_export(
     if not texts.columns:
         raise ValueError(f"{source} holds no header")
     texts = texts.withColumns({n: F.nullif(column_named(n), F.lit("")) for n in texts.columns})
-    report = summarise_columns(replace_table(infer_types(texts, texts.columns), table))
-    n_quarantined = F.lit(replace_table(rejected, quarantine).count()).cast("bigint")
+    typed = infer_types(texts, texts.columns)
+    report = summarise_columns(typed, partial(replace_table, location=table))
+    set_aside = partial(replace_table, location=quarantine)
+    (n_quarantined,) = aggregate_while_writing(rejected, set_aside, F.count("*"))
     return report.withColumn("n_quarantined", n_quarantined).select(
         "column_name", "data_type", "n_rows", "n_quarantined", "n_values", "mean", "n_chars"
     )
