@@ -56,10 +56,8 @@ def also_rated(
     liked = materialize(resolve_titles(requests, catalog).select("request_id", "anime_id"))
     liked_anime = liked.select("anime_id").distinct()
     overlaps = co_ratings(stash(pairs), presentable(catalog, blocked), liked_anime)
-    candidates = (
-        overlaps.repartition("anime_id")
-        .groupBy("anime_id")
-        .agg(F.collect_list("other_id").alias("terms"), F.collect_list("n_common").alias("weights"))
+    candidates = overlaps.groupBy("anime_id").agg(
+        F.collect_list("other_id").alias("terms"), F.collect_list("n_common").alias("weights")
     )
     asked = liked.groupBy("request_id").agg(F.sort_array(F.collect_list("anime_id")).alias("terms"))
     asked = materialize(asked.withColumn("taste", F.col("terms").cast("string")))

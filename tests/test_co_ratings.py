@@ -7,6 +7,7 @@ import pytest
 
 from tasteloom.operators.co_ratings import co_ratings
 from tasteloom.operators.interactions import rated_pairs
+from tasteloom.operators.requests import request_table
 from tasteloom.operators.similarity import also_rated, neighbours_by_ratings
 from tasteloom.runtime import BLOCK_SETTING, BROADCAST_SETTING
 from tests.helpers import assert_rows, grouped, plan_of, settings, stages_of
@@ -75,6 +76,19 @@ def test_only_pairs_wanted_in_both_orders_are_mirrored(spark, pairs, own, others
     assert_rows(co_ratings(pairs, *sides, anime_per_stripe=3), expected, tolerance=0)
 
 
+def test_finished_counts_are_listed_before_they_are_shuffled(spark):
+    n_anime = 200
+    catalog = spark.range(n_anime).selectExpr("id anime_id", "string(id) title", "'x' genre")
+    request = request_table(spark, [str(anime) for anime in range(1, n_anime)])
+    pairs = everyone_rates_everything(spark, 1, n_anime)
+
+    def vote():
+        assert_rows(also_rated(request, pairs, catalog), [(1, 1, 0, "0", n_anime - 1)])
+
+    n_shuffled = sum(stage.shuffleWriteRecords() for stage in stages_of(spark, vote))
+    assert n_shuffled < 1.5 * math.comb(n_anime, 2)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [200, 2**20])
 def test_votes_of_odd_requests(spark, pairs, broadcast_bytes):
     details = [(-7, "A", "Hentai"), (0, "B", None), (1, "C", "x"), (2, "C", "x"), (3, None, "x")]
